@@ -11,7 +11,7 @@ from rostrum.analyses import lexicon
 from rostrum.analyses.corpus import train_test_split
 from rostrum.analyses.terms import text_documents
 from rostrum.models.concurrent import fit_each
-from rostrum.models.topic_model import DEFAULT_TOPICS, CorpusSummary, TopicModel, TopicSettings
+from rostrum.models.topic_model import DEFAULT_TOPICS, ONLINE_TOPICS, CorpusSummary, TopicModel, TopicSettings
 from rostrum.models.vectorizer import Vectorizer
 from rostrum.operators.documents import ENTITY, MEMBER_AND_PARTY, dated
 from rostrum.operators.reports import small_table
@@ -128,7 +128,7 @@ def topics_by_year(
 
 
 def topic_lineage(
-    speeches: DataFrame, settings: TopicSettings = DEFAULT_TOPICS, limits: VocabularyLimits = DEFAULT_LIMITS
+    speeches: DataFrame, settings: TopicSettings = ONLINE_TOPICS, limits: VocabularyLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Fit each year's topics and link them with :func:`link_topics`."""
     rows = _per_year(speeches, settings, limits, lambda *_: ())
@@ -166,7 +166,7 @@ def mean_shares(mixtures: DataFrame, keys: Sequence[str]) -> DataFrame:
 def select_topic_count(
     speeches: DataFrame,
     candidates: Sequence[int] = (5, 10, 20),
-    settings: TopicSettings = DEFAULT_TOPICS,
+    settings: TopicSettings = ONLINE_TOPICS,
     limits: VocabularyLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Fit each number of topics to the training speeches; ``chosen`` is the one that fits the others best."""

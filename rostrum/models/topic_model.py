@@ -16,29 +16,32 @@ from pyspark.sql import functions as F
 from rostrum.models.vectorizer import Vectorizer
 from rostrum.workspace import shared_folder
 
-# EM keeps a copy of the vocabulary in every partition, so small partitions cost more than they gain.
-_MIN_ENTRIES_PER_PARTITION = 100_000
+_ENTRIES_IN_ONE_PARTITION = 15_000
 _MAX_ENTRIES_PER_PARTITION = 2_000_000
-_PARTITIONS_OF_MIN_SIZE = 64
+
+_MIN_BATCH_DOCUMENTS = 200
+# MLlib's default offset suits thousands of iterations; after a few dozen the random start would still show.
+_LEARNING_OFFSET = 4.0
 
 
 @dataclass(frozen=True)
 class TopicSettings:
     """How topics are fitted and described.
 
-    The ``optimizer`` is MLlib's ``em``, which works through the whole corpus in each iteration, or
-    ``online``, which learns from a random ``batch_share`` of it at a time and suits the largest corpora.
+    The ``optimizer`` is MLlib's ``em``, which shuffles a vector per document in every iteration, or
+    ``online``, which learns from a random ``batch_share`` of the documents at a time and shuffles none.
     """
 
     topics: int = 10
     iterations: int = 50
     optimizer: str = "em"
-    batch_share: float = 0.05
+    batch_share: float = 0.1
     seed: int = 0
     words: int = 10
 
 
 DEFAULT_TOPICS = TopicSettings()
+ONLINE_TOPICS = TopicSettings(optimizer="online", iterations=30)
 
 
 class CorpusSummary(NamedTuple):
@@ -101,7 +104,8 @@ class TopicModel:
             k=settings.topics,
             maxIter=settings.iterations,
             optimizer=settings.optimizer,
-            subsamplingRate=settings.batch_share,
+            subsamplingRate=min(1.0, max(settings.batch_share, _MIN_BATCH_DOCUMENTS / summary.documents)),
+            learningOffset=_LEARNING_OFFSET,
             seed=settings.seed,
         ).fit(slicer.transform(laid_out))
         local = lda.toLocal() if lda.isDistributed() else lda
@@ -172,5 +176,5 @@ def heaviest_terms(term_topic_weights: np.ndarray, terms: list[str], words: int)
 
 
 def _partitions(entries: int) -> int:
-    of_min_size = min(math.ceil(entries / _MIN_ENTRIES_PER_PARTITION), _PARTITIONS_OF_MIN_SIZE)
-    return max(of_min_size, math.ceil(entries / _MAX_ENTRIES_PER_PARTITION))
+    """Each partition holds a copy of the model, so their number grows slowly until they are full."""
+    return math.ceil(max(math.sqrt(entries / _ENTRIES_IN_ONE_PARTITION), entries / _MAX_ENTRIES_PER_PARTITION))

@@ -1,5 +1,6 @@
 """Turning a document's terms into sparse count and TF-IDF vectors, row by row."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import count
 
@@ -45,15 +46,22 @@ class Vectorizer:
 
         MLlib has no vectors of length 0, so an empty vocabulary gets one term that never occurs.
         """
-        counter = CountVectorizerModel.from_vocabulary(list(self.terms or [MARKER]), "terms", "counts")
-        scale = Vectors.dense(self.idf or [0.0])
-        return PipelineModel([counter, ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weights")])
+        weigher = ElementwiseProduct(scalingVec=Vectors.dense(self.idf or [0.0]), inputCol="counts", outputCol="weights")
+        return PipelineModel([_term_counter(self.terms or [MARKER]), weigher])
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Add ``counts`` and ``weights`` to rows with non-null ``terms``, in a batch or a stream."""
         return self.pipeline().transform(documents)
 
 
+def _term_counter(terms: Sequence[str]) -> CountVectorizerModel:
+    """Like ``CountVectorizerModel.from_vocabulary``, which takes seconds as it calls the JVM for each term."""
+    jvm = SparkSession.active().sparkContext._jvm
+    vocabulary = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(terms))
+    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
+    return counter.setInputCol("terms").setOutputCol("counts")
+
+
 def vector_entries(vectorized: DataFrame, keys: list[str]) -> DataFrame:
     """One row per document and vocabulary term in it: ``term_id``, ``tf`` and ``weight``."""
     arrays = vectorized.select(

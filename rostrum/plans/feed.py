@@ -6,7 +6,7 @@ from rostrum.analyses import party
 from rostrum.analyses.similarity import member_profiles
 from rostrum.analyses.topics import CorpusTopics
 from rostrum.models.classifier import PartyClassifier
-from rostrum.models.topic_model import TopicModel
+from rostrum.models.topic_model import ONLINE_TOPICS, TopicModel
 from rostrum.operators.reports import small_table
 from rostrum.plans import sql_parts as sql
 from rostrum.sources.model_store import load_or_fit
@@ -29,7 +29,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _topic_model(spark: SparkSession, data_dir: str, folder: str) -> TopicModel | None:
     def fit() -> TopicModel | None:
-        return CorpusTopics.fit(read_corpus(spark, data_dir)).model
+        return CorpusTopics.fit(read_corpus(spark, data_dir), settings=ONLINE_TOPICS).model
 
     return load_or_fit(spark, f"{folder}/model", TopicModel.load, fit)
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rostrum.analyses import topics
 from rostrum.analyses.topics import CorpusTopics
+from rostrum.models.topic_model import ONLINE_TOPICS
 from rostrum.operators.documents import with_year
 from rostrum.operators.vocabulary import VocabularyLimits
 from rostrum.sources.tables import read_corpus, read_table, spread
@@ -63,6 +64,6 @@ def topic_shares(spark: SparkSession, data_dir: str, work_dir: str | None = None
     Every speech's topic mixture is written as a table ``mixtures``.
     """
     group = ["political_party", "year"]
-    fitted = CorpusTopics.fit(with_year(read_corpus(spark, data_dir)), keep=["speech_id", *group])
+    fitted = CorpusTopics.fit(with_year(read_corpus(spark, data_dir)), ["speech_id", *group], ONLINE_TOPICS)
     mixtures = write_table(fitted.mixtures(), new_folder(spark, "mixtures", work_dir))
     return fitted.with_words(topics.mean_shares(mixtures, group))

@@ -56,8 +56,9 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(frame, name, data_dir):
-    """A job's result has the columns, types and rows of its statement."""
+    """A job's result has the columns, types and rows of its statement. Returns the number of rows."""
     actual, expected = frame.toArrow(), run_sql(STATEMENTS[name], data_dir)
     assert actual.column_names == expected.column_names
     assert [field.type.id for field in actual.schema] == [field.type.id for field in expected.schema]
     assert_same_rows(table_rows(actual), table_rows(expected))
+    return actual.num_rows
