@@ -77,3 +77,10 @@ def yake_keywords(sliced: DataFrame, k: int = 10, reward_recurrence: bool = True
         .agg((1 / F.sum(1 / score) if reward_recurrence else F.sum(score)).alias("score"))
     )
     return top_k(combined, SLICE, [rounded(score, yake.SCORE_DECIMALS), "keyword"], k).select(*_REPORT)
+
+
+def contrast_keywords(speeches: DataFrame, levels: Sequence[str] = MEMBER_AND_PARTY, k: int = 10) -> DataFrame:
+    """Both kinds of keyword, told apart by ``method``, for one selection of contrasting slices."""
+    sliced = contrasting_slices(speeches, levels)
+    by_tfidf = tfidf_keywords(sliced, k, floor=True).withColumn("method", F.lit("tfidf"))
+    return by_tfidf.union(yake_keywords(sliced, k, reward_recurrence=False).withColumn("method", F.lit("yake")))

@@ -9,7 +9,7 @@ from rostrum.analyses.terms import member_party_profiles
 from rostrum.functions.numbers import rounded
 from rostrum.functions.vectors import norm
 from rostrum.models.clustering import cluster_directions
-from rostrum.operators import cosine_search, hashing, near_pairs
+from rostrum.operators import cosine_search, hashing, near_pairs, neighbours
 from rostrum.operators.documents import dated, having, tokenized
 from rostrum.operators.joins import join_lookup
 from rostrum.operators.profiles import Profiles
@@ -64,10 +64,10 @@ def minhash_signatures(
     speeches: DataFrame, values: int = hashing.MINHASH_VALUES, seed: int = 0, limits: VocabularyLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """The size and MinHash ``signature`` of each member profile's set of positively weighted terms."""
-    weighted = member_party_profiles(speeches, limits).weights().where(F.col("weight") > 0)
-    return weighted.groupBy(*_PROFILE).agg(
-        F.count("*").cast("int").alias("set_size"), hashing.minhash_signature(values, seed).alias("signature")
+    signed = member_party_profiles(speeches, limits).vectors(
+        F.count("term_id").cast("int").alias("set_size"), hashing.minhash_signature(values, seed).alias("signature")
     )
+    return signed.where("set_size > 0").select(*_PROFILE, "set_size", "signature")
 
 
 def projection_buckets(
@@ -89,9 +89,14 @@ def member_profiles(speeches: DataFrame, limits: VocabularyLimits = DEFAULT_LIMI
     return Profiles.fit(tokenized(having(speeches, "member_name")), ["member_name"], limits)
 
 
-def nearest_members(speeches: DataFrame, k: int = 5, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
-    """For each member, the ``k`` others with the highest positive ``cosine``."""
-    found = cosine_search.nearest(member_profiles(speeches, limits).vectors(), ["member_name"], k)
+def nearest_members(
+    speeches: DataFrame, k: int = 5, recall: float = neighbours.RECALL, limits: VocabularyLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """For each member, the ``k`` others with the highest positive ``cosine``.
+
+    Among many thousands of members, about the share ``recall`` of the true neighbours is found.
+    """
+    found = neighbours.nearest(member_profiles(speeches, limits).vectors(), "member_name", limits.size, k, recall)
     return found.select(
         F.col("member_name_a").alias("member_name"), F.col("member_name_b").alias("neighbour"), "rank", "cosine"
     )

@@ -11,23 +11,17 @@ from rostrum.analyses import lexicon
 from rostrum.analyses.corpus import train_test_split
 from rostrum.analyses.terms import text_documents
 from rostrum.models.concurrent import fit_each
-from rostrum.models.topic_model import DEFAULT_TOPICS, ONLINE_TOPICS, CorpusSummary, TopicModel, TopicSettings
-from rostrum.models.vectorizer import Vectorizer
+from rostrum.models.topic_model import DEFAULT_TOPICS, ONLINE_TOPICS, TopicModel, TopicSettings, WeightedCorpus
+from rostrum.models.vectorizer import Vectorizer, vector_entries
 from rostrum.operators.documents import ENTITY, MEMBER_AND_PARTY, dated
 from rostrum.operators.reports import small_table
 from rostrum.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
-from rostrum.workspace import materialize, new_folder, write_table
+from rostrum.workspace import new_folder, write_table
 
 _TOP_TERMS = "topic int, rank int, term string, weight double"
 _BOUNDS = "log_likelihood double, log_perplexity double"
 
 
-def _bounds(model: TopicModel, corpus: DataFrame, summary: CorpusSummary) -> tuple[float, float]:
-    """The bounds on log-likelihood and log-perplexity. The second follows from the first without a pass."""
-    log_likelihood = model.log_likelihood(corpus)
-    return log_likelihood, -log_likelihood / summary.weight
-
-
 @dataclass(frozen=True)
 class CorpusTopics:
     """One topic model of all the speeches, and the reports that it gives.
@@ -35,8 +29,7 @@ class CorpusTopics:
     A corpus without any positive weight has no ``model``, and all its reports are empty.
     """
 
-    corpus: DataFrame
-    summary: CorpusSummary
+    corpus: WeightedCorpus
     model: TopicModel | None
     words: int
 
@@ -52,29 +45,25 @@ class CorpusTopics:
         """Fit to the speeches' TF-IDF weights, or to their counts. The columns to ``keep`` label mixtures."""
         documents = text_documents(speeches)
         vectorizer = Vectorizer.fit(documents, limits)
-        if not tfidf:
-            vectorizer = vectorizer.unweighted()
-        corpus = materialize(vectorizer.transform(documents).select(*keep, "weights"))
-        summary = CorpusSummary.of(corpus)
-        model = TopicModel.fit(corpus, vectorizer, summary, settings) if summary.entries else None
-        return cls(corpus, summary, model, settings.words)
+        corpus = WeightedCorpus.of(documents, vectorizer if tfidf else vectorizer.unweighted(), keep)
+        return cls(corpus, TopicModel.fit(corpus, settings) if corpus.entries else None, settings.words)
 
     @cached_property
     def bounds(self) -> tuple[float, float] | None:
         """The corpus's log-likelihood (a lower bound) and log-perplexity (an upper bound)."""
-        return self.model and _bounds(self.model, self.corpus, self.summary)
+        return self.model and self.model.bounds(self.corpus)
 
     def top_terms(self) -> DataFrame:
         """Each topic's heaviest terms with their probabilities, and the quality of the fit."""
         rows = [(*row, *self.bounds) for row in self.model.top_terms(self.words)] if self.model else []
-        return small_table(self.corpus.sparkSession, rows, f"{_TOP_TERMS}, {_BOUNDS}")
+        return small_table(self.corpus.rows.sparkSession, rows, f"{_TOP_TERMS}, {_BOUNDS}")
 
     def mixtures(self) -> DataFrame:
         """One row per speech and ``topic``, with the topic's ``share`` of the speech."""
-        kept = self.corpus.drop("weights")
+        kept = self.corpus.rows.drop("weights")
         if self.model is None:
             return kept.withColumns({"topic": F.lit(0), "share": F.lit(0.0)}).limit(0)
-        return self.model.mixtures(self.corpus, kept.columns)
+        return self.model.mixtures(self.corpus.rows, kept.columns)
 
     def with_words(self, frame: DataFrame) -> DataFrame:
         """Add ``topic_words`` to rows with a ``topic``: its heaviest terms, joined by spaces."""
@@ -91,39 +80,35 @@ def _per_year(
     speeches: DataFrame,
     settings: TopicSettings,
     limits: VocabularyLimits,
-    measure: Callable[[TopicModel, DataFrame, CorpusSummary], tuple],
+    measure: Callable[[TopicModel, WeightedCorpus], tuple],
 ) -> list[tuple]:
     """Fit each year on the whole corpus's weights; a row holds the year, a top term and the year's measures.
 
-    The weighted speeches are stored in a folder per year, so that each fit reads only its own.
+    The speeches' terms are stored in a folder per year, so that each fit reads only its own.
     """
     spark = speeches.sparkSession
     documents = text_documents(speeches)
     vectorizer = Vectorizer.fit(documents, limits)
-    weighted = vectorizer.transform(dated(documents)).select("year", "weights").hint("rebalance", "year")
-    corpus = write_table(weighted, new_folder(spark, "weights-by-year"), partition_by=["year"])
-    years = corpus.groupBy("year").agg(CorpusSummary.aggregate().alias("summary")).collect()
-    summaries = {row.year: CorpusSummary.from_row(row.summary) for row in years}
+    by_year = dated(documents).select("year", "terms").hint("rebalance", "year")
+    stored = write_table(by_year, new_folder(spark, "terms-by-year"), partition_by=["year"])
 
     def fit_year(year: int) -> list[tuple]:
-        of_year = corpus.where(F.col("year") == year)
-        model = TopicModel.fit(of_year, vectorizer, summaries[year], settings)
-        measures = measure(model, of_year, summaries[year])
+        of_year = stored.where(F.col("year") == year)
+        corpus = WeightedCorpus.of(of_year, vectorizer.restricted(used_terms[year]))
+        model = TopicModel.fit(corpus, settings)
+        measures = measure(model, corpus)
         return [(year, *row, *measures) for row in model.top_terms(settings.words)]
 
-    with_weight = sorted(year for year, summary in summaries.items() if summary.entries)
-    return [row for rows in fit_each(spark, fit_year, with_weight) for row in rows]
+    in_use = vector_entries(vectorizer.transform(stored), ["year"]).where("weight > 0")
+    used_terms = dict(in_use.groupBy("year").agg(F.sort_array(F.collect_set("term_id"))).collect())
+    return [row for rows in fit_each(spark, fit_year, sorted(used_terms)) for row in rows]
 
 
 def topics_by_year(
     speeches: DataFrame, settings: TopicSettings = DEFAULT_TOPICS, limits: VocabularyLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Each year's topics and the quality of its fit. Topic numbers of different years are unrelated."""
-
-    def quality(model: TopicModel, corpus: DataFrame, summary: CorpusSummary) -> tuple:
-        return summary.documents, *_bounds(model, corpus, summary)
-
-    rows = _per_year(speeches, settings, limits, quality)
+    rows = _per_year(speeches, settings, limits, lambda model, corpus: (corpus.documents, *model.bounds(corpus)))
     return small_table(speeches.sparkSession, rows, f"year int, {_TOP_TERMS}, documents bigint, {_BOUNDS}")
 
 
@@ -174,16 +159,13 @@ def select_topic_count(
     documents = train_test_split(text_documents(speeches))
     is_training = F.col("split") == "train"
     vectorizer = Vectorizer.fit(documents.where(is_training), limits)
-    corpus = materialize(vectorizer.transform(documents).select("split", "weights"))
-    training, held_out = corpus.where(is_training), corpus.where(~is_training)
-    training_summary, held_out_summary = CorpusSummary.of(training), CorpusSummary.of(held_out)
-
-    def held_out_likelihood(topics: int) -> float:
-        model = TopicModel.fit(training, vectorizer, training_summary, replace(settings, topics=topics))
-        return model.held_out_log_likelihood(held_out)
-
-    counts = sorted(candidates) if training_summary.entries and held_out_summary.entries else []
-    likelihoods = dict(zip(counts, fit_each(spark, held_out_likelihood, counts), strict=True))
-    best, weight = max(counts, key=likelihoods.get, default=None), held_out_summary.weight
-    rows = [(topics, weight, bound, -bound / weight, topics == best) for topics, bound in likelihoods.items()]
+    training, held_out = (WeightedCorpus.of(documents.where(side), vectorizer) for side in (is_training, ~is_training))
+
+    def held_out_bounds(topics: int) -> tuple[float, float]:
+        return TopicModel.fit(training, replace(settings, topics=topics)).held_out_bounds(held_out)
+
+    counts = sorted(candidates) if training.entries and held_out.entries else []
+    bounds = dict(zip(counts, fit_each(spark, held_out_bounds, counts), strict=True))
+    best = min(counts, key=lambda topics: bounds[topics][1], default=None)
+    rows = [(topics, held_out.weight, *bounds[topics], topics == best) for topics in counts]
     return small_table(spark, rows, f"topics int, held_out_weight double, {_BOUNDS}, chosen boolean")

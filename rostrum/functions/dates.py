@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 CUT_YEAR = 2009
 
+# A year has four digits, which bounds everything that is kept per year.
+MAX_YEARS = 10_000
+
 
 def year_digits(date: Column | str = "sitting_date") -> Column:
     """The four digits that open the third ``/``-separated field, or null."""
@@ -12,7 +15,7 @@ def year_digits(date: Column | str = "sitting_date") -> Column:
 
 
 def year(date: Column | str = "sitting_date") -> Column:
-    """The year as a number, or null. Having four digits, it takes at most 10,000 values."""
+    """The year as a number, or null."""
     return year_digits(date).cast("int")
 
 

@@ -3,10 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+RANK_DECIMALS = 6
 SPLIT_SEED = 5043
 
 
-def rounded(score: Column | str, decimals: int = 6) -> Column:
+def rounded(score: Column | str, decimals: int = RANK_DECIMALS) -> Column:
     """A sort key under which scores tie when they agree to ``decimals`` places.
 
     Ranking by it keeps floating-point noise from deciding an order.

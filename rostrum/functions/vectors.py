@@ -23,12 +23,6 @@ def dot(left: Column | str, right: Column | str) -> Column:
     return F.aggregate(products, F.lit(0.0), lambda total, product: F.coalesce(total + product, total))
 
 
-def subtract(left: Column | str, right: Column | str) -> Column:
-    """Element-wise difference."""
-    zero = F.lit(0.0)
-    return F.map_zip_with(left, right, lambda _, a, b: F.coalesce(a, zero) - F.coalesce(b, zero))
-
-
 def cosine(left: Column | str, right: Column | str) -> Column:
     """Cosine similarity: 0 without shared weight, null if either vector is all zero."""
     return F.try_divide(dot(left, right), norm(left) * norm(right))

@@ -1,13 +1,16 @@
 """K-means over the directions of profile vectors."""
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.vectors import collect_vector, norm, subtract, to_ml_vector
+from rostrum.functions.vectors import norm, to_ml_vector
 from rostrum.workspace import materialize
 
-_GRID = 2.0**44
+_GRID = 2.0**40
 _NEGLIGIBLE_DISTANCE = 1e-9
 
 
@@ -25,40 +28,43 @@ def cluster_directions(
 
     # Snapping to a fine grid makes the multiples of one vector exactly equal, so they cannot be parted.
     unit = F.transform_values("vector", lambda _, weight: F.rint(weight / F.col("norm") * _GRID) / _GRID)
-    points = materialize(measured.select(key, unit.alias("vector")).withColumn("features", to_ml_vector("vector", size)))
-    k_means = KMeans(k=clusters, seed=seed, maxIter=iterations, tol=_NEGLIGIBLE_DISTANCE, predictionCol="label")
+    points = materialize(
+        measured.select(key, unit.alias("vector")).withColumns(
+            {"features": to_ml_vector("vector", size), "direction": F.xxhash64(F.map_entries("vector"))}
+        )
+    )
+    k_means = KMeans(k=clusters, seed=seed, maxIter=iterations, predictionCol="label")
     labelled = k_means.fit(points).transform(points)
 
     # K-means may leave clusters empty. Each is then started anew from the worst-fitting direction.
     for spare_label in range(clusters, 2 * clusters):
-        result = materialize(_distances(labelled))
-        worst = result.orderBy(F.desc("distance"), key).first()
-        if worst.clusters == clusters or worst.distance <= _NEGLIGIBLE_DISTANCE:
+        result, filled = _with_distances(labelled)
+        if filled == clusters:
+            break
+        worst = result.orderBy(F.desc("distance"), key).select("distance", "direction").first()
+        if worst.distance <= _NEGLIGIBLE_DISTANCE:
             break
-        moves = _direction() == worst.direction
+        moves = F.col("direction") == worst.direction
         labelled = labelled.withColumn("label", F.when(moves, spare_label).otherwise(F.col("label")))
     return result.select(key, "cluster", "distance")
 
 
-def _direction() -> Column:
-    return F.xxhash64(F.map_entries("vector"))
+def _with_distances(labelled: DataFrame) -> tuple[DataFrame, int]:
+    """Number the labels in use from 0 and measure each point's distance to its mean; also count the labels."""
+    rows = labelled.groupBy("label").agg(Summarizer.mean(F.col("features"))).collect()
+    means = {label: mean.toArray() for label, mean in rows}
 
+    @F.pandas_udf("double")
+    def to_mean(labels: pd.Series, ids: pd.Series, weights: pd.Series) -> pd.Series:
+        def distance(label: int, terms: np.ndarray, values: np.ndarray) -> float:
+            gap = means[label].copy()
+            gap[terms] -= values
+            return np.linalg.norm(gap)
 
-def _distances(labelled: DataFrame) -> DataFrame:
-    """Number the labels in use from 0, and measure each point's distance to the mean of its label."""
-    sizes = labelled.groupBy("label").count()
-    means = (
-        labelled.select("label", F.explode("vector").alias("term_id", "weight"))
-        .groupBy("label", "term_id")
-        .agg(F.sum("weight").alias("weight"))
-        .join(F.broadcast(sizes), "label")
-        .groupBy("label")
-        .agg(collect_vector(F.col("term_id"), F.col("weight") / F.col("count")).alias("mean"))
-        .withColumn("cluster", F.row_number().over(Window.orderBy("label")) - 1)
-        .withColumn("clusters", F.count("*").over(Window.partitionBy()))
-    )
-    return (
-        labelled.join(F.broadcast(means), "label")
-        .withColumns({"distance": norm(subtract("vector", "mean")), "direction": _direction()})
-        .drop("vector", "features", "mean")
-    )
+        return pd.Series(list(map(distance, labels, ids, weights)))
+
+    columns = {
+        "cluster": (F.array_position(F.lit(sorted(means)), F.col("label")) - 1).cast("int"),
+        "distance": to_mean("label", F.map_keys("vector"), F.map_values("vector")),
+    }
+    return labelled.withColumns(columns), len(means)

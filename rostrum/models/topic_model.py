@@ -1,23 +1,24 @@
-"""Latent Dirichlet allocation over weighted documents: rows with a sparse vector ``weights``."""
+"""Latent Dirichlet allocation over weighted documents."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import groupby
 
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from rostrum.functions.vectors import ml_values
 from rostrum.models.vectorizer import Vectorizer
-from rostrum.workspace import shared_folder
+from rostrum.workspace import materialize
 
-_ENTRIES_IN_ONE_PARTITION = 15_000
+_ENTRIES_IN_ONE_PARTITION = 20_000
 _MAX_ENTRIES_PER_PARTITION = 2_000_000
+_HANDS_PER_PARTITION = 16
 
 _MIN_BATCH_DOCUMENTS = 200
 # MLlib's default offset suits thousands of iterations; after a few dozen the random start would still show.
@@ -41,36 +42,28 @@ class TopicSettings:
 
 
 DEFAULT_TOPICS = TopicSettings()
-ONLINE_TOPICS = TopicSettings(optimizer="online", iterations=30)
+ONLINE_TOPICS = TopicSettings(optimizer="online", iterations=20)
 
 
-class CorpusSummary(NamedTuple):
-    """What a fit needs to know of its documents: their number, positive entries and weight per term."""
+@dataclass(frozen=True)
+class WeightedCorpus:
+    """Stored ``rows`` with a sparse vector ``weights``, and the totals of ``documents``, ``entries`` and ``weight``."""
 
+    vectorizer: Vectorizer
+    rows: DataFrame
     documents: int
     entries: int
-    term_weights: np.ndarray
-
-    @staticmethod
-    def aggregate() -> Column:
-        """The aggregate whose value :meth:`from_row` takes."""
-        return Summarizer.metrics("count", "numNonZeros", "sum").summary(F.col("weights"))
-
-    @classmethod
-    def from_row(cls, summary: Row) -> "CorpusSummary":
-        """Read a value of :meth:`aggregate`."""
-        return cls(summary["count"], int(summary["numNonZeros"].toArray().sum()), summary["sum"].toArray())
+    weight: float
 
     @classmethod
-    def of(cls, corpus: DataFrame) -> "CorpusSummary":
-        """Summarise a corpus, which may be empty."""
-        row = corpus.groupBy(F.lit(True)).agg(cls.aggregate().alias("summary")).first()
-        return cls.from_row(row.summary) if row else cls(0, 0, np.zeros(0))
-
-    @property
-    def weight(self) -> float:
-        """The sum of all weights."""
-        return float(self.term_weights.sum())
+    def of(cls, documents: DataFrame, vectorizer: Vectorizer, keep: Sequence[str] = ()) -> "WeightedCorpus":
+        """Weight rows with ``terms``, keeping some of their columns. Terms that weigh nothing are left out."""
+        vectorizer = vectorizer.restricted(np.flatnonzero(vectorizer.idf))
+        rows = materialize(vectorizer.transform(documents).select(*keep, "weights"))
+        values = ml_values("weights")
+        row_weight = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+        totals = rows.agg(F.count("*"), F.sum(F.size(values)), F.sum(row_weight)).first()
+        return cls(vectorizer, rows, *(total or 0 for total in totals))
 
 
 class TopicModel:
@@ -78,38 +71,23 @@ class TopicModel:
 
     def __init__(self, pipeline: PipelineModel):
         self._pipeline = pipeline
-        self._counter, self._weigher, self._slicer, self._lda = pipeline.stages
+        self._counter, self._weigher, self._lda = pipeline.stages
 
     @classmethod
-    def fit(
-        cls, corpus: DataFrame, vectorizer: Vectorizer, summary: CorpusSummary, settings: TopicSettings
-    ) -> "TopicModel":
-        """Fit to a corpus that ``vectorizer`` has weighted.
-
-        Terms without weight in it are left out, as they would make the likelihood bound infinite. Documents
-        are laid out by their content, so that a seed gives the same topics however the input was stored.
-        """
-        if not summary.entries:
+    def fit(cls, corpus: WeightedCorpus, settings: TopicSettings = DEFAULT_TOPICS) -> "TopicModel":
+        """Fit to a corpus. Every term of its vocabulary must occur in it, or the likelihood is undefined."""
+        if not corpus.entries:
             raise ValueError("Topics need at least one document with a positive weight.")
-        # EM cuts its lineage every few iterations, provided that the session has a checkpoint folder.
-        shared_folder(corpus.sparkSession)
-        used = np.flatnonzero(summary.term_weights).tolist()
-        slicer = VectorSlicer(inputCol="weights", outputCol="features", indices=used)
-        laid_out = (
-            corpus.select("weights", F.xxhash64("weights").alias("content"))
-            .repartition(_partitions(summary.entries), "content")
-            .sortWithinPartitions("content")
-        )
         lda = LDA(
             k=settings.topics,
             maxIter=settings.iterations,
             optimizer=settings.optimizer,
-            subsamplingRate=min(1.0, max(settings.batch_share, _MIN_BATCH_DOCUMENTS / summary.documents)),
+            subsamplingRate=min(1.0, max(settings.batch_share, _MIN_BATCH_DOCUMENTS / corpus.documents)),
             learningOffset=_LEARNING_OFFSET,
             seed=settings.seed,
-        ).fit(slicer.transform(laid_out))
-        local = lda.toLocal() if lda.isDistributed() else lda
-        return cls(PipelineModel([*vectorizer.pipeline().stages, slicer, local.setSeed(settings.seed)]))
+        ).fit(_as_features(_laid_out(corpus)))
+        local = (lda.toLocal() if lda.isDistributed() else lda).setSeed(settings.seed)
+        return cls(PipelineModel([*corpus.vectorizer.pipeline().stages, local]))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
@@ -122,8 +100,7 @@ class TopicModel:
 
     def terms(self) -> list[str]:
         """The terms that the model knows, in the order of the rows of :meth:`term_topic_weights`."""
-        vocabulary = self._counter.vocabulary
-        return [vocabulary[term_id] for term_id in self._slicer.getIndices()]
+        return list(self._counter.vocabulary)
 
     def term_topic_weights(self) -> np.ndarray:
         """How much of each term's weight the fit gave to each topic."""
@@ -135,37 +112,35 @@ class TopicModel:
 
     def topic_words(self, words: int) -> Column:
         """The heaviest terms of the topic in the column ``topic``, heaviest first and joined by spaces."""
-        rows = self.top_terms(words)
-        listed = [" ".join(row.term for row in rows if row.topic == topic) for topic in range(rows[-1].topic + 1)]
-        return F.lit(listed)[F.col("topic")]
+        by_topic = groupby(self.top_terms(words), key=lambda row: row.topic)
+        return F.lit([" ".join(row.term for row in rows) for _, rows in by_topic])[F.col("topic")]
 
     def weigh(self, documents: DataFrame) -> DataFrame:
         """Add ``weights`` to new rows with ``terms``."""
         return self._weigher.transform(self._counter.transform(documents))
 
-    def known_weights(self, corpus: DataFrame) -> DataFrame:
-        """Add ``features``, the weights of the :meth:`terms` that the model knows."""
-        return self._slicer.transform(corpus)
-
-    def log_likelihood(self, corpus: DataFrame) -> float:
-        """The variational lower bound on the log-likelihood of a weighted corpus."""
-        return self._lda.logLikelihood(self.known_weights(corpus))
+    def bounds(self, corpus: WeightedCorpus) -> tuple[float, float]:
+        """The variational lower bound on a corpus's log-likelihood, and the upper one on its log-perplexity."""
+        log_likelihood = self._lda.logLikelihood(_as_features(corpus.rows))
+        return log_likelihood, -log_likelihood / corpus.weight
 
-    def held_out_log_likelihood(self, corpus: DataFrame) -> float:
-        """The bound for unseen documents, given the topics.
+    def held_out_bounds(self, corpus: WeightedCorpus) -> tuple[float, float]:
+        """The :meth:`bounds` for unseen documents, given the topics.
 
         The full bound also charges for the topics themselves, which is all that it holds for no documents.
         On a small held-out set that charge would always favour the model with the fewest topics.
         """
-        return self.log_likelihood(corpus) - self.log_likelihood(corpus.limit(0))
+        documents = _as_features(corpus.rows)
+        log_likelihood = self._lda.logLikelihood(documents) - self._lda.logLikelihood(documents.limit(0))
+        return log_likelihood, -log_likelihood / corpus.weight
 
-    def mixtures(self, corpus: DataFrame, keys: list[str]) -> DataFrame:
+    def mixtures(self, weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per document and ``topic``, with its ``share``: all 0 for a document without weight."""
-        shares = vector_to_array("topicDistribution")
-        return self._lda.transform(self.known_weights(corpus)).select(*keys, F.posexplode(shares).alias("topic", "share"))
+        shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
+        return self._lda.transform(_as_features(weighted)).select(*keys, shares)
 
 
-def heaviest_terms(term_topic_weights: np.ndarray, terms: list[str], words: int) -> list[Row]:
+def heaviest_terms(term_topic_weights: np.ndarray, terms: Sequence[str], words: int) -> list[Row]:
     """Rank the ``words`` heaviest terms of each topic, the commoner term first among equals."""
     probabilities = term_topic_weights / term_topic_weights.sum(axis=0)
     return [
@@ -175,6 +150,26 @@ def heaviest_terms(term_topic_weights: np.ndarray, terms: list[str], words: int)
     ]
 
 
-def _partitions(entries: int) -> int:
-    """Each partition holds a copy of the model, so their number grows slowly until they are full."""
-    return math.ceil(max(math.sqrt(entries / _ENTRIES_IN_ONE_PARTITION), entries / _MAX_ENTRIES_PER_PARTITION))
+def _as_features(weighted: DataFrame) -> DataFrame:
+    return weighted.withColumnRenamed("weights", "features")
+
+
+def _laid_out(corpus: WeightedCorpus) -> DataFrame:
+    """The documents in an arrangement that depends on their content alone.
+
+    A seed then gives the same topics however the input was stored, and a lost partition is rebuilt exactly.
+    Copies of a document travel as counts and are dealt out over all partitions. Since each partition holds a
+    copy of the model, their number grows slowly until they are full.
+    """
+    entries = corpus.entries
+    partitions = math.ceil(max(math.sqrt(entries / _ENTRIES_IN_ONE_PARTITION), entries / _MAX_ENTRIES_PER_PARTITION))
+    copies, hands = F.col("count"), F.lit(_HANDS_PER_PARTITION * partitions).cast("long")
+    return (
+        corpus.rows.groupBy("weights")
+        .count()
+        .select("*", F.xxhash64("weights").alias("content"))
+        .withColumn("hand", F.explode(F.sequence(F.lit(1), F.least(copies, hands))))
+        .repartition(partitions, "content", "hand")
+        .sortWithinPartitions("content", "hand")
+        .select("weights", F.explode(F.sequence("hand", copies, hands)).alias("copy"))
+    )

@@ -37,6 +37,10 @@ class Vectorizer:
         """The vocabulary as rows of ``term_id``, ``term`` and ``idf``."""
         return small_table(spark, zip(count(), self.terms, self.idf), "term_id int, term string, idf double")
 
+    def restricted(self, term_ids: Sequence[int]) -> "Vectorizer":
+        """The same weights for some of the terms, which are numbered anew."""
+        return Vectorizer(tuple(self.terms[i] for i in term_ids), tuple(self.idf[i] for i in term_ids))
+
     def unweighted(self) -> "Vectorizer":
         """The same vocabulary with plain counts as its weights."""
         return Vectorizer(self.terms, (1.0,) * len(self.terms))

@@ -7,15 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rostrum.functions.numbers import rounded
-from rostrum.functions.vectors import collect_vector, cosine, norm, subtract
+from rostrum.functions.vectors import cosine, norm
 from rostrum.operators.joins import broadcast_if_small, with_each
-from rostrum.operators.ranking import top_k
-from rostrum.operators.tiles import Tile, compare_in_tiles
+from rostrum.operators.ranking import finest_first, top_k
+from rostrum.operators.tiles import Tile, compare_in_tiles, rounded_array
 from rostrum.session import TILE_ROWS, setting
 from rostrum.workspace import materialize
 
 _COSINE = {"cosine": "double"}
-_SALTS = 32
 
 
 def least_similar_first() -> Column:
@@ -23,17 +22,12 @@ def least_similar_first() -> Column:
     return rounded("cosine").asc_nulls_last()
 
 
-def _rounded(cosines: np.ndarray) -> np.ndarray:
-    """The sort key of :func:`rostrum.functions.numbers.rounded`, so that tiles and Spark agree on ties."""
-    return np.rint(cosines * 1e6)
-
-
 def with_previous(vectors: DataFrame, keys: Sequence[str], step: str) -> DataFrame:
     """Compare each profile with the one before it in ``step`` order: adds ``previous`` and ``cosine``.
 
     A group's first profile gives no row. Steps must be few, such as years or periods.
     """
-    in_order = Window.partitionBy(*keys).orderBy(step)
+    in_order = Window.partitionBy(*finest_first(keys)).orderBy(step)
     earlier = {"previous": F.lag(step).over(in_order), "previous_vector": F.lag("vector").over(in_order)}
     paired = vectors.withColumns(earlier).where(F.col("previous").isNotNull())
     return paired.select(*keys, step, "previous", cosine("previous_vector", "vector").alias("cosine"))
@@ -60,7 +54,7 @@ def least_similar(vectors: DataFrame, scope: Sequence[str], keys: Sequence[str],
     def lowest(tile: Tile) -> Sequence[np.ndarray]:
         i, j = np.nonzero(tile.order < 0)
         cosines = tile.cosines()[i, j]
-        best = np.argsort(_rounded(cosines), kind="stable")[:k]
+        best = np.argsort(rounded_array(cosines), kind="stable")[:k]
         return i[best], j[best], cosines[best]
 
     def best_pairs(pairs: DataFrame) -> DataFrame:
@@ -78,52 +72,38 @@ def least_similar(vectors: DataFrame, scope: Sequence[str], keys: Sequence[str],
     return best_pairs(early.drop("rank").unionByName(compare_in_tiles(remaining, scope, keys, lowest, _COSINE)))
 
 
-def nearest(vectors: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """For each profile ``a``, the ``k`` others ``b`` of highest positive ``cosine``, with their ``rank``."""
-
-    def highest(tile: Tile) -> Sequence[np.ndarray]:
-        cosines = tile.cosines()
-        eligible = (tile.order != 0) & (cosines > 0)
-        best = np.argsort(np.where(eligible, -_rounded(cosines), np.inf), axis=1, kind="stable")[:, :k]
-        i, place = np.nonzero(np.take_along_axis(eligible, best, axis=1))
-        return i, best[i, place], cosines[i, best[i, place]]
-
-    found = compare_in_tiles(materialize(vectors.where(F.size("vector") > 0)), [], keys, highest, _COSINE)
-    order = [rounded("cosine").desc(), *(f"{key}_b" for key in keys)]
-    return top_k(found, [f"{key}_a" for key in keys], order, k)
-
-
 def cosines_with_group_sums(vectors: DataFrame, key: str, own: str) -> DataFrame:
     """The ``cosine`` of each profile with the summed vectors of each ``group``, such as each party.
 
     A profile is left out of the sum of the group that its column ``own`` names. Groups must be few.
     """
+    weight, total, is_own = F.col("weight"), F.col("total"), F.col("group") == F.col(own)
     entries = vectors.select(key, own, F.explode("vector").alias("term_id", "weight"))
-    sums = materialize(entries.groupBy(F.col(own).alias("group"), "term_id").agg(F.sum("weight").alias("total")))
+    # Each term's part of its group's squared norm is a decimal, so that parts subtract exactly. In floating
+    # point, taking a profile out of a group that it dominates would leave mostly rounding error.
+    sums = materialize(
+        entries.groupBy(F.col(own).alias("group"), "term_id")
+        .agg(F.sum(weight).alias("total"))
+        .withColumn("square", F.sum(total * total).over(Window.partitionBy("group")))
+        .withColumn("part", (total * total / F.col("square")).cast("decimal(38, 34)"))
+    )
+    groups = sums.groupBy("group").agg(F.max("square").alias("square"), F.sum("part").alias("all_parts"))
 
-    dots = (
+    others = total - F.when(is_own, weight).otherwise(0.0)
+    overlaps = (
         entries.join(broadcast_if_small(sums), "term_id")
         .groupBy(key, own, "group")
-        .agg(F.sum(F.col("weight") * F.col("total")).alias("dot"))
-    )
-    norms = sums.groupBy("group").agg(F.sqrt(F.sum(F.col("total") * F.col("total"))).alias("group_norm"))
-    with_others = (
-        with_each(vectors.select(key, own, norm("vector").alias("norm")), sums.select("group"))
-        .where(F.col("group") != F.col(own))
-        .join(broadcast_if_small(norms), "group")
-        .join(dots, [key, own, "group"], "left")
-        .select(key, own, "group", F.try_divide(F.nvl("dot", F.lit(0.0)), F.col("norm") * F.col("group_norm")))
-    )
-
-    # Each group's sum is copied for a fixed number of salts, which spreads the largest group's profiles.
-    group_vectors = (
-        sums.groupBy(F.col("group").alias(own))
-        .agg(collect_vector(F.col("term_id"), F.col("total")).alias("total"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+        .agg(
+            F.sum(weight * others).alias("dot"),
+            F.sum(others * others).alias("square_inside"),
+            F.sum(F.when(is_own, F.col("part"))).alias("parts_inside"),
+        )
     )
-    with_own = (
-        vectors.withColumn("salt", F.pmod(F.hash(key), F.lit(_SALTS)))
-        .join(group_vectors, [own, "salt"], "left")
-        .select(key, own, F.col(own).alias("group"), cosine("vector", subtract("total", "vector")).alias("cosine"))
+    own_square = F.col("square_inside") + F.col("square") * (F.col("all_parts") - F.col("parts_inside"))
+    lengths = F.col("norm") * F.sqrt(F.when(is_own, own_square).otherwise(F.col("square")))
+    return (
+        with_each(vectors.select(key, own, norm("vector").alias("norm")), vectors.select(F.col(own).alias("group")))
+        .join(broadcast_if_small(groups), "group", "left")
+        .join(overlaps, [key, own, "group"], "left")
+        .select(key, own, "group", F.try_divide(F.nvl("dot", F.lit(0.0)), lengths).alias("cosine"))
     )
-    return with_own.union(with_others)

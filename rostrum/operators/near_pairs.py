@@ -28,8 +28,8 @@ def jaccard_pairs(profiles: Profiles, threshold: float) -> DataFrame:
     def close_sets(tile: Tile) -> Sequence[np.ndarray]:
         distances = _jaccard_distances(tile)
         selected = (tile.order < 0) & (distances < threshold - _ROUNDING)
-        left, right = (np.array(side["bands"].to_pylist()) for side in (tile.left, tile.right))
-        for earlier in range(tile.left["band"][0].as_py()):
+        left, right = tile.left["bands"], tile.right["bands"]
+        for earlier in range(tile.left["band"][0]):
             selected &= left[:, earlier, None] != right[:, earlier]
         return *np.nonzero(selected), distances[selected]
 
@@ -57,7 +57,7 @@ def jaccard_components(profiles: Profiles, threshold: float) -> DataFrame:
 
     def spanning_links(tile: Tile) -> Sequence[np.ndarray]:
         i, j = np.nonzero(_jaccard_distances(tile) < threshold - _ROUNDING)
-        a, b = tile.left["component"].to_numpy()[i], tile.right["component"].to_numpy()[j]
+        a, b = tile.left["component"][i], tile.right["component"][j]
         needed = _spanning_forest(a, b)
         return i[needed], j[needed], a[needed], b[needed]
 
@@ -70,7 +70,8 @@ def jaccard_components(profiles: Profiles, threshold: float) -> DataFrame:
 def _banded_sets(profiles: Profiles, threshold: float) -> DataFrame:
     signed = profiles.vectors(hashing.minhash_signature().alias("signature")).where(F.size("vector") > 0)
     bands = hashing.bands("signature", hashing.band_width(1 - threshold))
-    return signed.select(*profiles.keys, "vector", bands.alias("bands"))
+    unweighted = F.transform_values("vector", lambda _term, _weight: F.lit(1).cast("tinyint"))
+    return signed.select(*profiles.keys, unweighted.alias("vector"), bands.alias("bands"))
 
 
 def _in_bands(sets: DataFrame) -> DataFrame:
@@ -79,7 +80,7 @@ def _in_bands(sets: DataFrame) -> DataFrame:
 
 def _jaccard_distances(tile: Tile) -> np.ndarray:
     shared = tile.shared_terms()
-    return 1 - shared / (np.count_nonzero(tile.a, axis=1)[:, None] + np.count_nonzero(tile.b, axis=1) - shared)
+    return 1 - shared / (tile.left.sizes[:, None] + tile.right.sizes - shared)
 
 
 def _links_to_leaders(sets: DataFrame, threshold: float) -> DataFrame:
@@ -135,13 +136,15 @@ def euclidean_pairs(profiles: Profiles, threshold: float) -> DataFrame:
     shelled = vectors.withColumn("shell", F.explode(F.array("own_shell", F.col("own_shell") - 1)))
 
     def close_weights(tile: Tile) -> Sequence[np.ndarray]:
-        squares = (tile.a**2).sum(axis=1)[:, None] + (tile.b**2).sum(axis=1)
-        plausible = squares - 2 * tile.a @ tile.b.T < threshold**2 + _ROUNDING * squares
-        from_next_shell = tile.right["own_shell"].to_numpy() != tile.right["shell"].to_numpy()
-        plausible &= (tile.order < 0) | from_next_shell
-        # The product above cancels badly for close vectors, so the reported distance is taken directly.
-        distances = np.concatenate([np.linalg.norm(tile.b[row] - a, axis=1) for a, row in zip(tile.a, plausible)])
-        return [values[distances < threshold] for values in (*np.nonzero(plausible), distances)]
+        left, right = tile.left, tile.right
+        squares = left.squares[:, None] + right.squares
+        plausible = squares - 2 * tile.dots() < threshold**2 + _ROUNDING * squares
+        plausible &= (tile.order < 0) | (right["own_shell"] != right["shell"])
+        # The difference above cancels badly for close vectors, so the reported distance is taken term by term.
+        gaps = [((right.matrix[row] - a) ** 2).sum(axis=1) for a, row in zip(left.matrix, plausible, strict=True)]
+        i, j = np.nonzero(plausible)
+        distances = np.sqrt(np.concatenate(gaps) + left.rest_squares[i] + right.rest_squares[j])
+        return [values[distances < threshold] for values in (i, j, distances)]
 
     bucket = ["decisive_counts", "shell"]
     pairs = compare_in_tiles(shelled, bucket, profiles.keys, close_weights, {"distance": "double"}, left="shell = own_shell")

@@ -61,13 +61,15 @@ class Profiles:
         Further ``aggregates`` are taken over the profile's rows of :meth:`weights` that have a positive
         weight, and one row in which ``term_id``, ``idf`` and ``weight`` are null.
         """
-        is_marker = F.col("term") == MARKER
         return (
             self._weighted("left")
-            .where(is_marker | (F.col("weight") > 0))
-            .groupBy(*self.scope, *self.keys)
+            .where((F.col("term") == MARKER) | (F.col("weight") > 0))
+            .select(*self.keys, *self.scope, "term_id", "tf", "idf", "weight")
+            # A profile's few rows lie scattered, so aggregating before the shuffle would only enlarge it.
+            .repartition(*self.keys, *self.scope)
+            .groupBy(*self.keys, *self.scope)
             .agg(
-                F.max(F.when(is_marker, F.col("tf"))).alias("speeches"),
+                F.max(F.when(F.col("term_id").isNull(), F.col("tf"))).alias("speeches"),
                 collect_vector(F.col("term_id"), F.col("weight")).alias("vector"),
                 *aggregates,
             )

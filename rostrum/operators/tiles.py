@@ -5,50 +5,75 @@ product inside a task. Pairs never become Spark rows unless the comparison selec
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.functions.numbers import RANK_DECIMALS
 from rostrum.operators.joins import join_lookup
 from rostrum.session import TILE_ROWS, setting
 
 
-@dataclass(frozen=True)
+class Block:
+    """The profiles on one side of a tile, in key order."""
+
+    def __init__(self, rows: pa.Table, common_terms: np.ndarray):
+        """``matrix`` holds the weights on the ``common_terms``; of the others only ``rest_squares`` is kept."""
+        ids = rows["_ids"].combine_chunks()
+        profile, term = ids.value_parent_indices().to_numpy(), ids.flatten().to_numpy()
+        weight = pc.list_flatten(rows["_weights"]).to_numpy().astype(np.float64)
+        common = np.isin(term, common_terms)
+        self.rows = rows
+        self.matrix = np.zeros((rows.num_rows, len(common_terms)))
+        self.matrix[profile[common], np.searchsorted(common_terms, term[common])] = weight[common]
+        self.sizes = np.bincount(profile, minlength=rows.num_rows)
+        self.squares = np.bincount(profile, weight**2, rows.num_rows)
+        self.rest_squares = np.bincount(profile, weight**2 * ~common, rows.num_rows)
+
+    def __getitem__(self, column: str) -> np.ndarray:
+        """A column's values; for a column of equally long arrays, as a matrix."""
+        values = self.rows[column]
+        if pa.types.is_list(values.type):
+            return pc.list_flatten(values).to_numpy().reshape(len(values), -1)
+        return values.to_numpy()
+
+
 class Tile:
-    """Two blocks of profiles, each in key order, with their vectors as the rows of ``a`` and ``b``.
+    """The meeting of a ``left`` and a ``right`` block.
 
     ``order[i, j]`` is negative if left profile ``i`` sorts before right profile ``j``, and 0 if they are
     the same profile.
     """
 
-    left: pa.Table
-    right: pa.Table
-    a: np.ndarray
-    b: np.ndarray
-    order: np.ndarray
-
-    @classmethod
-    def from_rows(cls, rows: pa.Table, keys: Sequence[str]) -> "Tile":
-        """Lay out a tile's rows, with a matrix column for each term that occurs in them."""
+    def __init__(self, rows: pa.Table, keys: Sequence[str]):
         rows = rows.sort_by([(key, "ascending") for key in keys], null_placement="at_start")
-        ids, weights = rows["_ids"].combine_chunks(), rows["_weights"].combine_chunks()
-        terms, columns = np.unique(ids.flatten().to_numpy(), return_inverse=True)
-        matrix = np.zeros((rows.num_rows, len(terms)))
-        matrix[ids.value_parent_indices().to_numpy(), columns] = weights.flatten().to_numpy()
         left, right = (np.flatnonzero(rows[side].to_numpy()) for side in ("_left", "_right"))
-        return cls(rows.take(left), rows.take(right), matrix[left], matrix[right], left[:, None] - right)
+        sides = rows.take(left), rows.take(right)
+        common_terms = np.intersect1d(*(pc.list_flatten(side["_ids"]).unique().to_numpy() for side in sides))
+        self.left, self.right = (Block(side, common_terms) for side in sides)
+        self.order = left[:, None] - right
+
+    def dots(self) -> np.ndarray:
+        """The inner product of every left profile with every right one."""
+        return self.left.matrix @ self.right.matrix.T
 
     def cosines(self) -> np.ndarray:
-        """The cosine of every left profile with every right one; NaN where either is all zero."""
-        lengths = np.outer(np.linalg.norm(self.a, axis=1), np.linalg.norm(self.b, axis=1))
-        return np.divide(self.a @ self.b.T, lengths, out=np.full_like(lengths, np.nan), where=lengths > 0)
+        """Their cosines; NaN where either is all zero."""
+        with np.errstate(invalid="ignore"):
+            return self.dots() / np.sqrt(np.outer(self.left.squares, self.right.squares))
 
     def shared_terms(self) -> np.ndarray:
-        """How many terms each left profile shares with each right one."""
-        return ((self.a > 0).astype(np.float32) @ (self.b > 0).astype(np.float32).T).astype(np.int32)
+        """How many terms they share."""
+        left, right = ((side.matrix > 0).astype(np.float32) for side in (self.left, self.right))
+        return (left @ right.T).astype(np.int32)
+
+
+def rounded_array(scores: np.ndarray) -> np.ndarray:
+    """The same sort key as ``rounded`` gives for a column, so that tiles and Spark agree on ties."""
+    return np.rint(scores * 10.0**RANK_DECIMALS)
 
 
 # A comparison returns the left and right row numbers of the pairs that it selects, then their measures.
@@ -85,12 +110,12 @@ def compare_in_tiles(
     placed = _place_in_tiles(join_lookup(sided, grids, grouping, "_rows"), [*grouping, *keys])
 
     def compare(rows: pa.Table) -> pa.Table:
-        tile = Tile.from_rows(rows, keys)
+        tile = Tile(rows, keys)
         i, j, *values = comparison(tile)
         return pa.table(
-            {column: tile.left[column].take(i) for column in bucket}
-            | {f"{key}_a": tile.left[key].take(i) for key in keys}
-            | {f"{key}_b": tile.right[key].take(j) for key in keys}
+            {column: tile.left.rows[column].take(i) for column in bucket}
+            | {f"{key}_a": tile.left.rows[key].take(i) for key in keys}
+            | {f"{key}_b": tile.right.rows[key].take(j) for key in keys}
             | {name: pa.array(value, from_pandas=True) for name, value in zip(measures, values, strict=True)}
         )
 

@@ -21,6 +21,9 @@ KEYWORDS = 10
 THRESHOLD = 0.5
 SCORE_DECIMALS = 12
 
+# The columns that hold a word and the two after it.
+_RUN = ("term", "second", "third")
+
 
 def cleaned_text_keywords(speeches: DataFrame, k: int = KEYWORDS, threshold: float = THRESHOLD) -> DataFrame:
     """Each speech's ``k`` best runs of one to three terms that score below ``threshold``.
@@ -46,7 +49,7 @@ def cleaned_text_keywords(speeches: DataFrame, k: int = KEYWORDS, threshold: flo
         )
     )
     score = _word_score(casing=F.lit(0.0), lateness=F.lit(math.log(math.log(3))), spread=F.lit(1.0))
-    return _best_runs(_with_frequencies(words).withColumn("word_score", score), ["position"], k, threshold)
+    return _best_runs(_with_frequencies(words).withColumn("word_score", score), k, threshold)
 
 
 def raw_text_keywords(
@@ -59,33 +62,28 @@ def raw_text_keywords(
     """
     words = _with_frequencies(_raw_words(speeches, stop_terms))
     of_term = Window.partitionBy("speech_id", "term")
-    acronyms = F.count_if(F.col("token").rlike(r"^\p{Lu}[^\p{Ll}]*\p{Lu}[^\p{Ll}]*$")).over(of_term)
-    capitalised = F.count_if(F.col("token").rlike(r"^\p{Lu}") & ~F.col("opens_sentence")).over(of_term)
-    held_by, holders = F.col("held_by"), F.size("held_by")
-    median_sentence = (held_by[F.shiftright(holders - 1, 1)] + held_by[F.shiftright(holders, 1)]) / 2
+    acronyms, capitalised = (F.count_if(kind).over(of_term) for kind in ("acronym", "capitalised"))
+    held_by = F.when(F.col("new_in_sentence"), F.col("sentence_no"))
     score = _word_score(
-        casing=F.col("capitals") / (1 + F.ln("tf")),
-        lateness=F.ln(F.ln(3 + median_sentence)),
-        spread=holders / F.col("sentences"),
+        casing=F.greatest(acronyms, capitalised) / (1 + F.ln("uses_1")),
+        lateness=F.ln(F.ln(3 + F.percentile(held_by, 0.5).over(of_term))),
+        spread=F.count(held_by).over(of_term) / F.col("sentences"),
     )
-    features = {
-        "capitals": F.greatest(acronyms, capitalised),
-        "held_by": F.sort_array(F.collect_set("sentence_no").over(of_term)),
-    }
-    scored = words.withColumns(features).withColumn("word_score", score)
-    return _best_runs(scored, ["sentence_no", "position"], k, threshold)
+    return _best_runs(words.withColumn("word_score", score), k, threshold)
 
 
 def _raw_words(speeches: DataFrame, stop_terms: DataFrame) -> DataFrame:
     """One row per word of the raw texts, with the neighbours that no punctuation or number cuts off."""
     tokens = text.tokens("sentence", marks=r"\p{P}\p{S}", spaces=r"\s\p{Z}")
     in_sentence = Window.partitionBy("speech_id", "sentence_no").orderBy("position")
+    same_word = Window.partitionBy("speech_id", "term", "sentence_no").orderBy("position")
     second = F.lead("term").over(in_sentence)
-    neighbours = {
+    surroundings = {
         "previous": F.lag("term").over(in_sentence),
         "second": second,
         "third": F.when(second.isNotNull(), F.lead("term", 2).over(in_sentence)),
-        "opens_sentence": F.count("term").over(in_sentence) == 1,
+        "acronym": F.col("token").rlike(r"^\p{Lu}[^\p{Ll}\p{Lu}]*\p{Lu}\P{Ll}*$"),
+        "capitalised": F.col("token").rlike(r"^\p{Lu}") & (F.count("term").over(in_sentence) > 1),
     }
     return (
         having(speeches, "speech")
@@ -95,43 +93,44 @@ def _raw_words(speeches: DataFrame, stop_terms: DataFrame) -> DataFrame:
         .select("speech_id", "sentences", F.posexplode_outer("pieces").alias("sentence_no", "sentence"))
         .select("speech_id", "sentences", "sentence_no", F.posexplode(tokens).alias("position", "token"))
         .withColumn("term", F.when(F.col("token").rlike(r"\p{L}"), F.lower("token")))
-        .withColumns(neighbours)
+        .withColumns(surroundings)
         .where(F.col("term").isNotNull())
+        .withColumn("new_in_sentence", F.row_number().over(same_word) == 1)
+        .withColumn("position", F.shiftleft(F.col("sentence_no").cast("long"), 32) + F.col("position"))
         .join(broadcast_if_small(stop_terms.select("term", F.lit(True).alias("stop"))), "term", "left")
         .withColumn("stop", F.col("stop").isNotNull())
     )
 
 
 def _with_frequencies(words: DataFrame) -> DataFrame:
-    """Add each word's ``tf``, ``frequency`` and ``relatedness``, and the counts of the runs that it starts.
+    """Add each word's ``frequency`` and ``relatedness``, and figures for the run of each length that it starts.
 
-    ``new_from`` is the length from which these runs are seen for the first time, which spares a later
-    ``distinct``. The windows go from the finest grouping to the coarsest, so that one sort serves them all.
+    ``uses_<length>`` counts the run in the speech. ``first_<length>`` marks its first occurrence, which spares
+    a later ``distinct``. The windows go from the finest grouping to the coarsest, so one sort serves them all.
     """
     of_term = Window.partitionBy("speech_id", "term")
     of_speech = Window.partitionBy("speech_id")
-    by_followers = of_term.orderBy("second", "third")
+
+    def run_figures(length: int) -> dict[str, Column]:
+        of_run = Window.partitionBy("speech_id", *_RUN[:length])
+        is_first = F.col("position") == F.min("position").over(of_run)
+        return {f"uses_{length}": F.count("*").over(of_run), f"first_{length}": is_first}
 
     def variety(side: str) -> Column:
         ratio = F.try_divide(F.size(F.collect_set(side).over(of_term)), F.count(side).over(of_term))
         return F.coalesce(ratio, F.lit(0.0))
 
-    def changes(column: str) -> Column:
-        return ~F.col(column).eqNullSafe(F.lag(column).over(by_followers))
-
-    counted_tf = F.when((F.col("new_from") == 1) & ~F.col("stop"), F.col("tf"))
-    typical_tf = F.avg(counted_tf).over(of_speech) + F.stddev_pop(counted_tf).over(of_speech)
+    tf = F.col("uses_1")
+    counted_tf = F.when(F.col("first_1") & ~F.col("stop"), tf)
+    features = {
+        "frequency": tf / (F.avg(counted_tf).over(of_speech) + F.stddev_pop(counted_tf).over(of_speech)),
+        "relatedness": 1 + F.col("variety") * tf / F.max(tf).over(of_speech),
+    }
     return (
-        words.withColumn("triples", F.count("*").over(Window.partitionBy("speech_id", "term", "second", "third")))
-        .withColumn("pairs", F.count("*").over(Window.partitionBy("speech_id", "term", "second")))
-        .withColumn("new_from", F.when(changes("term"), 1).when(changes("second"), 2).when(changes("third"), 3))
-        .withColumns({"tf": F.count("*").over(of_term), "variety": variety("previous") + variety("second")})
-        .withColumns(
-            {
-                "frequency": F.col("tf") / typical_tf,
-                "relatedness": 1 + F.col("variety") * F.col("tf") / F.max("tf").over(of_speech),
-            }
-        )
+        words.withColumns(run_figures(3))
+        .withColumns(run_figures(2))
+        .withColumns(run_figures(1) | {"variety": variety("previous") + variety("second")})
+        .withColumns(features)
     )
 
 
@@ -141,24 +140,23 @@ def _word_score(casing: Column, lateness: Column, spread: Column) -> Column:
     return F.when(~F.col("stop"), relatedness * lateness / (casing + (F.col("frequency") + spread) / relatedness))
 
 
-def _best_runs(words: DataFrame, text_order: Sequence[str], k: int, threshold: float) -> DataFrame:
+def _best_runs(words: DataFrame, k: int, threshold: float) -> DataFrame:
     """Score each distinct run once and keep the best. A stop word may only stand inside a run, unscored."""
-    in_text = Window.partitionBy("speech_id").orderBy(*text_order)
+    in_text = Window.partitionBy("speech_id").orderBy("position")
     first, second, third = F.col("word_score"), F.col("second_score"), F.col("third_score")
 
-    def run(length: int, product: Column, total: Column, occurrences: str) -> Column:
-        keyword = F.concat_ws(" ", *("term", "second", "third")[:length])
-        score = F.when(F.col("new_from") <= length, product / (F.col(occurrences) * (1 + total)))
-        return F.struct(keyword.alias("keyword"), score.alias("score"))
+    def run(length: int, product: Column, total: Column) -> Column:
+        score = F.when(F.col(f"first_{length}"), product / (F.col(f"uses_{length}") * (1 + total)))
+        return F.struct(F.concat_ws(" ", *_RUN[:length]).alias("keyword"), score.alias("score"))
 
     runs = F.array(
-        run(1, first, first, "tf"),
-        run(2, first * second, first + second, "pairs"),
-        run(3, first * F.nvl(second, F.lit(1.0)) * third, first + F.nvl(second, F.lit(0.0)) + third, "triples"),
+        run(1, first, first),
+        run(2, first * second, first + second),
+        run(3, first * F.nvl(second, F.lit(1.0)) * third, first + F.nvl(second, F.lit(0.0)) + third),
     )
     followers = {
         f"{name}_score": F.when(F.col(name).isNotNull(), F.lead(first, offset).over(in_text))
-        for offset, name in ((1, "second"), (2, "third"))
+        for offset, name in enumerate(_RUN[1:], start=1)
     }
     candidates = words.withColumns(followers).select("speech_id", F.inline(runs)).where(F.col("score") < threshold)
     best = top_k(candidates, ["speech_id"], [rounded("score", SCORE_DECIMALS), "keyword"], k)

@@ -153,3 +153,15 @@ def contrast_keywords_yake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CONTRAST_KEYWORDS_YAKE_SQL = _yake_keywords_sql(_CONTRASTING_SLICES, "sum(score)")
+
+
+def contrast_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the TF-IDF and the YAKE keywords of the most contrasting members and parties in one report."""
+    return keywords.contrast_keywords(read_corpus(spark, data_dir))
+
+
+CONTRAST_KEYWORDS_SQL = f"""
+SELECT *, 'tfidf' AS method FROM ({CONTRAST_KEYWORDS_TFIDF_SQL})
+UNION ALL
+SELECT *, 'yake' FROM ({CONTRAST_KEYWORDS_YAKE_SQL})
+"""

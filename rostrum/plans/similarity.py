@@ -29,6 +29,20 @@ FROM compared WHERE {_NEARLY_SAME_SET}
 """
 
 
+def similar_members_across_halves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Match the first half of the ordered member profiles against the second, by their sets of words."""
+    return similarity.similar_members(read_corpus(spark, data_dir), "jaccard", across_halves=True)
+
+
+SIMILAR_MEMBERS_ACROSS_HALVES_SQL = f"""
+WITH {_MEMBER_PAIRS},
+first_half AS (
+    SELECT id FROM profiles QUALIFY row_number() OVER (ORDER BY {_sort_key("profiles")}) <= count(*) OVER () // 2)
+SELECT {_SIDES}, 1 - shared / (a.size + b.size - shared) AS distance
+FROM compared WHERE {_NEARLY_SAME_SET} AND a.id IN (FROM first_half) AND b.id NOT IN (FROM first_half)
+"""
+
+
 def similar_members_euclidean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find members whose TF-IDF word weights are nearly the same, closest first."""
     return similarity.similar_members(read_corpus(spark, data_dir), "euclidean")

@@ -15,17 +15,21 @@ DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": "false", "ign
 HEADER = ",".join(["", *SPEECH_COLUMNS])
 HEADER_START = ",member_name,"
 
-PART_BYTES = 128 * 1024 * 1024
+PART_BYTES = 64 * 1024 * 1024
+_MAX_NAME_LENGTH = 100
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read CSV files with a header, every column as a string.
 
-    Without a ``schema`` the names come from the header, and an unnamed first column is ``row_label``.
-    Empty and missing fields are null, and surplus fields are dropped.
+    Without a ``schema`` the names come from the header, and an unnamed first column is ``row_label``; the
+    further headers of exports that were joined into one file give no row. Empty and missing fields are null,
+    and surplus fields are dropped.
     """
-    reader = spark.read.options(header=True, multiLine=True, recursiveFileLookup=True, **DIALECT)
-    return reader.csv(path, schema=schema).withColumnRenamed("_c0", "row_label")
+    rows = spark.read.options(header=True, multiLine=True, recursiveFileLookup=True, **DIALECT).csv(path, schema)
+    if rows.columns[:2] == ["_c0", "member_name"]:
+        rows = rows.where("NOT (_c0 IS NULL AND member_name <=> 'member_name')")
+    return rows.withColumnRenamed("_c0", "row_label")
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -59,14 +63,15 @@ def restore_files(records: DataFrame, folder: str, part_bytes: int = PART_BYTES)
     CSV with line feeds inside fields cannot be split among readers, so a large file is restored as parts of
     about ``part_bytes``. Each starts with the header and holds its records in order.
     """
-    records = _data_records(records)
-    sizes = records.groupBy("file_name").agg(F.sum(F.octet_length("record_text")).alias("file_bytes"))
-    opens_part = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("record_id")) == 1
+    plain_name = F.regexp_replace(F.right("file_name", F.lit(_MAX_NAME_LENGTH)), r"[^\w.-]", "_")
+    records = _data_records(records).withColumn("file", F.concat_ws("-", plain_name, F.crc32("file_name")))
+    sizes = records.groupBy("file").agg(F.sum(F.octet_length("record_text")).alias("file_bytes"))
+    opens_part = F.row_number().over(Window.partitionBy("file", "part").orderBy("record_id")) == 1
     (
-        join_lookup(records, sizes, ["file_name"], "file_bytes")
+        join_lookup(records, sizes, ["file"], "file_bytes")
         .withColumn("part", F.pmod(F.xxhash64("record_id"), F.ceil(F.col("file_bytes") / part_bytes)))
-        .select("file_name", "part", F.concat_ws("\n", F.when(opens_part, HEADER), "record_text").alias("value"))
-        .write.partitionBy("file_name", "part")
+        .select("file", "part", F.concat_ws("\n", F.when(opens_part, HEADER), "record_text").alias("value"))
+        .write.partitionBy("file", "part")
         .text(folder)
     )
 

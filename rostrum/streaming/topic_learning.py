@@ -49,7 +49,7 @@ def learn_topics(
 
     def learn(batch: DataFrame, number: int) -> None:
         (weights, seen), arrived = current(), batch.count()
-        evidence = _divide_among_topics(model.known_weights(model.weigh(tokenized(batch))), weights)
+        evidence = _divide_among_topics(model.weigh(tokenized(batch)), weights)
         updated = weights * 0.5 ** (arrived / half_life) + evidence
         rows = [(term_id, term, updated[term_id].tolist(), seen + arrived) for term_id, term in enumerate(terms)]
         state.replace(small_table(spark, rows, _STATE).coalesce(1), number)
@@ -62,7 +62,7 @@ def learn_topics(
 
 
 def _divide_among_topics(documents: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """The expected weight of each term in each topic, summed over the documents' ``features``."""
+    """The expected weight of each term in each topic, summed over the documents."""
     smoothed = weights + _TERM_SMOOTHING
     topics = smoothed / smoothed.sum(axis=0)
 
@@ -75,7 +75,7 @@ def _divide_among_topics(documents: DataFrame, weights: np.ndarray) -> np.ndarra
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "weight": total.flat[cells]})
 
-    entries = documents.select(ml_indices("features").alias("ids"), ml_values("features").alias("values"))
+    entries = documents.select(ml_indices("weights").alias("ids"), ml_values("weights").alias("values"))
     cells = entries.mapInArrow(expect, "cell bigint, weight double").groupBy("cell").agg(F.sum("weight")).toArrow()
     evidence = np.zeros_like(topics)
     evidence.flat[cells[0].to_numpy()] = cells[1].to_numpy()

@@ -34,6 +34,10 @@ def euclidean(a, b):
     return math.hypot(*(a.get(term, 0) - b.get(term, 0) for term in a.keys() | b.keys()))
 
 
+def cosine(a, b):
+    return sum(weight * b.get(term, 0) for term, weight in a.items()) / (euclidean(a, {}) * euclidean(b, {}))
+
+
 def jaccard(a, b):
     return len(a.keys() ^ b.keys()) / len(a.keys() | b.keys()) if a and b else math.inf
 

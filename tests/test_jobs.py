@@ -17,8 +17,9 @@ def test_job_matches_its_sql(spark, sample_dir, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), name, sample_dir)
 
 
+# On large data the search for nearest members is approximate; its recall has a test of its own.
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", [name for name in STATEMENTS if name != "nearest_members"])
 def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
     assert assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir) > 0
 
