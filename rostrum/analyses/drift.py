@@ -91,12 +91,14 @@ def cut_scan(speeches: DataFrame, key: str = "political_party", limits: Vocabula
         .agg(F.try_divide(F.sum(before * after), F.sqrt(F.sum(before * before) * F.sum(after * after))).alias("cosine"))
     )
     place = F.row_number().over(Window.partitionBy(key).orderBy(least_similar_first(), "cut_year"))
-    return cuts.join(cosines, [key, "cut_year"], "left").withColumn("sharpest", (place == 1) & F.col("cosine").isNotNull())
+    sharpest = (place == 1) & F.col("cosine").isNotNull()
+    return cuts.join(cosines, [key, "cut_year"], "left").withColumn("sharpest", sharpest)
 
 
 def party_switch_drift(speeches: DataFrame, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
     """For members of several parties, the ``cosine`` between how they speak in each two of them."""
     keys = ["member_name", "political_party"]
     vectors = Profiles.fit(tokenized(having(speeches, *keys)), keys, limits).vectors()
-    pairs = similarity_matrix(vectors.withColumnRenamed("political_party", "party"), ["member_name"], ["party", "speeches"])
+    by_party = vectors.withColumnRenamed("political_party", "party")
+    pairs = similarity_matrix(by_party, group=["member_name"], keys=["party", "speeches"])
     return pairs.select("member_name", "party_a", "party_b", "speeches_a", "speeches_b", "cosine")

@@ -9,14 +9,18 @@ CUT_YEAR = 2009
 MAX_YEARS = 10_000
 
 
+def _digits_or_nothing(date: Column | str) -> Column:
+    return F.regexp_extract(date, "^[^/]*/[^/]*/([0-9]{4})", 1)
+
+
 def year_digits(date: Column | str = "sitting_date") -> Column:
     """The four digits that open the third ``/``-separated field, or null."""
-    return F.nullif(F.regexp_extract(date, "^[^/]*/[^/]*/([0-9]{4})", 1), F.lit(""))
+    return F.nullif(_digits_or_nothing(date), F.lit(""))
 
 
 def year(date: Column | str = "sitting_date") -> Column:
     """The year as a number, or null."""
-    return year_digits(date).cast("int")
+    return _digits_or_nothing(date).try_cast("int")
 
 
 def period(year_number: Column, cut: int = CUT_YEAR) -> Column:

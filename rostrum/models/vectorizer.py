@@ -50,7 +50,8 @@ class Vectorizer:
 
         MLlib has no vectors of length 0, so an empty vocabulary gets one term that never occurs.
         """
-        weigher = ElementwiseProduct(scalingVec=Vectors.dense(self.idf or [0.0]), inputCol="counts", outputCol="weights")
+        scale = Vectors.dense(self.idf or [0.0])
+        weigher = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weights")
         return PipelineModel([_term_counter(self.terms or [MARKER]), weigher])
 
     def transform(self, documents: DataFrame) -> DataFrame:
@@ -75,8 +76,9 @@ def vector_entries(vectorized: DataFrame, keys: list[str]) -> DataFrame:
         ml_values("weights").alias("_weights"),
     )
     entry = F.col("_entry")
+    tf, weight = F.col("_counts")[entry].cast("long"), F.col("_weights")[entry]
     return (
         arrays.select("*", F.posexplode_outer("_ids").alias("_entry", "term_id"))
         .where(entry.isNotNull())
-        .select(*keys, "term_id", F.col("_counts")[entry].cast("long").alias("tf"), F.col("_weights")[entry].alias("weight"))
+        .select(*keys, "term_id", tf.alias("tf"), weight.alias("weight"))
     )

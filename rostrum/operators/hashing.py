@@ -32,8 +32,8 @@ def band_width(similarity: float, values: int = MINHASH_VALUES, miss: float = 1e
 
 def bands(signature: Column | str, width: int, values: int = MINHASH_VALUES) -> Column:
     """One hash for each run of ``width`` signature values."""
-    count = values // width if width else 1
-    return F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.xxhash64(F.slice(signature, i * width + 1, width)))
+    numbers = F.sequence(F.lit(0), F.lit(values // width - 1 if width else 0))
+    return F.transform(numbers, lambda band: F.xxhash64(F.slice(signature, band * width + 1, width)))
 
 
 def projection_buckets(

@@ -15,6 +15,9 @@ from rostrum.operators.tiles import Tile, compare_in_tiles
 from rostrum.workspace import materialize
 
 _BAND = ("band", "band_hash")
+_DISTANCE = {"distance": "double"}
+
+# More than floating-point error can amount to, relative to the numbers compared.
 _ROUNDING = 1e-12
 
 
@@ -34,7 +37,7 @@ def jaccard_pairs(profiles: Profiles, threshold: float) -> DataFrame:
         return *np.nonzero(selected), distances[selected]
 
     banded = _in_bands(materialize(_banded_sets(profiles, threshold)))
-    return compare_in_tiles(banded, _BAND, profiles.keys, close_sets, {"distance": "double"}).drop(*_BAND)
+    return compare_in_tiles(banded, _BAND, profiles.keys, close_sets, _DISTANCE).drop(*_BAND)
 
 
 def jaccard_components(profiles: Profiles, threshold: float) -> DataFrame:
@@ -87,9 +90,11 @@ def _links_to_leaders(sets: DataFrame, threshold: float) -> DataFrame:
     """The links ``(a, b)`` between each profile and the pseudo-random leader of each of its buckets."""
     members = _in_bands(sets).select(*_BAND, F.col("node").alias("a"))
     leaders = members.groupBy(*_BAND).agg(F.min_by("a", F.xxhash64("band", "a")).alias("b"), F.count("*").alias("size"))
-    candidates = join_lookup(members, leaders.where("size > 1"), _BAND, "size").select("a", "b").where("a != b").distinct()
+    led = join_lookup(members, leaders.where("size > 1"), _BAND, "size")
+    candidates = led.select("a", "b").where("a != b").distinct()
     for end in ("a", "b"):
-        candidates = candidates.join(sets.select(F.col("node").alias(end), F.map_keys("vector").alias(f"set_{end}")), end)
+        term_sets = sets.select(F.col("node").alias(end), F.map_keys("vector").alias(f"set_{end}"))
+        candidates = candidates.join(term_sets, end)
     similarity = F.size(F.array_intersect("set_a", "set_b")) / F.size(F.array_union("set_a", "set_b"))
     return candidates.where(1 - similarity < threshold - _ROUNDING)
 
@@ -147,7 +152,7 @@ def euclidean_pairs(profiles: Profiles, threshold: float) -> DataFrame:
         return [values[distances < threshold] for values in (i, j, distances)]
 
     bucket = ["decisive_counts", "shell"]
-    pairs = compare_in_tiles(shelled, bucket, profiles.keys, close_weights, {"distance": "double"}, left="shell = own_shell")
+    pairs = compare_in_tiles(shelled, bucket, profiles.keys, close_weights, _DISTANCE, left="shell = own_shell")
     return _in_key_order(pairs.drop(*bucket), profiles.keys)
 
 

@@ -72,7 +72,9 @@ def _nearest_cells(vectors: DataFrame, size: int, cells: int, seed: int) -> Colu
 
     @F.pandas_udf("array<int>")
     def by_closeness(ids: pd.Series, weights: pd.Series) -> pd.Series:
-        closeness = (values.astype(np.float32) @ centres.value[terms] for terms, values in zip(ids, weights, strict=True))
-        return pd.Series([np.argsort(-values).astype(np.int32) for values in closeness])
+        def order(terms: np.ndarray, values: np.ndarray) -> np.ndarray:
+            return np.argsort(-values.astype(np.float32) @ centres.value[terms]).astype(np.int32)
+
+        return pd.Series(list(map(order, ids, weights)))
 
     return by_closeness(F.map_keys("vector"), F.map_values("vector"))

@@ -11,11 +11,6 @@ from rostrum.workspace import materialize
 _SHORTLISTS = 256
 
 
-def finest_first(keys: Sequence[Column | str]) -> list[Column | str]:
-    """Reverse keys that are listed coarsest first. Spark's sorts are quick only where the first key differs."""
-    return list(reversed(keys))
-
-
 def top_k(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in a column ``rank``.
 
@@ -32,7 +27,9 @@ def top_k(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
 
 
 def _first_rows(frame: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy(*finest_first(keys)).orderBy(*order))
+    # Spark sorts quickly only where the first key differs, which a hash of all the keys ensures.
+    group = [F.xxhash64(*keys), *keys] if len(keys) > 1 else keys
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     return frame.withColumn("rank", rank).where(F.col("rank") <= k)
 
 

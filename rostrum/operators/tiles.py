@@ -139,4 +139,5 @@ def _place_in_tiles(profiles: DataFrame, identity: Sequence[str]) -> DataFrame:
         "_ids": F.map_keys("vector"),
         "_weights": F.map_values("vector"),
     }
-    return profiles.withColumn("_tile", F.explode(tiles)).withColumns(layout).drop("vector", "_rows", "_down", "_across")
+    placed = profiles.withColumn("_tile", F.explode(tiles)).withColumns(layout)
+    return placed.drop("vector", "_rows", "_down", "_across")

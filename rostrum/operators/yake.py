@@ -6,7 +6,6 @@ the texts are partitioned by ``speech_id`` once and no later step shuffles.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,35 +104,40 @@ def _raw_words(speeches: DataFrame, stop_terms: DataFrame) -> DataFrame:
 def _with_frequencies(words: DataFrame) -> DataFrame:
     """Add each word's ``frequency`` and ``relatedness``, and figures for the run of each length that it starts.
 
-    ``uses_<length>`` counts the run in the speech. ``first_<length>`` marks its first occurrence, which spares
-    a later ``distinct``. The windows go from the finest grouping to the coarsest, so one sort serves them all.
+    ``uses_<length>`` counts the run in the speech, and ``first_<length>`` is the position where it first occurs.
+    The windows go from the finest grouping to the coarsest, so that one sort serves them all. Each builds on the
+    one before, which keeps Spark from reordering them.
     """
     of_term = Window.partitionBy("speech_id", "term")
     of_speech = Window.partitionBy("speech_id")
 
-    def run_figures(length: int) -> dict[str, Column]:
+    def run_figures(length: int, positions: str) -> dict[str, Column]:
         of_run = Window.partitionBy("speech_id", *_RUN[:length])
-        is_first = F.col("position") == F.min("position").over(of_run)
-        return {f"uses_{length}": F.count("*").over(of_run), f"first_{length}": is_first}
+        return {f"uses_{length}": F.count("*").over(of_run), f"first_{length}": F.min(positions).over(of_run)}
 
     def variety(side: str) -> Column:
         ratio = F.try_divide(F.size(F.collect_set(side).over(of_term)), F.count(side).over(of_term))
         return F.coalesce(ratio, F.lit(0.0))
 
     tf = F.col("uses_1")
-    counted_tf = F.when(F.col("first_1") & ~F.col("stop"), tf)
+    counted_tf = F.when(_is_first(1) & ~F.col("stop"), tf)
     features = {
         "frequency": tf / (F.avg(counted_tf).over(of_speech) + F.stddev_pop(counted_tf).over(of_speech)),
         "relatedness": 1 + F.col("variety") * tf / F.max(tf).over(of_speech),
     }
     return (
-        words.withColumns(run_figures(3))
-        .withColumns(run_figures(2))
-        .withColumns(run_figures(1) | {"variety": variety("previous") + variety("second")})
+        words.withColumns(run_figures(3, "position"))
+        .withColumns(run_figures(2, "first_3"))
+        .withColumns(run_figures(1, "first_2") | {"variety": variety("previous") + variety("second")})
         .withColumns(features)
     )
 
 
+def _is_first(length: int) -> Column:
+    """Whether a run occurs here for the first time. Keeping only such rows spares a ``distinct``."""
+    return F.col("position") == F.col(f"first_{length}")
+
+
 def _word_score(casing: Column, lateness: Column, spread: Column) -> Column:
     """YAKE's score of a single word; null for a stop word."""
     relatedness = F.col("relatedness")
@@ -146,7 +150,7 @@ def _best_runs(words: DataFrame, k: int, threshold: float) -> DataFrame:
     first, second, third = F.col("word_score"), F.col("second_score"), F.col("third_score")
 
     def run(length: int, product: Column, total: Column) -> Column:
-        score = F.when(F.col(f"first_{length}"), product / (F.col(f"uses_{length}") * (1 + total)))
+        score = F.when(_is_first(length), product / (F.col(f"uses_{length}") * (1 + total)))
         return F.struct(F.concat_ws(" ", *_RUN[:length]).alias("keyword"), score.alias("score"))
 
     runs = F.array(

@@ -9,7 +9,7 @@ from rostrum.plans import sql_parts as sql
 from rostrum.schema import SPEECH_COLUMNS
 from rostrum.sources.csv_export import write_csv
 from rostrum.sources.tables import read_corpus, read_table
-from rostrum.workspace import materialize, new_folder
+from rostrum.workspace import new_folder
 
 
 def column_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ FROM speeches WHERE member_name IS NOT NULL AND speech_processed IS NOT NULL
 def remove_stop_words(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Strip stop words from the cleaned text, and export the speeches that keep any term as CSV."""
     speeches = read_corpus(spark, data_dir)
-    stripped = materialize(corpus.remove_stop_words(speeches, read_table(spark, data_dir, "stop_words")))
+    stripped = corpus.remove_stop_words(speeches, read_table(spark, data_dir, "stop_words"))
     write_csv(stripped.select(speeches.columns), f"{new_folder(spark, 'without-stop-words', work_dir)}/speeches.csv")
     return stripped.select("speech_id", "speech_processed", "kept_terms", "removed_terms")
 
@@ -113,6 +113,19 @@ FROM speeches WHERE member_name IS NOT NULL AND year IS NOT NULL GROUP BY member
 """
 
 
+def member_year_document_parts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join what a member said in a year into consecutive parts of bounded size, for any amount of speech."""
+    speeches = dated(having(read_table(spark, data_dir, "speeches"), "member_name"))
+    return corpus.document_parts(speeches, ["member_name", "year"])
+
+
+MEMBER_YEAR_DOCUMENT_PARTS_SQL = f"""
+SELECT member_name, {sql.YEAR} AS year, speech_id // {corpus.IDS_PER_PART} AS part,
+       count(speech_processed) AS texts, string_agg(speech_processed, ' ' ORDER BY speech_id) AS document
+FROM speeches WHERE member_name IS NOT NULL AND year IS NOT NULL GROUP BY member_name, year, part
+"""
+
+
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the complete speeches 80 to 20 into training and test rows, repeatably."""
     split = corpus.train_test_split(corpus.complete_speeches(read_table(spark, data_dir, "speeches")))

@@ -67,7 +67,10 @@ def similar_member_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 SIMILAR_MEMBER_GROUPS_SQL = f"""
 WITH RECURSIVE {_MEMBER_PAIRS},
 links AS (SELECT unnest([a.id, b.id]) AS id, unnest([b.id, a.id]) AS other FROM compared WHERE {_NEARLY_SAME_SET}),
-reach AS (SELECT id, other FROM links UNION SELECT reach.id, links.other FROM reach JOIN links ON links.id = reach.other)
+reach AS (
+    SELECT id, other FROM links
+    UNION
+    SELECT reach.id, links.other FROM reach JOIN links ON links.id = reach.other)
 SELECT own.member_name, own.political_party,
        first(peer.member_name ORDER BY {_sort_key("peer")}) AS group_member,
        first(peer.political_party ORDER BY {_sort_key("peer")}) AS group_party, count(*) AS group_size

@@ -87,28 +87,24 @@ def validate_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     since nothing says which one is right.
     """
     record = F.col("record_text")
-    reason = F.when(_field_count(record) != len(EXPORT), "wrong field count").when(
-        ~F.coalesce(F.col("fields.row_label").rlike(r"\A[0-9]{1,18}\z"), F.lit(False)), "bad row number"
-    )
-    parsed = materialize(
-        _data_records(records)
-        .withColumn("fields", F.from_csv(record, EXPORT.toDDL(), DIALECT))
-        .withColumn("reason", reason)
-    )
-    valid = parsed.where(F.col("reason").isNull()).withColumn("speech_id", F.col("fields.row_label").try_cast("long"))
-    values = F.col("fields").dropFields("row_label")
-    digest = F.sha2(F.to_json(values), 256)
+    speech_id = F.regexp_extract(record, r'^("?)([0-9]{1,18})\1,', 2).try_cast("long")
+    reason = F.when(_field_count(record) != len(EXPORT), "wrong field count").when(speech_id.isNull(), "bad row number")
+    checked = _data_records(records).withColumns({"speech_id": speech_id, "reason": reason})
+    valid, malformed = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
+
     by_id = materialize(
-        valid.select("speech_id", values.alias("values"), digest.alias("digest"))
+        valid.select("speech_id", F.from_csv(record, EXPORT.toDDL(), DIALECT).alias("fields"))
+        .withColumn("fields", F.col("fields").dropFields("row_label"))
+        .withColumn("digest", F.sha2(F.to_json("fields"), 256))
         .groupBy("speech_id")
         .agg(
-            F.any_value("values").alias("values"),
+            F.any_value("fields").alias("fields"),
             (F.min("digest") == F.max("digest")).alias("agreed"),
             F.count("*").alias("records"),
         )
     )
-    disputed = by_id.where(~F.col("agreed")).select("speech_id", "records")
-    conflicting = join_lookup(valid, disputed, ["speech_id"], "records").withColumn("reason", F.lit("conflicting id"))
+    disputed = by_id.where("NOT agreed").select("speech_id", "records", F.lit("conflicting id").alias("reason"))
+    conflicting = join_lookup(valid.drop("reason"), disputed, ["speech_id"], "records")
     columns = ["file_name", "record_id", "reason", "record_text"]
-    rejected = parsed.where(F.col("reason").isNotNull()).select(columns).union(conflicting.select(columns))
-    return by_id.where("agreed").select("speech_id", "values.*"), rejected
+    rejected = malformed.select(columns).union(conflicting.select(columns))
+    return by_id.where("agreed").select("speech_id", "fields.*"), rejected

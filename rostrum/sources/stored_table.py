@@ -89,9 +89,9 @@ class StoredTable:
     def _last_per_key(self, parts: list[DataFrame]) -> DataFrame:
         if len(parts) == 1:
             return parts[0]
-        numbered = (part.select(*self.keys, F.struct("*").alias("row"), F.lit(n).alias("n")) for n, part in enumerate(parts))
-        latest = reduce(DataFrame.union, numbered).groupBy(*self.keys).agg(F.max_by("row", "n").alias("row"))
-        return latest.select("row.*")
+        numbered = [part.withColumns({"_row": F.struct("*"), "_order": F.lit(n)}) for n, part in enumerate(parts)]
+        latest = reduce(DataFrame.union, numbered).groupBy(*self.keys).agg(F.max_by("_row", "_order").alias("_row"))
+        return latest.select("_row.*")
 
     def _writes(self) -> list[_Write]:
         writes = []

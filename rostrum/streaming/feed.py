@@ -7,10 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from rostrum.schema import FEED
+from rostrum.session import changed_settings
 from rostrum.workspace import materialize
 
 BATCH_BYTES = 64 * 1024**3
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_feed(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The deliveries in a Parquet folder, or in a single file, as a stream. A batch has at least one file."""
@@ -29,21 +37,31 @@ def delivered_texts(feed: DataFrame, *columns: Column | str) -> DataFrame:
     return with_text.select("delivery_id", *columns, "speech_processed").dropDuplicates(["delivery_id"])
 
 
-def _catch_up(writer: DataStreamWriter, folder: str) -> None:
-    writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start().awaitTermination()
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
+    """Run a stream to the present. Unless the session says otherwise, its state is on disk, a part per core."""
+    wanted = {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with changed_settings(spark, {name: spark.conf.get(name, str(value)) for name, value in wanted.items()}):
+        query = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+    query.awaitTermination()
 
 
 def for_each_batch(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Hand each batch and its number to ``apply``, which may see the last batch again after a stop.
 
-    The batch is computed first, exactly once, so the stream's state advances however ``apply`` uses it.
+    The batch is computed first, exactly once, so the stream's state advances however ``apply`` uses it. What
+    follows is ordinary batch work, so it gets back the adaptive execution that stateful streams turn off.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, number: apply(materialize(batch), number))
-    _catch_up(writer, folder)
+
+    def on_batch(batch: DataFrame, number: int) -> None:
+        rows = materialize(batch)
+        with changed_settings(rows.sparkSession, {"spark.sql.adaptive.enabled": True}):
+            apply(rows, number)
+
+    _catch_up(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(on_batch), folder)
 
 
 def append_to_table(stream: DataFrame, folder: str, name: str) -> DataFrame:
     """Append a stream to a Parquet table, exactly once, and return all of the table."""
-    path = f"{folder}/{name}"
-    _catch_up(stream.writeStream.format("parquet").option("path", path), folder)
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+    spark, path = stream.sparkSession, f"{folder}/{name}"
+    _catch_up(spark, stream.writeStream.format("parquet").option("path", path), folder)
+    return spark.read.schema(stream.schema).parquet(path)

@@ -34,8 +34,8 @@ def topic_mixtures(feed: DataFrame, model: TopicModel, folder: str, words: int =
     """Each topic's ``share`` of every delivered text that has any weight under the model."""
     weighted = model.weigh(tokenized(delivered_texts(feed, "speech_id")))
     shares = model.mixtures(weighted, ["delivery_id", "speech_id"]).where(F.col("share") > 0)
-    described = shares.select("delivery_id", "topic", "speech_id", "share", model.topic_words(words).alias("topic_words"))
-    return append_to_table(described, folder, "mixtures")
+    topic_words = model.topic_words(words).alias("topic_words")
+    return append_to_table(shares.select("delivery_id", "topic", "speech_id", "share", topic_words), folder, "mixtures")
 
 
 def speaker_likeness(feed: DataFrame, members: Profiles, folder: str) -> DataFrame:

@@ -1,11 +1,10 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from contextlib import contextmanager
 
 import pytest
 
-from rostrum.session import BROADCAST_BYTES, TILE_ROWS, build_session
+from rostrum.session import BROADCAST_BYTES, TILE_ROWS, build_session, changed_settings
 from rostrum.sources.tables import read_table
 from tests import parliament
 
@@ -19,6 +18,8 @@ def spark():
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
+            # Any job whose plan needs a Cartesian product then fails its tests.
+            "spark.sql.crossJoin.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -44,28 +45,7 @@ def awkward_speeches(spark, awkward_dir):
 
 
 @pytest.fixture
-def settings(spark):
-    """A context manager that changes session settings for a while."""
-
-    @contextmanager
-    def changed(values):
-        before = {name: spark.conf.get(name, None) for name in values}
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
-
-    return changed
-
-
-@pytest.fixture
-def as_if_large(settings):
+def as_if_large(spark):
     """Make small data take the paths of large data: hot-key splits, many tiles and many partitions."""
     limits = {
         BROADCAST_BYTES: 2048,
@@ -73,5 +53,5 @@ def as_if_large(settings):
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }
-    with settings(limits):
+    with changed_settings(spark, limits):
         yield

@@ -29,7 +29,8 @@ def test_stripped_speeches_are_exported_whole_and_need_no_second_pass(spark, awk
 @pytest.mark.usefixtures("as_if_large")
 def test_a_stop_list_too_long_to_broadcast_gives_the_same_result(spark, awkward_speeches):
     def without(words):
-        return rows(corpus.remove_stop_words(awkward_speeches, frame(spark, [{"word": w} for w in words], "stop_words")))
+        stop_words = frame(spark, [{"word": word} for word in words], "stop_words")
+        return rows(corpus.remove_stop_words(awkward_speeches, stop_words))
 
     unspoken = [f"unspoken{number}" for number in range(500)]
     assert_same_rows(without(["order", "echo", *unspoken]), without(["order", "echo"]))
@@ -55,7 +56,8 @@ def test_length_quantiles_lie_between_their_neighbours(spark, awkward_dir):
 def test_distinct_phrase_estimates_are_close_and_ignore_repeats(spark):
     rng = random.Random(6)
     rambles = [" ".join(f"w{rng.randrange(60)}" for _ in range(length)) for length in (3000, 12_000, 60_000)]
-    speeches = parliament.awkward_speeches() + [speech(-5 - n, f"rambler {n}", text=text) for n, text in enumerate(rambles)]
+    speeches = parliament.awkward_speeches()
+    speeches += [speech(-5 - n, f"rambler {n}", text=text) for n, text in enumerate(rambles)]
     used = defaultdict(list)
     for row in speeches:
         words, year = brute_force.terms(row), brute_force.year(row)

@@ -52,7 +52,7 @@ def test_a_large_lookup_keeps_the_hot_key_out_of_the_shuffle(skewed):
 
 
 @pytest.mark.usefixtures("as_if_large")
-def test_broadcasts_are_judged_by_bytes(spark):
+def test_broadcasts_are_measured_in_bytes(spark):
     assert joins.fits_broadcast(spark.range(10))
     assert not joins.fits_broadcast(spark.range(1).select(F.repeat(F.lit("x"), 5000).alias("text")))
 

@@ -120,8 +120,11 @@ def test_members_lie_nearest_to_the_mean_of_their_own_cluster(spark, crowd):
 @pytest.mark.parametrize(("directions", "clusters"), [(1, 1), (4, 4), (12, 10)])
 def test_clusters_are_fewer_only_if_directions_are(spark, directions, clusters):
     # One direction lies far from the others, which k-means is unlikely to tell apart by itself.
-    slopes = [1000.0, *(1 + 10.0**-power for power in np.linspace(1, 6, directions - 1))]
-    vectors = [(f"{n} {scale}", {0: scale, 1: scale * float(slope)}) for n, slope in enumerate(slopes) for scale in (1.0, 3.0)]
-    found = rows(cluster_directions(spark.createDataFrame(vectors, "name string, vector map<int, double>"), "name", 2, 10))
+    slopes = [1000.0, *(1 + 10.0**-power for power in np.linspace(1, 6, directions - 1).tolist())]
+    vectors = spark.createDataFrame(
+        [(f"{n} {scale}", {0: scale, 1: scale * slope}) for n, slope in enumerate(slopes) for scale in (1.0, 3.0)],
+        "name string, vector map<int, double>",
+    )
+    found = rows(cluster_directions(vectors, "name", size=2, clusters=10))
     assert {cluster for _, cluster, _ in found} == set(range(clusters))
     assert len({(name.split()[0], cluster) for name, cluster, _ in found}) == directions

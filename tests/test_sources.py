@@ -31,7 +31,7 @@ def test_random_fields_survive_restoring_reading_and_validating(spark, tmp_path)
         return "".join(rng.choices('ab ,"\n\\\t#\'é😀', k=rng.randrange(7))) or None
 
     written = [(str(number), *(field() for _ in SPEECH_COLUMNS)) for number in range(600)]
-    archived = [{"record_id": n, "file_name": "one.csv", "record_text": csv_record(row)} for n, row in enumerate(written)]
+    archived = [{"record_id": n, "file_name": "a.csv", "record_text": csv_record(row)} for n, row in enumerate(written)]
     records = frame(spark, archived, "speech_csv")
 
     csv_export.restore_files(records, str(tmp_path / "files"), part_bytes=10_000)

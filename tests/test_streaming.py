@@ -94,7 +94,8 @@ def run_in_two_parts(spark, tmp_path, deliver, name):
 
 def test_streamed_predictions_are_those_of_a_batch(spark, tmp_path, deliver):
     found, model = run_in_two_parts(spark, tmp_path, deliver, "stream_party_predictions")
-    assert_same_rows(rows(found), rows(PartyClassifier.load(model).predict(delivered_texts(spark)).select(found.columns)))
+    expected = PartyClassifier.load(model).predict(delivered_texts(spark))
+    assert_same_rows(rows(found), rows(expected.select(found.columns)))
     assert found.where("predicted_party = political_party").count() > 0.75 * found.count()
 
 
@@ -104,7 +105,8 @@ def test_streamed_mixtures_are_those_of_a_batch(spark, tmp_path, deliver):
     expected = rows(model.mixtures(model.weigh(tokenized(delivered_texts(spark))), ["delivery_id"]))
     weighted = {delivery_id for delivery_id, _, share in expected if share}
     assert len(weighted) < len(expected) / 10
-    assert_same_rows(rows(found.select("delivery_id", "topic", "share")), [row for row in expected if row[0] in weighted])
+    shares = rows(found.select("delivery_id", "topic", "share"))
+    assert_same_rows(shares, [row for row in expected if row[0] in weighted])
 
 
 def test_topics_follow_the_feed_and_learn_from_each_delivery_once(spark, tmp_path, deliver, monkeypatch):

@@ -28,7 +28,7 @@ def fitted(spark):
 
 def lengthened(speeches):
     """Every text five times over, so that its words outweigh the prior."""
-    return [row | {"speech_processed": row["speech_processed"] and f"{row['speech_processed']} " * 5} for row in speeches]
+    return [row | {"speech_processed": (text := row["speech_processed"]) and f"{text} " * 5} for row in speeches]
 
 
 def words_by_topic(top_terms):

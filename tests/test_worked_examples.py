@@ -68,7 +68,8 @@ def test_euclidean_pairs_keep_zero_profiles_and_come_closest_first(speeches):
 
 def test_pairs_across_halves_only(speeches):
     found = similarity.similar_members(speeches, "euclidean", 100, across_halves=True, limits=EVERY_TERM)
-    assert sorted((row[0], row[2]) for row in rows(found)) == [(a, b) for a in ("ann", "bob") for b in ("cy", "cy", "dee")]
+    expected = [(a, b) for a in ("ann", "bob") for b in ("cy", "cy", "dee")]
+    assert sorted(rows(found.select("member_a", "member_b"))) == expected
 
 
 @pytest.mark.parametrize(
