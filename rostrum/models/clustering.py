@@ -33,7 +33,8 @@ def cluster_directions(
             {"features": to_ml_vector("vector", size), "direction": F.xxhash64(F.map_entries("vector"))}
         )
     )
-    k_means = KMeans(k=clusters, seed=seed, maxIter=iterations, predictionCol="label")
+    # The row solver, unlike the block solver, copes with fewer distinct points than clusters.
+    k_means = KMeans(k=clusters, seed=seed, maxIter=iterations, solver="row", predictionCol="label")
     labelled = k_means.fit(points).transform(points)
 
     # K-means may leave clusters empty. Each is then started anew from the worst-fitting direction.

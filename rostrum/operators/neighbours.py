@@ -66,7 +66,9 @@ def nearest(vectors: DataFrame, key: str, size: int, k: int, recall: float = REC
 
 def _nearest_cells(vectors: DataFrame, size: int, cells: int, seed: int) -> Column:
     """Fit the cells, and give the expression that lists them for a vector, nearest first."""
-    k_means = KMeans(k=cells, maxIter=_K_MEANS_ITERATIONS, initMode="random", distanceMeasure="cosine", seed=seed)
+    k_means = KMeans(
+        k=cells, maxIter=_K_MEANS_ITERATIONS, initMode="random", distanceMeasure="cosine", solver="row", seed=seed
+    )
     fitted = k_means.fit(vectors.select(to_ml_vector("vector", size).alias("features")))
     centres = vectors.sparkSession.sparkContext.broadcast(np.column_stack(fitted.clusterCenters()).astype(np.float32))
 

@@ -5,6 +5,7 @@ import pytest
 from rostrum.cli import JOBS
 from tests import parliament
 from tests.comparing import STATEMENTS, assert_matches_sql, rows
+from tests.parliament import speech
 
 
 @pytest.fixture(scope="module")
@@ -24,6 +25,20 @@ def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
     assert assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir) > 0
 
 
+@pytest.mark.parametrize(
+    "name",
+    ["phrase_spread", "speech_count_vectors", "least_similar_pairs", "member_nearest_party", "drift_cut_scan"],
+)
+def test_job_matches_its_sql_with_extreme_ids_and_no_vocabulary(spark, tmp_path, name):
+    speeches = [
+        speech(-(2**63), "ann", "red", "1/1/2009", "x y z"),
+        speech(2**63 - 1, "bob", "red", "1/1/2008", "x y z"),
+        speech(0, "cy", "red", "1/1/0000", "x y z" if name == "phrase_spread" else None),
+    ]
+    data_dir = parliament.write_tables(tmp_path, speeches=speeches)
+    assert assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir) > 0
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_job_survives_empty_tables(spark, empty_dir, name):
     fixed_rows = {"column_report": 13, "party_model_tuning": 3}

@@ -125,6 +125,6 @@ def test_clusters_are_fewer_only_if_directions_are(spark, directions, clusters):
         [(f"{n} {scale}", {0: scale, 1: scale * slope}) for n, slope in enumerate(slopes) for scale in (1.0, 3.0)],
         "name string, vector map<int, double>",
     )
-    found = rows(cluster_directions(vectors, "name", size=2, clusters=10))
+    found = rows(cluster_directions(vectors, "name", size=5000, clusters=10))
     assert {cluster for _, cluster, _ in found} == set(range(clusters))
     assert len({(name.split()[0], cluster) for name, cluster, _ in found}) == directions
