@@ -10,13 +10,14 @@ from rostrum.functions import dates
 from rostrum.functions.numbers import SPLIT_SEED, split_bucket
 from rostrum.operators.counting import term_occurrences
 from rostrum.operators.documents import ENTITY, MEMBER_AND_PARTY, SLICE, by_level, having, tokenized, with_year
-from rostrum.operators.joins import fits_broadcast, with_each
+from rostrum.operators.joins import broadcast_if_small, fits_broadcast, with_each
 from rostrum.schema import SPEECH_COLUMNS
 from rostrum.workspace import materialize
 
 TRAIN_PERCENT = 80
 IDS_PER_PART = 65_536
 _DIGEST_BYTES = 64
+_MAX_LISTED_STOP_WORDS = 10_000
 
 
 def column_report(speeches: DataFrame, columns: Sequence[str] = SPEECH_COLUMNS) -> DataFrame:
@@ -103,19 +104,19 @@ def stop_terms(stop_words: DataFrame) -> DataFrame:
 def remove_stop_words(speeches: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Strip stop words from the cleaned text and drop the speeches that are left empty.
 
-    Adds ``kept_terms`` and ``removed_terms``. A list that fits the broadcast budget is applied row by row,
-    without a shuffle; a longer one is joined to the terms.
+    Adds ``kept_terms`` and ``removed_terms``. A short list is applied row by row, without a shuffle; a long
+    one is joined to the terms.
     """
     documents = tokenized(having(speeches, "speech_processed"))
     stop = materialize(stop_terms(stop_words))
-    if fits_broadcast(stop):
+    if stop.count() <= _MAX_LISTED_STOP_WORDS and fits_broadcast(stop):
         listed = [row.term for row in stop.collect()]
         remover = StopWordsRemover(inputCol="terms", outputCol="kept", stopWords=listed, caseSensitive=True)
         stripped = remover.transform(documents)
     else:
         kept = (
             term_occurrences(documents, ["speech_id"])
-            .join(stop.hint("merge"), "term", "left_anti")
+            .join(broadcast_if_small(stop), "term", "left_anti")
             .groupBy("speech_id")
             .agg(_in_order("term", "position").alias("kept"))
         )

@@ -1,7 +1,5 @@
 """Which members and parties speak alike."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -78,8 +76,7 @@ def projection_buckets(
     limits: VocabularyLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """The ``norm`` of each member profile, and its ``buckets`` along random directions."""
-    profiles = member_party_profiles(speeches, limits)
-    profiles = replace(profiles, vocabulary=materialize(profiles.vocabulary))
+    profiles = member_party_profiles(speeches, limits).stored()
     buckets = hashing.projection_buckets("vector", profiles.vocabulary.count(), projections, length, seed)
     return profiles.vectors().select(*_PROFILE, norm("vector").alias("norm"), buckets.alias("buckets"))
 

@@ -29,12 +29,11 @@ def jaccard_pairs(profiles: Profiles, threshold: float) -> DataFrame:
     """
 
     def close_sets(tile: Tile) -> Sequence[np.ndarray]:
-        distances = _jaccard_distances(tile)
-        selected = (tile.order < 0) & (distances < threshold - _ROUNDING)
+        new = tile.order < 0
         left, right = tile.left["bands"], tile.right["bands"]
         for earlier in range(tile.left["band"][0]):
-            selected &= left[:, earlier, None] != right[:, earlier]
-        return *np.nonzero(selected), distances[selected]
+            new &= left[:, earlier, None] != right[:, earlier]
+        return _within_jaccard_distance(tile, new, threshold)
 
     banded = _in_bands(materialize(_banded_sets(profiles, threshold)))
     return compare_in_tiles(banded, _BAND, profiles.keys, close_sets, _DISTANCE).drop(*_BAND)
@@ -59,8 +58,9 @@ def jaccard_components(profiles: Profiles, threshold: float) -> DataFrame:
     )
 
     def spanning_links(tile: Tile) -> Sequence[np.ndarray]:
-        i, j = np.nonzero(_jaccard_distances(tile) < threshold - _ROUNDING)
-        a, b = tile.left["component"][i], tile.right["component"][j]
+        left, right = tile.left["component"], tile.right["component"]
+        i, j, _ = _within_jaccard_distance(tile, left[:, None] != right, threshold)
+        a, b = left[i], right[j]
         needed = _spanning_forest(a, b)
         return i[needed], j[needed], a[needed], b[needed]
 
@@ -81,9 +81,12 @@ def _in_bands(sets: DataFrame) -> DataFrame:
     return sets.select("*", F.posexplode("bands").alias(*_BAND))
 
 
-def _jaccard_distances(tile: Tile) -> np.ndarray:
-    shared = tile.shared_terms()
-    return 1 - shared / (tile.left.sizes[:, None] + tile.right.sizes - shared)
+def _within_jaccard_distance(tile: Tile, candidates: np.ndarray, threshold: float) -> list[np.ndarray]:
+    """The row numbers and distances of those candidate pairs that are closer than the threshold."""
+    i, j = np.nonzero(candidates)
+    shared = tile.shared_terms()[i, j] if len(i) else 0
+    distances = 1 - shared / (tile.left.sizes[i] + tile.right.sizes[j] - shared)
+    return [values[distances < threshold - _ROUNDING] for values in (i, j, distances)]
 
 
 def _links_to_leaders(sets: DataFrame, threshold: float) -> DataFrame:

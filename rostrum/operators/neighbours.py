@@ -23,7 +23,8 @@ from rostrum.workspace import materialize
 
 RECALL = 0.97
 
-_BLOCKS_WITHOUT_CELLS = 4
+# Up to this many blocks of profiles, fitting and auditing cells costs more than it saves.
+_BLOCKS_WITHOUT_CELLS = 16
 _AUDITED_PROFILES = 800
 _MAX_CELLS = 2048
 _K_MEANS_ITERATIONS = 5

@@ -5,7 +5,7 @@ so the busiest speaker spreads over all tasks; only a vector of at most the voca
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,10 @@ class Profiles:
         statistics = counts.groupBy(*scope, "term").agg(F.sum("tf").alias("occurrences"), F.count("*").alias("df"))
         return cls(tuple(scope), tuple(keys), counts, select_vocabulary(statistics, limits, scope))
 
+    def stored(self) -> "Profiles":
+        """The same profiles with their vocabulary computed once, for those who read it more than once."""
+        return replace(self, vocabulary=materialize(self.vocabulary))
+
     def sizes(self) -> DataFrame:
         """One row per profile, with its number of ``speeches``."""
         markers = self.counts.where(F.col("term") == MARKER)

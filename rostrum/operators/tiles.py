@@ -95,19 +95,8 @@ def compare_in_tiles(
     ``keys`` of both sides with the suffixes ``_a`` and ``_b``, and the ``measures``, given as names and SQL
     types. A NaN measure becomes null.
     """
-    tile_rows = setting(profiles.sparkSession, TILE_ROWS)
-    sided = profiles.withColumns({"_left": F.expr(left), "_right": F.expr(right), "_whole": F.lit(0)})
-    grouping = list(bucket) or ["_whole"]
-    grids = (
-        sided.groupBy(*grouping)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.ceil(F.count_if("_left") / tile_rows).alias("_down"),
-            F.ceil(F.count_if("_right") / tile_rows).alias("_across"),
-        )
-        .where("_rows > 1 AND _down > 0 AND _across > 0")
-    )
-    placed = _place_in_tiles(join_lookup(sided, grids, grouping, "_rows"), [*grouping, *keys])
+    sided = profiles.withColumns({"_left": F.expr(left), "_right": F.expr(right)})
+    placed = _place_in_tiles(_with_grid(sided, bucket), [*bucket, *keys])
 
     def compare(rows: pa.Table) -> pa.Table:
         tile = Tile(rows, keys)
@@ -123,7 +112,22 @@ def compare_in_tiles(
     fields = {column: types[column] for column in bucket}
     fields |= {f"{key}{side}": types[key] for side in ("_a", "_b") for key in keys} | dict(measures)
     schema = ", ".join(f"{name} {sql_type}" for name, sql_type in fields.items())
-    return placed.groupBy(*grouping, "_tile").applyInArrow(compare, schema)
+    return placed.groupBy(*bucket, "_tile").applyInArrow(compare, schema)
+
+
+def _with_grid(profiles: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Add how many tiles down and across each profile's bucket needs, and drop buckets that hold no pair."""
+    tile_rows = setting(profiles.sparkSession, TILE_ROWS)
+    grids = profiles.groupBy(*bucket).agg(
+        F.count("*").alias("_rows"),
+        F.ceil(F.count_if("_left") / tile_rows).alias("_down"),
+        F.ceil(F.count_if("_right") / tile_rows).alias("_across"),
+    )
+    has_pairs = "_rows > 1 AND _down > 0 AND _across > 0"
+    if bucket:
+        return join_lookup(profiles, grids.where(has_pairs), bucket, "_rows")
+    only_grid = {name: F.lit(value).cast("long") for name, value in grids.first().asDict().items()}
+    return profiles.withColumns(only_grid).where(has_pairs)
 
 
 def _place_in_tiles(profiles: DataFrame, identity: Sequence[str]) -> DataFrame:

@@ -2,10 +2,11 @@
 
 Every write goes to a folder of its own and counts only once Spark has marked that folder as complete. A job
 that stops halfway therefore changes nothing, on object stores too. Nothing is ever overwritten or deleted.
+A table has one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -61,9 +62,13 @@ class StoredTable:
         if self.keys and len(self._current()[1]) >= self.compact_every:
             self.replace(self.read(), max(self.versions()))
 
-    def written(self, version: int) -> DataFrame:
-        """The rows that were given to one version's ``upsert`` or, if it had none, to its ``replace``."""
-        return self._load([write for write in self._writes() if write.version == version][:1])
+    def upserted(self, versions: Container[int]) -> DataFrame:
+        """The rows that were upserted in the given versions."""
+        return self._load([write for write in self._writes() if write.kind == _CHANGES and write.version in versions])
+
+    def original(self) -> DataFrame:
+        """The rows of the very first write."""
+        return self._load(self._writes()[:1])
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or just those whose keys are in ``only``. Only changed rows are shuffled."""
@@ -110,7 +115,7 @@ class StoredTable:
     def _load(self, writes: list[_Write]) -> DataFrame:
         if not writes:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        return self.spark.read.schema(self.schema).parquet(*(write.path for write in writes))
+        return self.spark.read.schema(self.schema).parquet(*(write.path for write in writes)).select(self.schema.names)
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         if any(write[:2] == (version, kind) for write in self._writes()):

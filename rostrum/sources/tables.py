@@ -26,6 +26,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     rows = csv_export.read_speeches(spark, path) if name == "speeches" else csv_export.read_csv(spark, path)
     present = [field for field in declared if field.name in rows.columns]
+    if not present:
+        raise ValueError(f"The header of {path} names none of the columns of {name!r}: {declared.names}")
     return rows.select([rows[field.name].try_cast(field.dataType) for field in present])
 
 

@@ -32,6 +32,7 @@ class LiveCounts:
         keys: Sequence[str],
         count: Counter,
         exported: DataFrame | None = None,
+        partition_by: Sequence[str] = (),
     ):
         """``count`` reads the speech ``columns``; ``exported`` are the speeches from before the feed."""
         self._columns = [*VERSION_COLUMNS, *columns]
@@ -43,7 +44,7 @@ class LiveCounts:
 
         schema = count(spark.createDataFrame([], version), []).schema
         self._measures = [name for name in schema.names if name not in keys]
-        self.table = StoredTable(spark, f"{folder}/counts", schema, keys, live=f"{self._measures[0]} > 0")
+        self.table = StoredTable(spark, f"{folder}/counts", schema, keys, partition_by, live=f"{self._measures[0]} > 0")
         if self._exported is not None:
             self.table.replace(count(self._exported, []), 0)
 
@@ -54,12 +55,13 @@ class LiveCounts:
         if self._exported is not None:
             touched = self._exported.join(broadcast_if_small(latest.select("speech_id")), "speech_id", "left_semi")
             stored = latest_versions(stored.unionByName(touched))
+        # Version 0 is kept for the counts of the exported speeches.
         self._versions.upsert(superseding(latest, stored), max(self._versions.next_version(), 1))
-        for version in sorted(set(self._versions.versions()) - set(self.table.versions())):
+        for version in range(max(self.table.next_version(), 1), self._versions.next_version()):
             self._count_in(version)
 
     def _count_in(self, version: int) -> None:
-        changes = self._versions.written(version)
+        changes = self._versions.upserted([version])
         added = changes.select(*self._columns, F.lit(1).alias("sign"))
         replaced = changes.where(F.col("replaced").isNotNull()).select("replaced.*", F.lit(-1).alias("sign"))
         counted = self._count(added.unionByName(replaced).where(~F.col("withdrawn")), ["sign"])

@@ -1,19 +1,15 @@
 """Scoring each delivery, once, against something that was learnt from the stored speeches."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rostrum.functions.vectors import norm
 from rostrum.models.classifier import PartyClassifier
 from rostrum.models.topic_model import DEFAULT_TOPICS, TopicModel
 from rostrum.operators.counting import term_frequencies
 from rostrum.operators.documents import having, tokenized
 from rostrum.operators.joins import broadcast_if_small
 from rostrum.operators.profiles import Profiles
-from rostrum.operators.vocabulary import MARKER, with_marker
 from rostrum.sources.stored_table import StoredTable
 from rostrum.streaming.feed import append_to_table, delivered_texts, for_each_batch
 from rostrum.workspace import materialize
@@ -21,7 +17,6 @@ from rostrum.workspace import materialize
 PREDICTIONS = "delivery_id bigint, speech_id bigint, political_party string, predicted_party string, probability double"
 MIXTURES = "delivery_id bigint, topic int, speech_id bigint, share double, topic_words string"
 _LIKENESS = "delivery_id bigint, speech_id bigint, member_name string, cosine double"
-_NO_TERM = -1
 
 
 def party_predictions(feed: DataFrame, classifier: PartyClassifier, folder: str) -> DataFrame:
@@ -43,29 +38,24 @@ def speaker_likeness(feed: DataFrame, members: Profiles, folder: str) -> DataFra
 
     Deliveries meet profiles term by term, so the busiest speaker spreads over the vocabulary.
     """
-    members = replace(members, vocabulary=materialize(members.vocabulary))
+    members = members.stored()
     vocabulary = F.broadcast(members.vocabulary.select("term", "term_id", "idf"))
-    # Every profile and every delivery has an entry without a term id, which carries the profile's norm.
-    entries = F.map_concat("vector", F.create_map(F.lit(_NO_TERM), norm("vector")))
-    past = materialize(members.vectors().select("member_name", F.explode(entries).alias("term_id", "past")))
-    past = broadcast_if_small(past)
+    past = materialize(members.weights().select("member_name", "term_id", F.col("weight").alias("past")))
+    norms = materialize(past.groupBy("member_name").agg(F.sqrt(F.sum(F.col("past") ** 2)).alias("past_norm")))
+    past, norms = broadcast_if_small(past), broadcast_if_small(norms)
     table = StoredTable(feed.sparkSession, f"{folder}/scores", StructType.fromDDL(_LIKENESS))
-    delivery = ["delivery_id", "speech_id", "member_name"]
 
     def score(batch: DataFrame, number: int) -> None:
         weight = F.col("tf") * F.col("idf")
-        past_norm = F.max(F.when(F.col("term_id") == _NO_TERM, F.col("past")))
-        dot = F.coalesce(F.sum(weight * F.col("past")), F.lit(0.0))
-        scores = (
-            term_frequencies(with_marker(tokenized(batch)), delivery)
-            .join(vocabulary, "term", "left")
-            .withColumn("term_id", F.when(F.col("term") == MARKER, _NO_TERM).otherwise(F.col("term_id")))
-            .where(F.col("term_id").isNotNull())
+        products = (
+            term_frequencies(tokenized(batch), ["delivery_id", "member_name"])
+            .join(vocabulary, "term")
             .join(past, ["member_name", "term_id"], "left")
-            .groupBy(delivery)
-            .agg(F.try_divide(dot, F.sqrt(F.sum(weight * weight)) * past_norm).alias("cosine"))
+            .groupBy("delivery_id")
+            .agg(F.sum(weight * F.nvl("past", F.lit(0.0))).alias("dot"), F.sqrt(F.sum(weight**2)).alias("norm"))
         )
-        table.upsert(scores, number)
+        measured = batch.join(products, "delivery_id", "left").join(norms, "member_name", "left")
+        table.upsert(measured.withColumn("cosine", F.try_divide("dot", F.col("norm") * F.col("past_norm"))), number)
 
     for_each_batch(delivered_texts(having(feed, "member_name"), "speech_id", "member_name"), folder, score)
     return table.read()

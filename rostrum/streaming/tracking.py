@@ -44,22 +44,28 @@ def party_word_counts(feed: DataFrame, folder: str) -> DataFrame:
 
 
 def top_phrases_by_year(feed: DataFrame, folder: str, k: int = 10) -> DataFrame:
-    """Each year's ``k`` most used phrases over the current versions, published anew after every batch."""
+    """Each year's ``k`` most used phrases over the current versions, published anew after every batch.
+
+    Only the years whose counts have changed since the last publication are ranked again.
+    """
 
     def count(speeches: DataFrame, also_by: list[str]) -> DataFrame:
         return phrase_counts(tokenized(dated(speeches)), [*also_by, "year"])
 
     columns = ["sitting_date", "speech_processed"]
-    counts = LiveCounts(feed.sparkSession, folder, columns, ["year", "phrase"], count)
+    counts = LiveCounts(feed.sparkSession, folder, columns, ["year", "phrase"], count, partition_by=["year"])
     schema = StructType.fromDDL("year int, rank int, phrase string, uses bigint, share double")
     published = StoredTable(feed.sparkSession, f"{folder}/top-phrases", schema)
 
-    def publish(batch: DataFrame, number: int) -> None:
+    def publish(batch: DataFrame, _: int) -> None:
         counts.apply(batch)
-        current = counts.table.read()
+        unpublished = range(published.next_version(), counts.table.next_version())
+        changed = F.col("year").isin(counts.table.upserted(unpublished).agg(F.collect_set("year")).first()[0])
+        current = counts.table.read().where(changed)
         totals = current.groupBy("year").agg(F.sum("uses").alias("total"))
         best = top_k(current, ["year"], [F.desc("uses"), "phrase"], k).join(totals, "year")
-        published.replace(best.withColumn("share", F.col("uses") / F.col("total")), number)
+        ranked = best.withColumn("share", F.col("uses") / F.col("total")).drop("total")
+        published.replace(ranked.unionByName(published.read().where(~changed)), unpublished[-1])
 
     for_each_batch(feed.select(*VERSION_COLUMNS, *columns), folder, publish)
     return published.read()
@@ -111,6 +117,6 @@ def refresh_vocabulary(
     def side(terms: DataFrame, age: str) -> DataFrame:
         return terms.select("term", F.col("term_id").alias(f"{age}_term_id"), F.col("idf").alias(f"{age}_idf"))
 
-    original = select_vocabulary(statistics.table.written(0), limits)
+    original = select_vocabulary(statistics.table.original(), limits)
     both = side(original, "old").join(side(vocabulary.read(), "new"), "term", "full")
     return both.select("term", "old_term_id", "new_term_id", "old_idf", "new_idf")

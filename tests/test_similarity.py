@@ -11,8 +11,9 @@ from pytest import approx
 
 from rostrum.analyses import similarity
 from rostrum.models.clustering import cluster_directions
+from rostrum.session import TILE_ROWS, changed_settings
 from tests import brute_force
-from tests.comparing import assert_matches_sql, assert_same_rows, rows
+from tests.comparing import assert_same_rows, rows
 from tests.parliament import awkward_speeches, frame, speech
 
 PROFILE = ("member_name", "political_party")
@@ -55,17 +56,13 @@ def test_groups_of_a_crowd_of_near_copies(spark, crowd):
     assert all((member, party) in found and size == len(found) for (member, party, size), found in groups.items())
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_nearest_members_are_exact_at_full_recall(awkward_speeches, awkward_dir):
-    assert assert_matches_sql(similarity.nearest_members(awkward_speeches, recall=1), "nearest_members", awkward_dir)
-
-
-@pytest.mark.usefixtures("as_if_large")
 def test_nearest_members_by_cells_miss_few_and_measure_exactly(spark, crowd):
     speeches = frame(spark, crowd)
     true = rows(similarity.nearest_members(speeches, recall=1))
     fifth_best = {member: cosine for member, _, _, cosine in sorted(true, key=lambda row: row[2])}
-    found = rows(similarity.nearest_members(speeches))
+    with changed_settings(spark, {TILE_ROWS: 5}):
+        found = rows(similarity.nearest_members(speeches))
+        assert_same_rows(rows(similarity.nearest_members(speeches, recall=1)), true)
     assert len({row[:2] for row in found}) == len(found) <= len(true)
     assert sum(cosine > fifth_best[member] - 1e-9 for member, _, _, cosine in found) >= 0.95 * len(true)
 

@@ -66,10 +66,10 @@ def test_merging_in_pieces_and_again_gives_the_same_table(spark, awkward_dir, aw
     assert_matches_sql(merged, "merge_speech_feed", awkward_dir)
 
 
-@pytest.fixture
-def table(spark, tmp_path):
+@pytest.fixture(params=[(), ("key",)], ids=["flat", "partitioned"])
+def table(spark, tmp_path, request):
     schema = StructType.fromDDL("key int, value int")
-    return StoredTable(spark, str(tmp_path), schema, ["key"], live="value > 0", compact_every=3)
+    return StoredTable(spark, str(tmp_path), schema, ["key"], request.param, live="value > 0", compact_every=3)
 
 
 def test_a_stored_table_behaves_like_a_dictionary_through_compaction(spark, table):
@@ -80,7 +80,7 @@ def test_a_stored_table_behaves_like_a_dictionary_through_compaction(spark, tabl
         table.upsert(small_table(spark, changes.items(), "key int, value int"), version)
         expected = {key: value for key, value in (expected | changes).items() if value}
         assert sorted(rows(table.read())) == sorted(expected.items())
-        assert dict(rows(table.written(version))) == changes
+        assert dict(rows(table.upserted([version]))) == changes
     wanted = spark.range(5).select(F.col("id").cast("int").alias("key"))
     assert dict(rows(table.read(only=wanted))) == {key: value for key, value in expected.items() if key < 5}
 
@@ -119,3 +119,5 @@ def test_unusable_row_labels_are_replaced_by_unique_ids(spark, tmp_path, labels)
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="stop_words"):
         read_table(spark, str(tmp_path), "stop_words")
+    with pytest.raises(ValueError, match="stop_words"):
+        read_table(spark, write_export(tmp_path / "other.csv", ["speech"], []), "stop_words")

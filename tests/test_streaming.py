@@ -83,6 +83,17 @@ def test_one_run_may_take_several_batches(spark, awkward_dir, tmp_path, deliver)
     assert_matches_sql(counts, "stream_word_counts", awkward_dir)
 
 
+def test_years_that_a_batch_leaves_alone_stay_published(spark, tmp_path, deliver):
+    def run(*deliveries):
+        deliver(list(deliveries))
+        return sorted(rows(JOBS["stream_top_phrases"](spark, str(tmp_path), str(tmp_path / "work"))))
+
+    run(*(delivery(year, 0, speech(year, date=f"1/1/{year}", text="a b c")) for year in (2007, 2008, 2009)))
+    moved, struck = speech(2008, date="1/1/2010", text="b c d"), speech(2009)
+    found = run(delivery(1, 1, moved), delivery(2, 1, struck, withdrawn=True))
+    assert found == [(2007, 1, "a b c", 1, 1.0), (2010, 1, "b c d", 1, 1.0)]
+
+
 def run_in_two_parts(spark, tmp_path, deliver, name):
     """The result of a job that was resumed once, and the path of the one model that it saved."""
     for deliveries in (FEED[:100], FEED[80:]):
