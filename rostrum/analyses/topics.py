@@ -26,12 +26,12 @@ _BOUNDS = "log_likelihood double, log_perplexity double"
 class CorpusTopics:
     """One topic model of all the speeches, and the reports that it gives.
 
-    A corpus without any positive weight has no ``model``, and all its reports are empty.
+    A corpus without any positive weight has no ``model``: its topics have no words and no share of any speech.
     """
 
     corpus: WeightedCorpus
     model: TopicModel | None
-    words: int
+    settings: TopicSettings
 
     @classmethod
     def fit(
@@ -46,7 +46,7 @@ class CorpusTopics:
         documents = text_documents(speeches)
         vectorizer = Vectorizer.fit(documents, limits)
         corpus = WeightedCorpus.of(documents, vectorizer if tfidf else vectorizer.unweighted(), keep)
-        return cls(corpus, TopicModel.fit(corpus, settings) if corpus.entries else None, settings.words)
+        return cls(corpus, TopicModel.fit(corpus, settings) if corpus.entries else None, settings)
 
     @cached_property
     def bounds(self) -> tuple[float, float] | None:
@@ -55,19 +55,20 @@ class CorpusTopics:
 
     def top_terms(self) -> DataFrame:
         """Each topic's heaviest terms with their probabilities, and the quality of the fit."""
-        rows = [(*row, *self.bounds) for row in self.model.top_terms(self.words)] if self.model else []
+        rows = [(*row, *self.bounds) for row in self.model.top_terms(self.settings.words)] if self.model else []
         return small_table(self.corpus.rows.sparkSession, rows, f"{_TOP_TERMS}, {_BOUNDS}")
 
     def mixtures(self) -> DataFrame:
         """One row per speech and ``topic``, with the topic's ``share`` of the speech."""
         kept = self.corpus.rows.drop("weights")
         if self.model is None:
-            return kept.withColumns({"topic": F.lit(0), "share": F.lit(0.0)}).limit(0)
+            return kept.select("*", F.posexplode(F.lit([0.0] * self.settings.topics)).alias("topic", "share"))
         return self.model.mixtures(self.corpus.rows, kept.columns)
 
     def with_words(self, frame: DataFrame) -> DataFrame:
         """Add ``topic_words`` to rows with a ``topic``: its heaviest terms, joined by spaces."""
-        return frame.withColumn("topic_words", self.model.topic_words(self.words) if self.model else F.lit(""))
+        words = self.model.topic_words(self.settings.words) if self.model else F.lit("")
+        return frame.withColumn("topic_words", words)
 
     def word_usage(self, speeches: DataFrame, levels: Sequence[str] = MEMBER_AND_PARTY) -> DataFrame:
         """How often each entity uses each topic's heaviest terms, with an entity's most used topics first."""
@@ -91,16 +92,15 @@ def _per_year(
     vectorizer = Vectorizer.fit(documents, limits)
     by_year = dated(documents).select("year", "terms").hint("rebalance", "year")
     stored = write_table(by_year, new_folder(spark, "terms-by-year"), partition_by=["year"])
+    in_use = vector_entries(vectorizer.transform(stored), ["year"]).where("weight > 0")
+    used_terms = dict(in_use.groupBy("year").agg(F.sort_array(F.collect_set("term_id"))).collect())
 
     def fit_year(year: int) -> list[tuple]:
-        of_year = stored.where(F.col("year") == year)
-        corpus = WeightedCorpus.of(of_year, vectorizer.restricted(used_terms[year]))
+        corpus = WeightedCorpus.of(stored.where(F.col("year") == year), vectorizer.restricted(used_terms[year]))
         model = TopicModel.fit(corpus, settings)
         measures = measure(model, corpus)
         return [(year, *row, *measures) for row in model.top_terms(settings.words)]
 
-    in_use = vector_entries(vectorizer.transform(stored), ["year"]).where("weight > 0")
-    used_terms = dict(in_use.groupBy("year").agg(F.sort_array(F.collect_set("term_id"))).collect())
     return [row for rows in fit_each(spark, fit_year, sorted(used_terms)) for row in rows]
 
 

@@ -31,7 +31,8 @@ def read_feed(spark: SparkSession, path: str, batch_bytes: int = BATCH_BYTES) ->
 def delivered_texts(feed: DataFrame, *columns: Column | str) -> DataFrame:
     """The id, cleaned text and further ``columns`` of the deliveries that bring a text, each once.
 
-    There is no watermark, since no delivery is too late. The state holds one id per delivery.
+    There is no watermark, since no delivery is too late. The state holds one id per delivery, and the size of a
+    batch bounds how many copies of one delivery a task can meet.
     """
     with_text = feed.where(~F.col("withdrawn") & F.col("speech_processed").isNotNull())
     return with_text.select("delivery_id", *columns, "speech_processed").dropDuplicates(["delivery_id"])

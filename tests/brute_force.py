@@ -51,6 +51,18 @@ def components(links):
     return {frozenset(group) for group in groups}
 
 
+def sentence_tokens(text):
+    """The sentence number, position and text of each token."""
+    sentences = [[]]
+    for piece in re.findall("[^ \t\n\r]+", text):
+        core = piece.strip("()?!.,")
+        head, _, tail = piece.partition(core) if core else (piece, "", "")
+        sentences[-1] += filter(None, [*head, core, *tail])
+        if piece[-1] in ".?!":
+            sentences.append([])
+    return [(number, *token) for number, tokens in enumerate(sentences) for token in enumerate(tokens)]
+
+
 def _stretches(sentence):
     """The runs of words in a sentence that no punctuation or number interrupts."""
     stretches = [[]]

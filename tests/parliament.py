@@ -16,10 +16,10 @@ PARTIES = ["red", "blue", "green", "Ωmega"]
 THEMES = [[f"{theme}{number}" for number in range(12)] for theme in ("tax", "farm", "ναυ", "мир")]
 ODD_DATES = [None, "", "2010", "2010-05-10", "10/05/10", "10/05/", "10/05/????", "1/1/ 2010", "1/1/٢٠١٠"]
 ODD_DATES += ["31/02/2010", "10/05/2010 09:30", " 1/5/2008 ", "//2007", "1/2/20091", "1/1/0099", "a\n/b/2009/c"]
-ODD_TEXTS = [None, "", "   ", "TAX0  Tax1 tax0 ", "tax0\ttax1 farm0\nfarm1 tax2 tax3", "café café ΝΑΥ1"]
+ODD_TEXTS = [None, "", "   ", "TAX0  Tax1 tax0 ", "tax0\ttax1 farm0\nfarm1 tax2\u00a0tax3", "cafe\u0301 café ΝΑΥ1"]
 ODD_TEXTS += ["one", "one two", "echo echo echo echo echo", "😀 ～ 😀 ～ tax0", 'a,b "c" d\\ \\" e']
 ODD_PROSE = [None, "", " \n\t", "It rose 3.5 per cent... Really?! (Yes.) No.\nNext line\nhere", "...", "a.b ,c, (d)"]
-ODD_PROSE += ["  Lead. \t\n Trail .  ", 'He said "no." Then left. Fine', "?! ?"]
+ODD_PROSE += ["  Lead. \t\n Trail .  ", 'He said "no." Then\u00a0left.\u00a0Fine', "?! ?"]
 
 
 def speech(speech_id, member="ann", party="red", date="01/01/2008", text="order order", **others):

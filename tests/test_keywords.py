@@ -13,7 +13,7 @@ from tests.parliament import ODD_PROSE, frame, speech
 # Made up for the test.
 PROSE = [
     "The Bank of Arden lent 3.5 million. Why did the Bank of Arden lend it? The NBA (not the bank) knows.",
-    '"Order!" said the Chair; order, order.\nΗ Βουλή ψηφίζει. Дума решает — well-known, isn\'t it…',
+    '"Order!" said the Chair; order, order.\nΗ Βουλή ψηφίζει. Дума\u00a0решает — well-known, isn\'t it…',
     "The of the. 12 13",
 ]
 

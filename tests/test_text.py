@@ -1,13 +1,16 @@
 """Terms, phrases, sentences and years, and their agreement with MLlib's own feature stages."""
 
+import random
+
 from pyspark.ml.feature import IDF, CountVectorizer, NGram, RegexTokenizer, StringIndexer
 from pyspark.sql import functions as F
 
-from rostrum.analyses import terms
+from rostrum.analyses import keywords, terms
 from rostrum.analyses.corpus import complete_speeches
 from rostrum.functions import dates, text
 from rostrum.models.vectorizer import Vectorizer, vector_entries
 from rostrum.operators.categories import category_codes
+from rostrum.operators.reports import small_table
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows
 from tests.parliament import ODD_DATES
@@ -18,8 +21,8 @@ def evaluate(spark, function, values):
 
 
 def test_only_the_space_separates_terms(spark):
-    found = evaluate(spark, text.terms, [" A  b\tc d e f\ng ", "ΟΔΟΣ ΣΟΦΟΣ", "", None])
-    assert found == [["a", "b\tc", "d e", "f\ng"], ["οδος", "σοφος"], [], None]
+    found = evaluate(spark, text.terms, [" A  b\tc d\u00a0e f\ng ", "ΟΔΟΣ ΣΟΦΟΣ", "", None])
+    assert found == [["a", "b\tc", "d\u00a0e", "f\ng"], ["οδος", "σοφος"], [], None]
 
 
 def test_sentences_end_at_a_mark_before_white_space(spark):
@@ -32,6 +35,14 @@ def test_marks_are_detached_from_the_ends_of_words_only(spark):
     assert found == ["(", "3.5", ")", ",", "a,b", '"c."', "?", "!"]
 
 
+def test_random_prose_is_split_as_by_hand(spark):
+    rng = random.Random(10)
+    texts = ["".join(rng.choices("aB3é😀\"  \t\n\r\u00a0()?!.,", k=rng.randrange(25))) for _ in range(2000)]
+    speeches = small_table(spark, enumerate(texts), "speech_id bigint, speech string")
+    expected = [(number, *token) for number, prose in enumerate(texts) for token in brute_force.sentence_tokens(prose)]
+    assert_same_rows(rows(keywords.sentence_tokens(speeches)), expected)
+
+
 def test_very_long_words_and_runs_of_marks_are_split_whole(spark):
     (found,) = evaluate(spark, text.tokens, ["a." * 100_000 + "." * 100_000])
     assert found == ["a." * 99_999 + "a"] + ["."] * 100_001

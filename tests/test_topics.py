@@ -82,7 +82,9 @@ def test_a_saved_model_gives_the_same_topics_and_mixtures(fitted, tmp_path):
 
 def test_words_in_every_speech_leave_nothing_to_fit(spark):
     speeches = frame(spark, [speech(number, text="hear hear") for number in range(5)])
-    assert rows(CorpusTopics.fit(speeches).top_terms()) == rows(topics.topics_by_year(speeches)) == []
+    weightless = CorpusTopics.fit(speeches)
+    assert rows(weightless.top_terms()) == rows(topics.topics_by_year(speeches)) == []
+    assert_same_rows(rows(weightless.mixtures()), [(topic, 0.0) for topic in range(10)] * 5)
     counted = CorpusTopics.fit(speeches, settings=replace(ONLINE_TOPICS, topics=2, iterations=2), tfidf=False)
     assert [row[:4] for row in sorted(rows(counted.top_terms()))] == [(0, 1, "hear", 1.0), (1, 1, "hear", 1.0)]
 
