@@ -116,6 +116,19 @@ def test_unusable_row_labels_are_replaced_by_unique_ids(spark, tmp_path, labels)
     assert len({row.speech_id for row in read_table(spark, str(tmp_path), "speeches").collect()} - {None}) == 3
 
 
+def test_exports_that_were_joined_into_one_file_keep_only_their_first_header(spark, tmp_path):
+    header = ["", "member_name", "speech"]
+    export = write_export(tmp_path / "joined.csv", header, [["1", "ann", "a"], header, ["", "bob"], ["", "", "c"]])
+    found = rows(cli.JOBS["read_speech_csv"](spark, export))
+    assert found == [("1", "ann", "a"), (None, "bob", None), (None, None, "c")]
+
+
+def test_a_job_that_keeps_nothing_refuses_a_work_folder(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["top_phrases", "speeches.csv", "--work-dir", "work"])
+    assert "takes no --work-dir" in capsys.readouterr().err
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="stop_words"):
         read_table(spark, str(tmp_path), "stop_words")

@@ -83,6 +83,14 @@ def test_one_run_may_take_several_batches(spark, awkward_dir, tmp_path, deliver)
     assert_matches_sql(counts, "stream_word_counts", awkward_dir)
 
 
+@pytest.mark.usefixtures("deliver")
+@pytest.mark.parametrize("name", ["stream_latest_speeches", "stream_topic_mixtures"])
+def test_a_feed_without_files_gives_no_rows_and_leaves_the_session_as_it_was(spark, tmp_path, name):
+    before = spark.conf.getAll
+    assert rows(JOBS[name](spark, str(tmp_path))) == []
+    assert spark.conf.getAll == before
+
+
 def test_years_that_a_batch_leaves_alone_stay_published(spark, tmp_path, deliver):
     def run(*deliveries):
         deliver(list(deliveries))
