@@ -1,0 +1,33 @@
+"""How the operators take in documents and keep their intermediate tables."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rostrum.session import changed_settings
+from rostrum.workspace import new_folder, write_table
+
+STEP_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    # The written table replaces its lineage, so the shuffle files behind it are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # A Python worker holds several copies of a batch of text.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+
+def store(frame: DataFrame, name: str) -> DataFrame:
+    """Compute a DataFrame now, as a new table in the cluster's shared folder, and read it from there."""
+    spark = frame.sparkSession
+    with changed_settings(spark, STEP_SETTINGS):
+        return write_table(frame, new_folder(spark, name))
+
+
+def texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The ``id`` and the ``text``, never null, of every row that has an id."""
+    identity, text = documents[id_column], documents[text_column].cast("string")
+    return documents.where(identity.isNotNull()).select(identity.alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+
+
+def id_type(frame: DataFrame) -> str:
+    """The SQL type of a table's ``id`` column."""
+    return frame.schema["id"].dataType.simpleString()
