@@ -20,3 +20,11 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file, unless it exists."""
     file_system, marker = _locate(spark, path)
     file_system.createNewFile(marker)
+
+
+def rename_file(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that no other has."""
+    file_system, old = _locate(spark, path)
+    _, new = _locate(spark, new_path)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"Could not rename {path} to {new_path}")
