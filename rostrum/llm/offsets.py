@@ -1,5 +1,6 @@
 """Laying rows end to end, and finding the interval that a position falls in, with built-in functions only."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,9 +58,13 @@ def _range_starts(ranged: DataFrame, group: str, size: str) -> DataFrame:
     return starts.select("_range", "_rows_before", "_size_before", still_open.alias("_open"))
 
 
-def interval_of(starts: Column, position: Column, intervals: int) -> Column:
-    """The index of the last of ``intervals`` ascending ``starts`` that is not beyond ``position``, by bisection."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(intervals, 1).bit_length()))))
-    return F.aggregate(
-        steps, F.lit(0), lambda found, step: F.when(F.get(starts, found + step) <= position, found + step).otherwise(found)
-    )
+def listed(numbers: Sequence[float], kind: str = "long") -> Column:
+    """A constant array. It reaches Spark as one string, however long it is."""
+    return F.from_json(F.lit(json.dumps(list(numbers))), f"array<{kind}>")
+
+
+def interval_of(starts: Sequence[int], position: Column) -> Column:
+    """The index of the last of the ascending ``starts`` that is not beyond ``position``, found by bisection."""
+    known = listed(starts)
+    steps = listed([1 << bit for bit in reversed(range(len(starts).bit_length()))], "int")
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(known, at + step) <= position, at + step).otherwise(at))
