@@ -1,0 +1,23 @@
+"""The bounded sample of labelled texts that a classifier is fitted on."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from rostrum.llm.staging import store, texts
+from rostrum.operators.joins import broadcast_if_small
+
+MAX_TRAINING_ROWS = 200_000
+
+
+def labelled_texts(
+    documents: DataFrame, labels: DataFrame, label_column: str, max_rows: int, id_column: str, text_column: str
+) -> DataFrame:
+    """The distinct pairs of ``text`` and ``label`` (0 or 1) of at most ``max_rows`` labelled ids.
+
+    Ids are chosen by their hash, so the sample does not depend on partitioning. Null labels are ignored, any other
+    than 0 is 1, and an id with both labels has 1. A text counts once, however many copies of it there are.
+    """
+    known = labels.select(labels[id_column].alias("id"), (labels[label_column].cast("double") != 0).alias("label"))
+    known = known.dropna().groupBy("id").agg(F.max("label").cast("int").alias("label"))
+    chosen = store(known.orderBy(F.xxhash64("id"), "id").limit(max_rows), "chosen-labels")
+    return texts(documents, id_column, text_column).join(broadcast_if_small(chosen), "id").select("text", "label").distinct()
