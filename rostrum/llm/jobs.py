@@ -1,10 +1,37 @@
-"""Ready-to-run jobs: each operator, with its production settings, on a whole table of a data folder."""
+"""Ready-to-run jobs: each operator, with its production settings, on a whole table of a data folder.
 
-from pyspark.sql import DataFrame, SparkSession
+Where a result can be stated exactly, a constant ``<JOB>_SQL`` beside the job states it in DuckDB's SQL.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rostrum.llm import warc
+from rostrum.llm.decontamination import find_leaks
+from rostrum.llm.mixing import Mixture, mix_sources
+from rostrum.llm.quality import QualityModel
 from rostrum.llm.repeats import remove_repeats
+from rostrum.llm.sharding import assign_shards
 from rostrum.llm.simhash import near_duplicate_groups
+from rostrum.llm.staging import store, texts
+from rostrum.llm.toxicity import ToxicityModel
+from rostrum.llm.url_filter import judge_urls
+from rostrum.workspace import new_folder
+
+SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
+SCORE_THRESHOLD = 0.3
+# The number of folds, and the one whose labels are held out.
+TOXICITY_FOLD, QUALITY_FOLD = (4, 2), (5, 0)
+
+URL_RULES_SQL = """
+SELECT * FROM (VALUES
+    ('allow', 'com', '/'),
+    ('block', 'example.com', '/en/'),
+    ('allow', 'www.example.com', '/en/'),
+    ('block', 'net', '/es/'),
+    ('block', 'net', '/fr/')
+) AS rules (verdict, host, path)
+"""
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -25,5 +52,104 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint and the first document of its group of near copies."""
-    groups = near_duplicate_groups(read(spark, data_dir, "documents"), shingle_words=4, max_distance=4)
+    groups = near_duplicate_groups(read(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Archive the pages as WARC files, in segments of 8 KB, and report what reading them back gives."""
+    path = new_folder(spark, "archives", work_dir)
+    warc.write_archives(read(spark, data_dir, "pages"), path, segment_bytes=8192, min_revisit_bytes=0)
+    measures = ["payload_bytes", "payload_digest"]
+    captures = warc.read_captures(spark, path).drop("payload", "url")
+    return warc.resolve_revisits(captures, ["page_id", *measures]).select(
+        F.col("page_id").cast("long"),
+        *(F.coalesce(name, f"original.{name}").alias(name) for name in measures),
+        "record_type",
+        F.col("original.page_id").cast("long").alias("refers_to"),
+        "fault",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which documents hold a benchmark item, as it stands or with other numbers, names or units."""
+    return find_leaks(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def shard_manifest(documents: DataFrame) -> DataFrame:
+    """The place of each document in 40 shards of near equal bytes. Equal texts stay together; null is empty."""
+    text = F.col("text").cast("binary")
+    entries = texts(documents, "doc_id", "text").select(
+        F.col("id").alias("doc_id"),
+        (F.length(text).cast("long") + 16).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.unhex(F.sha2(text, 256)).alias("content"),
+    )
+    sharded = assign_shards(store(entries, "entries"), 40, F.col("size"), F.col("content"), F.col("doc_id"))
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return sharded.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the documents into 40 shards whose largest is as small as can be, keeping equal texts together."""
+    return shard_manifest(read(spark, data_dir, "documents"))
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
+def _predictions(scores: DataFrame, held_out: Column) -> DataFrame:
+    predicted = (F.col("score") >= SCORE_THRESHOLD).cast("int")
+    details = scores.drop("doc_id", "score").columns
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *details)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The toxicity model of a data folder, which has not seen a quarter of the labels."""
+    labels = read(spark, data_dir, "labels").where(~_held_out(*TOXICITY_FOLD))
+    return ToxicityModel.fit(read(spark, data_dir, "documents"), labels, "toxic")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, and count its toxic passages."""
+    scores = toxicity_model(spark, data_dir).score(read(spark, data_dir, "documents"))
+    return _predictions(scores.withColumn("n_passages", F.size("passages")).drop("passages"), _held_out(*TOXICITY_FOLD))
+
+
+def training_mixture(documents: DataFrame) -> Mixture:
+    """One and a half times the corpus, from sources that weigh 3, 1, 2 in turn, in two epochs at most."""
+    return mix_sources(documents, weights=(3, 1, 2), total_share=1.5, max_epochs=2)
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources to their target weights, and report how many words each document gives."""
+    return training_mixture(read(spark, data_dir, "documents")).usage()
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality, with a classifier that has not seen a fifth of the labels."""
+    documents, held_out = read(spark, data_dir, "documents"), _held_out(*QUALITY_FOLD)
+    model = QualityModel.fit(documents, read(spark, data_dir, "labels").where(~held_out), "quality")
+    return _predictions(model.score(documents), held_out)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL. A page that none fits is allowed."""
+    return judge_urls(read(spark, data_dir, "pages"), spark.sql(URL_RULES_SQL), default="allow")
+
+
+URL_VERDICTS_SQL = f"""
+WITH rules AS ({URL_RULES_SQL}),
+urls AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, u.host, u.path, r.host || r.path AS rule, coalesce(r.verdict, 'allow') AS verdict
+FROM urls u
+LEFT JOIN rules r ON ends_with('.' || u.host, '.' || r.host) AND starts_with(u.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(r.host || r.path) DESC) = 1
+"""
