@@ -1,5 +1,7 @@
 """The little that the library asks of whatever file system Spark reads from."""
 
+import uuid
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -28,3 +30,19 @@ def rename_file(spark: SparkSession, path: str, new_path: str) -> None:
     _, new = _locate(spark, new_path)
     if file_system.exists(new) or not file_system.rename(old, new):
         raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Create a folder with a new, random name in ``parent``. That folder alone is removed when the run ends."""
+    path = f"{parent}/{name}-{uuid.uuid4().hex}"
+    file_system, folder = _locate(spark, path)
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
+    return path
+
+
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files in and under the paths that match a Hadoop glob."""
+    file_system, glob = _locate(spark, pattern)
+    found = file_system.globStatus(glob) or []
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in found)

@@ -7,18 +7,29 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rostrum.session import changed_settings
+from rostrum.sources.files import make_temporary_folder
+
+STEP_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    # The written table replaces its lineage, so the shuffle files behind it are of no further use.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
+    # A Python worker holds several copies of a batch of text.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may do without the setting; it gets a temporary folder.
+    Only a single-machine session may do without the setting; it gets a folder that ends with it.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured is None and context.master.partition("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rostrum-"))
+        context.setCheckpointDir(configured or make_temporary_folder(spark, tempfile.gettempdir(), "rostrum"))
     return context.getCheckpointDir()
 
 
@@ -37,3 +48,10 @@ def write_table(frame: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     """Write a new Parquet table and return the rows as they are read back from it."""
     frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path).select(frame.columns)
+
+
+def store(frame: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`materialize`, but as a compressed table whose readers can skip columns. It ends with the run."""
+    spark = frame.sparkSession
+    with changed_settings(spark, STEP_SETTINGS):
+        return write_table(frame, f"{make_temporary_folder(spark, shared_folder(spark), name)}/rows", partition_by)
