@@ -9,8 +9,9 @@ value wherever the item has the same value, and different ones where it has diff
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.llm.staging import store, texts
+from rostrum.llm.inputs import texts
 from rostrum.operators.joins import broadcast_if_small
+from rostrum.workspace import store
 
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
 
@@ -65,6 +66,7 @@ def find_leaks(
         .select("id", "key", F.col("start").alias("found_at"), F.slice("words", "start", "width").alias("found"))
         .join(broadcast_if_small(index), "key")
     )
+    most_complete = F.min(F.struct(-F.col("overlap"), "item_id", "overlap", "reworded"))
     leaks = (
         _alignments(matches)
         .where(F.col("consistency") >= min_consistency)
@@ -76,7 +78,7 @@ def find_leaks(
         )
         .where((F.col("overlap") >= min_overlap) | (F.col("longest") >= enough_tokens))
         .groupBy("id")
-        .agg(F.count("*").alias("n_items"), F.min(F.struct(-F.col("overlap"), "item_id", "overlap", "reworded")).alias("best"))
+        .agg(F.count("*").alias("n_items"), most_complete.alias("best"))
     )
     return rows.join(store(leaks, "leaks"), "id", "left").select(
         F.col("id").alias(id_column),
@@ -132,7 +134,8 @@ def _index(items: DataFrame, window: int, min_tokens: int) -> DataFrame:
     slots = F.array_join(F.zip_with(*parts, lambda is_slot, word: F.when(is_slot, word).otherwise("")), " ")
     return (
         _windows(canonical.where(tokens >= min_tokens), F.array(F.least(tokens, F.lit(window))))
-        .select("key", F.col("id").alias("item_id"), tokens.alias("item_tokens"), "start", "width", slots.alias("slots"))
+        .withColumns({"item_tokens": tokens, "slots": slots})
+        .select("key", F.col("id").alias("item_id"), "item_tokens", "start", "width", "slots")
         .distinct()
     )
 

@@ -1,14 +1,20 @@
-"""The bounded sample of labelled texts that a classifier is fitted on."""
+"""How the operators take in documents and labels."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.llm.staging import store, texts
 from rostrum.operators.joins import broadcast_if_small
+from rostrum.workspace import store
 
 MAX_TRAINING_ROWS = 200_000
 
 
+def texts(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The ``id`` and the ``text``, never null, of every row that has an id."""
+    identity, text = documents[id_column], documents[text_column].cast("string")
+    return documents.where(identity.isNotNull()).select(identity.alias("id"), F.coalesce(text, F.lit("")).alias("text"))
+
+
 def labelled_texts(
     documents: DataFrame, labels: DataFrame, label_column: str, max_rows: int, id_column: str, text_column: str
 ) -> DataFrame:
@@ -20,4 +26,5 @@ def labelled_texts(
     known = labels.select(labels[id_column].alias("id"), (labels[label_column].cast("double") != 0).alias("label"))
     known = known.dropna().groupBy("id").agg(F.max("label").cast("int").alias("label"))
     chosen = store(known.orderBy(F.xxhash64("id"), "id").limit(max_rows), "chosen-labels")
-    return texts(documents, id_column, text_column).join(broadcast_if_small(chosen), "id").select("text", "label").distinct()
+    labelled = texts(documents, id_column, text_column).join(broadcast_if_small(chosen), "id")
+    return labelled.select("text", "label").distinct()

@@ -8,15 +8,15 @@ from pyspark.sql import functions as F
 
 from rostrum.llm import warc
 from rostrum.llm.decontamination import find_leaks
+from rostrum.llm.inputs import texts
 from rostrum.llm.mixing import Mixture, mix_sources
 from rostrum.llm.quality import QualityModel
 from rostrum.llm.repeats import remove_repeats
 from rostrum.llm.sharding import assign_shards
 from rostrum.llm.simhash import near_duplicate_groups
-from rostrum.llm.staging import store, texts
 from rostrum.llm.toxicity import ToxicityModel
 from rostrum.llm.url_filter import judge_urls
-from rostrum.workspace import new_folder
+from rostrum.workspace import new_folder, store
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 SCORE_THRESHOLD = 0.3

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from rostrum.llm.staging import texts
+from rostrum.llm.inputs import texts
 
 SIGNATURE_SIZE = 128
 _DICTIONARY_PHRASES = 1 << 20
@@ -57,7 +57,8 @@ def signature(text: Column, size: int = SIGNATURE_SIZE) -> Column:
 def likeness(a: Column, b: Column, size: int = SIGNATURE_SIZE) -> Column:
     """The share, from 0 to 1, of the smallest hashes of two signatures together that both have. 1 if both are empty."""
     sample = F.slice(F.sort_array(F.array_union(a, b)), 1, size)
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(sample, F.array_intersect(a, b))), F.size(sample)), F.lit(1.0))
+    shared = F.array_intersect(sample, F.array_intersect(a, b))
+    return F.coalesce(F.try_divide(F.size(shared), F.size(sample)), F.lit(1.0))
 
 
 def as_hex(hashes: Column) -> Column:

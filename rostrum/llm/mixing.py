@@ -13,8 +13,9 @@ from itertools import accumulate, cycle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rostrum.llm.offsets import interval_of, lay_out, listed
-from rostrum.llm.staging import store
+from rostrum.functions.arrays import interval_of, listed
+from rostrum.operators.offsets import lay_out
+from rostrum.workspace import store
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SHUFFLE_ROUNDS = 48

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rostrum.llm.batches import mix, run_starts, slices_between_words
-from rostrum.llm.labelled import MAX_TRAINING_ROWS, labelled_texts
-from rostrum.llm.staging import store, texts
+from rostrum.llm.inputs import MAX_TRAINING_ROWS, labelled_texts, texts
+from rostrum.workspace import store
 
 # Words, runs of ASCII punctuation and line ends, in UTF-8.
 _TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\x80-\xff\s]+|\n")

@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from rostrum.llm.batches import ranges, run_starts, whole_groups
-from rostrum.llm.staging import id_type, store, texts
+from rostrum.llm.inputs import texts
 from rostrum.llm.suffix_sort import deep_shallow_sort
+from rostrum.workspace import store
 
 # Rows that share an id are told apart by a hash of their text.
 _DOCUMENT = ["id", "version"]
@@ -61,7 +62,7 @@ def remove_repeats(
     rows = texts(documents, id_column, text_column).select(
         "id", F.xxhash64("text").alias("version"), F.col("text").cast("binary")
     )
-    owner = f"id {id_type(rows)}, version long, start int"
+    owner = f"id {dict(rows.dtypes)['id']}, version long, start int"
     cores = _Cores(length)
 
     long_enough = rows.where(F.length("text") >= length)
@@ -233,7 +234,7 @@ def _joined_runs(runs: DataFrame) -> DataFrame:
     in_order = Window.partitionBy(_DOCUMENT).orderBy("start")
     opens = ~F.lag("end").over(in_order).eqNullSafe(F.col("start"))
     closes = ~F.lead("start").over(in_order).eqNullSafe(F.col("end"))
-    edges = runs.select(*_DOCUMENT, F.when(opens, F.col("start")).alias("start"), F.when(closes, F.col("end")).alias("end"))
+    edges = runs.withColumns({"start": F.when(opens, F.col("start")), "end": F.when(closes, F.col("end"))})
     return edges.groupBy(_DOCUMENT).agg(
         F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("end")).alias("ends")
     )

@@ -16,8 +16,9 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.llm.offsets import interval_of, lay_out, listed
-from rostrum.llm.staging import store
+from rostrum.functions.arrays import interval_of, listed
+from rostrum.operators.offsets import lay_out
+from rostrum.workspace import store
 
 _SPLIT_BITS = 5
 _NEARBY_BORDERS = 16

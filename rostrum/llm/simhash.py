@@ -17,9 +17,10 @@ from xxhash import xxh64_intdigest
 
 from rostrum.llm import golay
 from rostrum.llm.batches import ranges, run_starts, slices_between_words, whole_groups
+from rostrum.llm.inputs import texts
 from rostrum.llm.skew import salted_join
-from rostrum.llm.staging import store, texts
 from rostrum.operators.components import connected_components
+from rostrum.workspace import store
 
 _SEED = 42
 _FINGERPRINTS_AT_ONCE = 2048
@@ -69,7 +70,8 @@ def near_duplicate_groups(
 
     rows = texts(documents, id_column, text_column)
     prints = store(rows.select("id", fingerprint(F.col("text").cast("binary")).alias("fingerprint")), "fingerprints")
-    classes = store(prints.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("copies")), "classes")
+    classes = prints.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    classes = store(classes, "classes")
 
     nodes = connected_components(store(near_links(classes, max_distance, tile_rows), "links"))
     labelled = classes.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
@@ -88,7 +90,8 @@ def near_links(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> Da
     blocks = F.coalesce("blocks", F.lit(1))
     tiles = (
         keyed.join(store(crowded, "crowded-keys"), "key", "left")
-        .withColumns({"block": F.pmod(F.hash("fingerprint"), blocks), "other": F.explode(F.sequence(F.lit(0), blocks - 1))})
+        .withColumn("block", F.pmod(F.hash("fingerprint"), blocks))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .select(
             "key",
             F.least("block", "other").alias("low"),

@@ -3,13 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.llm.staging import store
+from rostrum.workspace import store
 
 _HOT_KEYS = 10_000
 _ROWS_PER_SLICE = 128
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, size: str, spread: Column, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: str, size: str, spread: Column, how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` to a stored ``lookup`` whose column ``size`` tells how many rows have its ``key``.
 
     The rows of the largest keys are dealt into slices by a hash of ``spread``, and their lookup rows are copied

@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.llm.batches import slices_between_words
-from rostrum.llm.labelled import MAX_TRAINING_ROWS, labelled_texts
-from rostrum.llm.staging import store, texts
+from rostrum.llm.inputs import MAX_TRAINING_ROWS, labelled_texts, texts
+from rostrum.workspace import store
 
 _WORD = re.compile(r"\w+")
 # A term is a word followed by a space, or the first letters of that: a stem. The empty stem fits every word.
@@ -166,7 +166,8 @@ class ToxicityModel:
         together = total - (count - 1) * F.log(total) + orders
         best = surprise(F.array_max("segments.score"))
         alone = F.coalesce(-F.log(-F.expm1(-F.exp(-best))), best)
-        return scanned.withColumn("passages", passages).withColumn("evidence", F.log1p(F.greatest(together, alone, F.lit(0.0))))
+        evidence = F.log1p(F.greatest(together, alone, F.lit(0.0)))
+        return scanned.withColumn("passages", passages).withColumn("evidence", evidence)
 
 
 def _total(numbers: Column) -> Column:

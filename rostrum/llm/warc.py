@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 
 from rostrum.llm import warc_format
 from rostrum.llm.skew import salted_join
-from rostrum.llm.staging import STEP_SETTINGS, store
 from rostrum.session import changed_settings
 from rostrum.sources.files import matching_paths, rename_file
+from rostrum.workspace import STEP_SETTINGS, store
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _RECORD = pa.schema({"fields": pa.map_(pa.string(), pa.string()), "block": pa.binary(), "fault": pa.string()})
