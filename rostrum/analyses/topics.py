@@ -1,22 +1,32 @@
 """Topics of the corpus and of each year, and how speeches and speakers relate to them."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cache, cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.analyses import lexicon
 from rostrum.analyses.corpus import train_test_split
 from rostrum.analyses.terms import text_documents
+from rostrum.functions.vectors import ml_indices
 from rostrum.models.concurrent import fit_each
-from rostrum.models.topic_model import DEFAULT_TOPICS, ONLINE_TOPICS, TopicModel, TopicSettings, WeightedCorpus
-from rostrum.models.vectorizer import Vectorizer, vector_entries
-from rostrum.operators.documents import ENTITY, MEMBER_AND_PARTY, dated
+from rostrum.models.topic_model import (
+    DEFAULT_TOPICS,
+    ONLINE_TOPICS,
+    TopicModel,
+    TopicSettings,
+    WeightedCorpus,
+    corpus_totals,
+    weighted_rows,
+)
+from rostrum.models.vectorizer import Vectorizer
+from rostrum.operators.documents import ENTITY, MEMBER_AND_PARTY, having, with_year
 from rostrum.operators.reports import small_table
 from rostrum.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
-from rostrum.workspace import new_folder, write_table
+from rostrum.sources.model_store import load_or_fit
+from rostrum.workspace import store
 
 _TOP_TERMS = "topic int, rank int, term string, weight double"
 _BOUNDS = "log_likelihood double, log_perplexity double"
@@ -41,12 +51,25 @@ class CorpusTopics:
         settings: TopicSettings = DEFAULT_TOPICS,
         limits: VocabularyLimits = DEFAULT_LIMITS,
         tfidf: bool = True,
+        model_folder: str | None = None,
     ) -> "CorpusTopics":
-        """Fit to the speeches' TF-IDF weights, or to their counts. The columns to ``keep`` label mixtures."""
+        """Fit to the speeches' TF-IDF weights, or to their counts. The columns to ``keep`` label mixtures.
+
+        The model is saved in ``model_folder``, if given. One that is there already is used instead of a new fit.
+        """
         documents = text_documents(speeches)
-        vectorizer = Vectorizer.fit(documents, limits)
-        corpus = WeightedCorpus.of(documents, vectorizer if tfidf else vectorizer.unweighted(), keep)
-        return cls(corpus, TopicModel.fit(corpus, settings) if corpus.entries else None, settings)
+
+        @cache
+        def weighed(vectorizer: Vectorizer) -> WeightedCorpus:
+            return WeightedCorpus.of(documents, vectorizer, keep)
+
+        def fit() -> TopicModel | None:
+            vectorizer = Vectorizer.fit(documents, limits)
+            corpus = weighed(vectorizer if tfidf else vectorizer.unweighted())
+            return TopicModel.fit(corpus, settings) if corpus.entries else None
+
+        model = load_or_fit(speeches.sparkSession, model_folder, TopicModel.load, fit) if model_folder else fit()
+        return cls(weighed(model.vectorizer if model else Vectorizer((), ())), model, settings)
 
     @cached_property
     def bounds(self) -> tuple[float, float] | None:
@@ -60,7 +83,7 @@ class CorpusTopics:
 
     def mixtures(self) -> DataFrame:
         """One row per speech and ``topic``, with the topic's ``share`` of the speech."""
-        kept = self.corpus.rows.drop("weights")
+        kept = self.corpus.rows.drop("weights", "place")
         if self.model is None:
             return kept.select("*", F.posexplode(F.lit([0.0] * self.settings.topics)).alias("topic", "share"))
         return self.model.mixtures(self.corpus.rows, kept.columns)
@@ -77,47 +100,71 @@ class CorpusTopics:
         return self.with_words(uses).orderBy(*ENTITY, F.desc("uses"), "topic")
 
 
-def _per_year(
-    speeches: DataFrame,
-    settings: TopicSettings,
-    limits: VocabularyLimits,
-    measure: Callable[[TopicModel, WeightedCorpus], tuple],
-) -> list[tuple]:
-    """Fit each year on the whole corpus's weights; a row holds the year, a top term and the year's measures.
+def _whole_and_years(speeches: DataFrame, limits: VocabularyLimits) -> tuple[WeightedCorpus, dict[int, WeightedCorpus]]:
+    """Weigh the speeches once, and give the whole corpus and that of each year that has any weight.
 
-    The speeches' terms are stored in a folder per year, so that each fit reads only its own.
+    The weights are stored in a folder per year, so that each year's fit reads only its own.
     """
-    spark = speeches.sparkSession
-    documents = text_documents(speeches)
+    documents = with_year(text_documents(speeches))
     vectorizer = Vectorizer.fit(documents, limits)
-    by_year = dated(documents).select("year", "terms").hint("rebalance", "year")
-    stored = write_table(by_year, new_folder(spark, "terms-by-year"), partition_by=["year"])
-    in_use = vector_entries(vectorizer.transform(stored), ["year"]).where("weight > 0")
-    used_terms = dict(in_use.groupBy("year").agg(F.sort_array(F.collect_set("term_id"))).collect())
+    rows = store(weighted_rows(documents, vectorizer, ["year"]).hint("rebalance", "year"), "weights", ["year"])
+    totals = {year: sums for year, *sums in rows.groupBy("year").agg(*corpus_totals()).collect()}
+    positions = having(rows, "year").select("year", F.explode(ml_indices("weights")).alias("position"))
+    years = {
+        year: WeightedCorpus(vectorizer, rows.where(F.col("year") == year), *totals[year]).narrowed(sorted(used))
+        for year, used in sorted(positions.groupBy("year").agg(F.collect_set("position")).collect())
+    }
+    return WeightedCorpus(vectorizer, rows, *map(sum, zip((0, 0, 0.0), *totals.values(), strict=True))), years
+
+
+def _fit_scopes(
+    spark: SparkSession,
+    corpora: Mapping[int | str, WeightedCorpus],
+    settings: TopicSettings,
+    measure: Callable[[TopicModel, WeightedCorpus], tuple],
+) -> list[tuple]:
+    """Fit all corpora at once, sharing the cores by size. A row holds a scope, a top term and the scope's measures."""
+    entries = sum(corpus.entries for corpus in corpora.values())
 
-    def fit_year(year: int) -> list[tuple]:
-        corpus = WeightedCorpus.of(stored.where(F.col("year") == year), vectorizer.restricted(used_terms[year]))
-        model = TopicModel.fit(corpus, settings)
-        measures = measure(model, corpus)
-        return [(year, *row, *measures) for row in model.top_terms(settings.words)]
+    def fit(scope: int | str) -> list[tuple]:
+        model = TopicModel.fit(corpora[scope], settings, corpora[scope].entries / entries)
+        measures = measure(model, corpora[scope])
+        return [(scope, *row, *measures) for row in model.top_terms(settings.words)]
 
-    return [row for rows in fit_each(spark, fit_year, sorted(used_terms)) for row in rows]
+    weighty = [scope for scope, corpus in corpora.items() if corpus.entries]
+    return [row for rows in fit_each(spark, fit, weighty) for row in rows]
 
 
 def topics_by_year(
     speeches: DataFrame, settings: TopicSettings = DEFAULT_TOPICS, limits: VocabularyLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Each year's topics and the quality of its fit. Topic numbers of different years are unrelated."""
-    rows = _per_year(speeches, settings, limits, lambda model, corpus: (corpus.documents, *model.bounds(corpus)))
-    return small_table(speeches.sparkSession, rows, f"year int, {_TOP_TERMS}, documents bigint, {_BOUNDS}")
+    spark, (_, years) = speeches.sparkSession, _whole_and_years(speeches, limits)
+    rows = _fit_scopes(spark, years, settings, lambda model, corpus: (corpus.documents, *model.bounds(corpus)))
+    return small_table(spark, rows, f"year int, {_TOP_TERMS}, documents bigint, {_BOUNDS}")
+
+
+def topics_overall_and_yearly(
+    speeches: DataFrame, settings: TopicSettings = DEFAULT_TOPICS, limits: VocabularyLimits = DEFAULT_LIMITS
+) -> DataFrame:
+    """The topics of the ``scope`` ``all`` and of each year, with the quality of each fit, from one set of weights."""
+
+    def measure(model: TopicModel, corpus: WeightedCorpus) -> tuple:
+        return corpus.documents, corpus.weight, *model.bounds(corpus)
+
+    spark, (whole, years) = speeches.sparkSession, _whole_and_years(speeches, limits)
+    corpora = {"all": whole} | {f"{year:04d}": corpus for year, corpus in years.items()}
+    columns = f"scope string, {_TOP_TERMS}, documents bigint, total_weight double, {_BOUNDS}"
+    return small_table(spark, _fit_scopes(spark, corpora, settings, measure), columns)
 
 
 def topic_lineage(
     speeches: DataFrame, settings: TopicSettings = ONLINE_TOPICS, limits: VocabularyLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Fit each year's topics and link them with :func:`link_topics`."""
-    rows = _per_year(speeches, settings, limits, lambda *_: ())
-    return link_topics(small_table(speeches.sparkSession, rows, f"year int, {_TOP_TERMS}"))
+    spark, (_, years) = speeches.sparkSession, _whole_and_years(speeches, limits)
+    rows = _fit_scopes(spark, years, settings, lambda *_: ())
+    return link_topics(small_table(spark, rows, f"year int, {_TOP_TERMS}"))
 
 
 def link_topics(yearly_terms: DataFrame) -> DataFrame:

@@ -2,41 +2,39 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LocalLDAModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from rostrum.functions.vectors import ml_values
+from rostrum.functions.arrays import listed
+from rostrum.functions.vectors import ml_indices, ml_values, to_ml_vector
+from rostrum.models.concurrent import releasing_caches
 from rostrum.models.vectorizer import Vectorizer
 from rostrum.workspace import materialize
 
-_ENTRIES_IN_ONE_PARTITION = 20_000
+_MIN_ENTRIES_PER_PARTITION = 20_000
 _MAX_ENTRIES_PER_PARTITION = 2_000_000
-_HANDS_PER_PARTITION = 16
 
-_MIN_BATCH_DOCUMENTS = 200
 # MLlib's default offset suits thousands of iterations; after a few dozen the random start would still show.
-_LEARNING_OFFSET = 4.0
+_LEARNING_OFFSET = 1.0
 
 
 @dataclass(frozen=True)
 class TopicSettings:
     """How topics are fitted and described.
 
-    The ``optimizer`` is MLlib's ``em``, which shuffles a vector per document in every iteration, or
-    ``online``, which learns from a random ``batch_share`` of the documents at a time and shuffles none.
+    The ``optimizer`` is MLlib's ``em``, which shuffles a vector per document in every iteration, or its
+    variational ``online``, which shuffles none. Both learn from the whole corpus.
     """
 
     topics: int = 10
     iterations: int = 50
     optimizer: str = "em"
-    batch_share: float = 0.1
     seed: int = 0
     words: int = 10
 
@@ -45,9 +43,25 @@ DEFAULT_TOPICS = TopicSettings()
 ONLINE_TOPICS = TopicSettings(optimizer="online", iterations=20)
 
 
+def weighted_rows(documents: DataFrame, vectorizer: Vectorizer, keep: Sequence[str] = ()) -> DataFrame:
+    """Some columns of rows with ``terms``, their sparse ``weights``, and a ``place`` that follows from their id.
+
+    The vectors span only the terms that weigh something.
+    """
+    identity = "speech_id" if "speech_id" in documents.columns else F.monotonically_increasing_id()
+    return vectorizer.weighty.transform(documents).select(*keep, "weights", F.xxhash64(identity).alias("place"))
+
+
+def corpus_totals() -> list[Column]:
+    """Aggregate weighted rows into their numbers of ``documents`` and ``entries``, and their ``weight``."""
+    values = ml_values("weights")
+    weight = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+    return [F.count("*").alias("documents"), F.sum(F.size(values)).alias("entries"), F.sum(weight).alias("weight")]
+
+
 @dataclass(frozen=True)
 class WeightedCorpus:
-    """Stored ``rows`` with a sparse vector ``weights``, and the totals of ``documents``, ``entries`` and ``weight``."""
+    """Stored :func:`weighted_rows` with their :func:`corpus_totals`."""
 
     vectorizer: Vectorizer
     rows: DataFrame
@@ -57,58 +71,73 @@ class WeightedCorpus:
 
     @classmethod
     def of(cls, documents: DataFrame, vectorizer: Vectorizer, keep: Sequence[str] = ()) -> "WeightedCorpus":
-        """Weight rows with ``terms``, keeping some of their columns. Terms that weigh nothing are left out."""
-        vectorizer = vectorizer.restricted(np.flatnonzero(vectorizer.idf))
-        rows = materialize(vectorizer.transform(documents).select(*keep, "weights"))
-        values = ml_values("weights")
-        row_weight = F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-        totals = rows.agg(F.count("*"), F.sum(F.size(values)), F.sum(row_weight)).first()
-        return cls(vectorizer, rows, *(total or 0 for total in totals))
+        """Weight rows with ``terms``, keeping some of their columns."""
+        rows = materialize(weighted_rows(documents, vectorizer, keep))
+        return cls(vectorizer, rows, *(total or 0 for total in rows.agg(*corpus_totals()).first()))
+
+    def narrowed(self, used: Sequence[int]) -> "WeightedCorpus":
+        """The same weights in vectors that span only the ascending positions ``used``, which must be all in use."""
+        weighty = np.flatnonzero(self.vectorizer.idf)
+        new_position = listed(np.searchsorted(used, np.arange(len(weighty))).tolist(), "int")
+        positions = F.transform(ml_indices("weights"), lambda position: F.get(new_position, position))
+        weights = to_ml_vector(F.map_from_arrays(positions, ml_values("weights")), len(used))
+        kept = np.delete(np.arange(len(self.vectorizer.terms)), np.delete(weighty, used))
+        return replace(self, vectorizer=self.vectorizer.restricted(kept), rows=self.rows.withColumn("weights", weights))
 
 
+@dataclass(frozen=True)
 class TopicModel:
     """A fitted model together with the vocabulary and weights that it was fitted on."""
 
-    def __init__(self, pipeline: PipelineModel):
-        self._pipeline = pipeline
-        self._counter, self._weigher, self._lda = pipeline.stages
+    vectorizer: Vectorizer
+    lda: LocalLDAModel
 
     @classmethod
-    def fit(cls, corpus: WeightedCorpus, settings: TopicSettings = DEFAULT_TOPICS) -> "TopicModel":
-        """Fit to a corpus. Every term of its vocabulary must occur in it, or the likelihood is undefined."""
+    def fit(cls, corpus: WeightedCorpus, settings: TopicSettings = DEFAULT_TOPICS, share: float = 1.0) -> "TopicModel":
+        """Fit to a corpus, on a ``share`` of the cluster's cores.
+
+        Every term of its vocabulary must occur in it, or the likelihood is undefined.
+        """
         if not corpus.entries:
             raise ValueError("Topics need at least one document with a positive weight.")
-        lda = LDA(
-            k=settings.topics,
-            maxIter=settings.iterations,
-            optimizer=settings.optimizer,
-            subsamplingRate=min(1.0, max(settings.batch_share, _MIN_BATCH_DOCUMENTS / corpus.documents)),
-            learningOffset=_LEARNING_OFFSET,
-            seed=settings.seed,
-        ).fit(_as_features(_laid_out(corpus)))
-        local = (lda.toLocal() if lda.isDistributed() else lda).setSeed(settings.seed)
-        return cls(PipelineModel([*corpus.vectorizer.pipeline().stages, local]))
+        with releasing_caches(corpus.rows.sparkSession):
+            lda = LDA(
+                k=settings.topics,
+                maxIter=settings.iterations,
+                optimizer=settings.optimizer,
+                subsamplingRate=1.0,
+                learningOffset=_LEARNING_OFFSET,
+                seed=settings.seed,
+            ).fit(_as_features(_laid_out(corpus, share)))
+            return cls(corpus.vectorizer, (lda.toLocal() if lda.isDistributed() else lda).setSeed(settings.seed))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        self._pipeline.save(path)
+        self.vectorizer.table(SparkSession.active()).coalesce(1).write.parquet(f"{path}/vocabulary")
+        self.lda.save(f"{path}/topics")
 
     @classmethod
     def load(cls, path: str) -> "TopicModel":
         """Read a saved model."""
-        return cls(PipelineModel.load(path))
+        vocabulary = SparkSession.active().read.parquet(f"{path}/vocabulary")
+        return cls(Vectorizer.from_table(vocabulary), LocalLDAModel.load(f"{path}/topics"))
 
     def terms(self) -> list[str]:
-        """The terms that the model knows, in the order of the rows of :meth:`term_topic_weights`."""
-        return list(self._counter.vocabulary)
+        """The terms that weigh something, in the order of the rows of :meth:`term_topic_weights`."""
+        return list(self.vectorizer.weighty.terms)
 
     def term_topic_weights(self) -> np.ndarray:
         """How much of each term's weight the fit gave to each topic."""
-        return self._lda.topicsMatrix().toArray()
+        return self.lda.topicsMatrix().toArray()
 
     def top_terms(self, words: int) -> list[Row]:
-        """Each topic's heaviest terms, as ``topic``, ``rank``, ``term`` and its probability ``weight``."""
-        return heaviest_terms(self.term_topic_weights(), self.terms(), words)
+        """Each topic's heaviest terms, as ``topic``, ``rank``, ``term`` and its probability ``weight``.
+
+        Terms that every document holds weigh nothing. They come last, with probability 0.
+        """
+        weightless = [term for term, idf in zip(self.vectorizer.terms, self.vectorizer.idf, strict=True) if not idf]
+        weights = np.pad(self.term_topic_weights(), [(0, len(weightless)), (0, 0)])
+        return heaviest_terms(weights, self.terms() + weightless, words)
 
     def topic_words(self, words: int) -> Column:
         """The heaviest terms of the topic in the column ``topic``, heaviest first and joined by spaces."""
@@ -117,11 +146,11 @@ class TopicModel:
 
     def weigh(self, documents: DataFrame) -> DataFrame:
         """Add ``weights`` to new rows with ``terms``."""
-        return self._weigher.transform(self._counter.transform(documents))
+        return self.vectorizer.weighty.transform(documents)
 
     def bounds(self, corpus: WeightedCorpus) -> tuple[float, float]:
         """The variational lower bound on a corpus's log-likelihood, and the upper one on its log-perplexity."""
-        log_likelihood = self._lda.logLikelihood(_as_features(corpus.rows))
+        log_likelihood = self.lda.logLikelihood(_as_features(corpus.rows))
         return log_likelihood, -log_likelihood / corpus.weight
 
     def held_out_bounds(self, corpus: WeightedCorpus) -> tuple[float, float]:
@@ -131,13 +160,13 @@ class TopicModel:
         On a small held-out set that charge would always favour the model with the fewest topics.
         """
         documents = _as_features(corpus.rows)
-        log_likelihood = self._lda.logLikelihood(documents) - self._lda.logLikelihood(documents.limit(0))
+        log_likelihood = self.lda.logLikelihood(documents) - self.lda.logLikelihood(documents.limit(0))
         return log_likelihood, -log_likelihood / corpus.weight
 
     def mixtures(self, weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per document and ``topic``, with its ``share``: all 0 for a document without weight."""
         shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-        return self._lda.transform(_as_features(weighted)).select(*keys, shares)
+        return self.lda.transform(_as_features(weighted)).select(*keys, shares)
 
 
 def heaviest_terms(term_topic_weights: np.ndarray, terms: Sequence[str], words: int) -> list[Row]:
@@ -154,22 +183,13 @@ def _as_features(weighted: DataFrame) -> DataFrame:
     return weighted.withColumnRenamed("weights", "features")
 
 
-def _laid_out(corpus: WeightedCorpus) -> DataFrame:
-    """The documents in an arrangement that depends on their content alone.
+def _laid_out(corpus: WeightedCorpus, share: float) -> DataFrame:
+    """The documents arranged by their ids, in the fit's only shuffle of its own.
 
     A seed then gives the same topics however the input was stored, and a lost partition is rebuilt exactly.
-    Copies of a document travel as counts and are dealt out over all partitions. Since each partition holds a
-    copy of the model, their number grows slowly until they are full.
+    Since each partition holds a copy of the model, there is one for each core until they are full.
     """
-    entries = corpus.entries
-    partitions = math.ceil(max(math.sqrt(entries / _ENTRIES_IN_ONE_PARTITION), entries / _MAX_ENTRIES_PER_PARTITION))
-    copies, hands = F.col("count"), F.lit(_HANDS_PER_PARTITION * partitions).cast("long")
-    return (
-        corpus.rows.groupBy("weights")
-        .count()
-        .select("*", F.xxhash64("weights").alias("content"))
-        .withColumn("hand", F.explode(F.sequence(F.lit(1), F.least(copies, hands))))
-        .repartition(partitions, "content", "hand")
-        .sortWithinPartitions("content", "hand")
-        .select("weights", F.explode(F.sequence("hand", copies, hands)).alias("copy"))
-    )
+    cores = share * corpus.rows.sparkSession.sparkContext.defaultParallelism
+    fewest, most = (corpus.entries / size for size in (_MAX_ENTRIES_PER_PARTITION, _MIN_ENTRIES_PER_PARTITION))
+    partitions = math.ceil(max(fewest, min(cores, most)))
+    return corpus.rows.repartition(partitions, "place").sortWithinPartitions("place").select("weights")

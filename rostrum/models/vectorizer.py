@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 
 from pyspark.ml import PipelineModel
@@ -41,10 +42,16 @@ class Vectorizer:
         """The same weights for some of the terms, which are numbered anew."""
         return Vectorizer(tuple(self.terms[i] for i in term_ids), tuple(self.idf[i] for i in term_ids))
 
+    @cached_property
+    def weighty(self) -> "Vectorizer":
+        """The same weights without the terms that weigh nothing."""
+        return self.restricted([term_id for term_id, idf in enumerate(self.idf) if idf])
+
     def unweighted(self) -> "Vectorizer":
         """The same vocabulary with plain counts as its weights."""
         return Vectorizer(self.terms, (1.0,) * len(self.terms))
 
+    @cached_property
     def pipeline(self) -> PipelineModel:
         """MLlib stages from ``terms`` to the sparse vectors ``counts`` and ``weights``.
 
@@ -52,19 +59,12 @@ class Vectorizer:
         """
         scale = Vectors.dense(self.idf or [0.0])
         weigher = ElementwiseProduct(scalingVec=scale, inputCol="counts", outputCol="weights")
-        return PipelineModel([_term_counter(self.terms or [MARKER]), weigher])
+        counter = CountVectorizerModel.from_vocabulary(list(self.terms or [MARKER]), "terms", "counts")
+        return PipelineModel([counter, weigher])
 
     def transform(self, documents: DataFrame) -> DataFrame:
         """Add ``counts`` and ``weights`` to rows with non-null ``terms``, in a batch or a stream."""
-        return self.pipeline().transform(documents)
-
-
-def _term_counter(terms: Sequence[str]) -> CountVectorizerModel:
-    """Like ``CountVectorizerModel.from_vocabulary``, which takes seconds as it calls the JVM for each term."""
-    jvm = SparkSession.active().sparkContext._jvm
-    vocabulary = jvm.java.util.regex.Pattern.compile(" ").split(" ".join(terms))
-    counter = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
-    return counter.setInputCol("terms").setOutputCol("counts")
+        return self.pipeline.transform(documents)
 
 
 def vector_entries(vectorized: DataFrame, keys: list[str]) -> DataFrame:

@@ -14,9 +14,16 @@ from rostrum.workspace import new_folder, write_table
 SAMPLE_LIMITS = VocabularyLimits(size=10_000)
 
 
-def corpus_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten topics of the whole corpus, with their heaviest words and the quality of the fit."""
-    return CorpusTopics.fit(read_corpus(spark, data_dir)).top_terms()
+def _corpus_fit(speeches: DataFrame, work_dir: str | None) -> CorpusTopics:
+    return CorpusTopics.fit(speeches, model_folder=work_dir and f"{work_dir}/model")
+
+
+def corpus_topics(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Find the ten topics of the whole corpus, with their heaviest words and the quality of the fit.
+
+    A ``work_dir`` keeps the model for later runs of this job and of :func:`topic_word_usage`.
+    """
+    return _corpus_fit(read_corpus(spark, data_dir), work_dir).top_terms()
 
 
 def topics_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +31,11 @@ def topics_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.topics_by_year(read_corpus(spark, data_dir))
 
 
+def topics_overall_and_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh the corpus once, then find its ten overall topics and every year's ten from those same weights."""
+    return topics.topics_overall_and_yearly(read_corpus(spark, data_dir))
+
+
 def topic_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each year's topics to those of the year before, to see which persist and which are new."""
     return topics.topic_lineage(read_corpus(spark, data_dir))
@@ -50,10 +62,11 @@ def sample_topic_mixtures(spark: SparkSession, data_dir: str, work_dir: str | No
 def topic_word_usage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Learn the corpus's topics, then count how often each member and party uses each topic's ten words.
 
-    The topics, their word weights and the bounds on the fit's quality are written as a table ``topics``.
+    The topics, their word weights and the bounds on the fit's quality are written as a table ``topics``. A model
+    that :func:`corpus_topics` left in the ``work_dir`` is used as it is.
     """
     speeches = read_corpus(spark, data_dir)
-    fitted = CorpusTopics.fit(speeches)
+    fitted = _corpus_fit(speeches, work_dir)
     write_table(fitted.top_terms().coalesce(1), new_folder(spark, "topics", work_dir))
     return fitted.word_usage(speeches).select("level", "entity", "topic", "topic_words", "uses")
 

@@ -16,6 +16,11 @@ def year(row):
     return int(fields[2][:4]) if len(fields) > 2 and re.match("[0-9]{4}", fields[2]) else None
 
 
+def word_rate(speeches, words):
+    """The share of the speeches' terms that are among the space-separated words."""
+    return statistics.mean(term in words.split(" ") for row in speeches for term in terms(row))
+
+
 def profiles(speeches, *keys):
     """The positive TF-IDF weights of each profile whose first key is not null, and the vocabulary's size."""
     counts = defaultdict(Counter)

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import statistics
 from collections import Counter, defaultdict
 from dataclasses import replace
 
@@ -13,6 +14,7 @@ from rostrum.analyses.topics import CorpusTopics
 from rostrum.models.topic_model import ONLINE_TOPICS, TopicModel, TopicSettings
 from rostrum.operators.reports import small_table
 from rostrum.plans import topics as jobs
+from rostrum.sources.model_store import load_or_fit
 from tests import brute_force, parliament
 from tests.comparing import assert_same_rows, rows
 from tests.parliament import THEMES, frame, planted_speeches, speech
@@ -89,6 +91,38 @@ def test_words_in_every_speech_leave_nothing_to_fit(spark):
     assert [row[:4] for row in sorted(rows(counted.top_terms()))] == [(0, 1, "hear", 1.0), (1, 1, "hear", 1.0)]
 
 
+def test_a_term_in_every_speech_fills_the_last_rank_and_nothing_stays_cached(spark):
+    speeches = frame(spark, [speech(n, text=["order a b", "order c d"][n % 2]) for n in range(8)])
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    found = rows(topics.topics_overall_and_yearly(speeches, TopicSettings(iterations=3)))
+    assert Counter(row[0] for row in found) == {"all": 50, "2008": 50}
+    assert {row[3:5] for row in found if row[2] == 5} == {("order", 0.0)}
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_saved_fit_is_used_again(spark, fitted, tmp_path, monkeypatch):
+    load_or_fit(spark, f"{tmp_path}/work/model", TopicModel.load, lambda: fitted.model)
+    monkeypatch.delattr(TopicModel, "fit")
+    data_dir = parliament.write_tables(tmp_path, speeches=lengthened(SPEECHES))
+    found = rows(jobs.corpus_topics(spark, data_dir, f"{tmp_path}/work"))
+    assert_same_rows(found, rows(fitted.top_terms()))
+
+
+def test_overall_and_yearly_topics_share_their_weights(spark):
+    dates = {"red": "1/1/0099", "blue": "1/1/0099", "green": "1/1/2009", "Ωmega": "undated"}
+    speeches = [row | {"sitting_date": dates[row["political_party"]]} for row in lengthened(SPEECHES[:202])]
+    found = topics.topics_overall_and_yearly(frame(spark, speeches), FOUR_TOPICS)
+    weights, _ = brute_force.profiles(speeches, "speech_id")
+    themes = {"all": {0, 1, 2, 3}, "0099": {0, 1}, "2009": {2}}
+    measures = rows(found.select("scope", "documents", "total_weight", "log_likelihood", "log_perplexity").distinct())
+    assert sorted(row[0] for row in measures) == sorted(themes)
+    for scope, documents, weight, log_likelihood, log_perplexity in measures:
+        own = [weights[row["speech_id"],] for row in speeches if scope in ("all", row["sitting_date"][-4:])]
+        assert (documents, weight) == (len(own), approx(sum(sum(vector.values()) for vector in own)))
+        assert 0 < log_perplexity == approx(-log_likelihood / weight)
+        assert set(map(theme_of, words_by_topic(found.where(found.scope == scope)).values())) == themes[scope]
+
+
 def test_each_year_has_topics_of_its_own_terms(spark):
     dates = {"red": "1/1/2007", "blue": "1/1/2007", "green": "1/1/2009", "Ωmega": "undated"}
     speeches = [row | {"sitting_date": dates[row["political_party"]]} for row in lengthened(SPEECHES[:200])]
@@ -129,7 +163,7 @@ def test_too_few_topics_fit_held_out_speeches_worse(spark):
 
 def test_word_usage_counts_the_topics_words_exactly(spark, awkward_dir, tmp_path):
     found = rows(jobs.topic_word_usage(spark, awkward_dir, str(tmp_path)))
-    words = words_by_topic(spark.read.parquet(*map(str, tmp_path.iterdir())))
+    words = words_by_topic(spark.read.parquet(*map(str, tmp_path.glob("topics-*"))))
     expected = Counter(
         (level, row[column], topic, " ".join(words[topic]))
         for row in parliament.awkward_speeches()
@@ -154,9 +188,17 @@ def test_every_row_of_the_sample_gets_an_id_and_a_mixture(spark, awkward_dir):
         assert len(shares) == 10 and sum(shares) in (0, approx(1)) and shares == approx(by_text[digest])
 
 
-def test_shares_of_a_party_year_sum_to_one(spark, awkward_dir):
+def test_shares_of_a_party_year_sum_to_one_and_follow_its_words(spark, awkward_dir):
     texts = [row for row in parliament.awkward_speeches() if row["speech_processed"] is not None]
     weights, _ = brute_force.profiles(texts, "speech_id")
-    weighted = [(row["political_party"], brute_force.year(row)) for row in texts if weights[row["speech_id"],]]
-    totals = jobs.topic_shares(spark, awkward_dir).groupBy("political_party", "year", "documents").sum("share")
-    assert_same_rows(rows(totals), [(*group, n, 1.0) for group, n in Counter(weighted).items() if None not in group])
+    groups = defaultdict(list)
+    for row in texts:
+        if weights[row["speech_id"],] and None not in (group := (row["political_party"], brute_force.year(row))):
+            groups[group].append(row)
+    found = jobs.topic_shares(spark, awkward_dir)
+    totals = found.groupBy("political_party", "year", "documents").sum("share")
+    assert_same_rows(rows(totals), [(*group, len(members), 1.0) for group, members in groups.items()])
+
+    shares = found.collect()
+    rates = [brute_force.word_rate(groups[row.political_party, row.year], row.topic_words) for row in shares]
+    assert statistics.correlation(rates, [row.share for row in shares]) > 0.4
