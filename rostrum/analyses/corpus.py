@@ -11,11 +11,12 @@ from rostrum.functions.numbers import SPLIT_SEED, split_bucket
 from rostrum.operators.counting import term_occurrences
 from rostrum.operators.documents import ENTITY, MEMBER_AND_PARTY, SLICE, by_level, having, tokenized, with_year
 from rostrum.operators.joins import broadcast_if_small, fits_broadcast, with_each
+from rostrum.operators.offsets import lay_out
 from rostrum.schema import SPEECH_COLUMNS
 from rostrum.workspace import materialize
 
 TRAIN_PERCENT = 80
-IDS_PER_PART = 65_536
+PART_BYTES = 65_536
 _DIGEST_BYTES = 64
 _MAX_LISTED_STOP_WORDS = 10_000
 
@@ -62,8 +63,8 @@ def attributed_speeches(speeches: DataFrame, cut: int = dates.CUT_YEAR) -> DataF
 
 
 def complete_speeches(speeches: DataFrame) -> DataFrame:
-    """The speeches with a value in every column."""
-    return having(speeches, *speeches.columns)
+    """The speeches with a value in every column. A stored ``year`` is only derived, and does not count."""
+    return having(speeches, *speeches.drop("year").columns)
 
 
 def slice_speeches(speeches: DataFrame, **values: str | int) -> DataFrame:
@@ -137,27 +138,34 @@ def _in_order(value: str, order: str) -> Column:
     return F.sort_array(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(order, value))))[value]
 
 
-def document_parts(speeches: DataFrame, keys: Sequence[str], ids_per_part: int = IDS_PER_PART) -> DataFrame:
+def _joined_texts(speeches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    document = F.array_join(_in_order("speech_processed", "speech_id"), " ")
+    return speeches.groupBy(*keys).agg(F.count("speech_processed").alias("texts"), document.alias("document"))
+
+
+def document_parts(speeches: DataFrame, keys: Sequence[str], part_bytes: int = PART_BYTES) -> DataFrame:
     """Each group's texts in ``speech_id`` order, joined in consecutive parts.
 
-    A ``part`` covers a fixed range of ids, so it holds at most ``ids_per_part`` texts however much the group
-    said. Its ``document`` is null if it holds no text.
+    ``part`` number n holds the texts that start within the nth ``part_bytes`` of the group's whole document, so it
+    is longer than that by one text at most. Only the texts' sizes are sorted to find out. A group without any text
+    has no part.
     """
-    texts = F.count("speech_processed")
-    document = F.when(texts > 0, F.array_join(_in_order("speech_processed", "speech_id"), " "))
-    part = F.expr(f"speech_id div {ids_per_part:d}").alias("part")
-    return speeches.groupBy(*keys, part).agg(texts.alias("texts"), document.alias("document"))
+    speeches = having(speeches, "speech_processed")
+    size = F.octet_length("speech_processed").cast("long") + 1
+    sizes = materialize(speeches.select(F.struct(*keys).alias("group"), "speech_id", size.alias("size")))
+    part = F.expr(f"group_offset div {part_bytes:d}").alias("part")
+    later = materialize(lay_out(sizes, "group", ["speech_id"], "size").select("speech_id", part).where("part > 0"))
+    placed = speeches.join(broadcast_if_small(later), "speech_id", "left").fillna(0, ["part"])
+    return _joined_texts(placed, [*keys, "part"])
 
 
-def group_documents(speeches: DataFrame, keys: Sequence[str], ids_per_part: int = IDS_PER_PART) -> DataFrame:
-    """Each group's texts in ``speech_id`` order as one ``document``, assembled from parts sorted in parallel.
+def group_documents(speeches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each group's texts in ``speech_id`` order as one ``document``.
 
-    A Spark string holds less than 2 GB. For groups that say more, use :func:`document_parts` as they are;
-    none of the analyses needs a group's text in one piece.
+    A Spark string holds less than 2 GB. For groups that say more, use :func:`document_parts`; none of the
+    analyses needs a group's text in one piece.
     """
-    parts = document_parts(speeches, keys, ids_per_part)
-    document = F.array_join(_in_order("document", "part"), " ")
-    return parts.groupBy(*keys).agg(F.sum("texts").alias("texts"), document.alias("document"))
+    return _joined_texts(speeches, keys)
 
 
 def length_quantiles(speeches: DataFrame, keys: Sequence[str], percents: Sequence[int] = (50, 90, 99)) -> DataFrame:

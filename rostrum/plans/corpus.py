@@ -120,9 +120,13 @@ def member_year_document_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEMBER_YEAR_DOCUMENT_PARTS_SQL = f"""
-SELECT member_name, {sql.YEAR} AS year, speech_id // {corpus.IDS_PER_PART} AS part,
-       count(speech_processed) AS texts, string_agg(speech_processed, ' ' ORDER BY speech_id) AS document
-FROM speeches WHERE member_name IS NOT NULL AND year IS NOT NULL GROUP BY member_name, year, part
+WITH sized AS (SELECT *, {sql.YEAR} AS year, strlen(speech_processed) + 1 AS size FROM speeches),
+placed AS (
+    SELECT *, CAST(sum(size) OVER (PARTITION BY member_name, year ORDER BY speech_id) - size AS BIGINT) AS start
+    FROM sized WHERE member_name IS NOT NULL AND year IS NOT NULL AND size IS NOT NULL)
+SELECT member_name, year, start // {corpus.PART_BYTES} AS part, count(*) AS texts,
+       string_agg(speech_processed, ' ' ORDER BY speech_id) AS document
+FROM placed GROUP BY member_name, year, part
 """
 
 

@@ -36,6 +36,21 @@ def test_a_stop_list_too_long_to_broadcast_gives_the_same_result(spark, awkward_
     assert_same_rows(without(["order", "echo", *unspoken]), without(["order", "echo"]))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_parts_keep_to_their_budget_and_join_to_the_whole_document(spark):
+    rng = random.Random(10)
+    filibuster = [speech(10**9 + n, "chair", text="ναι " * rng.randrange(60)) for n in range(300)]
+    speeches = frame(spark, parliament.awkward_speeches() + filibuster)
+    longest = max(len((text or "").encode()) for (text,) in rows(speeches.select("speech_processed")))
+    parts = defaultdict(list)
+    for member, _, _, document in rows(corpus.document_parts(speeches, ["member_name"], 500).orderBy("part")):
+        assert len(document.encode()) < 500 + longest
+        parts[member].append(document)
+    assert len(parts["chair"]) > 100
+    whole = {member: text for member, texts, text in rows(corpus.group_documents(speeches, ["member_name"])) if texts}
+    assert {member: " ".join(texts) for member, texts in parts.items()} == whole
+
+
 def test_length_quantiles_lie_between_their_neighbours(spark, awkward_dir):
     lengths = defaultdict(list)
     for row in parliament.awkward_speeches():
