@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from rostrum.functions import dates
 from rostrum.functions.numbers import rounded
-from rostrum.operators.cosine_search import least_similar_first, similarity_matrix, with_previous
+from rostrum.functions.vectors import cosine
+from rostrum.operators.cosine_search import least_similar_first, with_previous
 from rostrum.operators.counting import term_occurrences
 from rostrum.operators.documents import ENTITY, MEMBER_AND_PARTY, by_level, dated, having, tokenized
-from rostrum.operators.joins import broadcast_if_small, join_lookup
+from rostrum.operators.joins import broadcast_if_small, join_in_blocks, join_lookup
 from rostrum.operators.profiles import Profiles
 from rostrum.operators.ranking import top_k
 from rostrum.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
@@ -98,7 +99,8 @@ def cut_scan(speeches: DataFrame, key: str = "political_party", limits: Vocabula
 def party_switch_drift(speeches: DataFrame, limits: VocabularyLimits = DEFAULT_LIMITS) -> DataFrame:
     """For members of several parties, the ``cosine`` between how they speak in each two of them."""
     keys = ["member_name", "political_party"]
-    vectors = Profiles.fit(tokenized(having(speeches, *keys)), keys, limits).vectors()
-    by_party = vectors.withColumnRenamed("political_party", "party")
-    pairs = similarity_matrix(by_party, group=["member_name"], keys=["party", "speeches"])
-    return pairs.select("member_name", "party_a", "party_b", "speeches_a", "speeches_b", "cosine")
+    profiles = materialize(Profiles.fit(tokenized(having(speeches, *keys)), keys, limits).vectors())
+    a, b = (profiles.toDF("member_name", f"party_{side}", f"speeches_{side}", f"vector_{side}") for side in "ab")
+    pairs = join_in_blocks(a, b, ["member_name"]).where("party_a < party_b")
+    likeness = cosine("vector_a", "vector_b").alias("cosine")
+    return pairs.select("member_name", "party_a", "party_b", "speeches_a", "speeches_b", likeness)

@@ -35,11 +35,12 @@ def similar_members(
     if metric not in _JOINS:
         raise ValueError(f"The metric must be one of {sorted(_JOINS)}, not {metric!r}.")
     profiles = member_party_profiles(speeches, limits)
-    pairs = _JOINS[metric](profiles, THRESHOLDS[metric] if threshold is None else threshold)
+    is_early = None
     if across_halves:
-        middle = halve_rows(profiles.sizes(), _PROFILE).where("half = 2 AND half_index = 0").select(F.struct(*_PROFILE))
-        a, b = (F.struct(*(F.col(key + side).alias(key) for key in _PROFILE)) for side in ("_a", "_b"))
-        pairs = pairs.where((a < middle.scalar()) & (b >= middle.scalar()))
+        middle = halve_rows(profiles.sizes(), _PROFILE).where("half = 2 AND half_index = 0").select(*_PROFILE).first()
+        bound = (F.lit(middle and middle[key]).cast("string").alias(key) for key in _PROFILE)
+        is_early = F.struct(*_PROFILE) < F.struct(*bound)
+    pairs = _JOINS[metric](profiles, THRESHOLDS[metric] if threshold is None else threshold, is_early)
     names = ["member_a", "party_a", "member_b", "party_b"]
     return materialize(pairs.toDF(*names, "distance")).orderBy("distance", *names)
 
@@ -91,9 +92,9 @@ def nearest_members(
 ) -> DataFrame:
     """For each member, the ``k`` others with the highest positive ``cosine``.
 
-    Among many thousands of members, about the share ``recall`` of the true neighbours is found.
+    About the share ``recall`` of the true neighbours is found.
     """
-    found = neighbours.nearest(member_profiles(speeches, limits).vectors(), "member_name", limits.size, k, recall)
+    found = neighbours.nearest(member_profiles(speeches, limits).vectors(), "member_name", k, recall)
     return found.select(
         F.col("member_name_a").alias("member_name"), F.col("member_name_b").alias("neighbour"), "rank", "cosine"
     )

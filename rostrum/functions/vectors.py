@@ -1,10 +1,16 @@
 """Sparse vectors held as ``map<int, double>`` columns, and their conversion to and from MLlib vectors."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+_DENSE_CELLS = 1 << 21
+
 
 def collect_vector(index: Column, value: Column) -> Column:
     """Aggregate the rows with a positive value into one vector, in index order."""
@@ -53,3 +59,14 @@ def ml_values(sparse: Column | str) -> Column:
 def ml_norm(sparse: Column | str) -> Column:
     """Euclidean length of a sparse MLlib vector."""
     return F.sqrt(F.aggregate(ml_values(sparse), F.lit(0.0), lambda total, value: total + value * value))
+
+
+def dense_blocks(ids: pa.ListArray, weights: pa.ListArray, size: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Inside a task, a batch of sparse vectors as dense matrices of bounded size, each with the rows that it holds."""
+    step = max(_DENSE_CELLS // max(size, 1), 1)
+    for start in range(0, len(ids), step):
+        rows = slice(start, start + step)
+        lengths = ids[rows].value_lengths().to_numpy()
+        block = np.zeros((len(lengths), size))
+        block[np.repeat(np.arange(len(lengths)), lengths), ids[rows].flatten().to_numpy()] = weights[rows].flatten()
+        yield rows, block

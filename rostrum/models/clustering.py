@@ -1,13 +1,13 @@
 """K-means over the directions of profile vectors."""
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.functions.vectors import norm, to_ml_vector
+from rostrum.functions.vectors import dense_blocks, norm, to_ml_vector
 from rostrum.workspace import materialize
 
 _GRID = 2.0**40
@@ -53,19 +53,14 @@ def cluster_directions(
 def _with_distances(labelled: DataFrame) -> tuple[DataFrame, int]:
     """Number the labels in use from 0 and measure each point's distance to its mean; also count the labels."""
     rows = labelled.groupBy("label").agg(Summarizer.mean(F.col("features"))).collect()
-    means = {label: mean.toArray() for label, mean in rows}
+    labels = sorted(label for label, _ in rows)
+    means = np.array([dict(rows)[label].toArray() for label in labels])
 
-    @F.pandas_udf("double")
-    def to_mean(labels: pd.Series, ids: pd.Series, weights: pd.Series) -> pd.Series:
-        def distance(label: int, terms: np.ndarray, values: np.ndarray) -> float:
-            gap = means[label].copy()
-            gap[terms] -= values
-            return np.linalg.norm(gap)
+    @F.arrow_udf("double")
+    def to_mean(clusters: pa.Array, ids: pa.Array, weights: pa.Array) -> pa.Array:
+        gaps = (block - means[clusters[part].to_numpy()] for part, block in dense_blocks(ids, weights, means.shape[1]))
+        return pa.array(np.concatenate([np.linalg.norm(gap, axis=1) for gap in gaps]))
 
-        return pd.Series(list(map(distance, labels, ids, weights)))
-
-    columns = {
-        "cluster": (F.array_position(F.lit(sorted(means)), F.col("label")) - 1).cast("int"),
-        "distance": to_mean("label", F.map_keys("vector"), F.map_values("vector")),
-    }
-    return labelled.withColumns(columns), len(means)
+    numbered = labelled.withColumn("cluster", (F.array_position(F.lit(labels), F.col("label")) - 1).cast("int"))
+    distance = to_mean("cluster", F.map_keys("vector"), F.map_values("vector"))
+    return numbered.withColumn("distance", distance), len(labels)

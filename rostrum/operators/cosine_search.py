@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rostrum.functions.numbers import rounded
+from rostrum.functions.numbers import RANK_DECIMALS, rounded
 from rostrum.functions.vectors import cosine, norm
 from rostrum.operators.joins import broadcast_if_small, with_each
 from rostrum.operators.ranking import top_k
@@ -15,6 +15,8 @@ from rostrum.session import TILE_ROWS, setting
 from rostrum.workspace import materialize
 
 _COSINE = {"cosine": "double"}
+# Cosines that are further apart than this cannot be rounded to the same value.
+_TIE = 2 * 10.0**-RANK_DECIMALS
 
 
 def least_similar_first() -> Column:
@@ -36,27 +38,32 @@ def with_previous(vectors: DataFrame, keys: Sequence[str], step: str) -> DataFra
 def similarity_matrix(vectors: DataFrame, group: Sequence[str], keys: Sequence[str]) -> DataFrame:
     """The ``cosine`` and number of ``shared_terms`` of every two profiles of a group, side ``a`` first."""
 
-    def upper_triangle(tile: Tile) -> Sequence[np.ndarray]:
-        selected = tile.order < 0
-        return *np.nonzero(selected), tile.cosines()[selected], tile.shared_terms()[selected]
+    def every_pair(tile: Tile) -> Sequence[np.ndarray]:
+        pairs = tile.pairs()
+        return *pairs, tile.cosines()[pairs], tile.shared_terms()[pairs]
 
-    return compare_in_tiles(materialize(vectors), group, keys, upper_triangle, _COSINE | {"shared_terms": "int"})
+    return compare_in_tiles(materialize(vectors), group, keys, every_pair, _COSINE | {"shared_terms": "int"})
 
 
 def least_similar(vectors: DataFrame, scope: Sequence[str], keys: Sequence[str], k: int) -> DataFrame:
     """Each scope's ``k`` pairs of lowest ``cosine``, with their ``rank``; ties go by key.
 
     No cosine is below 0, so once the first block of profiles has ``k`` partners at 0, no later pair can
-    place, and the search ends at linear cost. Otherwise the other blocks are searched too. Either way a tile
-    gives at most ``k`` rows.
+    place, and the search ends at linear cost. Otherwise those of the other profiles that can still place meet
+    each other, every two blocks once. Either way a tile gives at most ``k`` rows.
     """
 
-    def lowest(tile: Tile) -> Sequence[np.ndarray]:
-        i, j = np.nonzero(tile.order < 0)
+    def lowest(tile: Tile, i: np.ndarray, j: np.ndarray) -> Sequence[np.ndarray]:
         cosines = tile.cosines()[i, j]
-        best = np.argsort(rounded_array(cosines), kind="stable")[:k]
+        best = np.lexsort((tile.pair_order(i, j), rounded_array(cosines)))[:k]
         return i[best], j[best], cosines[best]
 
+    def lowest_ahead(tile: Tile) -> Sequence[np.ndarray]:
+        return lowest(tile, *np.nonzero(tile.order < 0))
+
+    def lowest_of_all(tile: Tile) -> Sequence[np.ndarray]:
+        return lowest(tile, *tile.pairs())
+
     def best_pairs(pairs: DataFrame) -> DataFrame:
         return top_k(pairs, scope, [least_similar_first(), *(key + side for side in ("_a", "_b") for key in keys)], k)
 
@@ -64,12 +71,37 @@ def least_similar(vectors: DataFrame, scope: Sequence[str], keys: Sequence[str],
     identity = [*scope, *keys]
     first_block = top_k(vectors.select(identity), scope, keys, setting(vectors.sparkSession, TILE_ROWS))
     marked = vectors.join(broadcast_if_small(materialize(first_block)), identity, "left")
-    early = materialize(best_pairs(compare_in_tiles(marked, scope, keys, lowest, _COSINE, left="rank IS NOT NULL")))
-    settled = early.where((F.col("rank") == k) & (rounded("cosine") == 0)).select(*scope)
-    remaining = marked.where("rank IS NULL").join(broadcast_if_small(settled), list(scope), "left_anti")
+    early = compare_in_tiles(marked, scope, keys, lowest_ahead, _COSINE, left="rank IS NOT NULL")
+    early = materialize(best_pairs(early))
+    bars = broadcast_if_small(early.where(F.col("rank") == k).select(*scope, F.col("cosine").alias("bar")))
+    remaining = marked.where("rank IS NULL").join(bars, list(scope), "left").where(~rounded("bar").eqNullSafe(0))
     if remaining.isEmpty():
         return early
-    return best_pairs(early.drop("rank").unionByName(compare_in_tiles(remaining, scope, keys, lowest, _COSINE)))
+    late = compare_in_tiles(materialize(_outlying(remaining, scope, keys)), scope, keys, lowest_of_all, _COSINE)
+    return best_pairs(early.drop("rank").unionByName(late))
+
+
+def _outlying(profiles: DataFrame, scope: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    """The profiles whose cosine with some other may be as low as their scope's ``bar``.
+
+    Two profiles are at most as far apart as the sum of their angles to the scope's mean direction.
+    """
+    entries = (
+        profiles.withColumn("norm", norm("vector"))
+        .select(*scope, *keys, "norm", F.explode("vector").alias("term_id", "weight"))
+        .withColumn("weight", F.col("weight") / F.col("norm"))
+    )
+    sums = entries.groupBy(*scope, "term_id").agg(F.sum("weight").alias("mean"))
+    means = sums.withColumn("mean", F.col("mean") / F.sqrt(F.sum(F.col("mean") ** 2).over(Window.partitionBy(*scope))))
+    angles = materialize(
+        entries.join(broadcast_if_small(materialize(means)), [*scope, "term_id"])
+        .groupBy(*scope, *keys)
+        .agg(F.acos(F.least(F.sum(F.col("weight") * F.col("mean")), F.lit(1.0))).alias("angle"))
+    )
+    widest = broadcast_if_small(angles.groupBy(*scope).agg(F.max("angle").alias("widest")))
+    lowest_cosine = F.cos(F.col("angle") + F.col("widest"))
+    measured = profiles.join(angles.join(widest, list(scope)), [*scope, *keys], "left")
+    return measured.where(F.coalesce(lowest_cosine <= F.col("bar") + _TIE, F.lit(True))).select(*scope, *keys, "vector")
 
 
 def cosines_with_group_sums(vectors: DataFrame, key: str, own: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rostrum.functions.vectors import dense_blocks
+
 MINHASH_VALUES = 100
 PROJECTIONS = 300
 BUCKET_LENGTH = 5.0
@@ -41,12 +43,13 @@ def projection_buckets(
 ) -> Column:
     """The buckets of ``length`` in which a vector of ``size`` dimensions lies along random unit directions."""
 
-    @F.pandas_udf("array<bigint>")
-    def project(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<bigint>")
+    def project(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         directions = np.random.default_rng(seed).standard_normal((size, projections))
         directions /= np.linalg.norm(directions, axis=0)
         for batch in batches:
-            projected = (weights @ directions[ids] for ids, weights in zip(*batch, strict=True))
-            yield pd.Series([np.floor(values / length).astype(np.int64) for values in projected])
+            projected = np.vstack([block @ directions for _, block in dense_blocks(*batch, size)])
+            buckets = np.floor(projected / length).astype(np.int64).ravel()
+            yield pa.ListArray.from_arrays(np.arange(0, len(buckets) + 1, projections), buckets)
 
     return project(F.map_keys(vector), F.map_values(vector))

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from rostrum.session import BROADCAST_BYTES, setting
+from rostrum.session import BROADCAST_BYTES, TILE_ROWS, setting
 from rostrum.workspace import materialize
 
-MAX_GRID_VALUES = 100_000
+_GRID_BLOCK_VALUES = 1024
 _MAX_HOT_ROW_BYTES = 512
 
 
@@ -59,12 +59,25 @@ def join_lookup(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], freque
 def with_each(frame: DataFrame, values: DataFrame) -> DataFrame:
     """Repeat every row for each distinct non-null value of a one-column table, to complete a report's grid.
 
-    The values must come from a small domain, such as years or topics; the job fails if they do not.
+    Rows meet the values block by block, so any number of values spreads over the tasks.
     """
-    (name,) = values.columns
-    listed = F.collect_list(name)
-    checked = F.when(F.size(listed) <= MAX_GRID_VALUES, listed).otherwise(
-        F.raise_error(f"A grid cannot span more than {MAX_GRID_VALUES} values of {name}.")
-    )
-    domain = values.dropna().distinct().limit(MAX_GRID_VALUES + 1).agg(checked).scalar()
-    return frame.withColumn(name, domain).withColumn(name, F.explode(name))
+    domain = materialize(values.dropna().distinct())
+    blocks = domain.count() // _GRID_BLOCK_VALUES + 1
+    in_blocks = domain.withColumn("_block", F.pmod(F.hash(*domain.columns), F.lit(blocks)))
+    repeated = frame.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    return repeated.join(broadcast_if_small(in_blocks), "_block").drop("_block")
+
+
+def join_in_blocks(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner-join two tables that may both have a crowd of rows with one key. ``right`` is read twice.
+
+    Each crowd on the right is cut into blocks, and a left row meets every block in a task of its own.
+    """
+    keys = list(keys)
+    block_rows = setting(right.sparkSession, TILE_ROWS)
+    crowds = right.groupBy(keys).agg(F.ceil(F.count("*") / block_rows).alias("_blocks")).where("_blocks > 1")
+    crowds, blocks = broadcast_if_small(materialize(crowds)), F.coalesce("_blocks", F.lit(1))
+    left = left.join(crowds, keys, "left").withColumn("_block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    lot = F.xxhash64(*(field.name for field in right.schema if isinstance(field.dataType, AtomicType)))
+    right = right.join(crowds, keys, "left").withColumn("_block", F.pmod(lot, blocks))
+    return left.drop("_blocks").join(right.drop("_blocks"), [*keys, "_block"]).drop("_block")

@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.vectors import norm
 from rostrum.operators import hashing
 from rostrum.operators.components import connected_components
-from rostrum.operators.joins import join_lookup
+from rostrum.operators.joins import join_in_blocks, join_lookup
 from rostrum.operators.profiles import Profiles
 from rostrum.operators.tiles import Tile, compare_in_tiles
 from rostrum.workspace import materialize
@@ -21,22 +21,42 @@ _DISTANCE = {"distance": "double"}
 _ROUNDING = 1e-12
 
 
-def jaccard_pairs(profiles: Profiles, threshold: float) -> DataFrame:
+def jaccard_pairs(profiles: Profiles, threshold: float, is_early: Column | None = None) -> DataFrame:
     """The unordered pairs of non-empty profiles whose term sets are at a Jaccard ``distance`` below a threshold.
 
-    Profiles are compared only if they share a band of their MinHash signatures, which all but one in a
-    million true pairs do. A pair is reported from the first band that it shares.
+    Equal sets are searched as one. Sets are compared only if they share a band of their MinHash signatures, which
+    all but one in a million true pairs do. Only ids are banded; a candidate pair then fetches its two sets, once.
+    Given ``is_early``, which holds for the profiles up to some key, only those are matched with the others.
     """
+    keys, terms = profiles.keys, F.map_keys("vector")
+    members = _banded_sets(profiles, threshold).withColumns({"terms": terms, "set": F.md5(F.to_json(terms))})
+    members = materialize(members.drop("vector"))
+    sides = (members, members) if is_early is None else (members.where(is_early), members.where(~is_early))
 
-    def close_sets(tile: Tile) -> Sequence[np.ndarray]:
-        new = tile.order < 0
-        left, right = tile.left["bands"], tile.right["bands"]
-        for earlier in range(tile.left["band"][0]):
-            new &= left[:, earlier, None] != right[:, earlier]
-        return _within_jaccard_distance(tile, new, threshold)
+    pairs = band_candidates(*sides, "set_a <= set_b" if is_early is None else "true")
+    sets = members.select("set", "terms").dropDuplicates(["set"])
+    for side in "ab":
+        pairs = pairs.join(sets.toDF(f"set_{side}", f"terms_{side}"), f"set_{side}")
+    pairs = pairs.select("set_a", "set_b", _jaccard_distance("terms_a", "terms_b").alias("distance"))
+    pairs = pairs.where(F.col("distance") < threshold - _ROUNDING)
 
-    banded = _in_bands(materialize(_banded_sets(profiles, threshold)))
-    return compare_in_tiles(banded, _BAND, profiles.keys, close_sets, _DISTANCE).drop(*_BAND)
+    for side, owners in zip("ab", sides, strict=True):
+        named = owners.select(*(F.col(column).alias(f"{column}_{side}") for column in ("set", *keys)))
+        pairs = join_in_blocks(pairs, named, [f"set_{side}"])
+    a, b = _sides(keys)
+    once = pairs.where((F.col("set_a") != F.col("set_b")) | (a < b))
+    return _in_key_order(once.select(*(f"{key}_{side}" for side in "ab" for key in keys), "distance"), keys)
+
+
+def _jaccard_distance(a: str, b: str) -> Column:
+    return 1 - F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
+
+
+def band_candidates(left: DataFrame, right: DataFrame, condition: str) -> DataFrame:
+    """The distinct ``set_a`` and ``set_b`` that share one of their ``bands`` and meet an SQL condition."""
+    a, b = (_in_bands(side).select(*_BAND, "set").distinct() for side in (left, right))
+    met = join_in_blocks(a.withColumnRenamed("set", "set_a"), b.withColumnRenamed("set", "set_b"), _BAND)
+    return met.where(condition).select("set_a", "set_b").distinct()
 
 
 def jaccard_components(profiles: Profiles, threshold: float) -> DataFrame:
@@ -98,8 +118,7 @@ def _links_to_leaders(sets: DataFrame, threshold: float) -> DataFrame:
     for end in ("a", "b"):
         term_sets = sets.select(F.col("node").alias(end), F.map_keys("vector").alias(f"set_{end}"))
         candidates = candidates.join(term_sets, end)
-    similarity = F.size(F.array_intersect("set_a", "set_b")) / F.size(F.array_union("set_a", "set_b"))
-    return candidates.where(1 - similarity < threshold - _ROUNDING)
+    return candidates.where(_jaccard_distance("set_a", "set_b") < threshold - _ROUNDING)
 
 
 def _merged(sets: DataFrame, links: DataFrame) -> DataFrame:
@@ -128,12 +147,13 @@ def _spanning_forest(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.array(needed, dtype=np.int64)
 
 
-def euclidean_pairs(profiles: Profiles, threshold: float) -> DataFrame:
+def euclidean_pairs(profiles: Profiles, threshold: float, is_early: Column | None = None) -> DataFrame:
     """All unordered pairs of profiles whose weights are at a Euclidean ``distance`` below a threshold.
 
     Two facts narrow the search without losing a pair. Close profiles have equal counts of every term whose
     IDF reaches the threshold, as a single extra use would already part them. And their norms differ by less
-    than the threshold, so they lie in the same or in neighbouring shells of that thickness.
+    than the threshold, so they lie in the same or in neighbouring shells of that thickness. ``is_early`` is as for
+    :func:`jaccard_pairs`.
     """
     decisive = F.when(F.col("idf") >= threshold, F.xxhash64("term_id", "tf")).otherwise(0)
     vectors = materialize(
@@ -156,11 +176,19 @@ def euclidean_pairs(profiles: Profiles, threshold: float) -> DataFrame:
 
     bucket = ["decisive_counts", "shell"]
     pairs = compare_in_tiles(shelled, bucket, profiles.keys, close_weights, _DISTANCE, left="shell = own_shell")
-    return _in_key_order(pairs.drop(*bucket), profiles.keys)
+    pairs = _in_key_order(pairs.drop(*bucket), profiles.keys)
+    if is_early is None:
+        return pairs
+    for side, wanted in (("_a", is_early), ("_b", ~is_early)):
+        pairs = pairs.withColumns({key: F.col(key + side) for key in profiles.keys}).where(wanted)
+    return pairs.drop(*profiles.keys)
+
+
+def _sides(keys: Sequence[str]) -> list[Column]:
+    return [F.struct(*(F.col(key + side).alias(key) for key in keys)) for side in ("_a", "_b")]
 
 
 def _in_key_order(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Swap the sides of each pair where needed so that side ``a`` sorts first."""
-    sides = [F.struct(*(F.col(key + side).alias(key) for key in keys)) for side in ("_a", "_b")]
-    ordered = {"_a": F.least(*sides), "_b": F.greatest(*sides)}
+    ordered = {"_a": F.least(*_sides(keys)), "_b": F.greatest(*_sides(keys))}
     return pairs.withColumns({key + side: profile[key] for side, profile in ordered.items() for key in keys})

@@ -1,83 +1,83 @@
 """Each profile's nearest neighbours by cosine, without comparing every profile with every other.
 
-Profiles are divided into cells by k-means, and each searches only the cells nearest to it. How many cells that
-must be is measured rather than assumed: a random audit of profiles is searched exhaustively first, and the
-search goes as deep as it takes to find the required share of their neighbours. Every cosine is exact.
+The n profiles are divided into about sqrt(n) cells by k-means, and each searches only the cells nearest to it. How
+many cells that must be is measured rather than assumed: some profiles, a multiple of sqrt(n), are audited against
+all the others first, and the search goes as deep as it takes to find the required share of their neighbours.
+
+The method is the same at every size. Nothing is broadcast or collected: cell centres are rows like the profiles,
+and all comparisons run in tiles. Every cosine is exact, and every choice follows from hashes of the keys.
 """
 
 import math
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.numbers import rounded
-from rostrum.functions.vectors import to_ml_vector
+from rostrum.functions.vectors import collect_vector, norm
 from rostrum.operators.ranking import top_k
 from rostrum.operators.tiles import Tile, compare_in_tiles, rounded_array
-from rostrum.session import TILE_ROWS, setting
 from rostrum.workspace import materialize
 
-RECALL = 0.97
-
-# Up to this many blocks of profiles, fitting and auditing cells costs more than it saves.
-_BLOCKS_WITHOUT_CELLS = 16
-_AUDITED_PROFILES = 800
-_MAX_CELLS = 2048
-_K_MEANS_ITERATIONS = 5
+RECALL = 0.98
+_AUDITED_PER_CELL = 16
+_K_MEANS_STEPS = 2
 
 
-def nearest(vectors: DataFrame, key: str, size: int, k: int, recall: float = RECALL, seed: int = 0) -> DataFrame:
+def nearest(vectors: DataFrame, key: str, k: int, recall: float = RECALL, seed: int = 0) -> DataFrame:
     """For each profile ``a``, the ``k`` others ``b`` of highest positive ``cosine``, with their ``rank``.
 
-    Vectors have ``size`` dimensions. About the share ``recall`` of the true neighbours is found; all are if
-    ``recall`` is 1, or if the profiles fill only a few tiles.
+    About the share ``recall`` of the true neighbours is found. At 1 every cell is searched, and all are.
     """
+    profiles = materialize(vectors.where(F.size("vector") > 0).select(F.col(key).alias("name"), "vector"))
+    cells = math.isqrt(profiles.count())
+    lot = F.xxhash64(F.lit(seed), "name")
 
-    def highest(tile: Tile) -> Sequence[np.ndarray]:
-        cosines = tile.cosines()
-        eligible = (tile.order != 0) & (cosines > 0)
-        best = np.argsort(np.where(eligible, -rounded_array(cosines), np.inf), axis=1, kind="stable")[:, :k]
-        i, place = np.nonzero(np.take_along_axis(eligible, best, axis=1))
-        return i, best[i, place], cosines[i, best[i, place]]
+    centres = materialize(profiles.orderBy(lot, "name").limit(cells))
+    for _ in range(_K_MEANS_STEPS):
+        centres = materialize(_mean_directions(profiles, _closest(profiles, centres, 1)))
 
-    def highest_with_depth(tile: Tile) -> Sequence[np.ndarray]:
-        i, j, cosines = highest(tile)
-        return i, j, cosines, 1 + np.argmax(tile.left["cells"][i] == tile.right["cells"][j, :1], axis=1)
+    depth = cells
+    if recall < 1:
+        audited = profiles.where(F.pmod(lot, F.lit(max(cells, 1))) < _AUDITED_PER_CELL)
+        homes = _closest(profiles, centres, 1).select(F.col("name_a").alias("name_b"), F.col("name_b").alias("cell"))
+        wanted = _closest(audited, profiles, k, others=True).join(homes, "name_b").select("name_a", "cell")
+        depths = wanted.join(_closest(audited, centres, cells).withColumnRenamed("name_b", "cell"), ["name_a", "cell"])
+        depth = math.ceil(depths.agg(F.percentile("rank", recall)).first()[0] or cells)
 
-    def ranked(pairs: DataFrame) -> DataFrame:
-        return top_k(pairs, [f"{key}_a"], [rounded("cosine").desc(), f"{key}_b"], k)
+    visits = _closest(profiles, centres, depth).select("name_a", "name_b", "rank").toDF("name", "cell", "visit")
+    visitors = materialize(visits).join(profiles, "name")
+    found = _closest(visitors, visitors.where("visit = 1"), k, ["cell"], others=True)
+    return found.select(F.col("name_a").alias(f"{key}_a"), F.col("name_b").alias(f"{key}_b"), "cosine", "rank")
 
-    measures = {"cosine": "double"}
-    vectors = materialize(vectors.where(F.size("vector") > 0).select(key, "vector"))
-    profiles = vectors.count()
-    if recall >= 1 or profiles <= _BLOCKS_WITHOUT_CELLS * setting(vectors.sparkSession, TILE_ROWS):
-        return ranked(compare_in_tiles(vectors, [], [key], highest, measures))
 
-    cells = _nearest_cells(vectors, size, min(math.isqrt(profiles), _MAX_CELLS), seed)
-    placed = materialize(vectors.withColumns({"cells": cells, "audited": F.rand(seed) < _AUDITED_PROFILES / profiles}))
-    audit = compare_in_tiles(placed, [], [key], highest_with_depth, measures | {"depth": "bigint"}, left="audited")
-    depth = math.ceil(ranked(audit).agg(F.percentile("depth", recall)).first()[0] or _MAX_CELLS)
-    visits = placed.select(key, "vector", F.posexplode(F.slice("cells", 1, depth)).alias("visit", "cell"))
-    return ranked(compare_in_tiles(visits, ["cell"], [key], highest, measures, right="visit = 0").drop("cell"))
+def _closest(
+    seekers: DataFrame, targets: DataFrame, k: int, bucket: Sequence[str] = (), others: bool = False
+) -> DataFrame:
+    """Each seeker's ``k`` closest targets in any of its buckets. With ``others``, not itself and none at cosine 0."""
 
+    def highest(tile: Tile) -> Sequence[np.ndarray]:
+        cosines = tile.cosines()
+        eligible = (cosines > 0) & ~tile.equal("name") if others else np.ones(cosines.shape, bool)
+        best = np.argsort(np.where(eligible, -rounded_array(cosines), np.inf), axis=1, kind="stable")[:, :k]
+        i, place = np.nonzero(np.take_along_axis(eligible, best, axis=1))
+        return i, best[i, place], cosines[i, best[i, place]]
 
-def _nearest_cells(vectors: DataFrame, size: int, cells: int, seed: int) -> Column:
-    """Fit the cells, and give the expression that lists them for a vector, nearest first."""
-    k_means = KMeans(
-        k=cells, maxIter=_K_MEANS_ITERATIONS, initMode="random", distanceMeasure="cosine", solver="row", seed=seed
+    both = seekers.withColumn("seeks", F.lit(True)).unionByName(targets.withColumn("seeks", F.lit(False)))
+    pairs = compare_in_tiles(both, bucket, ["name"], highest, {"cosine": "double"}, left="seeks", right="NOT seeks")
+    return top_k(pairs, ["name_a"], [rounded("cosine").desc(), "name_b"], k)
+
+
+def _mean_directions(profiles: DataFrame, homes: DataFrame) -> DataFrame:
+    """The sum of the unit vectors in each cell, taken term by term so that a crowded cell spreads over the tasks."""
+    return (
+        profiles.join(homes, F.col("name") == F.col("name_a"))
+        .select(F.col("name_b").alias("name"), norm("vector").alias("norm"), "vector")
+        .select("name", "norm", F.explode("vector").alias("term_id", "weight"))
+        .groupBy("name", "term_id")
+        .agg(F.sum(F.col("weight") / F.col("norm")).alias("weight"))
+        .groupBy("name")
+        .agg(collect_vector(F.col("term_id"), F.col("weight")).alias("vector"))
     )
-    fitted = k_means.fit(vectors.select(to_ml_vector("vector", size).alias("features")))
-    centres = vectors.sparkSession.sparkContext.broadcast(np.column_stack(fitted.clusterCenters()).astype(np.float32))
-
-    @F.pandas_udf("array<int>")
-    def by_closeness(ids: pd.Series, weights: pd.Series) -> pd.Series:
-        def order(terms: np.ndarray, values: np.ndarray) -> np.ndarray:
-            return np.argsort(-values.astype(np.float32) @ centres.value[terms]).astype(np.int32)
-
-        return pd.Series(list(map(order, ids, weights)))
-
-    return by_closeness(F.map_keys("vector"), F.map_values("vector"))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.functions.numbers import RANK_DECIMALS
@@ -55,6 +55,22 @@ class Tile:
         common_terms = np.intersect1d(*(pc.list_flatten(side["_ids"]).unique().to_numpy() for side in sides))
         self.left, self.right = (Block(side, common_terms) for side in sides)
         self.order = left[:, None] - right
+        self._places = left, right
+
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The row numbers of every two different profiles, once: a pair that the tile holds both ways is halved."""
+        left, right = self._places
+        return np.nonzero((self.order < 0) | ~np.outer(np.isin(left, right), np.isin(right, left)))
+
+    def pair_order(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+        """Numbers that sort pairs by their first profile and then their second, whichever side those are on."""
+        left, right = self._places
+        return np.minimum(left[i], right[j]) * (len(left) + len(right)) + np.maximum(left[i], right[j])
+
+    def equal(self, column: str) -> np.ndarray:
+        """Whether each left profile has the same value in a column as each right one."""
+        codes = np.unique(np.append(self.left[column], self.right[column]), return_inverse=True)[1]
+        return codes[: len(self.order), None] == codes[len(self.order) :]
 
     def dots(self) -> np.ndarray:
         """The inner product of every left profile with every right one."""
@@ -86,25 +102,34 @@ def compare_in_tiles(
     keys: Sequence[str],
     comparison: Comparison,
     measures: Mapping[str, str],
-    left: str = "true",
+    left: str | None = None,
     right: str = "true",
 ) -> DataFrame:
     """Let each profile that meets the SQL condition ``left`` meet each ``right`` one of its bucket, once.
 
+    Without ``left``, the pairs are unordered: every two blocks meet once, and side ``a`` is the one that sorts first.
+
     ``profiles`` is read twice and has a column ``vector``. The result has the ``bucket`` columns, the
     ``keys`` of both sides with the suffixes ``_a`` and ``_b``, and the ``measures``, given as names and SQL
     types. A NaN measure becomes null.
     """
-    sided = profiles.withColumns({"_left": F.expr(left), "_right": F.expr(right)})
-    placed = _place_in_tiles(_with_grid(sided, bucket), [*bucket, *keys])
+    gridded = _with_grid(profiles.withColumns({"_left": F.expr(left or "true"), "_right": F.expr(right)}), bucket)
+    placed = (
+        (_place_in_rectangle if left else _place_in_triangle)(gridded, F.xxhash64(*bucket, *keys))
+        .withColumns({"_ids": F.map_keys("vector"), "_weights": F.map_values("vector")})
+        .drop("vector", "_rows", "_down", "_across")
+    )
 
     def compare(rows: pa.Table) -> pa.Table:
         tile = Tile(rows, keys)
         i, j, *values = comparison(tile)
+        both = pa.concat_tables([tile.left.rows, tile.right.rows])
+        ends = np.array([i, j + tile.left.rows.num_rows])
+        a, b = ends if left else np.where(tile.order[i, j] < 0, ends, ends[::-1])
         return pa.table(
-            {column: tile.left.rows[column].take(i) for column in bucket}
-            | {f"{key}_a": tile.left.rows[key].take(i) for key in keys}
-            | {f"{key}_b": tile.right.rows[key].take(j) for key in keys}
+            {column: both[column].take(a) for column in bucket}
+            | {f"{key}_a": both[key].take(a) for key in keys}
+            | {f"{key}_b": both[key].take(b) for key in keys}
             | {name: pa.array(value, from_pandas=True) for name, value in zip(measures, values, strict=True)}
         )
 
@@ -130,18 +155,27 @@ def _with_grid(profiles: DataFrame, bucket: Sequence[str]) -> DataFrame:
     return profiles.withColumns(only_grid).where(has_pairs)
 
 
-def _place_in_tiles(profiles: DataFrame, identity: Sequence[str]) -> DataFrame:
+def _place_in_rectangle(profiles: DataFrame, lot: Column) -> DataFrame:
     """Copy a left profile along one row of its bucket's grid of tiles, and a right one down one column."""
     down, across, tile = F.col("_down"), F.col("_across"), F.col("_tile")
-    row, column = (F.pmod(F.xxhash64(*identity), blocks) for blocks in (down, across))
+    row, column = F.pmod(lot, down), F.pmod(lot, across)
     along_row = F.when(F.col("_left"), F.sequence(row * across, (row + 1) * across - 1))
     down_column = F.when(F.col("_right"), F.sequence(column, down * across - 1, across))
     tiles = F.coalesce(F.array_union(along_row, down_column), along_row, down_column)
-    layout = {
+    sides = {
         "_left": F.col("_left") & (tile - tile % across == row * across),
         "_right": F.col("_right") & (tile % across == column),
-        "_ids": F.map_keys("vector"),
-        "_weights": F.map_values("vector"),
     }
-    placed = profiles.withColumn("_tile", F.explode(tiles)).withColumns(layout)
-    return placed.drop("vector", "_rows", "_down", "_across")
+    return profiles.withColumn("_tile", F.explode(tiles)).withColumns(sides)
+
+
+def _place_in_triangle(profiles: DataFrame, lot: Column) -> DataFrame:
+    """Copy a profile to one tile for each block of its bucket. The lower of a tile's two blocks is on the left."""
+    blocks, other = F.col("_across"), F.col("_other")
+    own = F.pmod(lot, blocks)
+    return (
+        profiles.withColumn("_other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("_tile", F.least(own, other) * blocks + F.greatest(own, other))
+        .withColumns({"_left": own <= other, "_right": own >= other})
+        .drop("_other")
+    )

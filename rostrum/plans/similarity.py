@@ -94,7 +94,8 @@ def nearest_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.nearest_members(read_corpus(spark, data_dir))
 
 
-NEAREST_MEMBERS_SQL = f"""
+# The job may miss a few of these rows, so this states what it aims at rather than its result.
+TRUE_NEIGHBOURS_SQL = f"""
 WITH {sql.MEMBER_WEIGHTS}, {sql.compared("a.id <> b.id")}
 SELECT a.member_name, b.member_name AS neighbour, {sql.ranked("a.id", "round(cosine, 6) DESC, b.member_name")},
        cosine

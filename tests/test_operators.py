@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rostrum.operators import joins
 from rostrum.operators.components import connected_components
+from rostrum.operators.offsets import lay_out
 from rostrum.operators.ranking import number_rows, top_k
 from rostrum.operators.reports import small_table
 from rostrum.operators.tiles import compare_in_tiles
@@ -57,10 +58,30 @@ def test_broadcasts_are_measured_in_bytes(spark):
     assert not joins.fits_broadcast(spark.range(1).select(F.repeat(F.lit("x"), 5000).alias("text")))
 
 
-def test_a_grid_refuses_an_unbounded_domain(spark):
-    values = spark.range(joins.MAX_GRID_VALUES + 1).toDF("topic")
-    with pytest.raises(Exception, match="cannot span more than"):
-        joins.with_each(spark.range(1), values).collect()
+@pytest.mark.usefixtures("as_if_large")
+def test_a_grid_spans_more_values_than_can_be_broadcast(spark):
+    values = spark.range(6000).select(F.nullif(F.col("id") % 3000, F.lit(7)).alias("topic"))
+    found = sorted(rows(joins.with_each(spark.range(2), values)))
+    assert found == [(row, topic) for row in range(2) for topic in range(3000) if topic != 7]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_running_totals_of_a_group_that_spans_several_tasks(skewed):
+    sized = skewed.withColumns({"key": F.nullif("key", F.lit(2)), "size": F.col("id") % 5})
+    expected, totals = [], Counter()
+    for index, (row_id, key, size) in enumerate(sorted(rows(sized), key=lambda r: (r[1] is not None, r[1], r[0]))):
+        expected.append((row_id, key, size, index, totals["all"], totals[key]))
+        totals.update({"all": size, key: size})
+    assert sorted(rows(lay_out(sized, "key", ["id"], "size"))) == sorted(expected)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_two_crowds_meet_in_several_tasks(spark):
+    crowd = spark.range(50).withColumn("key", (F.col("id") < 48).cast("int"))
+    joined = joins.join_in_blocks(crowd.toDF("a", "key"), crowd.toDF("b", "key"), ["key"])
+    found = rows(joined.select("a", "b", F.spark_partition_id()))
+    assert sorted(row[:2] for row in found) == [(a, b) for a in range(50) for b in range(50) if (a < 48) == (b < 48)]
+    assert len({task for a, _, task in found if a < 48}) > 2
 
 
 def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
@@ -77,14 +98,17 @@ def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
 @pytest.mark.usefixtures("as_if_large")
 def test_every_pair_of_a_bucket_meets_in_exactly_one_small_tile(spark):
     def every_pair(tile):
-        i, j = np.nonzero(tile.order < 0)
+        products.add(tile.order.size)
+        i, j = tile.pairs()
         return i, j, np.full(len(i), max(tile.order.shape))
 
+    products = spark.sparkContext.accumulator(0)
     bucket = F.when(F.col("id") < 60, 0).otherwise(F.col("id") % 4 + 1)
     profiles = spark.range(66).select("id", bucket.alias("bucket"), F.expr("map(0, 1d)").alias("vector"))
     met = rows(compare_in_tiles(profiles, ["bucket"], ["id"], every_pair, {"side": "bigint"}))
     assert sorted((a, b) for _, a, b, _ in met) == [*combinations(range(60), 2), (60, 64), (61, 65)]
     assert max(side for *_, side in met) < 20
+    assert products.value < 0.6 * 60**2
 
 
 def test_a_cluster_must_name_its_shared_folder():

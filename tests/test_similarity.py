@@ -11,9 +11,11 @@ from pytest import approx
 
 from rostrum.analyses import similarity
 from rostrum.models.clustering import cluster_directions
+from rostrum.operators.cosine_search import least_similar
+from rostrum.plans.similarity import TRUE_NEIGHBOURS_SQL
 from rostrum.session import TILE_ROWS, changed_settings
 from tests import brute_force
-from tests.comparing import assert_same_rows, rows
+from tests.comparing import assert_same_rows, rows, run_sql, table_rows
 from tests.parliament import awkward_speeches, frame, speech
 
 PROFILE = ("member_name", "political_party")
@@ -56,19 +58,43 @@ def test_groups_of_a_crowd_of_near_copies(spark, crowd):
     assert all((member, party) in found and size == len(found) for (member, party, size), found in groups.items())
 
 
-def test_nearest_members_by_cells_miss_few_and_measure_exactly(spark, crowd):
-    speeches = frame(spark, crowd)
-    true = rows(similarity.nearest_members(speeches, recall=1))
-    fifth_best = {member: cosine for member, _, _, cosine in sorted(true, key=lambda row: row[2])}
-    with changed_settings(spark, {TILE_ROWS: 5}):
-        found = rows(similarity.nearest_members(speeches))
-        assert_same_rows(rows(similarity.nearest_members(speeches, recall=1)), true)
-    assert len({row[:2] for row in found}) == len(found) <= len(true)
-    assert sum(cosine > fifth_best[member] - 1e-9 for member, _, _, cosine in found) >= 0.95 * len(true)
+def test_nearest_members_miss_few_measure_exactly_and_ignore_the_tile_size(spark, crowd):
+    weights = {key[0]: vector for key, vector in brute_force.profiles(crowd, "member_name")[0].items() if vector}
+    cosines = {a: {b: brute_force.cosine(weights[a], weights[b]) for b in weights if b != a} for a in weights}
+    best = {member: sorted(filter(None, others.values()))[-5:] for member, others in cosines.items()}
+
+    found = rows(similarity.nearest_members(frame(spark, crowd)))
+    assert len({row[:2] for row in found}) == len(found) <= sum(map(len, best.values()))
+    assert all(cosine == approx(cosines[member][neighbour]) for member, neighbour, _, cosine in found)
+    assert sum(cosine > best[member][0] - 1e-9 for member, _, _, cosine in found) >= 0.95 * sum(map(len, best.values()))
+    with changed_settings(spark, {TILE_ROWS: 9}):
+        assert_same_rows(rows(similarity.nearest_members(frame(spark, crowd))), found)
+
+
+def test_searching_every_cell_finds_the_true_neighbours(awkward_speeches, awkward_dir):
+    found = rows(similarity.nearest_members(awkward_speeches, recall=1))
+    assert_same_rows(found, table_rows(run_sql(TRUE_NEIGHBOURS_SQL, awkward_dir)))
 
-    weights, _ = brute_force.profiles(crowd, "member_name")
-    for member, neighbour, _, cosine in found:
-        assert member != neighbour and cosine == approx(brute_force.cosine(weights[member,], weights[neighbour,]))
+
+@pytest.mark.parametrize(("metric", "threshold"), [("jaccard", 0.2), ("euclidean", 6.0)])
+def test_across_halves_only_pairs_that_span_the_middle_count(spark, crowd, metric, threshold):
+    ordered = sorted(brute_force.profiles(crowd, *PROFILE)[0], key=lambda key: (key[0], key[1] is not None, key[1]))
+    early = ordered[: len(ordered) // 2]
+    spanning = [pair for pair in close_pairs(crowd, metric, threshold) if pair[:2] in early and pair[2:4] not in early]
+    assert spanning
+    assert_same_rows(rows(similarity.similar_members(frame(spark, crowd), metric, threshold, True)), spanning)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_least_similar_pairs_of_dense_profiles(spark):
+    rng = random.Random(11)
+    vectors = [{term: 1 + rng.random() * (8 if n % 9 == 8 else 1) for term in range(6)} for n in range(60)]
+    vectors += vectors[-7:]
+    profiles = spark.createDataFrame([(0, *row) for row in enumerate(vectors)], "s int, n int, vector map<int, double>")
+    pairs = [(a, b, brute_force.cosine(vectors[a], vectors[b])) for a, b in combinations(range(len(vectors)), 2)]
+    lowest = sorted(pairs, key=lambda pair: (round(pair[2], 6), pair))[:12]
+    found = rows(least_similar(profiles, ["s"], ["n"], 12).drop("s"))
+    assert_same_rows(found, [(*pair, rank) for rank, pair in enumerate(lowest, start=1)])
 
 
 def test_minhash_signatures_estimate_similarity(spark, crowd):
