@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rostrum.operators.joins import broadcast_if_small
-from rostrum.sources.files import matching_paths
+from rostrum.sources.files import matching_paths, stored_bytes
 
 _FULL, _CHANGES = "full", "changes"
 
@@ -66,6 +66,12 @@ class StoredTable:
         """The rows that were upserted in the given versions."""
         return self._load([write for write in self._writes() if write.kind == _CHANGES and write.version in versions])
 
+    def backlog(self) -> tuple[int, int, int]:
+        """The number and the bytes of the changes since the latest full write, and the bytes of that write."""
+        full, changes = self._current()
+        sizes = (sum(stored_bytes(self.spark, write.path) for write in writes) for writes in (changes, full))
+        return len(changes), *sizes
+
     def original(self) -> DataFrame:
         """The rows of the very first write."""
         return self._load(self._writes()[:1])

@@ -8,7 +8,7 @@ from rostrum.models.classifier import PartyClassifier
 from rostrum.models.topic_model import DEFAULT_TOPICS, TopicModel
 from rostrum.operators.counting import term_frequencies
 from rostrum.operators.documents import having, tokenized
-from rostrum.operators.joins import broadcast_if_small
+from rostrum.operators.joins import broadcast_if_small, join_lookup
 from rostrum.operators.profiles import Profiles
 from rostrum.sources.stored_table import StoredTable
 from rostrum.streaming.feed import append_to_table, delivered_texts, for_each_batch
@@ -42,7 +42,7 @@ def speaker_likeness(feed: DataFrame, members: Profiles, folder: str) -> DataFra
     vocabulary = F.broadcast(members.vocabulary.select("term", "term_id", "idf"))
     past = materialize(members.weights().select("member_name", "term_id", F.col("weight").alias("past")))
     norms = materialize(past.groupBy("member_name").agg(F.sqrt(F.sum(F.col("past") ** 2)).alias("past_norm")))
-    past, norms = broadcast_if_small(past), broadcast_if_small(norms)
+    past = broadcast_if_small(past)
     table = StoredTable(feed.sparkSession, f"{folder}/scores", StructType.fromDDL(_LIKENESS))
 
     def score(batch: DataFrame, number: int) -> None:
@@ -54,7 +54,8 @@ def speaker_likeness(feed: DataFrame, members: Profiles, folder: str) -> DataFra
             .groupBy("delivery_id")
             .agg(F.sum(weight * F.nvl("past", F.lit(0.0))).alias("dot"), F.sqrt(F.sum(weight**2)).alias("norm"))
         )
-        measured = batch.join(products, "delivery_id", "left").join(norms, "member_name", "left")
+        speakers = batch.groupBy("member_name").count().join(norms, "member_name", "left")
+        measured = join_lookup(batch, speakers, ["member_name"], "count").join(products, "delivery_id", "left")
         table.upsert(measured.withColumn("cosine", F.try_divide("dot", F.col("norm") * F.col("past_norm"))), number)
 
     for_each_batch(delivered_texts(having(feed, "member_name"), "speech_id", "member_name"), folder, score)

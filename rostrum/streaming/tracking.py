@@ -12,6 +12,7 @@ from rostrum.operators.ranking import top_k
 from rostrum.operators.versions import VERSION_COLUMNS, latest_versions
 from rostrum.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits, select_vocabulary, with_marker
 from rostrum.sources.stored_table import StoredTable
+from rostrum.streaming.changes import SignedCounts, signed_versions
 from rostrum.streaming.feed import delivered_texts, for_each_batch
 from rostrum.streaming.live_counts import LiveCounts
 from rostrum.workspace import materialize
@@ -37,10 +38,10 @@ def party_word_counts(feed: DataFrame, folder: str) -> DataFrame:
         statistics = term_statistics(tokenized(having(speeches, "political_party")), [*also_by, "political_party"])
         return statistics.withColumnsRenamed({"occurrences": "uses", "df": "speeches"})
 
-    columns, keys = ["political_party", "speech_processed"], ["political_party", "term"]
-    counts = LiveCounts(feed.sparkSession, folder, columns, keys, count)
-    for_each_batch(feed.select(*VERSION_COLUMNS, *columns), folder, lambda batch, _: counts.apply(batch))
-    return counts.table.read()
+    changes = signed_versions(feed, ["political_party", "speech_processed"])
+    counts = SignedCounts(changes, folder, ["political_party", "term"], count)
+    for_each_batch(changes, folder, counts.add)
+    return counts.read()
 
 
 def top_phrases_by_year(feed: DataFrame, folder: str, k: int = 10) -> DataFrame:
@@ -52,22 +53,21 @@ def top_phrases_by_year(feed: DataFrame, folder: str, k: int = 10) -> DataFrame:
     def count(speeches: DataFrame, also_by: list[str]) -> DataFrame:
         return phrase_counts(tokenized(dated(speeches)), [*also_by, "year"])
 
-    columns = ["sitting_date", "speech_processed"]
-    counts = LiveCounts(feed.sparkSession, folder, columns, ["year", "phrase"], count, partition_by=["year"])
+    changes = signed_versions(feed, ["sitting_date", "speech_processed"])
+    counts = SignedCounts(changes, folder, ["year", "phrase"], count, partition_by=["year"])
     schema = StructType.fromDDL("year int, rank int, phrase string, uses bigint, share double")
     published = StoredTable(feed.sparkSession, f"{folder}/top-phrases", schema)
 
-    def publish(batch: DataFrame, _: int) -> None:
-        counts.apply(batch)
-        unpublished = range(published.next_version(), counts.table.next_version())
-        changed = F.col("year").isin(counts.table.upserted(unpublished).agg(F.collect_set("year")).first()[0])
-        current = counts.table.read().where(changed)
+    def publish(batch: DataFrame, number: int) -> None:
+        counts.add(batch, number)
+        changed = F.col("year").isin(counts.table.upserted([number]).agg(F.collect_set("year")).first()[0])
+        current = counts.read().where(changed)
         totals = current.groupBy("year").agg(F.sum("uses").alias("total"))
         best = top_k(current, ["year"], [F.desc("uses"), "phrase"], k).join(totals, "year")
         ranked = best.withColumn("share", F.col("uses") / F.col("total")).drop("total")
-        published.replace(ranked.unionByName(published.read().where(~changed)), unpublished[-1])
+        published.replace(ranked.unionByName(published.read().where(~changed)), number)
 
-    for_each_batch(feed.select(*VERSION_COLUMNS, *columns), folder, publish)
+    for_each_batch(changes, folder, publish)
     return published.read()
 
 

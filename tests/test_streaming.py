@@ -1,5 +1,6 @@
 """Feed jobs must not care about batch boundaries, arrival order, repeats or stops."""
 
+import statistics
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -12,9 +13,9 @@ from rostrum.models.classifier import PartyClassifier
 from rostrum.models.topic_model import TopicModel, TopicSettings
 from rostrum.operators.documents import tokenized
 from rostrum.sources.stored_table import StoredTable
-from rostrum.streaming import topic_learning, tracking
+from rostrum.streaming import changes, topic_learning, tracking
 from rostrum.streaming.feed import read_feed
-from tests import parliament
+from tests import brute_force, parliament
 from tests.comparing import assert_matches_sql, assert_same_rows, rows
 from tests.parliament import arrow_table, delivery, frame, planted_speeches, speech
 
@@ -83,6 +84,29 @@ def test_one_run_may_take_several_batches(spark, awkward_dir, tmp_path, deliver)
     assert_matches_sql(counts, "stream_word_counts", awkward_dir)
 
 
+def test_a_batch_of_word_counts_reads_none_of_the_stored_counts(spark, awkward_dir, tmp_path, deliver):
+    run = partial(JOBS["stream_word_counts"], spark, str(tmp_path), str(tmp_path / "work"))
+    deliver(FEED[10:])
+    run()
+    stored = {path: path.read_bytes() for path in tmp_path.glob("work/**/part-*.parquet")}
+    for path in stored:
+        path.write_bytes(b"spoilt by the test, so that reading it fails")
+    deliver(FEED[:10])
+    run()
+    for path, content in stored.items():
+        path.write_bytes(content)
+    assert stored and assert_matches_sql(run(), "stream_word_counts", awkward_dir)
+
+
+def test_appended_counts_survive_being_summed(spark, awkward_dir, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr(changes, "_MAX_APPENDS", 2)
+    for start in range(3):
+        path = deliver(FEED[start::3])
+    best = tracking.top_phrases_by_year(read_feed(spark, path, batch_bytes=1), str(tmp_path / "work"))
+    assert list(tmp_path.glob("work/counts/*-full-*/year=2009"))
+    assert_matches_sql(best, "stream_top_phrases", awkward_dir)
+
+
 @pytest.mark.usefixtures("deliver")
 @pytest.mark.parametrize("name", ["stream_latest_speeches", "stream_topic_mixtures"])
 def test_a_feed_without_files_gives_no_rows_and_leaves_the_session_as_it_was(spark, tmp_path, name):
@@ -127,6 +151,10 @@ def test_streamed_mixtures_are_those_of_a_batch(spark, tmp_path, deliver):
     shares = rows(found.select("delivery_id", "topic", "share"))
     assert_same_rows(shares, [row for row in expected if row[0] in weighted])
 
+    delivered, mixtures = {row["delivery_id"]: row for row in FEED}, found.collect()
+    rates = [brute_force.word_rate([delivered[row.delivery_id]], row.topic_words) for row in mixtures]
+    assert statistics.correlation(rates, [row.share for row in mixtures]) > 0.4
+
 
 def test_topics_follow_the_feed_and_learn_from_each_delivery_once(spark, tmp_path, deliver, monkeypatch):
     settings = TopicSettings(topics=6, iterations=15, optimizer="online")
