@@ -10,13 +10,15 @@ from rostrum.functions import text
 from rostrum.functions.numbers import idf, rounded
 from rostrum.operators import yake
 from rostrum.operators.counting import term_statistics
-from rostrum.operators.documents import MEMBER_AND_PARTY, SLICE, by_level, dated, having, tokenized
+from rostrum.operators.documents import MEMBER_AND_PARTY, SLICE, by_level, dated, having
 from rostrum.operators.joins import broadcast_if_small, join_lookup
 from rostrum.operators.ranking import top_k
-from rostrum.operators.vocabulary import DEFAULT_LIMITS, MARKER, VocabularyLimits, with_marker
+from rostrum.operators.vocabulary import DEFAULT_LIMITS, VocabularyLimits
 from rostrum.workspace import materialize
 
 _REPORT = (*SLICE, "rank", "keyword", "score")
+# No term holds a space. Added to every text, this one is counted along with the others and so counts the texts.
+_MARKER = " "
 
 
 def sentences(speeches: DataFrame) -> DataFrame:
@@ -30,9 +32,13 @@ def sentence_tokens(speeches: DataFrame) -> DataFrame:
     return sentences(speeches).select("speech_id", "sentence_no", tokens)
 
 
-def slices(speeches: DataFrame, levels: Sequence[str] = MEMBER_AND_PARTY) -> DataFrame:
-    """Every dated text with its ``terms``, once for each ``level``, ``entity`` and ``year`` it belongs to."""
-    return by_level(tokenized(dated(having(speeches, "speech_processed"))), levels)
+def slices(speeches: DataFrame, levels: Sequence[str] = MEMBER_AND_PARTY, as_written: bool = False) -> DataFrame:
+    """Every dated text with its ``terms``, once for each ``level``, ``entity`` and ``year`` it belongs to.
+
+    With ``as_written`` the terms keep their case, and the empty pieces between two spaces count as well.
+    """
+    split = text.raw_tokens if as_written else text.terms
+    return by_level(dated(having(speeches, "speech_processed")).withColumn("terms", split("speech_processed")), levels)
 
 
 def contrasting_slices(
@@ -51,8 +57,8 @@ def tfidf_keywords(sliced: DataFrame, k: int = 10, floor: bool = False) -> DataF
 
     With ``floor``, terms in half the slice's speeches or more score nothing.
     """
-    statistics = materialize(term_statistics(with_marker(sliced), SLICE))
-    is_marker = F.col("term") == MARKER
+    statistics = materialize(term_statistics(sliced.withColumn("terms", F.array_append("terms", _MARKER)), SLICE))
+    is_marker = F.col("term") == _MARKER
     sizes = statistics.where(is_marker).select(*SLICE, F.col("df").alias("texts"))
     scored = join_lookup(statistics.where(~is_marker), sizes, SLICE, "texts").select(
         *SLICE,

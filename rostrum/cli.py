@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -10,39 +11,48 @@ from rostrum.plans import corpus, drift, feed, keywords, lexicon, loading, party
 from rostrum.session import build_session
 from rostrum.sources.csv_export import write_csv
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: job
-    for module in (loading, corpus, terms, phrases, keywords, lexicon, similarity, drift, topics, party, feed)
-    for name, job in vars(module).items()
-    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-}
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name:<27}{inspect.getdoc(job).splitlines()[0]}" for name, job in JOBS.items())
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The jobs of some modules, which are all their public functions."""
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+JOBS = jobs_in(loading, corpus, terms, phrases, keywords, lexicon, similarity, drift, topics, party, feed)
+
+
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name:<31}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs.items())
     parser = argparse.ArgumentParser(
         prog="rostrum",
         description=__doc__,
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs below")
-    parser.add_argument("input", help="a folder of tables, or CSV with a header (a path that ends in .csv)")
+    parser.add_argument("job", choices=jobs, metavar="job", help="one of the jobs below")
+    parser.add_argument("input", help="a folder of tables, a loading job's work folder, or CSV with a header")
     parser.add_argument("--output", help="a new folder for the whole result; without it, rows are shown")
     parser.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet", help="of the output")
     parser.add_argument("--rows", type=int, default=50, help="how many rows to show")
     parser.add_argument("--work-dir", help="where the job keeps its tables, models and progress between runs")
+    parser.add_argument("--exports", help="further CSV exports to archive: a file or a folder, plain or compressed")
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, jobs: Jobs = JOBS) -> None:
     """Run the job that the arguments name."""
-    parser = _parser()
+    parser = _parser(jobs)
     arguments = parser.parse_args(argv)
-    job = JOBS[arguments.job]
-    options = {"work_dir": arguments.work_dir} if arguments.work_dir else {}
-    if options and "work_dir" not in inspect.signature(job).parameters:
-        parser.error(f"{arguments.job} keeps nothing between runs, so it takes no --work-dir")
+    job = jobs[arguments.job]
+    options = {name: value for name in ("work_dir", "exports") if (value := getattr(arguments, name))}
+    for name in options.keys() - inspect.signature(job).parameters.keys():
+        parser.error(f"{arguments.job} takes no --{name.replace('_', '-')}")
 
     result = job(build_session(f"rostrum {arguments.job}"), arguments.input, **options)
     if arguments.output is None:

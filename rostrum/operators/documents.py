@@ -18,8 +18,8 @@ def tokenized(speeches: DataFrame) -> DataFrame:
 
 
 def with_year(speeches: DataFrame) -> DataFrame:
-    """Add ``year``; null where the sitting date shows none."""
-    return speeches.withColumn("year", dates.year())
+    """Add ``year``; null where the sitting date shows none. A stored one is kept, so that its folders prune."""
+    return speeches if "year" in speeches.columns else speeches.withColumn("year", dates.year())
 
 
 def dated(speeches: DataFrame) -> DataFrame:

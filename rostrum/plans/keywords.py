@@ -18,8 +18,7 @@ in_sentences AS (
            ) AS INTEGER) AS sentence_no
     FROM pieces)"""
 
-_ALL_SLICES = f"""{sql.texts()}, {sql.LEVELED},
-sliced AS (SELECT * FROM leveled WHERE year IS NOT NULL AND speech_processed IS NOT NULL)"""
+_ALL_SLICES = f"{sql.texts()}, {sql.LEVELED}, {sql.SLICED}"
 
 _CONTRASTING_SLICES = f"""{sql.CONTRAST_SLICES},
 sliced AS (
@@ -53,19 +52,6 @@ speech_keywords AS (
     FROM runs WHERE score < 0.5 QUALIFY rank <= 10)"""
 
 
-def _tfidf_keywords_sql(slices: str, ratio: str) -> str:
-    return f"""
-WITH {slices},
-sizes AS (SELECT level, entity, year, count(*) AS n FROM sliced GROUP BY ALL),
-tallies AS (
-    SELECT level, entity, year, keyword, count(*) AS uses, count(DISTINCT speech_id) AS df
-    FROM (SELECT level, entity, year, speech_id, unnest(terms) AS keyword FROM sliced) GROUP BY ALL),
-scored AS (SELECT *, uses * ln({ratio}) AS score FROM tallies JOIN sizes USING (level, entity, year))
-SELECT level, entity, year, {sql.ranked("level, entity, year", "round(score, 6) DESC, keyword")}, keyword, score
-FROM scored QUALIFY rank <= 10
-"""
-
-
 def _yake_keywords_sql(slices: str, combined: str) -> str:
     return f"""
 WITH {slices}, {_SPEECH_KEYWORDS},
@@ -113,7 +99,7 @@ def slice_keywords_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.tfidf_keywords(keywords.slices(read_corpus(spark, data_dir)))
 
 
-SLICE_KEYWORDS_TFIDF_SQL = _tfidf_keywords_sql(_ALL_SLICES, "(n + 1) / (df + 1)")
+SLICE_KEYWORDS_TFIDF_SQL = sql.tfidf_keywords(_ALL_SLICES, "(n + 1) / (df + 1)")
 
 
 def contrast_keywords_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +107,7 @@ def contrast_keywords_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     return keywords.tfidf_keywords(keywords.contrasting_slices(read_corpus(spark, data_dir)), floor=True)
 
 
-CONTRAST_KEYWORDS_TFIDF_SQL = _tfidf_keywords_sql(_CONTRASTING_SLICES, "(n + 1) // (df + 1)")
+CONTRAST_KEYWORDS_TFIDF_SQL = sql.tfidf_keywords(_CONTRASTING_SLICES, "(n + 1) // (df + 1)")
 
 
 def speech_keywords_yake(spark: SparkSession, data_dir: str) -> DataFrame:

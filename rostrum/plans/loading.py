@@ -1,11 +1,13 @@
 """Jobs that bring speeches in: from CSV exports and from the feed."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rostrum.analyses import keywords
 from rostrum.plans import sql_parts as sql
 from rostrum.schema import EXPORT, SPEECH_COLUMNS
 from rostrum.sources import csv_export, speech_store
-from rostrum.sources.tables import read_table
+from rostrum.sources.tables import holds_table, read_table
 from rostrum.workspace import new_folder
 
 _FIELDS = ", ".join(SPEECH_COLUMNS)
@@ -25,10 +27,10 @@ records AS (
 def read_speech_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the CSV exports with their header, every column as a string.
 
-    Given the path of CSV files, it reads those. Given a data folder, it first restores the files from the
-    archived records in ``speech_csv``.
+    Given a CSV file or a folder of them, plain or compressed, it reads those. Given a data folder, it first
+    restores the files from the archived records in ``speech_csv``.
     """
-    if data_dir.endswith(".csv"):
+    if not holds_table(spark, data_dir, "speech_csv"):
         return csv_export.read_csv(spark, data_dir)
     folder = new_folder(spark, "exports")
     csv_export.restore_files(read_table(spark, data_dir, "speech_csv"), folder)
@@ -45,13 +47,13 @@ def ingest_speech_csv(spark: SparkSession, data_dir: str, work_dir: str | None =
     return speeches.read()
 
 
-INGEST_SPEECH_CSV_SQL = f"""
-WITH {_RECORDS},
+_ACCEPTED = f"""{_RECORDS},
 valid AS (
     SELECT DISTINCT TRY_CAST(row_label AS BIGINT) AS speech_id, {_FIELDS} FROM records
-    WHERE field_count = 13 AND regexp_full_match(row_label, '[0-9]{{1,18}}'))
-SELECT *, {sql.YEAR} AS year FROM valid QUALIFY count(*) OVER (PARTITION BY speech_id) = 1
-"""
+    WHERE field_count = 13 AND regexp_full_match(row_label, '[0-9]{{1,18}}')),
+accepted AS (SELECT * FROM valid QUALIFY count(*) OVER (PARTITION BY speech_id) = 1)"""
+
+INGEST_SPEECH_CSV_SQL = f"WITH {_ACCEPTED} SELECT *, {sql.YEAR} AS year FROM accepted"
 
 
 def merge_speech_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -68,3 +70,39 @@ SELECT speech_id, {_FIELDS},
        CASE WHEN speech_id IN (SELECT speech_id FROM speeches) THEN 'updated' ELSE 'inserted' END
 FROM latest WHERE NOT withdrawn
 """
+
+
+def _restore_mixed_exports(records: DataFrame, folder: str) -> None:
+    """Restore archived records as files. The last file by name stays plain, and the older ones are compressed."""
+    is_last = F.col("file_name") == records.agg(F.max("file_name")).first()[0]
+    csv_export.restore_files(records.where(is_last), f"{folder}/plain")
+    csv_export.restore_files(records.where(~is_last), f"{folder}/compressed", compression="gzip")
+
+
+def exports_to_keywords(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, exports: str | None = None
+) -> DataFrame:
+    """Archive the speeches, new CSV exports and the feed, then list each slice's keywords on words as written.
+
+    ``exports`` is a CSV file or a folder of them, plain or compressed. Without it they are restored from
+    ``speech_csv``. The archive, stored by year, and the quarantine are written to the ``work_dir``.
+    """
+    folder = work_dir or new_folder(spark, "archive")
+    if exports is None:
+        exports = new_folder(spark, "exports", folder)
+        _restore_mixed_exports(read_table(spark, data_dir, "speech_csv"), exports)
+    speeches, feed = read_table(spark, data_dir, "speeches"), read_table(spark, data_dir, "speech_feed")
+    archive, _ = speech_store.build_archive(speeches, csv_export.read_records(spark, exports), feed, folder)
+    return keywords.tfidf_keywords(keywords.slices(archive.read(), as_written=True), floor=True)
+
+
+_ARCHIVED_SLICES = f"""{_ACCEPTED}, {sql.LATEST},
+exported AS (SELECT * FROM speeches UNION ALL SELECT * FROM accepted ANTI JOIN speeches USING (speech_id)),
+archive AS (
+    SELECT * FROM exported ANTI JOIN latest USING (speech_id)
+    UNION ALL
+    SELECT speech_id, {_FIELDS} FROM latest WHERE NOT withdrawn),
+texts AS (SELECT *, {sql.YEAR} AS year, string_split(speech_processed, ' ') AS terms FROM archive),
+{sql.LEVELED}, {sql.SLICED}"""
+
+EXPORTS_TO_KEYWORDS_SQL = sql.tfidf_keywords(_ARCHIVED_SLICES, "(n + 1) // (df + 1)")

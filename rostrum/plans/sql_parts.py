@@ -13,6 +13,8 @@ LEVELED = """leveled AS (
     UNION ALL
     SELECT 'party', political_party, * FROM texts WHERE political_party IS NOT NULL)"""
 
+SLICED = "sliced AS (SELECT * FROM leveled WHERE year IS NOT NULL AND speech_processed IS NOT NULL)"
+
 LEXICON = """lexicon AS (
     SELECT DISTINCT topic_id, lower(term) AS term FROM topic_lexicon
     WHERE topic_id IS NOT NULL AND term IS NOT NULL)"""
@@ -49,6 +51,20 @@ vocabulary AS (
 weights AS (SELECT id, term, term_id, tf, tf * idf AS weight FROM counts JOIN vocabulary USING (scope, term))"""
 
 
+def tfidf_keywords(slices: str, ratio: str) -> str:
+    """The ten keywords of each slice in the table ``sliced``. The IDF is the logarithm of the ``ratio``."""
+    return f"""
+WITH {slices},
+sizes AS (SELECT level, entity, year, count(*) AS n FROM sliced GROUP BY ALL),
+tallies AS (
+    SELECT level, entity, year, keyword, count(*) AS uses, count(DISTINCT speech_id) AS df
+    FROM (SELECT level, entity, year, speech_id, unnest(terms) AS keyword FROM sliced) GROUP BY ALL),
+scored AS (SELECT *, uses * ln({ratio}) AS score FROM tallies JOIN sizes USING (level, entity, year))
+SELECT level, entity, year, {ranked("level, entity, year", "round(score, 6) DESC, keyword")}, keyword, score
+FROM scored QUALIFY rank <= 10
+"""
+
+
 def compared(condition: str) -> str:
     """The table ``compared``: profiles ``a`` and ``b`` that meet a condition, with their similarity."""
     return f"""sized AS (

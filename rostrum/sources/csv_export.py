@@ -2,9 +2,10 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from rostrum.operators.joins import join_lookup
+from rostrum.operators.ranking import number_rows
 from rostrum.schema import EXPORT, SPEECH_COLUMNS
 from rostrum.workspace import materialize
 
@@ -27,9 +28,10 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     and surplus fields are dropped.
     """
     rows = spark.read.options(header=True, multiLine=True, recursiveFileLookup=True, **DIALECT).csv(path, schema)
-    if rows.columns[:2] == ["_c0", "member_name"]:
-        rows = rows.where("NOT (_c0 IS NULL AND member_name <=> 'member_name')")
-    return rows.withColumnRenamed("_c0", "row_label")
+    rows = rows.withColumnRenamed("_c0", "row_label")
+    if rows.columns[:2] == ["row_label", "member_name"]:
+        rows = rows.where("NOT (row_label IS NULL AND member_name <=> 'member_name')")
+    return rows
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
@@ -40,16 +42,38 @@ def write_csv(frame: DataFrame, path: str) -> None:
 def read_speeches(spark: SparkSession, path: str) -> DataFrame:
     """Read speeches from CSV and make sure that each has a unique ``speech_id``.
 
-    The file's own ids or row labels are kept if all of them are distinct numbers. Otherwise every row gets a
-    new id, and the rows are stored so that no later step can see them numbered differently.
+    A row keeps its own id or row label if that is a number which no earlier row has. Any other row gets a negative
+    id from its content, so a bad row never changes the id of another.
     """
     rows = read_csv(spark, path)
-    for label in ("speech_id", "row_label"):
-        if label in rows.columns:
-            labelled = rows.withColumn("speech_id", F.col(label).try_cast("long"))
-            if labelled.agg(F.count("*") == F.count_distinct("speech_id")).first()[0]:
-                return labelled
-    return materialize(rows.withColumn("speech_id", F.monotonically_increasing_id()))
+    label = next((F.col(name) for name in ("speech_id", "row_label") if name in rows.columns), F.lit(None))
+    labelled = rows.withColumn("speech_id", label.try_cast("long"))
+    if labelled.agg(F.count("*") == F.count_distinct("speech_id")).first()[0]:
+        return labelled
+
+    place = F.format_string("%s %019d", F.input_file_name(), F.monotonically_increasing_id())
+    placed = materialize(labelled.withColumns({"_place": place, "_content": F.xxhash64(F.to_json(F.struct("*")))}))
+    firsts = placed.groupBy("speech_id").agg(F.min("_place").alias("_place")).dropna().select("_place")
+    copies = number_rows(placed.join(firsts, "_place", "left_anti"), ["_place"], ["_content"])
+    renamed = copies.withColumn("speech_id", F.xxhash64("_content", "row_index").bitwiseOR(-(2**63)))
+    return placed.join(firsts, "_place", "left_semi").select(labelled.columns).union(renamed.select(labelled.columns))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of exports, as :func:`validate_records` takes them: the reverse of :func:`restore_files`.
+
+    ``path`` is a file or a folder, plain or compressed. A record with the wrong number of fields keeps its text as
+    written. The others are spelt out again with every field quoted.
+    """
+    with_text = StructType([*EXPORT, StructField("_corrupt_record", StringType())])
+    quoted = (F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"')) for name in EXPORT.names)
+    spelt = F.array_join(F.array(*quoted), ",", null_replacement="")
+    records = read_csv(spark, path, with_text).select(
+        F.input_file_name().alias("file_name"),
+        F.monotonically_increasing_id().alias("record_id"),
+        F.coalesce("_corrupt_record", spelt).alias("record_text"),
+    )
+    return materialize(records)
 
 
 def _data_records(records: DataFrame) -> DataFrame:
@@ -57,7 +81,7 @@ def _data_records(records: DataFrame) -> DataFrame:
     return records.where((record != "") & ~record.startswith(HEADER_START))
 
 
-def restore_files(records: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> None:
+def restore_files(records: DataFrame, folder: str, part_bytes: int = PART_BYTES, compression: str = "none") -> None:
     """Turn archived ``(file_name, record_id, record_text)`` rows back into CSV files in a new folder.
 
     CSV with line feeds inside fields cannot be split among readers, so a large file is restored as parts of
@@ -72,7 +96,7 @@ def restore_files(records: DataFrame, folder: str, part_bytes: int = PART_BYTES)
         .withColumn("part", F.pmod(F.xxhash64("record_id"), F.ceil(F.col("file_bytes") / part_bytes)))
         .select("file", "part", F.concat_ws("\n", F.when(opens_part, HEADER), "record_text").alias("value"))
         .write.partitionBy("file", "part")
-        .text(folder)
+        .text(folder, compression=compression)
     )
 
 

@@ -1,23 +1,30 @@
 """Loading speeches into a stored table and keeping it up to date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from rostrum.operators.documents import with_year
+from rostrum.operators.joins import broadcast_if_small
 from rostrum.operators.versions import as_first_versions, latest_versions, superseding
+from rostrum.schema import FEED, SPEECHES
 from rostrum.sources.csv_export import validate_records
 from rostrum.sources.stored_table import StoredTable
 from rostrum.workspace import materialize
 
 
-def ingest_records(records: DataFrame, folder: str) -> tuple[StoredTable, StoredTable]:
-    """Load archived CSV records into the tables ``speeches``, in folders by year, and ``quarantine``.
+def stored_speeches(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The current speeches, with their ``year``, that a function of this module keeps in ``folder``, if any."""
+    columns = StructType([*SPEECHES, FEED["withdrawn"], StructField("year", IntegerType())])
+    for path in (f"{folder}/speeches", folder):
+        table = StoredTable(spark, path, columns, ["speech_id"], live="withdrawn IS NOT TRUE")
+        if table.versions():
+            return table.read().drop("withdrawn")
+    return None
 
-    Each load replaces the last one in a single step, so loading again never doubles a row.
-    """
-    spark = records.sparkSession
-    accepted, rejected = validate_records(records)
-    accepted = with_year(accepted)
+
+def _replace_tables(accepted: DataFrame, rejected: DataFrame, folder: str) -> tuple[StoredTable, StoredTable]:
+    spark, accepted = accepted.sparkSession, with_year(accepted)
     speeches = StoredTable(spark, f"{folder}/speeches", accepted.schema, ["speech_id"], partition_by=["year"])
     quarantine = StoredTable(spark, f"{folder}/quarantine", rejected.schema)
     quarantine.replace(rejected, quarantine.next_version())
@@ -25,6 +32,26 @@ def ingest_records(records: DataFrame, folder: str) -> tuple[StoredTable, Stored
     return speeches, quarantine
 
 
+def ingest_records(records: DataFrame, folder: str) -> tuple[StoredTable, StoredTable]:
+    """Load archived CSV records into the tables ``speeches``, in folders by year, and ``quarantine``.
+
+    Each load replaces the last one in a single step, so loading again never doubles a row.
+    """
+    return _replace_tables(*validate_records(records), folder)
+
+
+def build_archive(
+    speeches: DataFrame, records: DataFrame, deliveries: DataFrame, folder: str
+) -> tuple[StoredTable, StoredTable]:
+    """Like :func:`ingest_records`, for ``speeches``, the CSV records with new ids, and then the feed applied."""
+    accepted, rejected = validate_records(records)
+    exported = speeches.select(SPEECHES.names).unionByName(accepted.join(speeches, "speech_id", "left_anti"))
+    latest = materialize(latest_versions(deliveries))
+    untouched = exported.join(broadcast_if_small(latest.select("speech_id")), "speech_id", "left_anti")
+    delivered = latest.where(~F.col("withdrawn")).select(SPEECHES.names)
+    return _replace_tables(untouched.unionByName(delivered), rejected, folder)
+
+
 def merge_feed(speeches: DataFrame, deliveries: DataFrame, folder: str) -> DataFrame:
     """Apply deliveries to the table in ``folder``, which starts as ``speeches``, and return its rows.
 
@@ -32,11 +59,11 @@ def merge_feed(speeches: DataFrame, deliveries: DataFrame, folder: str) -> DataF
     Each row remembers its version and a withdrawn speech leaves a hidden row, so deliveries can be applied
     in any order and any number of times.
     """
-    exported = as_first_versions(speeches).withColumn("origin", F.lit("kept"))
-    table = StoredTable(speeches.sparkSession, folder, exported.schema, ["speech_id"])
+    exported = as_first_versions(with_year(speeches)).withColumn("origin", F.lit("kept"))
+    table = StoredTable(speeches.sparkSession, folder, exported.schema, ["speech_id"], partition_by=["year"])
     table.replace(exported, 0)
 
-    latest = materialize(latest_versions(deliveries))
+    latest = materialize(with_year(latest_versions(deliveries)))
     stored = table.read(only=latest).select("speech_id", "revised_at", "delivery_id", "origin")
     origin = F.when(F.col("replaced.origin").isin("kept", "updated"), "updated").otherwise("inserted")
     table.upsert(superseding(latest, stored).withColumn("origin", origin), table.next_version())

@@ -3,25 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rostrum import schema
-from rostrum.sources import csv_export
-from rostrum.sources.files import matching_paths
+from rostrum.sources import csv_export, speech_store
+from rostrum.sources.files import matching_paths, stored_bytes
+
+
+def holds_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether a folder has Parquet or CSV under a table's name."""
+    return bool(matching_paths(spark, f"{data_dir}/{name}.{{parquet,csv,csv.*}}"))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table from ``<data_dir>/<name>.parquet`` or, failing that, from ``<data_dir>/<name>.csv``.
+    """Read a table from the first of these places that exists, each a file or a folder of files:
+
+    1. ``<data_dir>/<name>.parquet``.
+    2. For speeches, the table that a loading job keeps in its work folder ``data_dir``. It also has a ``year``.
+    3. ``<data_dir>/<name>.csv``, which may be compressed, as in ``<name>.csv.gz``.
+    4. ``data_dir`` itself as CSV, plain or compressed, unless it is a folder of other tables.
 
-    Either may be a file or a folder of files. For a job that reads a single table, ``data_dir`` may also be
-    the CSV itself, such as ``exports/*.csv``. CSV columns are found by the names in the header.
+    CSV columns are found by the names in the header.
     """
     declared = schema.TABLES[name]
-    parquet = f"{data_dir}/{name}.parquet"
-    if data_dir.endswith(".csv"):
-        path = data_dir
-    elif matching_paths(spark, parquet):
-        return spark.read.schema(declared).parquet(parquet)
-    else:
-        path = f"{data_dir}/{name}.csv"
-    if not matching_paths(spark, path):
+    if matching_paths(spark, f"{data_dir}/{name}.parquet"):
+        return spark.read.schema(declared).parquet(f"{data_dir}/{name}.parquet")
+    if name == "speeches" and (stored := speech_store.stored_speeches(spark, data_dir)) is not None:
+        return stored
+    has_tables = holds_table(spark, data_dir, f"{{{','.join(schema.TABLES)}}}")
+    path = f"{data_dir}/{name}.{{csv,csv.*}}" if has_tables else data_dir
+    if not stored_bytes(spark, path):
         raise FileNotFoundError(f"Found no table {name!r}, as Parquet or CSV, at {data_dir}")
 
     rows = csv_export.read_speeches(spark, path) if name == "speeches" else csv_export.read_csv(spark, path)

@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from rostrum.analyses import keywords, lexicon, phrases, terms
+from rostrum.analyses import corpus, keywords, lexicon, phrases, terms
 from rostrum.cli import JOBS
-from rostrum.operators import yake
+from rostrum.operators import near_pairs, yake
 from rostrum.sources.tables import read_table
+from rostrum.workspace import store
 from tests.comparing import assert_matches_sql
 
 
@@ -52,6 +53,23 @@ def test_a_small_lexicon_is_broadcast_to_the_terms(spark, awkward_speeches, awkw
     assert "BuildRight" in plan and "SortMergeJoin" not in plan
 
 
+def test_party_switches_are_compared_without_python(spark, awkward_dir, capsys):
+    assert not re.search("Python|Arrow|Pandas", final_plan(JOBS["party_switch_drift"](spark, awkward_dir), capsys))
+
+
+def test_bands_are_shuffled_without_their_term_sets(spark, capsys):
+    sets = store(spark.range(9).selectExpr("id AS set", "array(id % 2, id) AS bands", "array(id) AS terms"), "sets")
+    plan = final_plan(near_pairs.band_candidates(sets, sets, "set_a < set_b"), capsys)
+    assert shuffles(plan) > 0 and "terms" not in plan
+
+
+@pytest.mark.parametrize("loader", ["ingest_speech_csv", "merge_speech_feed"])
+def test_a_year_of_a_loaded_table_reads_only_its_folder(spark, awkward_dir, tmp_path, capsys, loader):
+    JOBS[loader](spark, awkward_dir, str(tmp_path))
+    sliced = corpus.slice_speeches(read_table(spark, str(tmp_path), "speeches"), year=2009)
+    assert re.search(r"PartitionFilters: \[.*year#\d+ = 2009", final_plan(sliced, capsys))
+
+
 @pytest.mark.parametrize("name", ["number_and_halve_rows", "similar_member_groups"])
 def test_results_outlive_everything_that_executors_hold(spark, awkward_dir, name):
     result = JOBS[name](spark, awkward_dir)

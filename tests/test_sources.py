@@ -1,6 +1,7 @@
 """CSV exports, stored tables and the command line."""
 
 import csv
+import gzip
 import random
 
 import pytest
@@ -110,10 +111,84 @@ def test_the_command_line_gives_the_same_result_from_csv(spark, tmp_path, job):
     assert_matches_sql(result, job, parliament.write_tables(tmp_path, speeches=speeches))
 
 
-@pytest.mark.parametrize("labels", [["1", "1", "2"], ["1", "x", "2"], ["1", "", "2"]])
-def test_unusable_row_labels_are_replaced_by_unique_ids(spark, tmp_path, labels):
-    write_export(tmp_path / "speeches.csv", ["", "speech_processed"], [[label, "text"] for label in labels])
-    assert len({row.speech_id for row in read_table(spark, str(tmp_path), "speeches").collect()} - {None}) == 3
+def test_bad_row_labels_change_no_other_id(spark, tmp_path):
+    def ids(records):
+        path = write_export(tmp_path / f"{len(records)}.csv", ["", "speech_processed"], records)
+        return sorted(rows(read_table(spark, path, "speeches")))
+
+    good = [(number, f"text {number}") for number in range(30)]
+    found = ids([*good, good[3], good[3], (4, "other"), ("x", "text"), ("", "text")])
+    assert found[5:] == good and len({speech_id for speech_id, _ in found}) == 35
+    assert set(ids([("x", "text"), *good])) < set(found)
+
+
+@pytest.fixture(scope="module")
+def exported(tmp_path_factory):
+    """The same speeches as a folder of Parquet tables, and as a folder with a plain and a compressed export."""
+    speeches, exports = parliament.planted_speeches(60), tmp_path_factory.mktemp("exports")
+    speeches = [row for row in speeches if row["sitting_date"].endswith(("2008", "2009"))]
+    lines = [csv_record([row["speech_id"], *(row[column] for column in SPEECH_COLUMNS)]) for row in speeches]
+    (exports / "a.csv").write_text("\n".join([csv_export.HEADER, *lines[:9]]), encoding="utf-8")
+    (exports / "b.csv.gz").write_bytes(gzip.compress("\n".join([csv_export.HEADER, *lines[9:]]).encode()))
+    return parliament.write_tables(tmp_path_factory.mktemp("tables"), speeches=speeches), exports, speeches
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "contrast_keywords_tfidf",
+        "contrast_keywords_yake",
+        "language_drift",
+        "similar_members_euclidean",
+        "similar_members_jaccard",
+        "top_phrases",
+    ],
+)
+def test_exact_analyses_read_a_folder_of_exports(spark, exported, job):
+    tables, exports, _ = exported
+    assert_matches_sql(cli.JOBS[job](spark, str(exports)), job, tables)
+
+
+@pytest.mark.parametrize(
+    ("job", "column", "values"),
+    [
+        ("corpus_topics", "topic", range(10)),
+        ("topics_by_year", "year", [2008, 2009]),
+        ("topics_overall_and_yearly", "scope", ["all", "2008", "2009"]),
+        ("sample_topic_mixtures", "year", [2008, 2009]),
+        ("topic_word_usage", "level", ["member", "party"]),
+        ("party_predictions", "probability > 0", [True]),
+    ],
+)
+def test_models_read_a_folder_of_exports(spark, exported, job, column, values):
+    result = cli.JOBS[job](spark, str(exported[1]))
+    assert {value for (value,) in rows(result.selectExpr(column))} == set(values)
+
+
+def test_a_compressed_export_is_read_and_archived(spark, exported, tmp_path):
+    _, exports, speeches = exported
+    compressed = str(exports / "b.csv.gz")
+    assert_same_rows(rows(read_table(spark, compressed, "speeches")), rows(frame(spark, speeches[9:])))
+    data_dir = parliament.write_tables(tmp_path, speeches=speeches[:12])
+    cli.main(["exports_to_keywords", data_dir, "--exports", compressed, "--output", f"{tmp_path}/result"])
+    assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), "exports_to_keywords", exported[0])
+
+
+def test_archiving_files_quarantines_what_loading_their_records_does(spark, awkward_dir, tmp_path):
+    cli.JOBS["exports_to_keywords"](spark, awkward_dir, str(tmp_path))
+    assert {path.suffix for path in tmp_path.glob("exports-*/*/*/*/part-*")} == {".txt", ".gz"}
+    assert list(tmp_path.glob("speeches/*/year=2009/*.parquet"))
+    _, rejected = csv_export.validate_records(read_table(spark, awkward_dir, "speech_csv"))
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine/*")
+    assert sorted(rows(quarantined.select("reason"))) == sorted(rows(rejected.select("reason")))
+
+
+@pytest.mark.parametrize("loader", ["ingest_speech_csv", "merge_speech_feed"])
+def test_analyses_run_on_a_loaded_table(spark, awkward_dir, tmp_path, loader):
+    loaded = cli.JOBS[loader](spark, awkward_dir, f"{tmp_path}/work").toArrow().to_pylist()
+    as_parquet = parliament.write_tables(tmp_path, speeches=loaded)
+    for job in ("top_phrases", "train_test_split"):
+        assert assert_matches_sql(cli.JOBS[job](spark, f"{tmp_path}/work"), job, as_parquet) > 0
 
 
 def test_exports_that_were_joined_into_one_file_keep_only_their_first_header(spark, tmp_path):
