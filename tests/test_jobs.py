@@ -1,10 +1,11 @@
-"""Every job against its SQL statement, and on input that gives it nothing to work with."""
+"""Every job against its SQL statement and plain Python, and on input that gives it nothing to work with."""
 
 import pytest
 
 from rostrum.cli import JOBS
-from tests import parliament
-from tests.comparing import STATEMENTS, assert_matches_sql, rows
+from rostrum.workspace import materialize
+from tests import parliament, plain_jobs
+from tests.comparing import STATEMENTS, assert_matches_sql, assert_same_rows, rows
 from tests.parliament import speech
 
 
@@ -20,8 +21,11 @@ def test_job_matches_its_sql(spark, sample_dir, name):
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql_on_awkward_rows(spark, awkward_dir, name):
-    assert assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir) > 0
+def test_job_matches_its_sql_and_plain_python_on_awkward_rows(spark, awkward_dir, name):
+    result = materialize(JOBS[name](spark, awkward_dir))
+    assert assert_matches_sql(result, name, awkward_dir) > 0
+    if plain := getattr(plain_jobs, name, None):
+        assert_same_rows(rows(result), list(plain()))
 
 
 @pytest.mark.parametrize(
