@@ -11,7 +11,7 @@ small. Spark then splits the cells around such cuts, and the search is repeated
 import heapq
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from itertools import pairwise
+from itertools import pairwise, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,7 @@ from rostrum.workspace import store
 
 _SPLIT_BITS = 5
 _NEARBY_BORDERS = 16
+_EVENING_SWEEPS = 64
 
 
 def assign_shards(rows: DataFrame, shards: int, size: Column, group: Column, order: Column) -> DataFrame:
@@ -72,7 +73,7 @@ class _Borders:
             capacity = bisect_left(range(self.total), True, key=lambda size: self._fill(size)[0][-1] == self.total)
             cuts, guesses = self._fill(capacity)
             if not guesses:
-                return self._use_all_shards(cuts)
+                return self._evened(self._use_all_shards(cuts))[:-1]
             self._explore(guesses)
 
     def _fill(self, capacity: int) -> tuple[list[int], list[int]]:
@@ -116,15 +117,25 @@ class _Borders:
                 self.unexplored[first] = cell_shift, cell
         self.known = sorted(self.rows_before)
 
+    def _middle(self, start: int, end: int) -> int | None:
+        """The known border that best halves a stretch, if it has any."""
+        index = bisect_right(self.known, (start + end) // 2)
+        inside = [border for border in self.known[index - 1 : index + 1] if start < border < end]
+        return min(inside, key=lambda border: abs(2 * border - start - end), default=None)
+
     def _use_all_shards(self, cuts: list[int]) -> list[int]:
         """Halve the largest shards until none is left over."""
-        starts = cuts[:-1]
         largest_first = sorted((start - end, start, end) for start, end in pairwise(cuts))
-        while largest_first and len(starts) < self.shards:
+        while largest_first and len(cuts) <= self.shards:
             _, start, end = heapq.heappop(largest_first)
-            if inside := self.known[bisect_right(self.known, start) : bisect_left(self.known, end)]:
-                _, middle = min((abs(2 * border - start - end), border) for border in inside)
-                starts.append(middle)
+            if middle := self._middle(start, end):
+                cuts.append(middle)
                 heapq.heappush(largest_first, (start - middle, start, middle))
                 heapq.heappush(largest_first, (middle - end, middle, end))
-        return sorted(starts)
+        return sorted(cuts)
+
+    def _evened(self, cuts: list[int]) -> list[int]:
+        """Greedy filling leaves the last shard short. Sharing between neighbours mends that, and raises no maximum."""
+        for _, index in product(range(_EVENING_SWEEPS), reversed(range(1, len(cuts) - 1))):
+            cuts[index] = self._middle(cuts[index - 1], cuts[index + 1])
+        return cuts

@@ -57,6 +57,11 @@ def test_shards_are_contiguous_whole_and_as_small_as_can_be(spark, make):
         assert sorted(loads)[-2] < 1.3 * (sum(loads) - max(loads)) / 6
 
 
+def test_the_last_shard_is_not_left_short(spark):
+    found = shard(spark, [(n, n, 10) for n in range(10)], 4)
+    assert sorted(count for _, count in rows(found.groupBy("shard").count())) == [2, 2, 3, 3]
+
+
 def test_nulls_repeats_and_too_few_groups(spark):
     entries = [(None, 2, None), (None, 1, 0), (4, None, 5), (4, 3, 5), (4, 3, 5), (6, 9, 2**40)]
     found = shard(spark, entries, 40)
