@@ -80,7 +80,9 @@ class StoredTable:
         """The current rows, or just those whose keys are in ``only``. Only changed rows are shuffled."""
         full, changes = self._current()
         if not self.keys or not (full or changes):
-            return self._load(full + changes).where(self.live)
+            # Only a full write has partition folders, so the two kinds cannot share a scan.
+            both = self._load(full).union(self._load(changes)) if full and changes else self._load(full + changes)
+            return both.where(self.live)
 
         keys = list(self.keys)
         wanted = None if only is None else broadcast_if_small(only.select(keys))

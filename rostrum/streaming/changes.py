@@ -26,7 +26,8 @@ def signed_versions(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """
     versions = feed.select(
         "speech_id",
-        F.date_format("revised_at", "yyyy-MM-dd HH:mm:ss.SSSSSS").alias("revised_at"),
+        # As text a time sorts the same, and reaches Python and the state without any time zone.
+        F.col("revised_at").cast("string"),
         "delivery_id",
         F.when(~F.col("withdrawn"), F.to_json(F.struct(*columns))).alias("content"),
     )

@@ -31,30 +31,27 @@ class LiveCounts:
         columns: Sequence[str],
         keys: Sequence[str],
         count: Counter,
-        exported: DataFrame | None = None,
-        partition_by: Sequence[str] = (),
+        exported: DataFrame,
     ):
         """``count`` reads the speech ``columns``; ``exported`` are the speeches from before the feed."""
         self._columns = [*VERSION_COLUMNS, *columns]
         self._count = count
-        self._exported = None if exported is None else as_first_versions(exported).select(self._columns)
+        self._exported = as_first_versions(exported).select(self._columns)
         version = StructType([FEED[column] for column in self._columns])
         with_replaced = StructType([*version, StructField("replaced", version)])
         self._versions = StoredTable(spark, f"{folder}/versions", with_replaced, ["speech_id"])
 
         schema = count(spark.createDataFrame([], version), []).schema
         self._measures = [name for name in schema.names if name not in keys]
-        self.table = StoredTable(spark, f"{folder}/counts", schema, keys, partition_by, live=f"{self._measures[0]} > 0")
-        if self._exported is not None:
-            self.table.replace(count(self._exported, []), 0)
+        self.table = StoredTable(spark, f"{folder}/counts", schema, keys, live=f"{self._measures[0]} > 0")
+        self.table.replace(count(self._exported, []), 0)
 
     def apply(self, deliveries: DataFrame) -> None:
         """Count deliveries in, whatever their order and whether or not they have been seen before."""
         latest = materialize(latest_versions(deliveries.select(self._columns)))
         stored = self._versions.read(only=latest).select(self._columns)
-        if self._exported is not None:
-            touched = self._exported.join(broadcast_if_small(latest.select("speech_id")), "speech_id", "left_semi")
-            stored = latest_versions(stored.unionByName(touched))
+        touched = self._exported.join(broadcast_if_small(latest.select("speech_id")), "speech_id", "left_semi")
+        stored = latest_versions(stored.unionByName(touched))
         # Version 0 is kept for the counts of the exported speeches.
         self._versions.upsert(superseding(latest, stored), max(self._versions.next_version(), 1))
         for version in range(max(self.table.next_version(), 1), self._versions.next_version()):
