@@ -74,7 +74,7 @@ FROM latest WHERE NOT withdrawn
 
 def _restore_mixed_exports(records: DataFrame, folder: str) -> None:
     """Restore archived records as files. The last file by name stays plain, and the older ones are compressed."""
-    is_last = F.col("file_name") == records.agg(F.max("file_name")).first()[0]
+    is_last = F.col("file_name") == csv_export.data_records(records).agg(F.max("file_name")).first()[0]
     csv_export.restore_files(records.where(is_last), f"{folder}/plain")
     csv_export.restore_files(records.where(~is_last), f"{folder}/compressed", compression="gzip")
 

@@ -76,7 +76,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return materialize(records)
 
 
-def _data_records(records: DataFrame) -> DataFrame:
+def data_records(records: DataFrame) -> DataFrame:
+    """The archived records that are neither empty nor a header."""
     record = F.col("record_text")
     return records.where((record != "") & ~record.startswith(HEADER_START))
 
@@ -88,7 +89,7 @@ def restore_files(records: DataFrame, folder: str, part_bytes: int = PART_BYTES,
     about ``part_bytes``. Each starts with the header and holds its records in order.
     """
     plain_name = F.regexp_replace(F.right("file_name", F.lit(_MAX_NAME_LENGTH)), r"[^\w.-]", "_")
-    records = _data_records(records).withColumn("file", F.concat_ws("-", plain_name, F.crc32("file_name")))
+    records = data_records(records).withColumn("file", F.concat_ws("-", plain_name, F.crc32("file_name")))
     sizes = records.groupBy("file").agg(F.sum(F.octet_length("record_text")).alias("file_bytes"))
     opens_part = F.row_number().over(Window.partitionBy("file", "part").orderBy("record_id")) == 1
     (
@@ -113,7 +114,7 @@ def validate_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     record = F.col("record_text")
     speech_id = F.regexp_extract(record, r'^("?)([0-9]{1,18})\1,', 2).try_cast("long")
     reason = F.when(_field_count(record) != len(EXPORT), "wrong field count").when(speech_id.isNull(), "bad row number")
-    checked = _data_records(records).withColumns({"speech_id": speech_id, "reason": reason})
+    checked = data_records(records).withColumns({"speech_id": speech_id, "reason": reason})
     valid, malformed = checked.where("reason IS NULL"), checked.where("reason IS NOT NULL")
 
     by_id = materialize(
