@@ -3,7 +3,6 @@
 import argparse
 import inspect
 from collections.abc import Callable, Mapping, Sequence
-from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,18 +12,12 @@ from rostrum.sources.csv_export import write_csv
 
 Jobs = Mapping[str, Callable[..., DataFrame]]
 
-
-def jobs_in(*modules: ModuleType) -> Jobs:
-    """The jobs of some modules, which are all their public functions."""
-    return {
-        name: job
-        for module in modules
-        for name, job in vars(module).items()
-        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-JOBS = jobs_in(loading, corpus, terms, phrases, keywords, lexicon, similarity, drift, topics, party, feed)
+JOBS: Jobs = {
+    name: job
+    for module in (loading, corpus, terms, phrases, keywords, lexicon, similarity, drift, topics, party, feed)
+    for name, job in vars(module).items()
+    if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+}
 
 
 def _parser(jobs: Jobs) -> argparse.ArgumentParser:
