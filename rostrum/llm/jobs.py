@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from rostrum.llm import warc
 from rostrum.llm.decontamination import find_leaks
 from rostrum.llm.inputs import texts
+from rostrum.llm.lz_fingerprint import as_hex, fingerprint_documents
 from rostrum.llm.mixing import Mixture, mix_sources
 from rostrum.llm.quality import QualityModel
 from rostrum.llm.repeats import remove_repeats
@@ -95,6 +96,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return shard_manifest(read(spark, data_dir, "documents"))
 
 
+def phrase_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document the fingerprint of its Lempel-Ziv phrases."""
+    signed = fingerprint_documents(read(spark, data_dir, "documents"))
+    return signed.select("doc_id", as_hex(F.col("signature")).alias("fingerprint"))
+
+
 def _held_out(folds: int, fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds == fold
 
