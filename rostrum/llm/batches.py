@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 _SLICE_LENGTH = 1 << 18
+_HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -29,6 +30,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
+def rolling_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of a polynomial hash's base and of its inverse, modulo 2 ** 64."""
+    return tuple(np.cumprod(np.full(count, pow(_HASH_BASE, sign, 1 << 64), np.uint64)) for sign in (1, -1))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by numeric ``keys`` so that no group spans two of them."""
     held = None

@@ -95,7 +95,7 @@ class QualityModel:
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> "QualityModel":
-        """Learn from at most ``max_training_rows`` labelled ids; see :func:`rostrum.llm.labelled.labelled_texts`.
+        """Learn from at most ``max_training_rows`` labelled ids; see :func:`rostrum.llm.inputs.labelled_texts`.
 
         Without any labelled text, every score is 0.5.
         """

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from rostrum.llm.batches import ranges, run_starts, whole_groups
+from rostrum.llm.batches import ranges, rolling_powers, run_starts, whole_groups
 from rostrum.llm.inputs import texts
 from rostrum.llm.suffix_sort import deep_shallow_sort
 from rostrum.workspace import store
@@ -36,7 +36,6 @@ _WINDOWS_AT_ONCE = 1 << 16
 _SUFFIXES_AT_ONCE = 1 << 16
 _PIECES_AT_ONCE = 1 << 12
 _WIDENING = 8
-_HASH_BASE = 0x9E3779B97F4A7C15
 
 
 def remove_repeats(
@@ -91,11 +90,6 @@ class _Cores:
         self.length, self.size = length, max(length // 4, 1)
         self.leads = length - self.size + 1
 
-    def powers(self) -> tuple[np.ndarray, np.ndarray]:
-        """The powers of the rolling hash's base and of its inverse, modulo 2 ** 64."""
-        count = _WINDOWS_AT_ONCE + self.length
-        return tuple(np.cumprod(np.full(count, pow(_HASH_BASE, sign, 1 << 64), np.uint64)) for sign in (1, -1))
-
     def runs(self, text: bytes, powers: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
         """Each run's first window, the window after its last, its core's hash, and the core's place in the text."""
         for first in range(0, len(text) - self.length + 1, _WINDOWS_AT_ONCE):
@@ -129,7 +123,7 @@ def _owned_rows(batch: pa.RecordBatch, rows: Iterator[tuple], **types: pa.DataTy
 
 
 def _list_runs(batches: Iterable[pa.RecordBatch], cores: _Cores) -> Iterator[pa.RecordBatch]:
-    powers = cores.powers()
+    powers = rolling_powers(_WINDOWS_AT_ONCE + cores.length)
     for batch in batches:
         rows = (
             (owner, start, end, core)
@@ -151,7 +145,7 @@ def _lone_runs(runs: DataFrame) -> DataFrame:
 
 def _cut_pieces(batches: Iterable[pa.RecordBatch], cores: _Cores) -> Iterator[pa.RecordBatch]:
     """The text of every run that is not lone. ``lead`` is the distance from its first window to its core."""
-    powers = cores.powers()
+    powers = rolling_powers(_WINDOWS_AT_ONCE + cores.length)
     for batch in batches:
         lone = [set(starts or ()) for starts in batch["lone"].to_pylist()]
         rows = (

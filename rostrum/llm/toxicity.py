@@ -11,31 +11,31 @@
 """
 
 import math
-import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rostrum.llm.batches import slices_between_words
 from rostrum.llm.inputs import MAX_TRAINING_ROWS, labelled_texts, texts
+from rostrum.llm.lexicon import STEM_LENGTHS, Lexicon, words_of
 from rostrum.workspace import store
 
-_WORD = re.compile(r"\w+")
-# A term is a word followed by a space, or the first letters of that: a stem. The empty stem fits every word.
-_STEM_LENGTHS = (8, 7, 6, 5, 4, 0)
-_REMEMBERED_WORDS = 1 << 18
 _SEGMENT = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
+_SCANNED = pa.struct({"words": pa.int64(), "segments": pa.list_(_SEGMENT)})
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     """The start, exclusive end and score of every maximal-scoring segment, in linear time."""
-    totals = np.concatenate([[0.0], np.cumsum(scores)])
     positive = np.flatnonzero(scores > 0)
+    if not len(positive):
+        return []
+    totals = np.concatenate([[0.0], np.cumsum(scores)])
     # Each entry has its bounds, the running totals at them, and the nearest earlier entry that starts lower.
     found: list[tuple[int, int, float, float, int]] = []
     for start, low, high in zip(positive.tolist(), totals[positive].tolist(), totals[positive + 1].tolist()):
@@ -52,38 +52,12 @@ def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, high - low) for start, end, low, high, _ in found]
 
 
-class _WordScores(dict):
-    """The score of each word's longest known term, worked out when the word is first met."""
-
-    def __init__(self, log_odds: dict[str, float]):
-        super().__init__()
-        self.log_odds = log_odds
-
-    def __missing__(self, word: str) -> float:
-        if len(self) >= _REMEMBERED_WORDS:
-            self.clear()
-        term = word.lower() + " "
-        for length in _STEM_LENGTHS:
-            if term in self.log_odds:
-                break
-            term = term[:length]
-        self[word] = score = self.log_odds.get(term, 0.0)
-        return score
-
-    def scan(self, text: str) -> dict:
-        """The number of words in a text, and its maximal segments by character."""
-        parts = (map(self.__getitem__, _WORD.findall(part)) for part in slices_between_words(text))
-        scores = np.concatenate([np.fromiter(part, float) for part in parts])
-        segments = maximal_segments(scores)
-        edges = {index for start, end, _ in segments for index in (start, end - 1)}
-        words = zip(range(max(edges, default=-1) + 1), _WORD.finditer(text))
-        spans = {index: word.span() for index, word in words if index in edges}
-        return {"words": len(scores), "segments": [(spans[a][0], spans[b - 1][1], score) for a, b, score in segments]}
-
-
 @dataclass(frozen=True)
 class ToxicityModel:
-    """In ``n`` clean words, ``rate * n * exp(-decay * s)`` segments are expected to score ``s`` or more."""
+    """The ``log_odds`` of the terms of :mod:`rostrum.llm.lexicon`, shortest first, and the calibration.
+
+    In ``n`` clean words, ``rate * n * exp(-decay * s)`` segments are expected to score ``s`` or more.
+    """
 
     log_odds: dict[str, float]
     significance: float = 0.01
@@ -106,15 +80,15 @@ class ToxicityModel:
         id_column: str = "doc_id",
         text_column: str = "text",
     ) -> "ToxicityModel":
-        """Learn from at most ``max_training_rows`` labelled ids; see :func:`rostrum.llm.labelled.labelled_texts`.
+        """Learn from at most ``max_training_rows`` labelled ids; see :func:`rostrum.llm.inputs.labelled_texts`.
 
         ``prior`` is each term's pseudo-count, and ``max_terms`` bounds the model. A passage is significant if clean
         text of that length would have at most ``significance`` as good ones. Without both kinds of label no passage
         is found, and every text scores the smoothed share of toxic labels, which is near 0 if there are no labels.
         """
         training = labelled_texts(documents, labels, label_column, max_training_rows, id_column, text_column)
-        training = store(training, "training-texts")
-        model = cls(_fit_log_odds(training, prior, max_terms), significance)
+        training = store(training.withColumn("text", F.col("text").cast("binary")), "training-texts")
+        model = cls(_fit_log_odds(training, _telling_terms(training, max_terms), prior), significance)
         scanned = store(model._scan(training), "training-segments")
 
         clean = scanned.where("label = 0").agg(
@@ -144,9 +118,14 @@ class ToxicityModel:
 
         @F.arrow_udf("words long, segments array<struct<start int, end int, score double>>")
         def scan(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            scores, kind = _WordScores(self.log_odds), pa.struct({"words": pa.int64(), "segments": pa.list_(_SEGMENT)})
+            lexicon, log_odds = Lexicon(list(self.log_odds)), np.array(list(self.log_odds.values()))
+
+            def scanned(text: str) -> tuple[int, list[tuple]]:
+                starts, ends, terms = lexicon.match(text)
+                return len(terms), [(starts[a], ends[b - 1], gain) for a, b, gain in maximal_segments(log_odds[terms])]
+
             for column in columns:
-                yield pa.array([scores.scan(text.as_py().decode(errors="replace")) for text in column], kind)
+                yield pa.array(list(map(scanned, _decoded(column))), _SCANNED)
 
         return rows.withColumn("text", scan(F.col("text").cast("binary"))).select("*", "text.*").drop("text")
 
@@ -174,61 +153,64 @@ def _total(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
 
 
-def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decoded(texts_as_bytes: pa.Array) -> Iterator[str]:
+    return (text.as_py().decode(errors="replace") for text in texts_as_bytes)
+
+
+def _count_holders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each batch and label, how many texts hold each word."""
     for batch in batches:
         for label in (0, 1):
-            uses, holders = Counter(), Counter()
-            for text in batch["text"].filter(batch["label"].to_numpy() == label).to_pylist():
-                seen = set()
-                for part in slices_between_words(text.decode(errors="replace")):
-                    words = list(map(str.lower, _WORD.findall(part)))
-                    uses.update(words)
-                    seen.update(words)
-                holders.update(seen)
-            if uses:
-                counts = {"uses": list(uses.values()), "texts": [holders[word] for word in uses]}
-                yield pa.record_batch({"word": list(uses), "toxic": np.full(len(uses), bool(label))} | counts)
-
-
-def _fit_log_odds(training: DataFrame, prior: float, max_terms: int) -> dict[str, float]:
-    """Choose the terms whose spread over texts differs significantly, and score them by their words' uses."""
-    counted = training.withColumn("text", F.col("text").cast("binary")).mapInArrow(
-        _count_words, "word string, toxic boolean, uses long, texts long"
-    )
-    toxic = {f"toxic_{name}": F.col(name) * F.col("toxic").cast("long") for name in ("uses", "texts")}
-    sums = [F.sum(name).alias(name) for name in ("uses", "texts", *toxic)]
-    words = store(counted.withColumns(toxic).groupBy("word").agg(*sums), "word-counts")
+            holders = Counter()
+            for text in _decoded(batch["text"].filter(batch["label"].to_numpy() == label)):
+                holders.update(set(chain.from_iterable(words_of(text))))
+            words, counts = pa.array(list(holders), pa.string()), np.fromiter(holders.values(), np.int64)
+            yield pa.record_batch({"word": words, "texts": counts, "toxic": label * counts})
+
+
+def _telling_terms(training: DataFrame, max_terms: int) -> list[str]:
+    """The empty term and those whose spread over toxic and clean texts differs significantly, shortest first."""
+    sums = [F.sum(name).alias(name) for name in ("texts", "toxic")]
+    counted = training.mapInArrow(_count_holders, "word string, texts long, toxic long")
+    words = store(counted.groupBy("word").agg(*sums), "word-counts")
     corpus = words.agg(F.count("*").alias("words"), *sums).first()
-    if not corpus.words or corpus.toxic_uses in (0, corpus.uses):
-        return {}
+    if not corpus.words or corpus.toxic in (0, corpus.texts):
+        return [""]
 
-    whole = F.concat("word", F.lit(" "))
-    terms = words.withColumn("term", F.explode(F.array_distinct(F.array(whole, *(whole[1:n] for n in _STEM_LENGTHS)))))
-    share = corpus.toxic_texts / corpus.texts
-    outcomes = ((F.col("toxic_texts"), share), (F.col("texts") - F.col("toxic_texts"), 1 - share))
+    whole, share = F.concat("word", F.lit(" ")), corpus.toxic / corpus.texts
+    terms = F.array_distinct(F.array(whole, *(F.left(whole, F.lit(length)) for length in STEM_LENGTHS)))
+    outcomes = ((F.col("toxic"), share), (F.col("texts") - F.col("toxic"), 1 - share))
     log_likelihood_ratio = sum(F.coalesce(n * F.log(n / (p * F.col("texts"))), F.lit(0.0)) for n, p in outcomes)
     # Of that many unrelated words, hardly one would pass this bar by chance.
     telling = (
-        terms.groupBy("term")
+        words.withColumn("term", F.explode_outer(terms))
+        .groupBy("term")
         .agg(*sums)
-        .select("term", F.round(log_likelihood_ratio, 9).alias("ratio"))
+        .select("term", log_likelihood_ratio.alias("ratio"))
         .where(F.col("ratio") > math.log(corpus.words))
         .orderBy(F.desc("ratio"), "term")
-        .limit(max_terms)
     )
-    longest = F.max(F.when(F.col("ratio").isNotNull(), F.length("term")).otherwise(0))
-    by_term = (
-        terms.join(F.broadcast(telling), "term", "left")
-        .groupBy("word", "uses", "toxic_uses")
-        .agg(longest.alias("length"))
-        .groupBy(F.left(whole, "length"))
-        .agg(F.sum("toxic_uses"), F.sum("uses"))
-    )
-    share = corpus.toxic_uses / corpus.uses
-    return {
-        term: math.log((toxic_uses / share + prior) / ((uses - toxic_uses) / (1 - share) + prior))
-        for term, toxic_uses, uses in by_term.collect()
-    }
+    return ["", *sorted((row.term for row in telling.take(max_terms)), key=len)]
+
+
+def _count_uses(batches: Iterable[pa.RecordBatch], terms: list[str]) -> Iterator[pa.RecordBatch]:
+    lexicon, uses = Lexicon(terms), np.zeros((2, len(terms)), np.int64)
+    for batch in batches:
+        for text, label in zip(_decoded(batch["text"]), batch["label"].to_pylist()):
+            np.add.at(uses[label], lexicon.match(text)[2], 1)
+    yield pa.record_batch({"term": np.arange(len(terms)), "clean": uses[0], "toxic": uses[1]})
+
+
+def _fit_log_odds(training: DataFrame, terms: list[str], prior: float) -> dict[str, float]:
+    """Score each term by the uses of the words whose longest term it is. A class's prior grows with its size."""
+    counted = training.mapInArrow(partial(_count_uses, terms=terms), "term long, clean long, toxic long")
+    uses = np.zeros((len(terms), 2))
+    for number, *counts in counted.groupBy("term").sum("clean", "toxic").collect():
+        uses[number] = counts
+    if not uses.sum(axis=0).all():
+        return dict.fromkeys(terms, 0.0)
+    clean, toxic = (uses * uses.sum() / uses.sum(axis=0) + prior).T
+    return dict(zip(terms, np.log(toxic / clean).tolist()))
 
 
 def _fit_logistic_curve(levels: np.ndarray, toxic: np.ndarray, rows: np.ndarray) -> tuple[float, float]:

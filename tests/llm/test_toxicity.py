@@ -1,12 +1,14 @@
 """Maximal segments against their definition, and the model on held-out texts. The insults are made-up words."""
 
 import random
+import re
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rostrum.llm.lexicon import Lexicon
 from rostrum.llm.toxicity import ToxicityModel, maximal_segments
 from tests.comparing import rows
 from tests.llm.corpora import documents, prose
@@ -28,6 +30,15 @@ def test_the_linear_scan_finds_every_maximal_segment(scores):
     assert maximal_segments(np.array(scores, float)) == best_segments(scores, 0, len(scores))
 
 
+@settings(deadline=None, database=None)
+@given(st.text("aAÉé ,😀", max_size=60))
+def test_each_word_gets_its_longest_term(text):
+    terms = ["", "a ", "aaa ", "aaaa", "éaaaa", "aaaaaaaaaa "]
+    words = [(*word.span(), f"{word[0].lower()} ") for word in re.finditer(r"\w+", text)]
+    longest = [[a, b, max(n for n, term in enumerate(terms) if word.startswith(term))] for a, b, word in words]
+    assert Lexicon(terms).match(text).T.tolist() == longest
+
+
 def labelled(seed, count):
     rng = random.Random(seed)
     for number in range(count):
