@@ -45,29 +45,28 @@ class Mixture:
 
     def blocks(self) -> DataFrame:
         """The ``words`` of every ``shard`` and ``slot``."""
-        stretches = self._with_text().withColumn("piece", F.explode_outer("pieces"))
-        part = F.struct("piece.row_index", _words_of(F.col("piece")).alias("words"))
+        stretches = self._turns(split=F.lit(True)).withColumn("piece", F.explode_outer("pieces"))
+        part = F.struct("row_index", _words_of(F.col("piece")).alias("words"))
         parts = stretches.groupBy("piece.shard", "piece.slot").agg(F.sort_array(F.collect_list(part)).alias("parts"))
         return parts.select("shard", "slot", F.flatten("parts.words").alias("words"))
 
     def documents(self) -> DataFrame:
         """The input rows, once for each epoch that takes them. A text that is taken in part has just those words."""
-        pieces = F.col("pieces")
-        turns = F.array_distinct(F.transform(pieces, lambda piece: F.array(piece["row_index"], piece["epoch"])))
-        taken = F.filter(pieces, lambda piece: F.array(piece["row_index"], piece["epoch"]) == F.col("turn"))
-        is_whole = F.aggregate(taken["words"], F.lit(0).cast("long"), lambda a, b: a + b) == F.size("all_words")
-        text = F.when(is_whole, F.col("text")).otherwise(F.array_join(F.flatten(F.transform(taken, _words_of)), " "))
-        names = self.rows.schema["row"].dataType.names
-        columns = [(text if name == self.text_column else F.col("row")[name]).alias(name) for name in names]
-        return self._with_text().withColumn("turn", F.explode_outer(turns)).select(columns)
-
-    def _with_text(self) -> DataFrame:
-        """Every document that gives something, with its words and the list of its pieces."""
-        piece = F.struct("first_word", "words", "row_index", "epoch", "shard", "slot")
-        pieces = self.pieces.groupBy(_DOCUMENT).agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
-        joined = self.rows.drop("text").dropDuplicates(_DOCUMENT).join(pieces, _DOCUMENT)
-        text = F.col("row")[self.text_column]
-        return joined.withColumns({"text": text, "all_words": F.regexp_extract_all(text, F.lit(_WORD), 0)})
+        in_part = F.col("all_words").isNotNull()
+        taken_words = F.array_join(F.flatten(F.transform("pieces", _words_of)), " ")
+        columns = {name: F.col("row")[name] for name in self.rows.schema["row"].dataType.names}
+        columns[self.text_column] = F.when(in_part, taken_words).otherwise(columns[self.text_column])
+        turns = self._turns(split=F.col("taken") < F.col("size"))
+        return turns.select([column.alias(name) for name, column in columns.items()])
+
+    def _turns(self, split: Column) -> DataFrame:
+        """Each input ``row`` with its ``pieces`` in each epoch, and with ``all_words`` where ``split`` holds."""
+        piece = F.struct("first_word", "words", "shard", "slot")
+        turns = self.pieces.groupBy(*_DOCUMENT, "row_index", "size", "epoch").agg(
+            F.sort_array(F.collect_list(piece)).alias("pieces"), F.sum("words").alias("taken")
+        )
+        words = F.when(split, F.regexp_extract_all(F.col("row")[self.text_column], F.lit(_WORD), 0))
+        return self.rows.drop("text").dropDuplicates(_DOCUMENT).join(turns, _DOCUMENT).withColumn("all_words", words)
 
 
 def _words_of(piece: Column) -> Column:
@@ -199,13 +198,14 @@ class _Blocks:
         spanned = F.expr(f"sequence(group_offset div {self.length}, (group_offset + size - 1) div {self.length})")
         block_start = F.col("block") * self.length - F.col("group_offset")
         first, end = F.greatest(block_start, F.lit(0)), block_start + F.least("words_left", F.lit(self.length))
+        # The draws unfold from a small table of counts, which Spark would otherwise take for their size and broadcast.
         return (
             placed.where("size > 0")
             .withColumn("block", F.explode_outer(spanned))
-            .join(chosen, ["number", "block"])
+            .join(chosen.hint("merge"), ["number", "block"])
             .withColumns({"first_word": first, "words": F.least(end, "size") - first})
             .where("words > 0")
-            .select("shard", "slot", "epoch", *_DOCUMENT, "row_index", "first_word", "words")
+            .select("shard", "slot", "epoch", *_DOCUMENT, "row_index", "size", "first_word", "words")
         )
 
 
