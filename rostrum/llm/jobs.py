@@ -62,7 +62,7 @@ def archived_pages(spark: SparkSession, data_dir: str, work_dir: str | None = No
     path = new_folder(spark, "archives", work_dir)
     warc.write_archives(read(spark, data_dir, "pages"), path, segment_bytes=8192, min_revisit_bytes=0)
     measures = ["payload_bytes", "payload_digest"]
-    captures = warc.read_captures(spark, path).drop("payload", "url")
+    captures = warc.read_captures(spark, path, payloads=False)
     return warc.resolve_revisits(captures, ["page_id", *measures]).select(
         F.col("page_id").cast("long"),
         *(F.coalesce(name, f"original.{name}").alias(name) for name in measures),

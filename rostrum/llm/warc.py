@@ -7,14 +7,17 @@ any store that Spark can reach, and a task that is run again leaves no half-writ
 import gzip
 import re
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from rostrum.llm import warc_format
 from rostrum.llm.skew import salted_join
@@ -23,7 +26,9 @@ from rostrum.sources.files import matching_paths, rename_file
 from rostrum.workspace import STEP_SETTINGS, store
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RECORD = pa.schema({"fields": pa.map_(pa.string(), pa.string()), "block": pa.binary(), "fault": pa.string()})
+_CAPTURE = """record_id string, record_type string, page_id string, url string, refers_to string,
+    payload binary, payload_bytes long, payload_digest string, fault string"""
+_CAPTURE_FIELDS = ("warc-record-id", "warc-type", "page-id", "warc-target-uri", "warc-refers-to")
 _BATCH_BYTES = 1 << 22
 
 
@@ -91,7 +96,7 @@ class _RecordWriter:
 
         That byte is the top one of the record's length. A record of 16 MB or more gets an empty member after it.
         """
-        member = gzip.compress(record, compresslevel=3, mtime=0)
+        member = gzip.compress(record, compresslevel=1, mtime=0)
         return (member if member.endswith(b"\0") else member + gzip.compress(b"", mtime=0))[:-1]
 
     def _records(self, page: dict, original: dict | None, payload: bytes) -> Iterator[bytes]:
@@ -131,54 +136,85 @@ def _field_value(value: object) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda found: f"%{ord(found[0]):02X}", str(value))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``fields`` (by lower-case name), ``block`` and ``fault`` of every record in a file or folder of archives.
+def read_captures(spark: SparkSession, path: str, payloads: bool = True) -> DataFrame:
+    """One row for each whole record in a file or folder of archives, with its HTTP payload decoded and verified.
 
-    ``.gz`` files of any size are streamed. Plain ``.warc`` files are read whole. Bytes that are no record come
-    back as rows with a fault.
+    The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to`` (a record id), ``payload``
+    (null unless ``payloads`` are wanted), ``payload_bytes``, ``payload_digest`` and ``fault``. Revisits and faulty
+    records have no payload, and bytes that are no record come back as rows with a fault.
+
+    The archives are read once: ``.gz`` files of any size as a stream, plain ``.warc`` files whole. Only segments
+    are shuffled.
     """
     packed = spark.read.text(path, lineSep=warc_format.BLANK_LINE.decode(), pathGlobFilter="*.gz")
     plain = spark.read.text(path, wholetext=True, pathGlobFilter="*.warc")
     columns = [F.xxhash64("_metadata.file_path").alias("file"), F.col("value").cast("binary")]
+
+    def parse(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for fields, block, fault in _records_in(batches):
+            if "warc-segment-number" in fields:
+                yield *_capture({}, None, fault, False), fields, block
+            else:
+                yield *_capture(fields, block, fault, payloads), None, None
+
+    def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield _capture(dict(row["fields"]), row["block"], row["fault"], payloads)
+
     stretches = packed.select(columns).unionByName(plain.select(columns))
-    return stretches.mapInArrow(_parse_files, "fields map<string, string>, block binary, fault string")
+    records = store(_map_rows(stretches, parse, f"{_CAPTURE}, fields map<string, string>, block binary"), "records")
+    whole = records.where("fields IS NULL").drop("fields", "block")
+    return whole.unionByName(_map_rows(reassemble(records.where("fields IS NOT NULL")), decode, _CAPTURE))
 
 
-def _parse_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _records_in(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict[str, str], bytes, str | None]]:
     rows = (row for batch in batches for row in zip(batch["file"].to_pylist(), batch["value"].to_pylist()))
-    records, size = [], 0
-    for _, of_file in groupby(rows, key=lambda row: row[0]):
+    for _, of_file in groupby(rows, key=itemgetter(0)):
         stretches = (stretch for _, value in of_file for stretch in value.split(warc_format.BLANK_LINE))
-        for fields, block, fault in warc_format.parse_records(stretches):
-            records.append((list(fields.items()), block, fault))
-            size += len(block) + 1024
-            if size >= _BATCH_BYTES:
-                yield pa.record_batch(list(zip(*records)), _RECORD)
-                records, size = [], 0
-    if records:
-        yield pa.record_batch(list(zip(*records)), _RECORD)
+        yield from warc_format.parse_records(stretches)
+
+
+def _capture(fields: dict[str, str], block: bytes | None, fault: str | None, with_payload: bool) -> tuple:
+    payload = digest = None
+    if block is not None and not fault and fields.get("warc-type") != "revisit":
+        payload, digest, fault = warc_format.checked_payload(fields, block)
+    size = None if payload is None else len(payload)
+    return *map(fields.get, _CAPTURE_FIELDS), payload if with_payload else None, size, digest, fault
+
+
+def _map_rows(frame: DataFrame, rows: Callable[[Iterable[pa.RecordBatch]], Iterator[tuple]], columns: str) -> DataFrame:
+    """Like ``mapInArrow``, for a function that gives single rows. They leave in batches of a bounded size."""
+    schema = StructType.fromDDL(columns)
 
+    def in_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for row in rows(batches):
+            waiting.append(row)
+            size += 1024 + sum([len(value) for value in row if type(value) is bytes])
+            if size >= _BATCH_BYTES:
+                yield pa.record_batch(list(zip(*waiting)), to_arrow_schema(schema))
+                waiting, size = [], 0
+        if waiting:
+            yield pa.record_batch(list(zip(*waiting)), to_arrow_schema(schema))
 
-def _field(name: str) -> Column:
-    return F.col("fields")[name]
+    return frame.mapInArrow(in_batches, schema)
 
 
-def reassemble(records: DataFrame) -> DataFrame:
-    """Join the segments of each segmented record, wherever they lie. Other records are not shuffled.
+def reassemble(segments: DataFrame) -> DataFrame:
+    """Join segments, rows of ``fields``, ``block`` and ``fault`` from any files, into records of the same form.
 
     A record with a gap, with two different segments of one number, or of another than its stated total length gets
     a fault. It is returned once for each copy of its first segment, and once if that is missing.
     """
-    number = _field("warc-segment-number").try_cast("long")
-    segmented = _field("warc-segment-number").isNotNull()
+    fields = F.col("fields")
+    number = fields["warc-segment-number"].try_cast("long")
     segment = F.struct(number.alias("n"), F.col("block").cast("string").alias("block"))
     gathered = (
-        records.where(segmented)
-        .groupBy(F.coalesce(_field("warc-segment-origin-id"), _field("warc-record-id")))
+        segments.groupBy(F.coalesce(fields["warc-segment-origin-id"], fields["warc-record-id"]))
         .agg(
-            F.min_by("fields", number).alias("fields"),
+            F.min_by(fields, number).alias("fields"),
             F.sort_array(F.collect_set(segment)).alias("segments"),
-            F.max(_field("warc-segment-total-length").try_cast("long")).alias("total"),
+            F.max(fields["warc-segment-total-length"].try_cast("long")).alias("total"),
             F.min("fault").alias("fault"),
             F.count_if(number == 1).alias("copies"),
         )
@@ -191,48 +227,7 @@ def reassemble(records: DataFrame) -> DataFrame:
         .when(F.length("block") != F.col("total"), "wrong total length")
     )
     copies = gathered.withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))))
-    joined = copies.select("fields", "block", F.coalesce("fault", fault).alias("fault"))
-    return records.where(~segmented).unionByName(joined)
-
-
-def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each whole record of the archives, with its HTTP payload decoded and checked against its digest.
-
-    The columns are ``record_id``, ``record_type``, ``page_id``, ``url``, ``refers_to`` (a record id), ``payload``,
-    ``payload_bytes``, ``payload_digest`` and ``fault``. Revisits and faulty records have no payload.
-    """
-
-    @F.arrow_udf("payload binary, digest string")
-    def decode(blocks: pa.Array, is_http: pa.Array) -> pa.Array:
-        pairs = zip(blocks.to_pylist(), is_http.to_pylist())
-        payloads = [warc_format.http_payload(block) if block and http else block for block, http in pairs]
-        digests = [None if payload is None else warc_format.digest(payload) for payload in payloads]
-        columns = [pa.array(payloads, pa.binary()), pa.array(digests, pa.string())]
-        return pa.StructArray.from_arrays(columns, ["payload", "digest"])
-
-    has_payload = F.col("fault").isNull() & ~_field("warc-type").eqNullSafe("revisit")
-    body = decode(F.when(has_payload, F.col("block")), F.lower(_field("content-type")).startswith("application/http"))
-    stated = F.nullif(F.regexp_extract(_field("warc-payload-digest"), "^sha1:([A-Z2-7]{32})$", 1), F.lit(""))
-    fault = F.when(has_payload & F.col("body.payload").isNull(), "broken chunks").when(
-        stated != F.col("body.digest"), "wrong payload digest"
-    )
-    return (
-        reassemble(read_records(spark, path))
-        .withColumn("body", body)
-        .withColumn("fault", F.coalesce("fault", fault))
-        .withColumn("body", F.when(F.col("fault").isNull(), F.col("body")))
-        .select(
-            _field("warc-record-id").alias("record_id"),
-            _field("warc-type").alias("record_type"),
-            _field("page-id").alias("page_id"),
-            _field("warc-target-uri").alias("url"),
-            _field("warc-refers-to").alias("refers_to"),
-            "body.payload",
-            F.length("body.payload").cast("long").alias("payload_bytes"),
-            F.col("body.digest").alias("payload_digest"),
-            "fault",
-        )
-    )
+    return copies.select("fields", "block", F.coalesce("fault", fault).alias("fault"))
 
 
 def resolve_revisits(captures: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ RESPONSE_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nT
 
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _FOLD = re.compile(r"\r\n[ \t]+")
-_BASE32_SHA1 = re.compile(r"sha1:([A-Z2-7]{32})")
+_BASE32_SHA1 = re.compile("sha1:[A-Z2-7]{32}")
 
 
 def digest(data: bytes) -> str:
@@ -38,10 +38,23 @@ def decode_chunks(body: bytes) -> bytes | None:
     return None
 
 
-def http_payload(message: bytes) -> bytes | None:
-    """The body of an HTTP message without its transfer framing, or None if that is broken."""
-    head, _, body = message.partition(BLANK_LINE)
-    return decode_chunks(body) if parse_fields(head).get("transfer-encoding", "").lower().endswith("chunked") else body
+def _contradicts(stated: str | None, actual: str) -> bool:
+    """Whether a digest field is a SHA-1 in base32, the only kind that is checked, and another than the actual one."""
+    return bool(_BASE32_SHA1.fullmatch(stated or "")) and stated != f"sha1:{actual}"
+
+
+def checked_payload(fields: Mapping[str, str], block: bytes) -> tuple[bytes, str, None] | tuple[None, None, str]:
+    """A whole record's payload, without any HTTP header and transfer framing, and its digest; or else its fault."""
+    payload = block
+    if fields.get("content-type", "").lower().startswith("application/http"):
+        head, _, payload = block.partition(BLANK_LINE)
+        if parse_fields(head).get("transfer-encoding", "").lower().endswith("chunked"):
+            payload = decode_chunks(payload)
+    if payload is None:
+        return None, None, "broken chunks"
+    if _contradicts(fields.get("warc-payload-digest"), actual := digest(payload)):
+        return None, None, "wrong payload digest"
+    return payload, actual, None
 
 
 def parse_fields(head: bytes) -> dict[str, str]:
@@ -73,8 +86,9 @@ def parse_records(stretches: Iterator[bytes]) -> Iterator[tuple[dict[str, str],
         length, data = int(fields["content-length"]), bytearray()
         while len(data) < length and (more := next(stretches, None)) is not None:
             data += more + BLANK_LINE
-        block, stated = bytes(data[:length]), _BASE32_SHA1.fullmatch(fields.get("warc-block-digest", ""))
+        block, fault = bytes(data[:length]), None
         if len(block) < length or data[length:].strip(b"\r\n"):
-            yield fields, block, "wrong record length"
-        else:
-            yield fields, block, "wrong block digest" if stated and stated[1] != digest(block) else None
+            fault = "wrong record length"
+        elif _contradicts(fields.get("warc-block-digest"), digest(block)):
+            fault = "wrong block digest"
+        yield fields, block, fault
