@@ -6,6 +6,7 @@ import statistics
 from collections import Counter, defaultdict
 from dataclasses import replace
 
+import numpy as np
 import pytest
 from pytest import approx
 
@@ -59,6 +60,16 @@ def test_perplexity_is_the_likelihood_per_unit_of_weight(fitted):
     assert -math.inf < log_likelihood < 0 and log_perplexity == approx(-log_likelihood / weight)
 
 
+def test_the_held_out_bound_is_a_sum_over_documents_below_their_best_likelihood(fitted):
+    once, _ = fitted.model.held_out_bounds(fitted.corpus)
+    twice, _ = fitted.model.held_out_bounds(replace(fitted.corpus, rows=fitted.corpus.rows.union(fitted.corpus.rows)))
+    assert twice == approx(2 * once)
+    weights = fitted.model.term_topic_weights()
+    likeliest = np.log((weights / weights.sum(axis=0)).max(axis=1))
+    best = sum(row.weights.dot(likeliest) for row in fitted.corpus.rows.collect())
+    assert 1.3 * best < once < best
+
+
 def test_a_speech_belongs_mostly_to_the_topic_of_its_theme(fitted):
     themes = {topic: theme_of(words) for topic, words in words_by_topic(fitted.top_terms()).items()}
     shares = defaultdict(dict)

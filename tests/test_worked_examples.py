@@ -110,7 +110,7 @@ def test_phrases_stay_within_speeches_unless_these_are_joined(speeches):
         return rows(phrases.top_phrases(texts, ["member"], k=1).where("entity = 'ann'"))[0][3:]
 
     assert favourite(speeches) == ("tax cut now", 2, approx(2 / 6), approx(2 / 7))
-    joined = corpus.group_documents(speeches, ["member_name"], ids_per_part=2)
+    joined = corpus.group_documents(speeches, ["member_name"])
     as_one_speech = joined.withColumnRenamed("document", "speech_processed")
     assert favourite(as_one_speech) == ("tax cut now", 2, approx(2 / 12), approx(2 / 13))
 
