@@ -55,7 +55,7 @@ def write_archives(
     if segment_bytes < 1 or chunk_bytes < 1:
         raise ValueError("segment_bytes and chunk_bytes must be positive.")
     spark, identity = pages.sparkSession, pages[id_column]
-    payload = F.coalesce(pages[payload_column].cast("binary"), F.lit(b""))
+    payload = F.coalesce(pages[payload_column].cast("string"), F.lit("")).cast("binary")
     rows = pages.where(identity.isNotNull()).select(
         F.struct(identity.alias("id"), pages[url_column].cast("string").alias("url")).alias("page"),
         payload.alias("payload"),
