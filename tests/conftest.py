@@ -16,7 +16,7 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             # Any job whose plan needs a Cartesian product then fails its tests.
             "spark.sql.crossJoin.enabled": "false",
