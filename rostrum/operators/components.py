@@ -5,40 +5,63 @@ every node merges into whichever of itself and its neighbours comes first in a f
 That removes a constant share of the nodes on average, so even a long chain takes logarithmically many steps.
 """
 
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.workspace import materialize
 
+LAST_LINKS = 50_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, last_links: int = LAST_LINKS) -> DataFrame:
     """Label each ``node`` of the undirected edges ``(a, b)`` with a ``component``, which is one of its nodes.
 
-    Both sides of every join are stored tables, which lets Spark split the partition of a heavily linked node.
+    Steps go on until at most ``last_links`` links are left between the merged nodes. One task then spares the
+    cluster the many small steps that these would still take. Both sides of every join are stored tables, which
+    lets Spark split the partition of a heavily linked node.
     """
-    links = materialize(_both_ways(edges))
-    labels = links.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
-    for step in count():
-        if links.isEmpty():
-            break
-        merged = materialize(_first_neighbours(links, step))
-        labels = materialize(_relabel(labels, "component", merged))
-        links = materialize(_both_ways(_relabel(_relabel(links.where("a < b"), "a", merged), "b", merged)))
+    links, steps = materialize(edges.where("a != b").select("a", "b")), []
+    while not steps or links.count() > last_links:
+        merged = materialize(_first_neighbours(links, len(steps)))
+        between = _relabel(_relabel(links, "a", merged), "b", merged).where("a != b")
+        links = materialize(between.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        steps.append(merged)
+
+    labels = links.repartition(1).mapInArrow(_last_step, steps[0].schema.toNullable())
+    for merged in reversed(steps):
+        labels = _relabel(merged, "component", materialize(labels))
     return labels
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return edges.where("a != b").select(F.inline(F.array(F.struct("a", "b"), reverse))).distinct()
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Inside a task, replace edges by one from each node to the smallest other node that it is connected to."""
+    nodes, ends = np.unique(np.append(a, b), return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends[0] != ends[1]).any():
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    linked = roots != np.arange(len(nodes))
+    return nodes[linked], nodes[roots[linked]]
+
+
+def _last_step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if parts := list(batches):
+        ends = (column.to_numpy() for column in pa.Table.from_batches(parts).columns)
+        yield pa.record_batch(list(stars(*ends)), ["node", "component"])
 
 
 def _first_neighbours(links: DataFrame, step: int) -> DataFrame:
-    ends = (F.struct(F.xxhash64(F.lit(step), end).alias("turn"), F.col(end).alias("node")) for end in ("a", "b"))
-    return links.groupBy(F.col("a").alias("old")).agg(F.min(F.least(*ends))["node"].alias("new"))
+    ends = (F.struct(F.xxhash64(F.lit(step), end).alias("turn"), F.col(end).alias("end")) for end in ("a", "b"))
+    firsts = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("first"))
+    return firsts.groupBy("node").agg(F.min_by("first.end", "first.turn").alias("component"))
 
 
-def _relabel(frame: DataFrame, column: str, merged: DataFrame) -> DataFrame:
-    joined = frame.join(merged, F.col(column) == F.col("old"), "left")
+def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    joined = frame.join(labels.toDF("old", "new"), F.col(column) == F.col("old"), "left")
     return joined.withColumn(column, F.coalesce("new", column)).drop("old", "new")

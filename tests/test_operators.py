@@ -84,12 +84,13 @@ def test_two_crowds_meet_in_several_tasks(spark):
     assert len({task for a, _, task in found if a < 48}) > 2
 
 
-def test_components_of_a_long_chain_a_star_and_scattered_links(spark):
+@pytest.mark.parametrize("last_links", [0, 100])
+def test_components_of_a_long_chain_a_star_and_scattered_links(spark, last_links):
     rng = random.Random(4)
     links = [(node, node + 1) for node in range(150)] + [(1000, 1000 + leaf) for leaf in range(1, 100)]
     links += [tuple(rng.sample(range(2000, 2200), 2)) for _ in range(80)]
     found = defaultdict(set)
-    for node, component in rows(connected_components(small_table(spark, links * 2, "a bigint, b bigint"))):
+    for node, component in rows(connected_components(small_table(spark, links * 2, "a bigint, b bigint"), last_links)):
         found[component].add(node)
     assert set(map(frozenset, found.values())) == brute_force.components(links)
     assert all(component in nodes for component, nodes in found.items())
