@@ -19,7 +19,7 @@ from rostrum.llm import golay
 from rostrum.llm.batches import ranges, run_starts, slices_between_words, whole_groups
 from rostrum.llm.inputs import texts
 from rostrum.llm.skew import salted_join
-from rostrum.operators.components import connected_components
+from rostrum.operators.components import connected_components, stars
 from rostrum.workspace import store
 
 _SEED = 42
@@ -73,7 +73,7 @@ def near_duplicate_groups(
     classes = prints.groupBy("fingerprint").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     classes = store(classes, "classes")
 
-    nodes = connected_components(store(near_links(classes, max_distance, tile_rows), "links"))
+    nodes = connected_components(near_links(classes, max_distance, tile_rows))
     labelled = classes.join(nodes.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     labelled = store(labelled.withColumn("component", F.coalesce("component", "fingerprint")), "labelled-classes")
     names = labelled.groupBy("component").agg(F.min("first").alias("component_id"), F.count("*").alias("members"))
@@ -85,7 +85,10 @@ def near_duplicate_groups(
 
 def near_links(fingerprints: DataFrame, max_distance: int, tile_rows: int) -> DataFrame:
     """Edges ``(a, b)`` that connect distinct values of ``fingerprint`` just as all pairs within the distance do."""
-    keyed = fingerprints.select("fingerprint").mapInArrow(_with_keys, "key long, fingerprint long")
+    # The table is about to grow a hundredfold, so its size on disk says little about how many tasks it needs.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.select("fingerprint").repartition(tasks, "fingerprint")
+    keyed = spread.mapInArrow(_with_keys, "key long, fingerprint long")
     crowded = keyed.groupBy("key").agg(F.ceil(F.count("*") / tile_rows).cast("int").alias("blocks")).where("blocks > 1")
     blocks = F.coalesce("blocks", F.lit(1))
     tiles = (
@@ -120,7 +123,7 @@ def _verified_links(batches: Iterable[pa.RecordBatch], max_distance: int) -> Ite
             rows, partners = rows[close], partners[close]
             # A close pair shares many keys, and counts under only one of them.
             here = golay.meeting_key(prints[rows], prints[partners]) == keys[rows]
-            a, b = _stars(np.append(a, prints[rows[here]]), np.append(b, prints[partners[here]]))
+            a, b = stars(np.append(a, prints[rows[here]]), np.append(b, prints[partners[here]]))
         yield pa.record_batch({"a": a, "b": b})
 
 
@@ -137,16 +140,3 @@ def _candidates(tiles: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]
     counts = run_ends(key, low, high) - first
     for part in np.split(rows, run_starts(np.cumsum(counts) // _PAIRS_AT_ONCE)[1:]):
         yield np.repeat(part, counts[part]), ranges(first[part], counts[part])
-
-
-def _stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace edges by one from each node to the smallest node that it is connected to."""
-    nodes, ends = np.unique(np.append(a, b), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while (ends[0] != ends[1]).any():
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while (roots[roots] != roots).any():
-            roots = roots[roots]
-        ends = roots[ends]
-    linked = roots != np.arange(len(nodes))
-    return nodes[linked], nodes[roots[linked]]
