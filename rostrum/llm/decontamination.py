@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rostrum.llm.inputs import texts
-from rostrum.operators.joins import broadcast_if_small
+from rostrum.llm.skew import likely_matches, salted_join
+from rostrum.operators.joins import fits_broadcast
 from rostrum.workspace import store
 
 _TOKEN = r"\p{L}[\p{L}\p{M}]*+|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%°]"
@@ -61,14 +62,12 @@ def find_leaks(
     index = store(_index(texts(benchmark, item_column, text_column), window, min_item_tokens), "item-windows")
     widths = index.agg(F.collect_set("width")).first()[0] or [window]
     rows = texts(documents, id_column, text_column)
-    matches = (
-        _windows(_canonical(rows, names=F.lit(True)), F.array(*map(F.lit, widths)))
-        .select("id", "key", F.col("start").alias("found_at"), F.slice("words", "start", "width").alias("found"))
-        .join(broadcast_if_small(index), "key")
+    windows = _windows(_canonical(rows, names=F.lit(True)), F.array(*map(F.lit, widths))).select(
+        "id", "key", F.col("start").alias("found_at"), F.slice("words", "start", "width").alias("found")
     )
     most_complete = F.min(F.struct(-F.col("overlap"), "item_id", "overlap", "reworded"))
     leaks = (
-        _alignments(matches)
+        _alignments(_matches(windows, index))
         .where(F.col("consistency") >= min_consistency)
         .groupBy("id", "item_id", "item_tokens")
         .agg(
@@ -140,6 +139,19 @@ def _index(items: DataFrame, window: int, min_tokens: int) -> DataFrame:
     )
 
 
+def _matches(windows: DataFrame, index: DataFrame) -> DataFrame:
+    """Join the documents' windows to the items'.
+
+    There is a window for every word of the corpus, so beside a large benchmark only the likely ones are shuffled.
+    A passage that many documents share is spread over many tasks.
+    """
+    if fits_broadcast(index):
+        return windows.join(F.broadcast(index), "key")
+    likely = store(likely_matches(windows, index, "key"), "likely-windows")
+    used = store(index.join(likely.groupBy("key").agg(F.count("*").alias("uses")), "key"), "used-windows")
+    return salted_join(likely, used, "key", "uses", F.struct("id", "found_at"))
+
+
 def _union(arrays: Column | str) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_set(arrays))))
 

@@ -1,12 +1,31 @@
-"""A join that stays even when one key holds a large share of all rows."""
+"""Joins to a lookup table that is too large to broadcast, where one key may hold a large share of all rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rostrum.session import BROADCAST_BYTES, setting
 from rostrum.workspace import store
 
 _HOT_KEYS = 10_000
 _ROWS_PER_SLICE = 128
+_FILTER_CELL_BYTES = 32
+
+
+def likely_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``lookup``, and a few others, without shuffling ``rows``.
+
+    The keys go into a blocked Bloom filter: each sets three of the 64 bits of one cell. There are no more cells than
+    fit the broadcast budget, so a larger lookup only lets more of the other rows through.
+    """
+    cells = max(setting(rows.sparkSession, BROADCAST_BYTES) // _FILTER_CELL_BYTES, 1)
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(_hash, {low}) & 63))" for low in (46, 52, 58)))
+
+    def hashed(frame: DataFrame) -> DataFrame:
+        return frame.withColumn("_hash", F.xxhash64(key)).withColumn("_cell", F.pmod("_hash", F.lit(cells)))
+
+    bloom = hashed(lookup).groupBy("_cell").agg(F.bit_or(bits).alias("_bits"))
+    probed = hashed(rows).join(F.broadcast(bloom), "_cell")
+    return probed.where(F.col("_bits").bitwiseAND(bits) == bits).select(rows.columns)
 
 
 def salted_join(
