@@ -74,11 +74,13 @@ def yake_keywords(sliced: DataFrame, k: int = 10, reward_recurrence: bool = True
     A keyword's scores combine as ``1 / sum(1 / score)``, which improves with every speech that has it.
     Without ``reward_recurrence`` they are simply added up. A speech in several slices is scored once.
     """
-    texts = sliced.select("speech_id", "speech_processed").repartition("speech_id").dropDuplicates(["speech_id"])
+    texts = sliced.groupBy("speech_id").agg(
+        F.first("speech_processed").alias("speech_processed"), F.collect_list(F.struct(*SLICE)).alias("slices")
+    )
     score = F.col("score")
     combined = (
-        yake.cleaned_text_keywords(texts)
-        .join(sliced.select("speech_id", *SLICE), "speech_id")
+        yake.cleaned_text_keywords(texts, keep=["slices"])
+        .select(F.inline("slices"), "keyword", "score")
         .groupBy(*SLICE, "keyword")
         .agg((1 / F.sum(1 / score) if reward_recurrence else F.sum(score)).alias("score"))
     )

@@ -6,6 +6,7 @@ the texts are partitioned by ``speech_id`` once and no later step shuffles.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,17 +25,20 @@ SCORE_DECIMALS = 12
 _RUN = ("term", "second", "third")
 
 
-def cleaned_text_keywords(speeches: DataFrame, k: int = KEYWORDS, threshold: float = THRESHOLD) -> DataFrame:
+def cleaned_text_keywords(
+    speeches: DataFrame, k: int = KEYWORDS, threshold: float = THRESHOLD, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each speech's ``k`` best runs of one to three terms that score below ``threshold``.
 
     Cleaned text is a single lower-case sentence without stop words, so only a term's frequency and the
-    variety of its neighbours tell terms apart. Returns ``speech_id``, ``rank``, ``keyword`` and ``score``.
+    variety of its neighbours tell terms apart. Returns ``speech_id``, ``rank``, ``keyword`` and ``score``,
+    and the columns to ``keep``, which only a speech's first word carries through the sorts of the words.
     """
     position = F.col("position")
     words = (
         having(speeches, "speech_processed")
         .repartition("speech_id")
-        .select("speech_id", text.terms("speech_processed").alias("terms"))
+        .select("speech_id", *keep, text.terms("speech_processed").alias("terms"))
         .select("*", F.posexplode_outer("terms").alias("position", "term"))
         .where(position.isNotNull())
         .select(
@@ -45,10 +49,11 @@ def cleaned_text_keywords(speeches: DataFrame, k: int = KEYWORDS, threshold: flo
             F.get("terms", position + 1).alias("second"),
             F.get("terms", position + 2).alias("third"),
             F.lit(False).alias("stop"),
+            *(F.when(position == 0, F.col(name)).alias(name) for name in keep),
         )
     )
     score = _word_score(casing=F.lit(0.0), lateness=F.lit(math.log(math.log(3))), spread=F.lit(1.0))
-    return _best_runs(_with_frequencies(words).withColumn("word_score", score), k, threshold)
+    return _best_runs(_with_frequencies(words).withColumn("word_score", score), k, threshold, keep)
 
 
 def raw_text_keywords(
@@ -144,7 +149,7 @@ def _word_score(casing: Column, lateness: Column, spread: Column) -> Column:
     return F.when(~F.col("stop"), relatedness * lateness / (casing + (F.col("frequency") + spread) / relatedness))
 
 
-def _best_runs(words: DataFrame, k: int, threshold: float) -> DataFrame:
+def _best_runs(words: DataFrame, k: int, threshold: float, keep: Sequence[str] = ()) -> DataFrame:
     """Score each distinct run once and keep the best. A stop word may only stand inside a run, unscored."""
     in_text = Window.partitionBy("speech_id").orderBy("position")
     first, second, third = F.col("word_score"), F.col("second_score"), F.col("third_score")
@@ -162,6 +167,8 @@ def _best_runs(words: DataFrame, k: int, threshold: float) -> DataFrame:
         f"{name}_score": F.when(F.col(name).isNotNull(), F.lead(first, offset).over(in_text))
         for offset, name in enumerate(_RUN[1:], start=1)
     }
-    candidates = words.withColumns(followers).select("speech_id", F.inline(runs)).where(F.col("score") < threshold)
+    kept = {name: F.first(name).over(in_text) for name in keep}
+    scored = words.withColumns(followers | kept).select("speech_id", *keep, F.inline(runs))
+    candidates = scored.where(F.col("score") < threshold)
     best = top_k(candidates, ["speech_id"], [rounded("score", SCORE_DECIMALS), "keyword"], k)
-    return best.select("speech_id", "rank", "keyword", "score")
+    return best.select("speech_id", "rank", "keyword", "score", *keep)

@@ -32,6 +32,16 @@ def test_phrases_are_read_pruned_and_tokenised_once(awkward_speeches, capsys):
     assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
+@pytest.mark.parametrize("analysis", [phrases.phrase_table, phrases.signature_phrases])
+def test_a_corpus_total_comes_from_the_shuffle_of_the_counts(awkward_speeches, capsys, analysis):
+    assert "ReusedExchange" in final_plan(analysis(awkward_speeches), capsys)
+
+
+def test_slice_keywords_read_the_texts_once_and_join_nothing(awkward_speeches, capsys):
+    plan = final_plan(keywords.yake_keywords(keywords.slices(awkward_speeches)), capsys)
+    assert plan.count("FileScan") == 1 and plan.count("hashpartitioning(speech_id") == 1 and "Join" not in plan
+
+
 def test_null_filters_reach_the_scan(spark, awkward_dir, capsys):
     plan = final_plan(JOBS["clean_speeches"](spark, awkward_dir), capsys)
     assert "PushedFilters: [IsNotNull(member_name), IsNotNull(speech_processed)]" in plan
