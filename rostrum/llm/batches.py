@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 _SLICE_LENGTH = 1 << 18
+_BUNCH_BYTES = 1 << 16
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -35,6 +36,33 @@ def rolling_powers(count: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.full(count, pow(_HASH_BASE, sign, 1 << 64), np.uint64)) for sign in (1, -1))
 
 
+class SpanHasher:
+    """Hashes many stretches of an array at once. It keeps the powers that it needs from one call to the next."""
+
+    def __init__(self):
+        self._powers, self._inverses = rolling_powers(0)
+
+    def __call__(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The unsigned 64-bit polynomial hash of each ``letters[start:end]``. None may start at 0."""
+        if len(self._powers) < len(letters):
+            self._powers, self._inverses = rolling_powers(2 * len(letters))
+        sums = np.cumsum(letters * self._powers[: len(letters)])
+        return (sums[ends - 1] - sums[starts - 1]) * self._inverses[starts - 1]
+
+
+def bunches(column: pa.Array) -> Iterator[list[bytes]]:
+    """The texts of a binary column, in lists that are worth an array operation and still fit the cache."""
+    bunch, size = [], 0
+    for text in column:
+        bunch.append(text.as_py())
+        size += len(bunch[-1]) + 1
+        if size >= _BUNCH_BYTES:
+            yield bunch
+            bunch, size = [], 0
+    if bunch:
+        yield bunch
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.RecordBatch]:
     """Recut batches that are sorted by numeric ``keys`` so that no group spans two of them."""
     held = None

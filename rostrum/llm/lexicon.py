@@ -8,7 +8,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from rostrum.llm.batches import rolling_powers, slices_between_words
+from rostrum.llm.batches import SpanHasher, slices_between_words
 
 STEM_LENGTHS = (4, 5, 6, 7, 8)
 _SPACE = ord(" ")
@@ -31,7 +31,7 @@ class Lexicon:
     """Some terms, shortest first and beginning with the empty one, held by their 64-bit hashes."""
 
     def __init__(self, terms: Sequence[str]):
-        self._powers, self._inverses = rolling_powers(0)
+        self._hashes = SpanHasher()
         lengths = np.array([len(term) for term in terms], np.int64)
         ends = np.cumsum(lengths) + 1
         hashes = self._hashes(_letters("".join(terms)), ends - lengths, ends)
@@ -40,12 +40,6 @@ class Lexicon:
         self._may_hold = np.zeros(1 << _FILTER_BITS, bool)
         self._may_hold[hashes >> (64 - _FILTER_BITS)] = True
 
-    def _hashes(self, letters: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        if len(self._powers) < len(letters):
-            self._powers, self._inverses = rolling_powers(2 * len(letters))
-        sums = np.cumsum(letters * self._powers[: len(letters)])
-        return ((sums[ends - 1] - sums[starts - 1]) * self._inverses[starts - 1]).view(np.int64)
-
     def match(self, text: str) -> np.ndarray:
         """Three rows with a column for each word: its start, its exclusive end and the number of its longest term."""
         parts, offset = [], -1

@@ -7,7 +7,7 @@ on partitioning. Scoring is one sparse dot product for each document, without a
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,14 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from rostrum.llm.batches import mix, run_starts, slices_between_words
+from rostrum.llm.batches import SpanHasher, bunches, mix, run_starts, slices_between_words
 from rostrum.llm.inputs import MAX_TRAINING_ROWS, labelled_texts, texts
 from rostrum.workspace import store
 
-# Words, runs of ASCII punctuation and line ends, in UTF-8.
-_TOKEN = re.compile(rb"[\w\x80-\xff]+|[^\w\x80-\xff\s]+|\n")
+# The kinds of UTF-8 bytes. A token is a line end, a word, or a run of ASCII punctuation.
+_LINE_END, _SPACE = 1, 2
+_KINDS = bytes(re.match(rb"(\n)|(\s)|([\w\x80-\xff])|(.)", bytes([byte])).lastindex for byte in range(256))
 # The features that are no hashed n-gram: the intercept, and the n-grams that repeat the one just before them.
 _INTERCEPT, _ECHO, _FIRST_NGRAM = 0, 1, 2
 _INTERCEPT_VALUE = 0.2
@@ -42,22 +42,33 @@ class QualitySettings:
     learners: int = 8
     max_training_rows: int = MAX_TRAINING_ROWS
 
-    def features(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ascending indices and the values of a whole text's n-gram counts, scaled to length 1."""
-        parts = (map(xxh3_64_intdigest, _TOKEN.findall(part.lower())) for part in slices_between_words(text))
-        grams = tokens = np.concatenate([np.fromiter(part, np.uint64) for part in parts])
-        found = [np.array([_INTERCEPT], np.int32)]
+    @property
+    def width(self) -> int:
+        """The number of features."""
+        return _FIRST_NGRAM + (1 << self.hash_bits)
+
+    def features(self, bunch: Sequence[bytes], hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The n-gram counts of whole texts, each scaled to length 1, as the rows of a sparse matrix.
+
+        Gives where each row starts, and the rows' ascending indices and their values.
+        """
+        owners, tokens = _tokens(bunch, hasher)
+        rows, grams = owners * self.width, tokens
+        found = [np.arange(len(bunch)) * self.width + _INTERCEPT]
         for n in range(1, self.ngram_words + 1):
             if n > 1:
                 grams = mix(grams[:-1]) + tokens[n - 1 :]
-            found.append((grams >> (64 - self.hash_bits)).astype(np.int32) + _FIRST_NGRAM)
-            found.append(np.full(np.count_nonzero(grams[n:] == grams[:-n]), _ECHO, np.int32))
-        ordered = np.sort(np.concatenate(found))
-        firsts = run_starts(ordered)
-        values = (np.append(firsts[1:], len(ordered)) - firsts).astype(float)
-        values[1:] /= np.sqrt(np.square(values[1:]).sum())
-        values[0] = _INTERCEPT_VALUE
-        return ordered[firsts], values
+            cells = rows[n - 1 :] + (grams >> (64 - self.hash_bits)).view(np.int64) + _FIRST_NGRAM
+            found.append(cells[_in_one_text(owners, n)])
+            found.append(rows[2 * n - 1 :][(grams[n:] == grams[:-n]) & _in_one_text(owners, 2 * n)] + _ECHO)
+
+        cells, counts = np.unique(np.concatenate(found), return_counts=True)
+        row = cells // self.width
+        starts = run_starts(row)
+        counts[starts] = 0
+        values = counts / np.sqrt(np.add.reduceat(counts**2, starts).clip(1))[row]
+        values[starts] = _INTERCEPT_VALUE
+        return starts, cells - row * self.width, values
 
     def weights(self, sums: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The regularised leader, given the adjusted sums of the gradients so far and the sums of their squares."""
@@ -66,15 +77,39 @@ class QualitySettings:
 
     def update(self, state: np.ndarray, indices: np.ndarray, values: np.ndarray, label: int) -> None:
         """Learn from one example, in place. ``state`` has the two rows that :meth:`weights` takes."""
-        sums, squares = state[:, indices]
+        sums, squares = state.take(indices, axis=1)
         weights = self.weights(sums, squares)
-        gradient = (_probability(weights, values) - label) * values
+        gradient = (_probability((weights * values).sum()) - label) * values
         pull = (np.sqrt(squares + gradient**2) - np.sqrt(squares)) / self.alpha
-        state[:, indices] = sums + gradient - pull * weights, squares + gradient**2
+        state[0].put(indices, sums + gradient - pull * weights)
+        state[1].put(indices, squares + gradient**2)
+
+
+def _tokens(bunch: Sequence[bytes], hasher: SpanHasher) -> tuple[np.ndarray, np.ndarray]:
+    """For each token of some texts, the number of its text and its hash. A to Z are lower-cased."""
+    places, hashes, offset = [], [], -1
+    for part in slices_between_words(b" ".join(bunch)):
+        padded = b" %b " % part.lower()
+        kinds = np.frombuffer(padded.translate(_KINDS), np.uint8)
+        edges = np.flatnonzero((kinds[1:] != kinds[:-1]) | (kinds[1:] == _LINE_END)) + 1
+        opening = np.flatnonzero(kinds[edges] != _SPACE)
+        starts, ends = edges[opening], edges[opening + 1]
+        # Zero bytes add nothing to a polynomial, so the length goes into the hash as well.
+        hashes.append(mix(hasher(np.frombuffer(padded, np.uint8), starts, ends) + (ends - starts).view(np.uint64)))
+        places.append(starts + offset)
+        offset += len(part)
+    bounds = np.searchsorted(np.concatenate(places), np.cumsum([len(text) + 1 for text in bunch]))
+    return np.repeat(np.arange(len(bunch)), np.diff(bounds, prepend=0)), np.concatenate(hashes)
 
 
-def _probability(weights: np.ndarray, values: np.ndarray) -> float:
-    return 0.5 + 0.5 * float(np.tanh((weights * values).sum() / 2))
+def _in_one_text(owners: np.ndarray, count: int) -> np.ndarray:
+    """Whether each run of ``count`` consecutive tokens lies within one text."""
+    last = owners[count - 1 :]
+    return owners[: len(last)] == last
+
+
+def _probability(margin: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(margin / 2)
 
 
 @dataclass(frozen=True)
@@ -101,16 +136,18 @@ class QualityModel:
         """
 
         @F.arrow_udf("indices array<int>, values array<float>")
-        def featurise(column: pa.Array) -> pa.Array:
-            indices, values = zip(*map(settings.features, column.to_pylist()))
-            columns = [pa.array(indices, pa.list_(pa.int32())), pa.array(values).cast(pa.list_(pa.float32()))]
-            return pa.StructArray.from_arrays(columns, ["indices", "values"])
+        def featurise(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for starts, indices, values in _matrices(columns, settings):
+                bounds = np.append(starts, len(indices)).astype(np.int32)
+                parts = indices.astype(np.int32), values.astype(np.float32)
+                lists = [pa.ListArray.from_arrays(bounds, part) for part in parts]
+                yield pa.StructArray.from_arrays(lists, ["indices", "values"])
 
         training = labelled_texts(documents, labels, label_column, settings.max_training_rows, id_column, text_column)
         vectors = training.withColumn("vector", featurise(F.col("text").cast("binary")))
         examples = store(vectors.select(F.xxhash64("text", "label").alias("key"), "label", "vector.*"), "examples")
 
-        state = np.zeros((2, _FIRST_NGRAM + (1 << settings.hash_bits)))
+        state = np.zeros((2, settings.width))
         for epoch in range(settings.epochs):
             state = state + _mean_change(examples, state, epoch, settings)
         return cls(settings, settings.weights(*state))
@@ -122,14 +159,19 @@ class QualityModel:
         """
 
         @F.arrow_udf("double")
-        def probability(column: pa.Array) -> pa.Array:
-            vectors = (self.settings.features(text.as_py()) for text in column)
-            return pa.array([_probability(self.weights[indices], values) for indices, values in vectors], pa.float64())
+        def probability(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for starts, indices, values in _matrices(columns, self.settings):
+                yield pa.array(_probability(np.add.reduceat(self.weights[indices] * values, starts)))
 
         rows = texts(documents, id_column, text_column)
         return rows.select(F.col("id").alias(id_column), probability(F.col("text").cast("binary")).alias("score"))
 
 
+def _matrices(columns: Iterator[pa.Array], settings: QualitySettings) -> Iterator[tuple[np.ndarray, ...]]:
+    hasher = SpanHasher()
+    return (settings.features(bunch, hasher) for column in columns for bunch in bunches(column))
+
+
 def _mean_change(examples: DataFrame, state: np.ndarray, epoch: int, settings: QualitySettings) -> np.ndarray:
     """Run one epoch, a task for each learner. Changes are summed as decimals, so their order does not matter."""
     turn = F.xxhash64("key", F.lit(epoch))

@@ -2,10 +2,15 @@
 
 import math
 import random
+import re
+from collections import Counter
 
 import numpy as np
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pytest import approx
 
+from rostrum.llm.batches import SpanHasher
 from rostrum.llm.inputs import labelled_texts
 from rostrum.llm.quality import QualityModel, QualitySettings
 from tests.comparing import rows
@@ -23,6 +28,34 @@ def labelled(seed, count):
         yield number, junk[number % 12] if number % 12 < 3 else " ".join(words), int(number % 12 >= 3)
 
 
+def ngram_counts(text):
+    tokens = re.findall(rb"[\w\x80-\xff]+|[^\w\x80-\xff\s]+|\n", text.lower())
+    counts = Counter()
+    for n in (1, 2, 3):
+        grams = [tuple(tokens[at : at + n]) for at in range(len(tokens) - n + 1)]
+        counts.update(grams + ["echo" for gram, following in zip(grams, grams[n:]) if gram == following])
+    return counts
+
+
+def assert_features_are_ngram_counts(bunch):
+    wide = QualitySettings(ngram_words=3, hash_bits=50)
+    starts, indices, values = wide.features(bunch, SpanHasher())
+    for text, *row in zip(bunch, np.split(indices, starts[1:]), np.split(values, starts[1:]), strict=True):
+        counts = sorted(ngram_counts(text).values())
+        assert sorted(row[1][1:]) == approx([count / math.hypot(*counts) for count in counts])
+        assert np.array_equal(row, wide.features([text], SpanHasher())[1:])
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.text("aAb é,!\n\t\0", max_size=25).map(str.encode), min_size=1, max_size=6))
+def test_a_text_has_its_own_ngram_counts_whatever_texts_lie_beside_it(bunch):
+    assert_features_are_ngram_counts(bunch)
+
+
+def test_ngrams_span_the_slices_of_a_long_text():
+    assert_features_are_ngram_counts([b"one", b"one two,\nthree three " * 30_000, b"", b"three"])
+
+
 def test_updates_are_those_of_ftrl_proximal():
     rng, constants = random.Random(15), QualitySettings(alpha=0.5, beta=1.0, l1=0.3, l2=0.1)
     state, z, n = np.zeros((2, 6)), [0.0] * 6, [0.0] * 6
