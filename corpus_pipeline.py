@@ -28,10 +28,17 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of near copies. All texts without words are one group."""
+    """Keep one row, that with the smallest id, of each group of near copies.
+
+    All texts without words are one group. Of rows that share an id one stays, and only they are shuffled for that.
+    """
     groups = near_duplicate_groups(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
-    firsts = groups.where(F.col("doc_id") == F.col("component_id")).select("component_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(firsts, docs["doc_id"] == firsts["component_id"], "left_semi")
+    is_first = F.bool_or(F.col("doc_id") == F.col("component_id")).alias("is_first")
+    by_id = groups.groupBy("doc_id").agg(is_first, F.count("*").alias("copies"))
+    duplicates = store(by_id.where("NOT is_first OR copies > 1"), "duplicates")
+    repeated = duplicates.where("is_first").select("doc_id")
+    once = docs.join(broadcast_if_small(repeated), docs["doc_id"] == repeated["doc_id"], "left_semi")
+    return _without(docs, duplicates).union(once.dropDuplicates(["doc_id"]))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
