@@ -70,6 +70,15 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, planted
     assert {shard for *_, shard in manifest} == set(range(40))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_one_row_stays_of_more_copies_than_can_be_broadcast(spark, planted_dir):
+    rng = random.Random(22)
+    texts = [prose(rng, 40) for _ in range(4)]
+    corpus = [(n, texts[n % 3]) for n in range(300)] + [(0, texts[0]), (7, texts[1]), *[(300, texts[3])] * 3]
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents(spark, corpus), planted_dir)
+    assert sorted(rows(kept.select("doc_id", "text"))) == list(zip([0, 1, 2, 300], texts))
+
+
 def test_an_empty_corpus_passes_through_every_stage(spark, planted_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         jobs.read(spark, planted_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
