@@ -26,6 +26,8 @@ _KINDS = bytes(re.match(rb"(\n)|(\s)|([\w\x80-\xff])|(.)", bytes([byte])).lastin
 # The features that are no hashed n-gram: the intercept, and the n-grams that repeat the one just before them.
 _INTERCEPT, _ECHO, _FIRST_NGRAM = 0, 1, 2
 _INTERCEPT_VALUE = 0.2
+# Learners report their changes as whole multiples of this, so the order in which they are summed does not matter.
+_CHANGE_UNIT = 2.0**-30
 
 
 @dataclass(frozen=True)
@@ -173,19 +175,19 @@ def _matrices(columns: Iterator[pa.Array], settings: QualitySettings) -> Iterato
 
 
 def _mean_change(examples: DataFrame, state: np.ndarray, epoch: int, settings: QualitySettings) -> np.ndarray:
-    """Run one epoch, a task for each learner. Changes are summed as decimals, so their order does not matter."""
+    """Run one epoch, a task for each learner, and average how their states changed."""
     turn = F.xxhash64("key", F.lit(epoch))
     changes = (
         examples.repartitionById(settings.learners, F.pmod(turn, F.lit(settings.learners)).cast("int"))
         .sortWithinPartitions(turn)
-        .mapInArrow(partial(_learn, start=state, settings=settings), "index long, sums double, squares double")
+        .mapInArrow(partial(_learn, start=state, settings=settings), "index long, sums long, squares long")
         .groupBy("index")
-        .agg(*(F.sum(F.col(name).cast("decimal(18, 9)")).cast("double").alias(name) for name in ("sums", "squares")))
+        .agg(*(F.sum(name).alias(name) for name in ("sums", "squares")))
     )
     indices, sums, squares = (column.to_numpy() for column in store(changes, "changes").toArrow().columns)
     mean = np.zeros_like(state)
     mean[:, indices] = sums, squares
-    return mean / settings.learners
+    return mean * _CHANGE_UNIT / settings.learners
 
 
 def _learn(batches: Iterator[pa.RecordBatch], start: np.ndarray, settings: QualitySettings) -> Iterator[pa.RecordBatch]:
@@ -195,5 +197,5 @@ def _learn(batches: Iterator[pa.RecordBatch], start: np.ndarray, settings: Quali
         for label, indices, values in zip(batch["label"].to_pylist(), batch["indices"], batch["values"]):
             settings.update(state, indices.values.to_numpy(), values.values.to_numpy(), label)
     changed = np.flatnonzero((state != start).any(axis=0))
-    sums, squares = (state - start)[:, changed]
+    sums, squares = np.rint((state - start)[:, changed] / _CHANGE_UNIT).astype(np.int64)
     yield pa.record_batch({"index": changed, "sums": sums, "squares": squares})
