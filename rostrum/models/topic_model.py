@@ -1,35 +1,38 @@
 """Latent Dirichlet allocation over weighted documents."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import groupby
 
 import numpy as np
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.functions.arrays import listed
 from rostrum.functions.vectors import ml_indices, ml_values, to_ml_vector
+from rostrum.models import topic_inference as inference
 from rostrum.models.concurrent import releasing_caches
+from rostrum.models.topic_fitting import Topics, fit_em, fit_online
 from rostrum.models.vectorizer import Vectorizer
+from rostrum.operators.reports import small_table
+from rostrum.sources.files import matching_paths
 from rostrum.workspace import materialize
 
 _MIN_ENTRIES_PER_PARTITION = 20_000
 _MAX_ENTRIES_PER_PARTITION = 2_000_000
 
-# MLlib's default offset suits thousands of iterations; after a few dozen the random start would still show.
-_LEARNING_OFFSET = 1.0
+_OPTIMIZERS = {"em": fit_em, "online": fit_online}
+_SAVED_TOPICS = "topic int, weights array<double>, document_prior double, term_prior double"
 
 
 @dataclass(frozen=True)
 class TopicSettings:
     """How topics are fitted and described.
 
-    The ``optimizer`` is MLlib's ``em``, which shuffles a vector per document in every iteration, or its
-    variational ``online``, which shuffles none. Both learn from the whole corpus.
+    The ``optimizer`` is ``em``, or the variational ``online``, whose iterations cost more and whose mixtures are
+    sharper. Both learn from every document in every iteration, and neither shuffles documents while it iterates.
     """
 
     topics: int = 10
@@ -90,7 +93,7 @@ class TopicModel:
     """A fitted model together with the vocabulary and weights that it was fitted on."""
 
     vectorizer: Vectorizer
-    lda: LocalLDAModel
+    topics: Topics
 
     @classmethod
     def fit(cls, corpus: WeightedCorpus, settings: TopicSettings = DEFAULT_TOPICS, share: float = 1.0) -> "TopicModel":
@@ -100,27 +103,32 @@ class TopicModel:
         """
         if not corpus.entries:
             raise ValueError("Topics need at least one document with a positive weight.")
+        if (optimize := _OPTIMIZERS.get(settings.optimizer.lower())) is None:
+            raise ValueError(f"The optimizer must be one of {sorted(_OPTIMIZERS)}, not {settings.optimizer!r}.")
+        if settings.topics < 2:
+            raise ValueError("A model needs at least two topics.")
+        documents, shape = _entries(_laid_out(corpus, share)), (len(corpus.vectorizer.weighty.terms), settings.topics)
         with releasing_caches(corpus.rows.sparkSession):
-            lda = LDA(
-                k=settings.topics,
-                maxIter=settings.iterations,
-                optimizer=settings.optimizer,
-                subsamplingRate=1.0,
-                learningOffset=_LEARNING_OFFSET,
-                seed=settings.seed,
-            ).fit(_as_features(_laid_out(corpus, share)))
-            return cls(corpus.vectorizer, (lda.toLocal() if lda.isDistributed() else lda).setSeed(settings.seed))
+            return cls(corpus.vectorizer, optimize(documents, shape, settings.iterations, settings.seed))
 
     def save(self, path: str) -> None:
         """Write the model to a new folder."""
-        self.vectorizer.table(SparkSession.active()).coalesce(1).write.parquet(f"{path}/vocabulary")
-        self.lda.save(f"{path}/topics")
+        spark, (weights, priors, term_prior) = SparkSession.active(), self.topics
+        rows = [(topic, weights[:, topic].tolist(), prior, term_prior) for topic, prior in enumerate(priors.tolist())]
+        self.vectorizer.table(spark).coalesce(1).write.parquet(f"{path}/vocabulary")
+        small_table(spark, rows, _SAVED_TOPICS).coalesce(1).write.parquet(f"{path}/topics")
 
     @classmethod
     def load(cls, path: str) -> "TopicModel":
-        """Read a saved model."""
-        vocabulary = SparkSession.active().read.parquet(f"{path}/vocabulary")
-        return cls(Vectorizer.from_table(vocabulary), LocalLDAModel.load(f"{path}/topics"))
+        """Read a saved model. Its topics may also be in MLlib's format."""
+        spark = SparkSession.active()
+        vectorizer = Vectorizer.from_table(spark.read.parquet(f"{path}/vocabulary"))
+        if matching_paths(spark, f"{path}/topics/metadata"):
+            saved = spark.read.parquet(f"{path}/topics/data").first()
+            weights, priors = saved.topicsMatrix.toArray(), saved.docConcentration.toArray()
+            return cls(vectorizer, Topics(weights, priors, saved.topicConcentration))
+        _, weights, priors, term_priors = zip(*sorted(spark.read.parquet(f"{path}/topics").collect()), strict=True)
+        return cls(vectorizer, Topics(np.column_stack(weights), np.array(priors), term_priors[0]))
 
     def terms(self) -> list[str]:
         """The terms that weigh something, in the order of the rows of :meth:`term_topic_weights`."""
@@ -128,7 +136,7 @@ class TopicModel:
 
     def term_topic_weights(self) -> np.ndarray:
         """How much of each term's weight the fit gave to each topic."""
-        return self.lda.topicsMatrix().toArray()
+        return self.topics.weights.copy()
 
     def top_terms(self, words: int) -> list[Row]:
         """Each topic's heaviest terms, as ``topic``, ``rank``, ``term`` and its probability ``weight``.
@@ -150,7 +158,9 @@ class TopicModel:
 
     def bounds(self, corpus: WeightedCorpus) -> tuple[float, float]:
         """The variational lower bound on a corpus's log-likelihood, and the upper one on its log-perplexity."""
-        log_likelihood = self.lda.logLikelihood(_as_features(corpus.rows))
+        weights, _, term_prior = self.topics
+        charge = inference.divergence(weights.T, np.full(len(weights), term_prior))
+        log_likelihood = self.held_out_bounds(corpus)[0] - charge
         return log_likelihood, -log_likelihood / corpus.weight
 
     def held_out_bounds(self, corpus: WeightedCorpus) -> tuple[float, float]:
@@ -159,14 +169,29 @@ class TopicModel:
         The full bound also charges for the topics themselves, which is all that it holds for no documents.
         On a small held-out set that charge would always favour the model with the fewest topics.
         """
-        documents = _as_features(corpus.rows)
-        log_likelihood = self.lda.logLikelihood(documents) - self.lda.logLikelihood(documents.limit(0))
+        topics, prior = self.topics.likelihoods(), self.topics.document_prior
+
+        def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (block for batch in batches for block in inference.blocks(*batch.columns, len(prior)))
+            yield pa.record_batch({"bound": [math.fsum(inference.documents_bound(b, topics, prior) for b in blocks)]})
+
+        log_likelihood = _entries(corpus.rows).mapInArrow(bound, "bound double").agg(F.sum("bound")).first()[0] or 0.0
         return log_likelihood, -log_likelihood / corpus.weight
 
     def mixtures(self, weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per document and ``topic``, with its ``share``: all 0 for a document without weight."""
-        shares = F.posexplode(vector_to_array("topicDistribution")).alias("topic", "share")
-        return self.lda.transform(_as_features(weighted)).select(*keys, shares)
+        topics, prior = self.topics.likelihoods(), self.topics.document_prior
+
+        @F.arrow_udf("array<double>")
+        def mixture(ids: pa.Array, values: pa.Array) -> pa.Array:
+            shares = np.zeros((len(ids), len(prior)))
+            for block in inference.blocks(ids, values, len(prior)):
+                posteriors = inference.posteriors(block, topics, prior)
+                shares[block[0]] = posteriors / posteriors.sum(axis=1, keepdims=True)
+            return pa.ListArray.from_arrays(np.arange(0, shares.size + 1, len(prior)), shares.ravel())
+
+        shares = F.posexplode_outer(mixture(ml_indices("weights"), ml_values("weights"))).alias("topic", "share")
+        return weighted.select(*keys, shares)
 
 
 def heaviest_terms(term_topic_weights: np.ndarray, terms: Sequence[str], words: int) -> list[Row]:
@@ -179,8 +204,8 @@ def heaviest_terms(term_topic_weights: np.ndarray, terms: Sequence[str], words:
     ]
 
 
-def _as_features(weighted: DataFrame) -> DataFrame:
-    return weighted.withColumnRenamed("weights", "features")
+def _entries(weighted: DataFrame) -> DataFrame:
+    return weighted.select(ml_indices("weights").alias("ids"), ml_values("weights").alias("values"))
 
 
 def _laid_out(corpus: WeightedCorpus, share: float) -> DataFrame:
