@@ -122,7 +122,7 @@ def _evidence(blocks: list[Block], topics: Broadcast, prior: np.ndarray) -> np.n
     """By topic: a row with each term's weight, one with the documents' summed log shares, one with their number."""
     sums = np.zeros((len(topics.value) + 2, len(prior)))
     for block in blocks:
-        log_shares = inference.expected_logs(inference.posteriors(block, topics.value, prior))
+        log_shares = inference.expected_logs(inference.accelerated_posteriors(block, topics.value, prior))
         sums[:-2] += inference.weight_by_term(block, topics.value, np.exp(log_shares))[1]
         sums[-2] += log_shares.sum(axis=0)
         sums[-1] += len(log_shares)

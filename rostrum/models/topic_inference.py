@@ -12,6 +12,12 @@ _TOLERANCE = 1e-3
 _TINY = 1e-100
 # Settled documents are taken out of a block once no more than this share of it is still moving.
 _WORTH_SHRINKING = 0.7
+# Leaps need not converge, so after this many only plain updates follow, which do.
+_LEAPS = 100
+_LONGEST_LEAP = 64
+# Single precision resolves the tolerance for documents up to this weight, and holds the square of the floor.
+_SINGLE_PRECISION_WEIGHT = 2000
+_FLOOR = 1e-15
 
 # Documents of about one length: their rows in the input, and a matrix each of their terms and weights, padded with
 # weight 0. A plain tuple can be read from the cache by executors that have no copy of this package.
@@ -65,6 +71,31 @@ def posteriors(block: Block, topics: np.ndarray, prior: np.ndarray) -> np.ndarra
     return _settle(refine, topics.take(terms, axis=0), weights)
 
 
+def accelerated_posteriors(block: Block, topics: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """:func:`posteriors` to the same tolerance, with a leap ahead after every two updates.
+
+    The leaps are those of SQUAREM (Varadhan and Roland, 2008). Where several mixtures are stable, they may
+    lead to another one than plain updates do.
+    """
+    _, terms, weights = block
+    kind = np.float32 if weights.sum(axis=1).max() <= _SINGLE_PRECISION_WEIGHT else np.float64
+    relative = np.maximum(topics / (topics.max(axis=1, keepdims=True) + _TINY), _FLOOR).astype(kind)
+    prior, ones = prior.astype(kind), np.ones(len(prior), kind)
+
+    def refine(turn: int, current: np.ndarray, likelihoods: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, ...]:
+        once = divide(likelihoods, weights, exp_digamma(current) + _FLOOR)[0] + prior
+        twice = divide(likelihoods, weights, exp_digamma(once) + _FLOOR)[0] + prior
+        first, second = once - current, twice - once
+        if turn >= _LEAPS:
+            return twice, second, twice
+        bend = second - first
+        reach = np.sqrt((first * first) @ ones / ((bend * bend) @ ones + _FLOOR)).clip(1, _LONGEST_LEAP)[:, None]
+        # A topic that a leap emptied could never come back.
+        return twice, second, np.maximum(current + reach * (2 * first + reach * bend), 0.25 * twice + 0.75 * prior)
+
+    return _settle(refine, relative.take(terms, axis=0), weights.astype(kind))
+
+
 def _settle(refine: Callable[..., tuple[np.ndarray, ...]], likelihoods: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Repeat ``refine``, which gives new parameters, their last change and where to go on, until each has settled."""
     documents, _, topics = likelihoods.shape

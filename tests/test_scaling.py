@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from rostrum.analyses.terms import text_documents
-from rostrum.models import topic_model
+from rostrum.models import topic_inference, topic_model
 from rostrum.models.topic_model import ONLINE_TOPICS, TopicModel, TopicSettings, WeightedCorpus
 from rostrum.models.vectorizer import Vectorizer
 from tests.comparing import rows
@@ -69,3 +69,18 @@ def test_an_online_iteration_learns_from_every_document_exactly_once(corpus):
     rate = 2**-0.51
     learnt = (after - (1 - rate) * start) / rate - 1 / ONLINE_TOPICS.topics
     assert learnt.sum(axis=1) == approx(sum(row.weights.toArray() for row in corpus.rows.collect()))
+
+
+def test_leaps_settle_mixtures_as_well_as_plain_updates_in_under_half_the_work(monkeypatch):
+    rng, prior, divide, updates = np.random.default_rng(0), np.full(10, 0.1), topic_inference.divide, []
+    topics, terms, weights = rng.gamma(100, 0.01, (500, 10)), rng.integers(0, 500, (99, 32)), rng.gamma(4, 1, (99, 32))
+    monkeypatch.setattr(topic_inference, "divide", lambda *given: updates.append(len(given[0])) or divide(*given))
+    work = []
+    for settle in (topic_inference.posteriors, topic_inference.accelerated_posteriors):
+        updates.clear()
+        mixtures = settle((np.arange(99), terms, weights), topics, prior)
+        work.append(sum(updates))
+        again = divide(topics[terms], weights, topic_inference.exp_digamma(mixtures))[0] + prior
+        assert np.abs(again - mixtures).mean() < 1e-3
+        assert mixtures.sum(axis=1) == approx(weights.sum(axis=1) + 1, rel=1e-5)
+    assert work[1] < work[0] / 2
