@@ -1,5 +1,6 @@
 """What a task holds, and what is shuffled, must not grow with the corpus or with the iterations."""
 
+import re
 import uuid
 from contextlib import contextmanager
 from dataclasses import replace
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from rostrum.analyses.terms import text_documents
+from rostrum.cli import JOBS
 from rostrum.models import topic_inference, topic_model
 from rostrum.models.topic_model import ONLINE_TOPICS, TopicModel, TopicSettings, WeightedCorpus
 from rostrum.models.vectorizer import Vectorizer
+from rostrum.session import changed_settings
 from tests.comparing import rows
 from tests.parliament import frame, planted_speeches
 
@@ -84,3 +87,21 @@ def test_leaps_settle_mixtures_as_well_as_plain_updates_in_under_half_the_work(m
         assert np.abs(again - mixtures).mean() < 1e-3
         assert mixtures.sum(axis=1) == approx(weights.sum(axis=1) + 1, rel=1e-5)
     assert work[1] < work[0] / 2
+
+
+def partitions_by(key, spark, data_dir, name, capsys):
+    """The partitions of a job's shuffles by a key, under a text budget and under half of it."""
+    counts = []
+    for budget in (1200, 600):
+        with changed_settings(spark, {"spark.rostrum.taskTextBytes": budget}):
+            job = JOBS[name](spark, data_dir)
+            capsys.readouterr()
+            job.explain()
+        found = re.findall(rf"hashpartitioning\([^)]*\b{key}#\w+, (\d+)\)", capsys.readouterr().out)
+        counts.append(min(map(int, found)))
+    return counts
+
+
+def test_raw_keywords_are_sorted_in_partitions_that_follow_the_text(spark, awkward_dir, capsys):
+    few, many = partitions_by("speech_id", spark, awkward_dir, "raw_speech_keywords_yake", capsys)
+    assert few < many
