@@ -15,6 +15,7 @@ from pytest import approx
 from rostrum.analyses.terms import text_documents
 from rostrum.cli import JOBS
 from rostrum.models import topic_inference, topic_model
+from rostrum.models.classifier import ForestSettings, TrainingSet
 from rostrum.models.topic_model import ONLINE_TOPICS, TopicModel, TopicSettings, WeightedCorpus
 from rostrum.models.vectorizer import Vectorizer
 from rostrum.session import changed_settings
@@ -105,3 +106,11 @@ def partitions_by(key, spark, data_dir, name, capsys):
 def test_raw_keywords_are_sorted_in_partitions_that_follow_the_text(spark, awkward_dir, capsys):
     few, many = partitions_by("speech_id", spark, awkward_dir, "raw_speech_keywords_yake", capsys)
     assert few < many
+
+
+def test_no_task_holds_more_training_rows_than_its_budget_allows(spark):
+    row_bytes = 4 * 49
+    speeches, settings = frame(spark, SPEECHES).coalesce(1), ForestSettings(task_bytes=20 * row_bytes)
+    examples = TrainingSet.prepare(speeches, settings=settings).examples
+    assert max(size for _, size in rows(examples.groupBy(F.spark_partition_id()).count())) <= 30
+    assert sorted(rows(examples.select("speech_id"))) == [(row["speech_id"],) for row in SPEECHES]
