@@ -1,6 +1,7 @@
 """What a task holds, and what is shuffled, must not grow with the corpus or with the iterations."""
 
 import re
+import threading
 import uuid
 from contextlib import contextmanager
 from dataclasses import replace
@@ -12,6 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 from pytest import approx
 
+from rostrum.analyses import party
 from rostrum.analyses.terms import text_documents
 from rostrum.cli import JOBS
 from rostrum.models import topic_inference, topic_model
@@ -114,3 +116,11 @@ def test_no_task_holds_more_training_rows_than_its_budget_allows(spark):
     examples = TrainingSet.prepare(speeches, settings=settings).examples
     assert max(size for _, size in rows(examples.groupBy(F.spark_partition_id()).count())) <= 30
     assert sorted(rows(examples.select("speech_id"))) == [(row["speech_id"],) for row in SPEECHES]
+
+
+def test_large_forests_grow_one_after_another(spark, monkeypatch):
+    fit, threads = TrainingSet.fit, set()
+    monkeypatch.setattr(TrainingSet, "fit", lambda *given: threads.add(threading.get_ident()) or fit(*given))
+    settings = ForestSettings(trees=2, task_bytes=16_000 // spark.sparkContext.defaultParallelism)
+    found = party.tune_depth(frame(spark, SPEECHES), (1, 2), categories=(), settings=settings)
+    assert [row[0] for row in rows(found)] == [1, 2] and len(threads) == 1
