@@ -110,6 +110,11 @@ def test_raw_keywords_are_sorted_in_partitions_that_follow_the_text(spark, awkwa
     assert few < many
 
 
+def test_cleaned_keywords_are_sorted_in_partitions_that_follow_the_text(spark, awkward_dir, capsys):
+    few, many = partitions_by("speech_id", spark, awkward_dir, "speech_keywords_yake", capsys)
+    assert few < many
+
+
 def test_no_task_holds_more_training_rows_than_its_budget_allows(spark):
     row_bytes = 4 * 49
     speeches, settings = frame(spark, SPEECHES).coalesce(1), ForestSettings(task_bytes=20 * row_bytes)
