@@ -115,6 +115,12 @@ def test_cleaned_keywords_are_sorted_in_partitions_that_follow_the_text(spark, a
     assert few < many
 
 
+@pytest.mark.parametrize("name", ["slice_keywords_yake", "contrast_keywords_yake", "contrast_keywords"])
+def test_slice_keywords_are_sorted_in_partitions_that_follow_the_text(spark, awkward_dir, capsys, name):
+    few, many = partitions_by("speech_id", spark, awkward_dir, name, capsys)
+    assert few < many
+
+
 def test_no_task_holds_more_training_rows_than_its_budget_allows(spark):
     row_bytes = 4 * 49
     speeches, settings = frame(spark, SPEECHES).coalesce(1), ForestSettings(task_bytes=20 * row_bytes)
