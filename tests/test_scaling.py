@@ -23,6 +23,7 @@ from rostrum.models.vectorizer import Vectorizer
 from rostrum.session import changed_settings
 from tests.comparing import rows
 from tests.parliament import frame, planted_speeches
+from tests.test_plans import final_plan
 
 SPEECHES = planted_speeches(200)
 
@@ -135,3 +136,9 @@ def test_large_forests_grow_one_after_another(spark, monkeypatch):
     settings = ForestSettings(trees=2, task_bytes=16_000 // spark.sparkContext.defaultParallelism)
     found = party.tune_depth(frame(spark, SPEECHES), (1, 2), categories=(), settings=settings)
     assert [row[0] for row in rows(found)] == [1, 2] and len(threads) == 1
+
+
+def test_phrase_spread_is_counted_in_partitions_that_follow_the_text(spark, awkward_dir, capsys):
+    few, many = partitions_by("phrase", spark, awkward_dir, "phrase_spread", capsys)
+    assert few < many
+    assert final_plan(JOBS["phrase_spread"](spark, awkward_dir), capsys).count("hashpartitioning(phrase") == 1
