@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from rostrum.operators.components import connected_components
 from rostrum.operators.joins import join_in_blocks, join_lookup
 from rostrum.operators.profiles import Profiles
 from rostrum.operators.tiles import Tile, compare_in_tiles
+from rostrum.session import TILE_ROWS, setting
 from rostrum.workspace import materialize
 
 _BAND = ("band", "band_hash")
@@ -25,19 +27,18 @@ def jaccard_pairs(profiles: Profiles, threshold: float, is_early: Column | None
     """The unordered pairs of non-empty profiles whose term sets are at a Jaccard ``distance`` below a threshold.
 
     Equal sets are searched as one. Sets are compared only if they share a band of their MinHash signatures, which
-    all but one in a million true pairs do. Only ids are banded; a candidate pair then fetches its two sets, once.
+    all but one in a million true pairs do. Only ids are banded, and no candidate pair ever carries its sets.
     Given ``is_early``, which holds for the profiles up to some key, only those are matched with the others.
     """
     keys, terms = profiles.keys, F.map_keys("vector")
-    members = _banded_sets(profiles, threshold).withColumns({"terms": terms, "set": F.md5(F.to_json(terms))})
-    members = materialize(members.drop("vector"))
+    members = _banded_sets(profiles, threshold).withColumns({"terms": terms, "digest": F.md5(F.to_json(terms))})
+    members = materialize(members.drop("vector").withColumn("profile", F.monotonically_increasing_id()))
+    numbers = members.groupBy("digest").agg(F.min("profile").alias("set"), F.count("*").alias("copies"))
+    members = join_lookup(members, numbers, ["digest"], "copies")
     sides = (members, members) if is_early is None else (members.where(is_early), members.where(~is_early))
 
     pairs = band_candidates(*sides, "set_a <= set_b" if is_early is None else "true")
-    sets = members.select("set", "terms").dropDuplicates(["set"])
-    for side in "ab":
-        pairs = pairs.join(sets.toDF(f"set_{side}", f"terms_{side}"), f"set_{side}")
-    pairs = pairs.select("set_a", "set_b", _jaccard_distance("terms_a", "terms_b").alias("distance"))
+    pairs = _with_distances(pairs, materialize(members.where("profile = set").select("set", _bitmap("terms"))))
     pairs = pairs.where(F.col("distance") < threshold - _ROUNDING)
 
     for side, owners in zip("ab", sides, strict=True):
@@ -48,6 +49,47 @@ def jaccard_pairs(profiles: Profiles, threshold: float, is_early: Column | None
     return _in_key_order(once.select(*(f"{key}_{side}" for side in "ab" for key in keys), "distance"), keys)
 
 
+def _bitmap(terms: str) -> Column:
+    """A non-empty set of term ids as ``bits``, in whole 64-bit words."""
+
+    @F.arrow_udf("binary")
+    def pack(sets: pa.Array) -> pa.Array:
+        flags = (np.bincount(ids, minlength=(ids.max() | 63) + 1) for ids in (row.values.to_numpy() for row in sets))
+        return pa.array([np.packbits(held).tobytes() for held in flags], pa.binary())
+
+    return pack(terms).alias("bits")
+
+
+def _with_distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the Jaccard ``distance`` to pairs of ``set_a`` and ``set_b``, given each ``set`` with its ``bits``.
+
+    The sets are cut into blocks. The pairs between two blocks form a tile, to which each set in them travels once.
+    """
+    blocks = sets.count() // setting(sets.sparkSession, TILE_ROWS) + 1
+    down, across = (F.pmod(F.xxhash64(side), F.lit(blocks)) for side in ("set_a", "set_b"))
+    ends = F.expr("stack(2, set_a, set_b, set_b, NULL) AS (set, partner)")
+
+    def measure(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("set")
+        ids, bitmaps, partners = rows["set"].to_numpy(), rows["bits"].to_pylist(), rows["partners"].combine_chunks()
+        width = max(map(len, bitmaps))
+        words = np.frombuffer(b"".join(bits.ljust(width, b"\0") for bits in bitmaps), np.uint64).reshape(len(ids), -1)
+        a, b = partners.value_parent_indices().to_numpy(), np.searchsorted(ids, partners.flatten())
+        met = zip(words, np.split(b, np.cumsum(partners.value_lengths())[:-1]), strict=True)
+        shared = np.concatenate([np.bitwise_count(own & words[others]).sum(axis=1) for own, others in met])
+        sizes = np.bitwise_count(words).sum(axis=1)
+        return pa.table({"set_a": ids[a], "set_b": ids[b], "distance": 1 - shared / (sizes[a] + sizes[b] - shared)})
+
+    return (
+        pairs.select((down * blocks + across).alias("tile"), ends)
+        .groupBy("tile", "set")
+        .agg(F.collect_list("partner").alias("partners"))
+        .join(sets, "set")
+        .groupBy("tile")
+        .applyInArrow(measure, "set_a bigint, set_b bigint, distance double")
+    )
+
+
 def _jaccard_distance(a: str, b: str) -> Column:
     return 1 - F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 

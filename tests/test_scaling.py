@@ -20,8 +20,11 @@ from rostrum.models import topic_inference, topic_model
 from rostrum.models.classifier import ForestSettings, TrainingSet
 from rostrum.models.topic_model import ONLINE_TOPICS, TopicModel, TopicSettings, WeightedCorpus
 from rostrum.models.vectorizer import Vectorizer
+from rostrum.operators import near_pairs
+from rostrum.operators.profiles import Profiles
 from rostrum.session import changed_settings
-from tests.comparing import rows
+from tests import brute_force
+from tests.comparing import assert_same_rows, rows
 from tests.parliament import frame, planted_speeches
 from tests.test_plans import final_plan
 
@@ -142,3 +145,14 @@ def test_phrase_spread_is_counted_in_partitions_that_follow_the_text(spark, awkw
     few, many = partitions_by("phrase", spark, awkward_dir, "phrase_spread", capsys)
     assert few < many
     assert final_plan(JOBS["phrase_spread"](spark, awkward_dir), capsys).count("hashpartitioning(phrase") == 1
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_candidate_pairs_are_measured_without_carrying_their_sets(spark, capsys):
+    pairs = near_pairs.jaccard_pairs(Profiles.fit(text_documents(frame(spark, SPEECHES[:40])), ["speech_id"]), 0.3)
+    weights, _ = brute_force.profiles(SPEECHES[:40], "speech_id")
+    distances = [(*a, *b, brute_force.jaccard(weights[a], weights[b])) for a in weights for b in weights if a < b]
+    assert_same_rows(rows(pairs), [pair for pair in distances if pair[2] < 0.3])
+    capsys.readouterr()
+    pairs.explain("formatted")
+    assert not re.search(r"Input .*(set_a.*(terms|bits)|(terms|bits).*set_a)", capsys.readouterr().out)
