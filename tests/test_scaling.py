@@ -147,6 +147,11 @@ def test_phrase_spread_is_counted_in_partitions_that_follow_the_text(spark, awkw
     assert final_plan(JOBS["phrase_spread"](spark, awkward_dir), capsys).count("hashpartitioning(phrase") == 1
 
 
+def test_top_phrases_are_counted_in_partitions_that_follow_the_text(spark, awkward_dir, capsys):
+    few, many = partitions_by("phrase", spark, awkward_dir, "top_phrases", capsys)
+    assert few < many
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_candidate_pairs_are_measured_without_carrying_their_sets(spark, capsys):
     pairs = near_pairs.jaccard_pairs(Profiles.fit(text_documents(frame(spark, SPEECHES[:40])), ["speech_id"]), 0.3)
