@@ -4,7 +4,8 @@ A bucket of any size is cut into blocks, and each meeting of two blocks is a til
 product inside a task. Pairs never become Spark rows unless the comparison selects them for its result.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,22 +17,31 @@ from rostrum.functions.numbers import RANK_DECIMALS
 from rostrum.operators.joins import join_lookup
 from rostrum.session import TILE_ROWS, setting
 
+_VECTOR = ["_ids", "_weights"]
+_ROWS_AT_ONCE = 32
+
 
 class Block:
     """The profiles on one side of a tile, in key order."""
 
-    def __init__(self, rows: pa.Table, common_terms: np.ndarray):
-        """``matrix`` holds the weights on the ``common_terms``; of the others only ``rest_squares`` is kept."""
-        ids = rows["_ids"].combine_chunks()
-        profile, term = ids.value_parent_indices().to_numpy(), ids.flatten().to_numpy()
-        weight = pc.list_flatten(rows["_weights"]).to_numpy().astype(np.float64)
-        common = np.isin(term, common_terms)
-        self.rows = rows
-        self.matrix = np.zeros((rows.num_rows, len(common_terms)))
-        self.matrix[profile[common], np.searchsorted(common_terms, term[common])] = weight[common]
-        self.sizes = np.bincount(profile, minlength=rows.num_rows)
-        self.squares = np.bincount(profile, weight**2, rows.num_rows)
-        self.rest_squares = np.bincount(profile, weight**2 * ~common, rows.num_rows)
+    def __init__(self, tile: pa.Table, chosen: np.ndarray, common_terms: np.ndarray):
+        """``matrix`` holds the weights on the ``common_terms``; of the others only ``rest_squares`` is kept.
+
+        The vectors of the tile's ``chosen`` rows are read where they lie, so the matrix is their only copy.
+        """
+        self.rows = tile.drop_columns(_VECTOR).take(chosen)
+        self.matrix = np.zeros((len(chosen), len(common_terms)))
+        self.sizes = np.zeros(len(chosen), np.int64)
+        self.squares, self.rest_squares = np.zeros((2, len(chosen)))
+        column_of = np.full(common_terms.max(initial=-1) + 2, -1)
+        column_of[common_terms] = np.arange(len(common_terms))
+        for places, ids, weights in _vectors(tile, chosen):
+            profile, column = ids.value_parent_indices().to_numpy(), column_of.take(ids.flatten(), mode="clip")
+            weight, common = weights.flatten().to_numpy().astype(np.float64), column >= 0
+            self.matrix[places[profile[common]], column[common]] = weight[common]
+            self.sizes[places] = np.bincount(profile, minlength=len(places))
+            self.squares[places] = np.bincount(profile, weight**2, len(places))
+            self.rest_squares[places] = np.bincount(profile, weight**2 * ~common, len(places))
 
     def __getitem__(self, column: str) -> np.ndarray:
         """A column's values; for a column of equally long arrays, as a matrix."""
@@ -49,12 +59,12 @@ class Tile:
     """
 
     def __init__(self, rows: pa.Table, keys: Sequence[str]):
-        rows = rows.sort_by([(key, "ascending") for key in keys], null_placement="at_start")
-        left, right = (np.flatnonzero(rows[side].to_numpy()) for side in ("_left", "_right"))
-        sides = rows.take(left), rows.take(right)
-        common_terms = np.intersect1d(*(pc.list_flatten(side["_ids"]).unique().to_numpy() for side in sides))
-        self.left, self.right = (Block(side, common_terms) for side in sides)
-        self.order = left[:, None] - right
+        by_key = pc.sort_indices(rows, [(key, "ascending") for key in keys], null_placement="at_start").to_numpy()
+        left, right = (np.flatnonzero(rows[side].to_numpy()[by_key]) for side in ("_left", "_right"))
+        sides = by_key[left], by_key[right]
+        common_terms = np.intersect1d(*(_terms(rows, side) for side in sides))
+        self.left, self.right = (Block(rows, side, common_terms) for side in sides)
+        self.order = np.subtract.outer(left, right, dtype=np.int32)
         self._places = left, right
 
     def pairs(self) -> tuple[np.ndarray, np.ndarray]:
@@ -87,6 +97,21 @@ class Tile:
         return (left @ right.T).astype(np.int32)
 
 
+def _vectors(tile: pa.Table, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, pa.ListArray, pa.ListArray]]:
+    """The ids and weights of the ``chosen`` rows, a few at a time, with their places among the chosen."""
+    places, start = np.full(tile.num_rows, -1), 0
+    places[chosen] = np.arange(len(chosen))
+    for batch in tile.select(_VECTOR).to_batches(_ROWS_AT_ONCE):
+        own, start = places[start : start + batch.num_rows], start + batch.num_rows
+        if (own >= 0).any():
+            yield own[own >= 0], *batch.take(np.flatnonzero(own >= 0)).columns
+
+
+def _terms(tile: pa.Table, chosen: np.ndarray) -> np.ndarray:
+    """The terms that any of the ``chosen`` rows holds."""
+    return reduce(np.union1d, (ids.flatten().unique() for _, ids, _ in _vectors(tile, chosen)), np.empty(0, np.int32))
+
+
 def rounded_array(scores: np.ndarray) -> np.ndarray:
     """The same sort key as ``rounded`` gives for a column, so that tiles and Spark agree on ties."""
     return np.rint(scores * 10.0**RANK_DECIMALS)

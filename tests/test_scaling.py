@@ -2,11 +2,13 @@
 
 import re
 import threading
+import tracemalloc
 import uuid
 from contextlib import contextmanager
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
@@ -22,6 +24,7 @@ from rostrum.models.topic_model import ONLINE_TOPICS, TopicModel, TopicSettings,
 from rostrum.models.vectorizer import Vectorizer
 from rostrum.operators import near_pairs
 from rostrum.operators.profiles import Profiles
+from rostrum.operators.tiles import Tile
 from rostrum.session import changed_settings
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows
@@ -161,3 +164,17 @@ def test_candidate_pairs_are_measured_without_carrying_their_sets(spark, capsys)
     capsys.readouterr()
     pairs.explain("formatted")
     assert not re.search(r"Input .*(set_a.*(terms|bits)|(terms|bits).*set_a)", capsys.readouterr().out)
+
+
+def test_a_tile_needs_little_memory_beyond_its_matrices():
+    weights = np.random.default_rng(0).random((1024, 500))
+    ids, is_left = np.tile(np.arange(500, dtype=np.int32), (1024, 1)), np.arange(1024) % 2 == 0
+    profiles = {"key": -np.arange(1024), "_ids": list(ids), "_weights": list(weights)}
+    table = pa.table(profiles | {"_left": is_left, "_right": ~is_left})
+    Tile(table.slice(0, 2), ["key"])
+    tracemalloc.start()
+    tile = Tile(table, ["key"])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak + tile.left.rows.nbytes + tile.right.rows.nbytes < 1.5 * weights.nbytes
+    assert np.allclose(tile.dots(), weights[is_left][::-1] @ weights[~is_left][::-1].T)
