@@ -13,8 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, Broadcast, StorageLevel, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import LDA
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rostrum.functions.vectors import to_ml_vector
 from rostrum.models import topic_inference as inference
 from rostrum.models.topic_inference import Block
 
@@ -25,7 +28,6 @@ _DOCUMENT_SMOOTHING = 50.0
 # The usual offset of 1024 suits thousands of iterations; after a few dozen the random start would still show.
 _LEARNING_OFFSET = 1.0
 _LEARNING_DECAY = 0.51
-_START_SHAPE = 100.0
 
 _CHECKPOINT_INTERVAL = 50
 _SUMS_AT_ONCE = 32
@@ -106,8 +108,7 @@ def _assign_anew(assignment: _Assignment, topics: Broadcast) -> _Assignment:
 def fit_online(documents: DataFrame, shape: tuple[int, int], iterations: int, seed: int) -> Topics:
     """Online variational Bayes (Hoffman et al., NIPS 2010) in which every batch is the whole corpus."""
     parts = _by_partition(documents, lambda ids, values: list(inference.blocks(ids, values, shape[1])))
-    start = np.random.default_rng(seed % 2**64).gamma(_START_SHAPE, 1 / _START_SHAPE, shape)
-    fitted = Topics(start, np.full(shape[1], 1 / shape[1]), 1 / shape[1])
+    fitted = Topics(_online_start(documents.sparkSession, shape, seed), np.full(shape[1], 1 / shape[1]), 1 / shape[1])
     for iteration in range(1, iterations + 1):
         topics, prior = parts.context.broadcast(fitted.likelihoods()), fitted.document_prior
         sums = _total(parts.map(partial(_evidence, topics=topics, prior=prior)))
@@ -118,6 +119,13 @@ def fit_online(documents: DataFrame, shape: tuple[int, int], iterations: int, se
     return fitted
 
 
+def _online_start(spark: SparkSession, shape: tuple[int, int], seed: int) -> np.ndarray:
+    """The random weights that a seed stands for in MLlib. They depend on the shape alone, not on the documents."""
+    vector = to_ml_vector(F.create_map(F.lit(0), F.lit(1.0)), shape[0])
+    placeholder = spark.range(0, 1, numPartitions=1).select(vector.alias("features"))
+    return LDA(k=shape[1], maxIter=0, optimizer="online", seed=seed).fit(placeholder).topicsMatrix().toArray()
+
+
 def _evidence(blocks: list[Block], topics: Broadcast, prior: np.ndarray) -> np.ndarray:
     """By topic: a row with each term's weight, one with the documents' summed log shares, one with their number."""
     sums = np.zeros((len(topics.value) + 2, len(prior)))

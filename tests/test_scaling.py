@@ -84,6 +84,12 @@ def test_an_online_iteration_learns_from_every_document_exactly_once(corpus):
     assert learnt.sum(axis=1) == approx(sum(row.weights.toArray() for row in corpus.rows.collect()))
 
 
+def test_an_online_fit_starts_where_mllib_does(corpus):
+    lda = LDA(k=4, maxIter=0, optimizer="online", seed=3, featuresCol="weights").fit(corpus.rows)
+    model = TopicModel.fit(corpus, replace(ONLINE_TOPICS, topics=4, iterations=0, seed=3))
+    assert np.array_equal(model.term_topic_weights(), lda.topicsMatrix().toArray())
+
+
 def test_leaps_settle_mixtures_as_well_as_plain_updates_in_under_half_the_work(monkeypatch):
     rng, prior, divide, updates = np.random.default_rng(0), np.full(10, 0.1), topic_inference.divide, []
     topics, terms, weights = rng.gamma(100, 0.01, (500, 10)), rng.integers(0, 500, (99, 32)), rng.gamma(4, 1, (99, 32))
