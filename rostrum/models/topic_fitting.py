@@ -6,6 +6,7 @@ one term-by-topic matrix per partition. Priors and update rules are those of MLl
 
 import pickle
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from functools import partial
 from operator import add, itemgetter
 from typing import NamedTuple
@@ -52,18 +53,18 @@ _Assignment = tuple[list[Block], list[np.ndarray], np.ndarray]
 
 def fit_em(documents: DataFrame, shape: tuple[int, int], iterations: int, seed: int) -> Topics:
     """Smoothed EM (Asuncion et al., UAI 2009) over rows of ``ids`` and ``values``, for (terms, topics) ``shape``."""
-    assigned = _by_partition(documents, partial(_assign_at_random, shape=shape, seed=seed))
-    weights = _total(assigned.map(itemgetter(2)))
-    for iteration in range(iterations):
-        smoothed = weights + _TERM_SMOOTHING
-        topics = assigned.context.broadcast(smoothed / smoothed.sum(axis=0))
-        earlier, assigned = assigned, assigned.map(partial(_assign_anew, topics=topics))
-        assigned.persist(StorageLevel.MEMORY_AND_DISK)
-        if iteration and iteration % _CHECKPOINT_INTERVAL == 0:
-            assigned.checkpoint()
+    with ExitStack() as caches:
+        assigned = _cached(_by_partition(documents, partial(_assign_at_random, shape=shape, seed=seed)), caches)
         weights = _total(assigned.map(itemgetter(2)))
-        earlier.unpersist()
-        topics.unpersist()
+        for iteration in range(iterations):
+            smoothed = weights + _TERM_SMOOTHING
+            topics = assigned.context.broadcast(smoothed / smoothed.sum(axis=0))
+            earlier, assigned = assigned, _cached(assigned.map(partial(_assign_anew, topics=topics)), caches)
+            if iteration and iteration % _CHECKPOINT_INTERVAL == 0:
+                assigned.checkpoint()
+            weights = _total(assigned.map(itemgetter(2)))
+            earlier.unpersist()
+            topics.unpersist()
     return Topics(weights, np.full(shape[1], 1 + _DOCUMENT_SMOOTHING / shape[1]), 1 + _TERM_SMOOTHING)
 
 
@@ -109,13 +110,15 @@ def fit_online(documents: DataFrame, shape: tuple[int, int], iterations: int, se
     """Online variational Bayes (Hoffman et al., NIPS 2010) in which every batch is the whole corpus."""
     parts = _by_partition(documents, lambda ids, values: list(inference.blocks(ids, values, shape[1])))
     fitted = Topics(_online_start(documents.sparkSession, shape, seed), np.full(shape[1], 1 / shape[1]), 1 / shape[1])
-    for iteration in range(1, iterations + 1):
-        topics, prior = parts.context.broadcast(fitted.likelihoods()), fitted.document_prior
-        sums = _total(parts.map(partial(_evidence, topics=topics, prior=prior)))
-        topics.destroy()
-        rate = (_LEARNING_OFFSET + iteration) ** -_LEARNING_DECAY
-        weights = (1 - rate) * fitted.weights + rate * (sums[:-2] + fitted.term_prior)
-        fitted = Topics(weights, _improved_prior(prior, sums[-2] / sums[-1], rate), fitted.term_prior)
+    with ExitStack() as caches:
+        parts = _cached(parts, caches)
+        for iteration in range(1, iterations + 1):
+            topics, prior = parts.context.broadcast(fitted.likelihoods()), fitted.document_prior
+            sums = _total(parts.map(partial(_evidence, topics=topics, prior=prior)))
+            topics.destroy()
+            rate = (_LEARNING_OFFSET + iteration) ** -_LEARNING_DECAY
+            weights = (1 - rate) * fitted.weights + rate * (sums[:-2] + fitted.term_prior)
+            fitted = Topics(weights, _improved_prior(prior, sums[-2] / sums[-1], rate), fitted.term_prior)
     return fitted
 
 
@@ -149,14 +152,20 @@ def _improved_prior(prior: np.ndarray, mean_log_shares: np.ndarray, rate: float)
 
 
 def _by_partition(documents: DataFrame, prepare: Callable[[pa.ListArray, pa.ListArray], object]) -> RDD:
-    """Cache what ``prepare`` makes of each partition, which must be of bounded size."""
+    """What ``prepare`` makes of each partition, which must be of bounded size."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batches := list(batches):
             yield pa.record_batch({"packed": [pickle.dumps(pa.concat_batches(batches).columns)]})
 
     packed = documents.mapInArrow(pack, "packed binary").rdd
-    return packed.map(lambda row: prepare(*pickle.loads(row.packed))).persist(StorageLevel.MEMORY_AND_DISK)
+    return packed.map(lambda row: prepare(*pickle.loads(row.packed)))
+
+
+def _cached(parts: RDD, caches: ExitStack) -> RDD:
+    """Keep an RDD until ``caches`` is closed, at the latest."""
+    caches.callback(parts.unpersist)
+    return parts.persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _total(matrices: RDD) -> np.ndarray:
