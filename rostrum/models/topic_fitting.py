@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rostrum.functions.vectors import to_ml_vector
 from rostrum.models import topic_inference as inference
-from rostrum.models.topic_inference import Block
+from rostrum.models.topic_inference import Block, Coded
 
 # The pseudo-counts of EM: per term and topic, and per document over all topics.
 _TERM_SMOOTHING = 0.1
@@ -48,7 +48,8 @@ class Topics(NamedTuple):
 
 
 # A partition's blocks, the weight by topic of each block's documents, and the partition's weight by term and topic.
-_Assignment = tuple[list[Block], list[np.ndarray], np.ndarray]
+# All of it passes between the cache and Python three times in each iteration, which is why the blocks are coded.
+_Assignment = tuple[Coded, list[np.ndarray], np.ndarray]
 
 
 def fit_em(documents: DataFrame, shape: tuple[int, int], iterations: int, seed: int) -> Topics:
@@ -79,8 +80,8 @@ def _assign_at_random(ids: pa.ListArray, values: pa.ListArray, shape: tuple[int,
         parts *= (weight[some] / parts.sum(axis=1))[:, None]
         for sums, owner in ((by_term, term), (by_document, document)):
             np.add.at(sums.ravel(), (owner[some, None] * np.int64(topics) + np.arange(topics)).ravel(), parts.ravel())
-    blocks = list(inference.blocks(ids, values, topics))
-    return blocks, [by_document[rows] for rows, _, _ in blocks], by_term
+    blocks = inference.coded_blocks(ids, values, topics)
+    return blocks, [by_document[rows] for rows, _, _ in inference.decoded(blocks)], by_term
 
 
 def _uniform_draws(seed: int, count: int) -> Iterator[np.ndarray]:
@@ -98,7 +99,7 @@ def _uniform_draws(seed: int, count: int) -> Iterator[np.ndarray]:
 def _assign_anew(assignment: _Assignment, topics: Broadcast) -> _Assignment:
     blocks, earlier, _ = assignment
     by_document, by_term = [], np.zeros(topics.value.shape)
-    for block, weights in zip(blocks, earlier, strict=True):
+    for block, weights in zip(inference.decoded(blocks), earlier, strict=True):
         leanings = weights + _DOCUMENT_SMOOTHING / weights.shape[1]
         of_documents, of_terms = inference.weight_by_term(block, topics.value, leanings)
         by_document.append(of_documents)

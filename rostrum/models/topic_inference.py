@@ -22,6 +22,8 @@ _FLOOR = 1e-15
 # Documents of about one length: their rows in the input, and a matrix each of their terms and weights, padded with
 # weight 0. A plain tuple can be read from the cache by executors that have no copy of this package.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
+# The term and the weight of each distinct entry, and for each block its rows and a matrix of its entries' numbers.
+Coded = tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]
 
 
 def blocks(terms: pa.ListArray, weights: pa.ListArray, topics: int) -> Iterator[Block]:
@@ -40,6 +42,32 @@ def blocks(terms: pa.ListArray, weights: pa.ListArray, topics: int) -> Iterator[
             yield rows, terms[entries], weights[entries] * (columns <= last)
 
 
+def coded_blocks(terms: pa.ListArray, weights: pa.ListArray, topics: int) -> Coded:
+    """The :func:`blocks` in a fraction of their size, without loss: a term has few different weights."""
+    values = weights.flatten().dictionary_encode()
+    kinds = max(len(values.dictionary), 1)
+    entries = pa.array(terms.flatten().to_numpy() * np.int64(kinds) + values.indices.to_numpy()).dictionary_encode()
+    term, kind = np.divmod(entries.dictionary.to_numpy(), kinds)
+    # Padding repeats a document's last term, so each term has one more entry, of weight 0.
+    padded, padding = np.unique(term, return_inverse=True)
+    code = np.min_scalar_type(len(term) + len(padded))
+    offsets = np.append(0, np.cumsum(terms.value_lengths().to_numpy()))
+    numbers, marks = (pa.ListArray.from_arrays(offsets, flat) for flat in (entries.indices, np.ones(len(entries), "b")))
+    matrices = [
+        (rows.astype(np.int32), np.where(is_real, number, len(term) + padding[number]).astype(code))
+        for rows, number, is_real in blocks(numbers, marks, topics)
+    ]
+    return np.append(term, padded), np.pad(values.dictionary.to_numpy()[kind], (0, len(padded))), matrices
+
+
+def decoded(coded: Coded) -> Iterator[Block]:
+    """The blocks that :func:`coded_blocks` stand for, one at a time."""
+    terms, weights, matrices = coded
+    for rows, codes in matrices:
+        codes = codes.astype(np.intp)
+        yield rows, terms.take(codes), weights.take(codes)
+
+
 def divide(likelihoods: np.ndarray, weights: np.ndarray, leanings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Divide each entry's weight among the topics, in proportion to its likelihood times its document's leaning.
 
@@ -54,7 +82,7 @@ def divide(likelihoods: np.ndarray, weights: np.ndarray, leanings: np.ndarray) -
 def weight_by_term(block: Block, topics: np.ndarray, leanings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """:func:`divide` a block's weight among the columns of ``topics``, and add it up by document and by term."""
     _, terms, weights = block
-    terms = terms.astype(np.intp)
+    terms = terms.astype(np.intp, copy=False)
     by_document, factors = divide(topics.take(terms, axis=0), weights, leanings)
     sums = [np.bincount(terms.ravel(), (factors * leaning[:, None]).ravel(), len(topics)) for leaning in leanings.T]
     return by_document, topics * np.transpose(sums)

@@ -1,5 +1,6 @@
 """What a task holds, and what is shuffled, must not grow with the corpus or with the iterations."""
 
+import pickle
 import re
 import threading
 import tracemalloc
@@ -18,7 +19,7 @@ from pytest import approx
 from rostrum.analyses import party
 from rostrum.analyses.terms import text_documents
 from rostrum.cli import JOBS
-from rostrum.models import topic_inference, topic_model
+from rostrum.models import topic_fitting, topic_inference, topic_model
 from rostrum.models.classifier import ForestSettings, TrainingSet
 from rostrum.models.topic_model import ONLINE_TOPICS, TopicModel, TopicSettings, WeightedCorpus
 from rostrum.models.vectorizer import Vectorizer
@@ -184,3 +185,31 @@ def test_a_tile_needs_little_memory_beyond_its_matrices():
     tracemalloc.stop()
     assert peak + tile.left.rows.nbytes + tile.right.rows.nbytes < 1.5 * weights.nbytes
     assert np.allclose(tile.dots(), weights[is_left][::-1] @ weights[~is_left][::-1].T)
+
+
+def sparse_vectors(lengths, terms=200):
+    """The ids and TF-IDF weights of random documents with the given numbers of distinct terms."""
+    rng = np.random.default_rng(0)
+    idf, ids = rng.random(terms) + 1, [np.sort(rng.choice(terms, length, replace=False)) for length in lengths]
+    values = [idf[own] * rng.integers(1, 5, len(own)) for own in ids]
+    return pa.array(ids, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.float64()))
+
+
+def test_em_keeps_under_five_bytes_an_entry_between_iterations(spark, monkeypatch):
+    documents = spark.createDataFrame(pa.table(sparse_vectors([60] * 2000), ["ids", "values"])).repartition(2)
+    cached, sizes = topic_fitting._cached, []
+
+    def measured(parts, caches):
+        sizes.append(len(pickle.dumps(parts.collect())))
+        return cached(parts, caches)
+
+    monkeypatch.setattr(topic_fitting, "_cached", measured)
+    topic_fitting.fit_em(documents, (200, 10), 1, 0)
+    assert max(sizes) < 5 * 60 * 2000
+
+
+@pytest.mark.parametrize("lengths", [[5, 0, 0], [5, 3, 0, 8, 9, 200, 1, 70] * 9])
+def test_coding_blocks_loses_nothing(lengths):
+    vectors = [column[1:] for column in sparse_vectors(lengths)]
+    found = topic_inference.decoded(topic_inference.coded_blocks(*vectors, 10))
+    np.testing.assert_equal(list(found), list(topic_inference.blocks(*vectors, 10)))
