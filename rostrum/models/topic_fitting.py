@@ -2,6 +2,7 @@
 
 An iteration broadcasts the topics, divides every document's weight among them where the document lies, and adds up
 one term-by-topic matrix per partition. Priors and update rules are those of MLlib's optimizers of the same names.
+A corpus that fills only one partition has nothing to add up, so its task runs all iterations in a single job.
 """
 
 import pickle
@@ -54,19 +55,38 @@ _Assignment = tuple[Coded, list[np.ndarray], np.ndarray]
 
 def fit_em(documents: DataFrame, shape: tuple[int, int], iterations: int, seed: int) -> Topics:
     """Smoothed EM (Asuncion et al., UAI 2009) over rows of ``ids`` and ``values``, for (terms, topics) ``shape``."""
+    assigned = _by_partition(documents, partial(_assign_at_random, shape=shape, seed=seed))
+    if assigned.getNumPartitions() == 1:
+        (weights,) = assigned.map(partial(_em_within_partition, iterations=iterations)).collect()
+    else:
+        weights = _em_across_partitions(assigned, iterations)
+    return Topics(weights, np.full(shape[1], 1 + _DOCUMENT_SMOOTHING / shape[1]), 1 + _TERM_SMOOTHING)
+
+
+def _em_within_partition(assignment: _Assignment, iterations: int) -> np.ndarray:
+    for _ in range(iterations):
+        assignment = _assign_anew(assignment, _smoothed(assignment[2]))
+    return assignment[2]
+
+
+def _em_across_partitions(assigned: RDD, iterations: int) -> np.ndarray:
     with ExitStack() as caches:
-        assigned = _cached(_by_partition(documents, partial(_assign_at_random, shape=shape, seed=seed)), caches)
+        assigned = _cached(assigned, caches)
         weights = _total(assigned.map(itemgetter(2)))
         for iteration in range(iterations):
-            smoothed = weights + _TERM_SMOOTHING
-            topics = assigned.context.broadcast(smoothed / smoothed.sum(axis=0))
-            earlier, assigned = assigned, _cached(assigned.map(partial(_assign_anew, topics=topics)), caches)
+            topics = assigned.context.broadcast(_smoothed(weights))
+            earlier, assigned = assigned, _cached(_given_topics(assigned, _assign_anew, topics), caches)
             if iteration and iteration % _CHECKPOINT_INTERVAL == 0:
                 assigned.checkpoint()
             weights = _total(assigned.map(itemgetter(2)))
             earlier.unpersist()
             topics.unpersist()
-    return Topics(weights, np.full(shape[1], 1 + _DOCUMENT_SMOOTHING / shape[1]), 1 + _TERM_SMOOTHING)
+    return weights
+
+
+def _smoothed(weights: np.ndarray) -> np.ndarray:
+    smoothed = weights + _TERM_SMOOTHING
+    return smoothed / smoothed.sum(axis=0)
 
 
 def _assign_at_random(ids: pa.ListArray, values: pa.ListArray, shape: tuple[int, int], seed: int) -> _Assignment:
@@ -96,12 +116,12 @@ def _uniform_draws(seed: int, count: int) -> Iterator[np.ndarray]:
         yield ((states[::2] >> 22 << 27) + (states[1::2] >> 21)) / 2.0**53
 
 
-def _assign_anew(assignment: _Assignment, topics: Broadcast) -> _Assignment:
+def _assign_anew(assignment: _Assignment, topics: np.ndarray) -> _Assignment:
     blocks, earlier, _ = assignment
-    by_document, by_term = [], np.zeros(topics.value.shape)
+    by_document, by_term = [], np.zeros(topics.shape)
     for block, weights in zip(inference.decoded(blocks), earlier, strict=True):
         leanings = weights + _DOCUMENT_SMOOTHING / weights.shape[1]
-        of_documents, of_terms = inference.weight_by_term(block, topics.value, leanings)
+        of_documents, of_terms = inference.weight_by_term(block, topics, leanings)
         by_document.append(of_documents)
         by_term += of_terms
     return blocks, by_document, by_term
@@ -163,6 +183,11 @@ def _by_partition(documents: DataFrame, prepare: Callable[[pa.ListArray, pa.List
     return packed.map(lambda row: prepare(*pickle.loads(row.packed)))
 
 
+def _given_topics(parts: RDD, step: Callable[..., object], topics: Broadcast) -> RDD:
+    """What ``step`` makes of each part and the topics."""
+    return parts.map(lambda part: step(part, topics.value))
+
+
 def _cached(parts: RDD, caches: ExitStack) -> RDD:
     """Keep an RDD until ``caches`` is closed, at the latest."""
     caches.callback(parts.unpersist)

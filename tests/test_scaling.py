@@ -213,3 +213,30 @@ def test_coding_blocks_loses_nothing(lengths):
     vectors = [column[1:] for column in sparse_vectors(lengths)]
     found = topic_inference.decoded(topic_inference.coded_blocks(*vectors, 10))
     np.testing.assert_equal(list(found), list(topic_inference.blocks(*vectors, 10)))
+
+
+def fit_in_one_partition(optimize, spark):
+    """Hold a fit in one partition to the same fit beside an empty one, and count the jobs of the former."""
+    alone = spark.createDataFrame(pa.table(sparse_vectors([0, 9, 60] * 30), ["ids", "values"])).coalesce(1)
+    with stages_after_shuffles(spark) as jobs:
+        found = optimize(alone, (200, 4), 6, 0)
+    nothing = spark.createDataFrame(spark.sparkContext.parallelize([], 1), alone.schema)
+    with stages_after_shuffles(spark) as more_jobs:
+        expected = optimize(alone.union(nothing), (200, 4), 6, 0)
+    assert len(more_jobs) >= 6
+    assert found.weights == approx(expected.weights, rel=1e-12)
+    assert found.document_prior == approx(expected.document_prior, rel=1e-12)
+    return len(jobs)
+
+
+def test_em_fits_a_small_corpus_in_one_job(spark):
+    assert fit_in_one_partition(topic_fitting.fit_em, spark) == 1
+
+
+def test_em_over_many_partitions_shuffles_once_and_leaves_nothing_cached(spark, corpus, monkeypatch):
+    monkeypatch.setattr(topic_model, "_MAX_ENTRIES_PER_PARTITION", 700)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with stages_after_shuffles(spark) as counts:
+        TopicModel.fit(corpus, TopicSettings(topics=4, iterations=6))
+    assert len(counts) > 6 and max(counts) == 1
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
