@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rostrum.functions.arrays import listed
-from rostrum.functions.vectors import ml_indices, ml_values, to_ml_vector
+from rostrum.functions.vectors import ml_indices, ml_values
 from rostrum.models import topic_inference as inference
 from rostrum.models.topic_fitting import Topics, fit_em, fit_online
 from rostrum.models.vectorizer import Vectorizer
@@ -63,13 +63,17 @@ def corpus_totals() -> list[Column]:
 
 @dataclass(frozen=True)
 class WeightedCorpus:
-    """Stored :func:`weighted_rows` with their :func:`corpus_totals`."""
+    """Stored :func:`weighted_rows` with their :func:`corpus_totals`.
+
+    Where the rows span a wider vocabulary, ``term_ids`` gives the vectorizer's number for each of their positions.
+    """
 
     vectorizer: Vectorizer
     rows: DataFrame
     documents: int
     entries: int
     weight: float
+    term_ids: tuple[int, ...] = ()
 
     @classmethod
     def of(cls, documents: DataFrame, vectorizer: Vectorizer, keep: Sequence[str] = ()) -> "WeightedCorpus":
@@ -78,13 +82,11 @@ class WeightedCorpus:
         return cls(vectorizer, rows, *(total or 0 for total in rows.agg(*corpus_totals()).first()))
 
     def narrowed(self, used: Sequence[int]) -> "WeightedCorpus":
-        """The same weights in vectors that span only the ascending positions ``used``, which must be all in use."""
+        """The same rows with a vocabulary of only the ascending positions ``used``, which must be all in use."""
         weighty = np.flatnonzero(self.vectorizer.idf)
-        new_position = listed(np.searchsorted(used, np.arange(len(weighty))).tolist(), "int")
-        positions = F.transform(ml_indices("weights"), lambda position: F.get(new_position, position))
-        weights = to_ml_vector(F.map_from_arrays(positions, ml_values("weights")), len(used))
+        term_ids = tuple(np.searchsorted(used, np.arange(len(weighty))).tolist())
         kept = np.delete(np.arange(len(self.vectorizer.terms)), np.delete(weighty, used))
-        return replace(self, vectorizer=self.vectorizer.restricted(kept), rows=self.rows.withColumn("weights", weights))
+        return replace(self, vectorizer=self.vectorizer.restricted(kept), term_ids=term_ids)
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,8 @@ class TopicModel:
             raise ValueError(f"The optimizer must be one of {sorted(_OPTIMIZERS)}, not {settings.optimizer!r}.")
         if settings.topics < 2:
             raise ValueError("A model needs at least two topics.")
-        documents, shape = _entries(_laid_out(corpus, share)), (len(corpus.vectorizer.weighty.terms), settings.topics)
+        documents = _entries(_laid_out(corpus, share), corpus.term_ids)
+        shape = len(corpus.vectorizer.weighty.terms), settings.topics
         return cls(corpus.vectorizer, optimize(documents, shape, settings.iterations, settings.seed))
 
     def save(self, path: str) -> None:
@@ -173,7 +176,8 @@ class TopicModel:
             blocks = (block for batch in batches for block in inference.blocks(*batch.columns, len(prior)))
             yield pa.record_batch({"bound": [math.fsum(inference.documents_bound(b, topics, prior) for b in blocks)]})
 
-        log_likelihood = _entries(corpus.rows).mapInArrow(bound, "bound double").agg(F.sum("bound")).first()[0] or 0.0
+        documents = _entries(corpus.rows, corpus.term_ids)
+        log_likelihood = documents.mapInArrow(bound, "bound double").agg(F.sum("bound")).first()[0] or 0.0
         return log_likelihood, -log_likelihood / corpus.weight
 
     def mixtures(self, weighted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -202,8 +206,11 @@ def heaviest_terms(term_topic_weights: np.ndarray, terms: Sequence[str], words:
     ]
 
 
-def _entries(weighted: DataFrame) -> DataFrame:
-    return weighted.select(ml_indices("weights").alias("ids"), ml_values("weights").alias("values"))
+def _entries(weighted: DataFrame, term_ids: Sequence[int]) -> DataFrame:
+    ids = ml_indices("weights")
+    if term_ids:
+        ids = F.transform(ids, lambda position: F.get(listed(term_ids, "int"), position))
+    return weighted.select(ids.alias("ids"), ml_values("weights").alias("values"))
 
 
 def _laid_out(corpus: WeightedCorpus, share: float) -> DataFrame:

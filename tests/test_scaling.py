@@ -240,3 +240,15 @@ def test_em_over_many_partitions_shuffles_once_and_leaves_nothing_cached(spark,
         TopicModel.fit(corpus, TopicSettings(topics=4, iterations=6))
     assert len(counts) > 6 and max(counts) == 1
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+def test_a_narrower_vocabulary_is_fitted_without_rewriting_the_vectors(spark, corpus, capsys):
+    documents = text_documents(frame(spark, [row for row in SPEECHES if row["political_party"] == "blue"][:5]))
+    wide = WeightedCorpus.of(documents, corpus.vectorizer)
+    used = sorted({int(position) for row in wide.rows.collect() for position in row.weights.indices})
+    assert used != list(range(len(used)))
+    narrowed, direct = wide.narrowed(used), WeightedCorpus.of(documents, corpus.vectorizer.weighty.restricted(used))
+    found, expected = (TopicModel.fit(own, TopicSettings(topics=2, iterations=3)) for own in (narrowed, direct))
+    assert found.top_terms(5) == expected.top_terms(5)
+    assert found.bounds(narrowed) == approx(expected.bounds(direct), rel=1e-12)
+    assert "json" not in final_plan(narrowed.rows, capsys).lower()
