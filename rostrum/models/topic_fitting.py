@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from rostrum.functions.vectors import to_ml_vector
 from rostrum.models import topic_inference as inference
-from rostrum.models.topic_inference import Block, Coded
+from rostrum.models.topic_inference import Coded
 
 # The pseudo-counts of EM: per term and topic, and per document over all topics.
 _TERM_SMOOTHING = 0.1
@@ -129,7 +129,7 @@ def _assign_anew(assignment: _Assignment, topics: np.ndarray) -> _Assignment:
 
 def fit_online(documents: DataFrame, shape: tuple[int, int], iterations: int, seed: int) -> Topics:
     """Online variational Bayes (Hoffman et al., NIPS 2010) in which every batch is the whole corpus."""
-    parts = _by_partition(documents, lambda ids, values: list(inference.blocks(ids, values, shape[1])))
+    parts = _by_partition(documents, partial(inference.coded_blocks, topics=shape[1]))
     fitted = Topics(_online_start(documents.sparkSession, shape, seed), np.full(shape[1], 1 / shape[1]), 1 / shape[1])
     with ExitStack() as caches:
         parts = _cached(parts, caches)
@@ -150,10 +150,10 @@ def _online_start(spark: SparkSession, shape: tuple[int, int], seed: int) -> np.
     return LDA(k=shape[1], maxIter=0, optimizer="online", seed=seed).fit(placeholder).topicsMatrix().toArray()
 
 
-def _evidence(blocks: list[Block], topics: Broadcast, prior: np.ndarray) -> np.ndarray:
+def _evidence(blocks: Coded, topics: Broadcast, prior: np.ndarray) -> np.ndarray:
     """By topic: a row with each term's weight, one with the documents' summed log shares, one with their number."""
     sums = np.zeros((len(topics.value) + 2, len(prior)))
-    for block in blocks:
+    for block in inference.decoded(blocks):
         log_shares = inference.expected_logs(inference.accelerated_posteriors(block, topics.value, prior))
         sums[:-2] += inference.weight_by_term(block, topics.value, np.exp(log_shares))[1]
         sums[-2] += log_shares.sum(axis=0)

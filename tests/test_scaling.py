@@ -252,3 +252,11 @@ def test_a_narrower_vocabulary_is_fitted_without_rewriting_the_vectors(spark, co
     assert found.top_terms(5) == expected.top_terms(5)
     assert found.bounds(narrowed) == approx(expected.bounds(direct), rel=1e-12)
     assert "json" not in final_plan(narrowed.rows, capsys).lower()
+
+
+def test_an_online_fit_keeps_under_three_bytes_an_entry(spark, monkeypatch):
+    documents = spark.createDataFrame(pa.table(sparse_vectors([60] * 2000), ["ids", "values"])).repartition(2)
+    kept = []
+    monkeypatch.setattr(topic_fitting, "_cached", lambda parts, _: kept.extend(parts.collect()) or parts)
+    topic_fitting.fit_online(documents, (200, 10), 1, 0)
+    assert len(kept) == 2 and len(pickle.dumps(kept)) < 3 * 60 * 2000
