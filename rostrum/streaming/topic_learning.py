@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rostrum.functions.vectors import ml_indices, ml_values
+from rostrum.models import topic_inference as inference
 from rostrum.models.topic_model import DEFAULT_TOPICS, TopicModel, heaviest_terms
 from rostrum.operators.documents import tokenized
 from rostrum.operators.reports import small_table
@@ -69,9 +70,8 @@ def _divide_among_topics(documents: DataFrame, weights: np.ndarray) -> np.ndarra
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros_like(topics)
         for batch in batches:
-            term, document = batch["ids"].flatten().to_numpy(), batch["ids"].value_parent_indices().to_numpy()
-            if len(term):
-                np.add.at(total, term, _topic_parts(topics[term], batch["values"].flatten().to_numpy(), document))
+            for block in inference.blocks(*batch.columns, topics.shape[1]):
+                total += _topic_parts(block, topics)
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "weight": total.flat[cells]})
 
@@ -82,12 +82,10 @@ def _divide_among_topics(documents: DataFrame, weights: np.ndarray) -> np.ndarra
     return evidence
 
 
-def _topic_parts(likelihoods: np.ndarray, values: np.ndarray, document: np.ndarray) -> np.ndarray:
-    """Divide each entry's value among the topics, estimating its document's mixture along the way."""
-    _, starts, document = np.unique(document, return_index=True, return_inverse=True)
-    mixtures = np.ones((len(starts), likelihoods.shape[1]))
-    for _ in range(_SWEEPS):
-        parts = likelihoods * mixtures[document]
-        parts *= (values / parts.sum(axis=1))[:, None]
-        mixtures = np.add.reduceat(parts, starts) + _DOCUMENT_SMOOTHING / likelihoods.shape[1]
-    return parts
+def _topic_parts(block: inference.Block, topics: np.ndarray) -> np.ndarray:
+    """Divide each term's weight in a block among the topics, estimating the documents' mixtures along the way."""
+    rows, terms, weights = block
+    likelihoods, mixtures = topics.take(terms, axis=0), np.ones((len(rows), topics.shape[1]))
+    for _ in range(_SWEEPS - 1):
+        mixtures = inference.divide(likelihoods, weights, mixtures)[0] + _DOCUMENT_SMOOTHING / topics.shape[1]
+    return inference.weight_by_term(block, topics, mixtures)[1]

@@ -27,6 +27,7 @@ from rostrum.operators import near_pairs
 from rostrum.operators.profiles import Profiles
 from rostrum.operators.tiles import Tile
 from rostrum.session import changed_settings
+from rostrum.streaming import topic_learning
 from tests import brute_force
 from tests.comparing import assert_same_rows, rows
 from tests.parliament import frame, planted_speeches
@@ -260,3 +261,26 @@ def test_an_online_fit_keeps_under_three_bytes_an_entry(spark, monkeypatch):
     monkeypatch.setattr(topic_fitting, "_cached", lambda parts, _: kept.extend(parts.collect()) or parts)
     topic_fitting.fit_online(documents, (200, 10), 1, 0)
     assert len(kept) == 2 and len(pickle.dumps(kept)) < 3 * 60 * 2000
+
+
+def test_a_batch_of_deliveries_is_divided_among_topics_block_by_block(spark, corpus, monkeypatch):
+    weights = np.random.default_rng(0).gamma(1, 9, (200, 10))
+    kind, steps = type(corpus.rows), []
+    map_in_arrow = kind.mapInArrow
+    monkeypatch.setattr(kind, "mapInArrow", lambda *given: steps.append(given[1]) or map_in_arrow(*given))
+    topics, expected = (weights + 0.1) / (weights + 0.1).sum(axis=0), np.zeros_like(weights)
+    for (vector,) in corpus.rows.select("weights").collect():
+        mixture = np.ones(10)
+        for _ in range(20):
+            parts = topics[vector.indices] * mixture
+            parts *= (vector.values / parts.sum(axis=1))[:, None]
+            mixture = parts.sum(axis=0) + 5
+        expected[vector.indices] += parts
+    assert topic_learning._divide_among_topics(corpus.rows, weights) == approx(expected, rel=1e-9)
+
+    batch = pa.record_batch(list(sparse_vectors([128] * 6000)), ["ids", "values"])
+    tracemalloc.start()
+    list(steps[0]([batch]))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 32 * 1024 * 1024
