@@ -130,19 +130,31 @@ def _assign_anew(assignment: _Assignment, topics: np.ndarray) -> _Assignment:
 def fit_online(documents: DataFrame, shape: tuple[int, int], iterations: int, seed: int) -> Topics:
     """Online variational Bayes (Hoffman et al., NIPS 2010) in which every batch is the whole corpus."""
     parts = _by_partition(documents, partial(inference.coded_blocks, topics=shape[1]))
-    fitted = Topics(_online_start(documents.sparkSession, shape, seed), np.full(shape[1], 1 / shape[1]), 1 / shape[1])
+    start = Topics(_online_start(documents.sparkSession, shape, seed), np.full(shape[1], 1 / shape[1]), 1 / shape[1])
+    if parts.getNumPartitions() == 1:
+        (fitted,) = parts.map(lambda blocks: tuple(_learn(start, partial(_evidence, blocks), iterations))).collect()
+        return Topics(*fitted)
     with ExitStack() as caches:
-        parts = _cached(parts, caches)
-        for iteration in range(1, iterations + 1):
-            topics, prior = parts.context.broadcast(fitted.likelihoods()), fitted.document_prior
-            sums = _total(parts.map(partial(_evidence, topics=topics, prior=prior)))
-            topics.destroy()
-            rate = (_LEARNING_OFFSET + iteration) ** -_LEARNING_DECAY
-            weights = (1 - rate) * fitted.weights + rate * (sums[:-2] + fitted.term_prior)
-            fitted = Topics(weights, _improved_prior(prior, sums[-2] / sums[-1], rate), fitted.term_prior)
+        return _learn(start, partial(_total_evidence, _cached(parts, caches)), iterations)
+
+
+def _learn(fitted: Topics, evidence: Callable[[np.ndarray, np.ndarray], np.ndarray], iterations: int) -> Topics:
+    for iteration in range(1, iterations + 1):
+        prior = fitted.document_prior
+        sums = evidence(fitted.likelihoods(), prior)
+        rate = (_LEARNING_OFFSET + iteration) ** -_LEARNING_DECAY
+        weights = (1 - rate) * fitted.weights + rate * (sums[:-2] + fitted.term_prior)
+        fitted = Topics(weights, _improved_prior(prior, sums[-2] / sums[-1], rate), fitted.term_prior)
     return fitted
 
 
+def _total_evidence(parts: RDD, likelihoods: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    topics = parts.context.broadcast(likelihoods)
+    sums = _total(_given_topics(parts, partial(_evidence, prior=prior), topics))
+    topics.destroy()
+    return sums
+
+
 def _online_start(spark: SparkSession, shape: tuple[int, int], seed: int) -> np.ndarray:
     """The random weights that a seed stands for in MLlib. They depend on the shape alone, not on the documents."""
     vector = to_ml_vector(F.create_map(F.lit(0), F.lit(1.0)), shape[0])
@@ -150,12 +162,12 @@ def _online_start(spark: SparkSession, shape: tuple[int, int], seed: int) -> np.
     return LDA(k=shape[1], maxIter=0, optimizer="online", seed=seed).fit(placeholder).topicsMatrix().toArray()
 
 
-def _evidence(blocks: Coded, topics: Broadcast, prior: np.ndarray) -> np.ndarray:
+def _evidence(blocks: Coded, topics: np.ndarray, prior: np.ndarray) -> np.ndarray:
     """By topic: a row with each term's weight, one with the documents' summed log shares, one with their number."""
-    sums = np.zeros((len(topics.value) + 2, len(prior)))
+    sums = np.zeros((len(topics) + 2, len(prior)))
     for block in inference.decoded(blocks):
-        log_shares = inference.expected_logs(inference.accelerated_posteriors(block, topics.value, prior))
-        sums[:-2] += inference.weight_by_term(block, topics.value, np.exp(log_shares))[1]
+        log_shares = inference.expected_logs(inference.accelerated_posteriors(block, topics, prior))
+        sums[:-2] += inference.weight_by_term(block, topics, np.exp(log_shares))[1]
         sums[-2] += log_shares.sum(axis=0)
         sums[-1] += len(log_shares)
     return sums

@@ -284,3 +284,9 @@ def test_a_batch_of_deliveries_is_divided_among_topics_block_by_block(spark, cor
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert peak < 32 * 1024 * 1024
+
+
+def test_an_online_fit_of_a_small_corpus_needs_no_job_per_iteration(spark):
+    with stages_after_shuffles(spark) as starting:
+        topic_fitting._online_start(spark, (200, 4), 0)
+    assert fit_in_one_partition(topic_fitting.fit_online, spark) == len(starting) + 1
