@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 from pytest import approx
 
-from rostrum.analyses import party
+from rostrum.analyses import keywords, party
 from rostrum.analyses.terms import text_documents
 from rostrum.cli import JOBS
 from rostrum.models import topic_fitting, topic_inference, topic_model
@@ -24,6 +24,7 @@ from rostrum.models.classifier import ForestSettings, TrainingSet
 from rostrum.models.topic_model import ONLINE_TOPICS, TopicModel, TopicSettings, WeightedCorpus
 from rostrum.models.vectorizer import Vectorizer
 from rostrum.operators import near_pairs
+from rostrum.operators import profiles as pooling
 from rostrum.operators.profiles import Profiles
 from rostrum.operators.tiles import Tile
 from rostrum.session import changed_settings
@@ -290,3 +291,32 @@ def test_an_online_fit_of_a_small_corpus_needs_no_job_per_iteration(spark):
     with stages_after_shuffles(spark) as starting:
         topic_fitting._online_start(spark, (200, 4), 0)
     assert fit_in_one_partition(topic_fitting.fit_online, spark) == len(starting) + 1
+
+
+def stored_partitions(module, run, spark, monkeypatch):
+    """The partitions of the first table that a module stores, under a text budget and under half of it."""
+    materialize, stored, counts = module.materialize, [], []
+    monkeypatch.setattr(module, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])
+    for budget in (80, 40):
+        stored.clear()
+        limits = {"spark.rostrum.taskTextBytes": budget, "spark.sql.adaptive.coalescePartitions.enabled": False}
+        with changed_settings(spark, limits):
+            run()
+        counts.append(stored[0].rdd.getNumPartitions())
+    return counts
+
+
+def test_profiles_are_counted_in_partitions_that_follow_the_input(spark, awkward_speeches, monkeypatch):
+    documents, settings = text_documents(awkward_speeches), spark.conf.getAll
+    few, many = stored_partitions(pooling, lambda: Profiles.fit(documents, ["member_name"]), spark, monkeypatch)
+    assert few < many and spark.conf.getAll == settings
+
+
+def test_keyword_scores_are_summed_in_partitions_that_follow_the_text(spark, awkward_speeches, capsys):
+    counts = []
+    for budget in (80, 40):
+        with changed_settings(spark, {"spark.rostrum.taskTextBytes": budget}):
+            keywords.yake_keywords(keywords.slices(awkward_speeches)).explain()
+        counts += map(int, re.findall(r"hashpartitioning\([^)]*\bkeyword#\w+, (\d+)\)", capsys.readouterr().out))
+    few, many = counts
+    assert few < many
