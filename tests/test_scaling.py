@@ -320,3 +320,9 @@ def test_keyword_scores_are_summed_in_partitions_that_follow_the_text(spark, awk
         counts += map(int, re.findall(r"hashpartitioning\([^)]*\bkeyword#\w+, (\d+)\)", capsys.readouterr().out))
     few, many = counts
     assert few < many
+
+
+def test_terms_of_slices_are_counted_in_partitions_that_follow_the_input(spark, awkward_speeches, monkeypatch):
+    sliced = keywords.slices(awkward_speeches)
+    few, many = stored_partitions(keywords, lambda: keywords.tfidf_keywords(sliced), spark, monkeypatch)
+    assert few < many
