@@ -19,7 +19,7 @@ from pytest import approx
 from rostrum.analyses import keywords, party
 from rostrum.analyses.terms import text_documents
 from rostrum.cli import JOBS
-from rostrum.models import topic_fitting, topic_inference, topic_model
+from rostrum.models import classifier, topic_fitting, topic_inference, topic_model
 from rostrum.models.classifier import ForestSettings, TrainingSet
 from rostrum.models.topic_model import ONLINE_TOPICS, TopicModel, TopicSettings, WeightedCorpus
 from rostrum.models.vectorizer import Vectorizer
@@ -145,6 +145,24 @@ def test_no_task_holds_more_training_rows_than_its_budget_allows(spark):
     assert sorted(rows(examples.select("speech_id"))) == [(row["speech_id"],) for row in SPEECHES]
 
 
+def test_training_rows_are_drawn_without_gathering_their_lots_in_one_task(spark, monkeypatch, capsys):
+    speeches = frame(spark, SPEECHES)
+    drawn = rows(speeches.orderBy(F.xxhash64(F.lit(5043), "speech_id")).limit(150).select("speech_id"))
+    collect = type(speeches).collect
+    monkeypatch.setattr(type(speeches), "collect", lambda result: result.explain(True) or collect(result))
+    examples = TrainingSet.prepare(speeches, settings=ForestSettings(max_training_rows=150)).examples
+    plans = [plan for plan in capsys.readouterr().out.split("== Parsed Logical Plan ==") if "lot#" in plan]
+    assert plans and not re.search("TakeOrdered|SinglePartition", "".join(plans))
+    assert sorted(rows(examples.select("speech_id"))) == sorted(drawn)
+
+
+@pytest.mark.parametrize("rank", [1, 2, 3001, 8001, 8002, 11_002])
+def test_the_last_lot_drawn_is_exact_among_crowded_tied_and_extreme_lots(spark, rank):
+    lots = [2**63 - 1, *range(-3000, 3000), *[-1] * 5000, -(2**63)]
+    table = spark.createDataFrame(pa.table({"lot": lots}))
+    assert classifier._nth_lot(table, rank) == sorted(lots)[rank - 1]
+
+
 def test_large_forests_grow_one_after_another(spark, monkeypatch):
     fit, threads = TrainingSet.fit, set()
     monkeypatch.setattr(TrainingSet, "fit", lambda *given: threads.add(threading.get_ident()) or fit(*given))
