@@ -25,6 +25,7 @@ from rostrum.models.topic_model import ONLINE_TOPICS, TopicModel, TopicSettings,
 from rostrum.models.vectorizer import Vectorizer
 from rostrum.operators import near_pairs
 from rostrum.operators import profiles as pooling
+from rostrum.operators.categories import category_codes, with_codes
 from rostrum.operators.profiles import Profiles
 from rostrum.operators.tiles import Tile
 from rostrum.session import changed_settings
@@ -163,6 +164,17 @@ def test_the_last_lot_drawn_is_exact_among_crowded_tied_and_extreme_lots(spark,
     assert classifier._nth_lot(table, rank) == sorted(lots)[rank - 1]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_of_a_common_category_stay_apart_when_the_codes_are_too_many_to_broadcast(spark):
+    table = spark.range(0, 800, numPartitions=8).selectExpr("id", "string(if(id % 4 = 1, id, 0)) AS day", "'a' AS role")
+    codes = category_codes(table.where("id != 1"), ["day", "role"])
+    known = {row.value: row.code for row in codes.collect()}
+    found = with_codes(table, codes, ["day", "role"]).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in found) == list(range(800))
+    assert all((row.day_code, row.role_code) == (known.get(row.day, 2**31 - 1), 0) for row in found)
+    assert np.bincount([row.task for row in found]).max() <= 100
+
+
 def test_large_forests_grow_one_after_another(spark, monkeypatch):
     fit, threads = TrainingSet.fit, set()
     monkeypatch.setattr(TrainingSet, "fit", lambda *given: threads.add(threading.get_ident()) or fit(*given))
