@@ -41,13 +41,17 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report what is left of each document once all repeated strings of 400 bytes are cut out."""
-    return remove_repeats(read(spark, data_dir, "documents"), length=400).select(
+    """Report what is left of each document once all repeated strings of 400 bytes are cut out.
+
+    ``n_repeated_words`` counts the words in repeated passages of over 50 words, also those too short to be cut.
+    """
+    return remove_repeats(read(spark, data_dir, "documents"), length=400, passage_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
     )
 
 

@@ -12,14 +12,17 @@ same window. No machine could hold the array, so it is cut into buckets that equ
    those has one owner, so nothing has to be sent back to the many owners of a common passage.
 
 Hashes only decide where suffixes meet. Whether they are equal is decided on their bytes.
+
+Repeated passages of words are found by the same steps, with words in place of bytes as the *symbols* of a text.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -36,12 +39,14 @@ _WINDOWS_AT_ONCE = 1 << 16
 _SUFFIXES_AT_ONCE = 1 << 16
 _PIECES_AT_ONCE = 1 << 12
 _WIDENING = 8
+_TO_SPACES = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 def remove_repeats(
     documents: DataFrame,
     length: int = 400,
     *,
+    passage_words: int | None = None,
     shallow_depth: int = 16,
     bucket_limit: int = 1024,
     id_column: str = "doc_id",
@@ -53,23 +58,36 @@ def remove_repeats(
     ``end``) and ``kept``, the remaining bytes. A cut may fall inside a character, so ``kept`` is binary. All
     occurrences go, overlapping ones too, and no match crosses from one text into another.
 
+    A passage of short words can repeat without reaching ``length`` bytes. With ``passage_words``, a further column
+    ``n_repeated_words`` counts the words under a sequence of that many that also starts anywhere else in the input.
+    Words lie between ASCII white space, whose kind and amount do not matter. The count does not change what is cut.
+
     Null, empty and short texts lose nothing. Repeated rows are copies of each other, and each is returned.
     ``shallow_depth`` and ``bucket_limit`` (different pieces sorted together) only affect speed and memory.
     """
     if length < 1 or bucket_limit < 1:
         raise ValueError("length and bucket_limit must be positive.")
+    if passage_words is not None and passage_words < 1:
+        raise ValueError("passage_words must be positive.")
     rows = texts(documents, id_column, text_column).select(
         "id", F.xxhash64("text").alias("version"), F.col("text").cast("binary")
     )
-    owner = f"id {dict(rows.dtypes)['id']}, version long, start int"
-    cores = _Cores(length)
+    unique = _unique_runs(rows, _Cores(length), shallow_depth, bucket_limit)
+    if passage_words is not None:
+        unique_passages = _unique_runs(rows, _WordCores(passage_words), shallow_depth, bucket_limit)
+        rows = _count_repeated_words(rows, unique_passages, passage_words)
+    return _cut_out(rows, unique, length).withColumnRenamed("id", id_column)
 
-    long_enough = rows.where(F.length("text") >= length)
-    runs = long_enough.mapInArrow(partial(_list_runs, cores=cores), f"{owner}, end int, core long")
+
+def _unique_runs(rows: DataFrame, cores: "_Cores", shallow_depth: int, bucket_limit: int) -> DataFrame:
+    """The runs of windows that occur only once, for each document that has any."""
+    owner = f"id {dict(rows.dtypes)['id']}, version long, start int"
+    long_enough = rows.where(F.length("text") >= cores.length)
+    runs = long_enough.mapInArrow(partial(_list_runs, cores=cores), f"{owner}, end int, core long, size int")
     lone = store(_lone_runs(runs), "lone-runs")
     pieces = (
         long_enough.join(lone, _DOCUMENT, "left")
-        .where(F.coalesce("windows", F.lit(0)) <= F.length("text") - length)
+        .where(F.isnull("windows") | (F.col("windows") <= F.col("size") - cores.length))
         .select(*_DOCUMENT, "text", F.col("runs.start").alias("lone"))
         .mapInArrow(partial(_cut_pieces, cores=cores), f"{owner}, core long, lead int, piece binary")
     )
@@ -77,28 +95,53 @@ def remove_repeats(
         _into_buckets(pieces.withColumn("copies", F.lit(1)), cores, bucket_limit)
         .repartition("core")
         .sortWithinPartitions("core")
-        .mapInArrow(partial(_unique_windows, length=length, shallow_depth=shallow_depth), f"{owner}, end int")
+        .mapInArrow(partial(_unique_windows, cores=cores, shallow_depth=shallow_depth), f"{owner}, end int")
         .unionByName(lone.select(*_DOCUMENT, F.inline("runs")))
     )
-    return _cut_out(rows, store(_joined_runs(unique), "unique-runs"), length).withColumnRenamed("id", id_column)
+    return store(_joined_runs(unique), "unique-runs")
 
 
 class _Cores:
-    """Finds the runs of neighbouring windows that have the same core."""
+    """Finds the runs of neighbouring windows that have the same core, in a text whose symbols are its bytes."""
 
     def __init__(self, length: int):
         self.length, self.size = length, max(length // 4, 1)
         self.leads = length - self.size + 1
 
-    def runs(self, text: bytes, powers: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, int, int, int]]:
-        """Each run's first window, the window after its last, its core's hash, and the core's place in the text."""
-        for first in range(0, len(text) - self.length + 1, _WINDOWS_AT_ONCE):
-            part = np.frombuffer(text[first : first + _WINDOWS_AT_ONCE + self.length - 1], np.uint8)
-            places = self._places(part, *powers) + first
+    def normalized(self, text: bytes) -> bytes:
+        """A text in the form that the other methods take."""
+        return text
+
+    def count(self, text: Column) -> Column:
+        """The number of symbols of a text."""
+        return F.length(text)
+
+    def substring(self, text: Column, first: Column, count: Column) -> Column:
+        """``count`` symbols of a text, whose first symbol has the number 1."""
+        return F.substring(text, first, count)
+
+    def codes(self, pieces: list[bytes]) -> np.ndarray:
+        """A number for each symbol of the pieces. Two are equal exactly if their symbols are."""
+        return np.frombuffer(b"".join(pieces), np.uint8)
+
+    def sizes(self, pieces: list[bytes]) -> np.ndarray:
+        """The number of symbols of each piece."""
+        return np.array([len(piece) for piece in pieces])
+
+    def runs(self, text: bytes, powers: tuple[np.ndarray, np.ndarray]) -> Iterator[tuple[int, int, int, int, bytes]]:
+        """Each run's first window, the window after its last, its core's hash and place in the text, and its piece."""
+        digests, offsets = self._symbols(np.frombuffer(text, np.uint8))
+        for first in range(0, len(digests) - self.length + 1, _WINDOWS_AT_ONCE):
+            places = self._places(digests[first : first + _WINDOWS_AT_ONCE + self.length - 1], *powers) + first
             starts = run_starts(places)
             bounds = [*(starts + first).tolist(), first + len(places)]
             for start, end, place in zip(bounds, bounds[1:], places[starts].tolist()):
-                yield start, end, xxh3_64_intdigest(text[place : place + self.size]) >> 1, place
+                core = xxh3_64_intdigest(text[offsets[place] : offsets[place + self.size]]) >> 1
+                yield start, end, core, place, text[offsets[start] : offsets[end + self.length - 1]]
+
+    def _symbols(self, letters: np.ndarray) -> tuple[np.ndarray, Sequence[int]]:
+        """A byte for each symbol, to choose cores by, and the offsets of the symbols and of the text's end."""
+        return letters, range(len(letters) + 1)
 
     def _places(self, part: np.ndarray, powers: np.ndarray, inverses: np.ndarray) -> np.ndarray:
         sums = np.zeros(len(part) + 1, np.uint64)
@@ -114,6 +157,38 @@ class _Cores:
         return (least & place_bits).astype(np.int64)
 
 
+class _WordCores(_Cores):
+    """The same for a text whose symbols are its words, each closed by a single space."""
+
+    def normalized(self, text: bytes) -> bytes:
+        return _single_spaced(text)
+
+    def count(self, text: Column) -> Column:
+        return F.length(text) - F.octet_length(F.replace(text.cast("string"), F.lit(" ")))
+
+    def substring(self, text: Column, first: Column, count: Column) -> Column:
+        words = F.slice(F.split(text.cast("string"), " "), first, count)
+        return F.concat(F.array_join(words, " "), F.lit(" ")).cast("binary")
+
+    def codes(self, pieces: list[bytes]) -> np.ndarray:
+        words = pc.split_pattern(pa.array([piece[:-1] for piece in pieces], pa.large_binary()), " ").flatten()
+        return words.dictionary_encode().indices.to_numpy()
+
+    def sizes(self, pieces: list[bytes]) -> np.ndarray:
+        return np.array([piece.count(b" ") for piece in pieces])
+
+    def _symbols(self, letters: np.ndarray) -> tuple[np.ndarray, Sequence[int]]:
+        offsets = np.append(0, np.flatnonzero(letters == ord(" ")) + 1)
+        return np.add.reduceat(letters, offsets[:-1], dtype=np.uint8), offsets
+
+
+def _single_spaced(text: bytes) -> bytes:
+    spaced = text.translate(_TO_SPACES) + b" "
+    while len(shorter := spaced.replace(b"  ", b" ")) < len(spaced):
+        spaced = shorter
+    return spaced.lstrip()
+
+
 def _owned_rows(batch: pa.RecordBatch, rows: Iterator[tuple], **types: pa.DataType) -> Iterator[pa.RecordBatch]:
     """Turn rows that start with the index of their document in ``batch`` into batches of bounded size."""
     while part := list(islice(rows, _PIECES_AT_ONCE)):
@@ -125,21 +200,23 @@ def _owned_rows(batch: pa.RecordBatch, rows: Iterator[tuple], **types: pa.DataTy
 def _list_runs(batches: Iterable[pa.RecordBatch], cores: _Cores) -> Iterator[pa.RecordBatch]:
     powers = rolling_powers(_WINDOWS_AT_ONCE + cores.length)
     for batch in batches:
+        normalized = [cores.normalized(text) for text in batch["text"].to_pylist()]
         rows = (
-            (owner, start, end, core)
-            for owner, text in enumerate(batch["text"].to_pylist())
-            for start, end, core, _ in cores.runs(text, powers)
+            (owner, start, end, core, size)
+            for owner, (text, size) in enumerate(zip(normalized, cores.sizes(normalized).tolist()))
+            for start, end, core, _, _ in cores.runs(text, powers)
         )
-        yield from _owned_rows(batch, rows, start=pa.int32(), end=pa.int32(), core=pa.int64())
+        yield from _owned_rows(batch, rows, start=pa.int32(), end=pa.int32(), core=pa.int64(), size=pa.int32())
 
 
 def _lone_runs(runs: DataFrame) -> DataFrame:
-    """Each document's ``runs`` whose core occurs nowhere else, and how many ``windows`` they hold."""
-    only = [F.min(name).alias(name) for name in (*_DOCUMENT, "start", "end")]
+    """Each document's ``runs`` whose core occurs nowhere else, how many ``windows`` they hold, and its ``size``."""
+    only = [F.min(name).alias(name) for name in (*_DOCUMENT, "start", "end", "size")]
     lone = runs.groupBy("core").agg(F.count("*").alias("uses"), *only).where("uses = 1")
     return lone.groupBy(_DOCUMENT).agg(
         F.sort_array(F.collect_list(F.struct("start", "end"))).alias("runs"),
         F.sum(F.col("end") - F.col("start")).alias("windows"),
+        F.min("size").alias("size"),
     )
 
 
@@ -149,9 +226,9 @@ def _cut_pieces(batches: Iterable[pa.RecordBatch], cores: _Cores) -> Iterator[pa
     for batch in batches:
         lone = [set(starts or ()) for starts in batch["lone"].to_pylist()]
         rows = (
-            (owner, start, core, place - start, text[start : end + cores.length - 1])
+            (owner, start, core, place - start, piece)
             for owner, text in enumerate(batch["text"].to_pylist())
-            for start, end, core, place in cores.runs(text, powers)
+            for start, _, core, place, piece in cores.runs(cores.normalized(text), powers)
             if start not in lone[owner]
         )
         yield from _owned_rows(batch, rows, start=pa.int32(), core=pa.int64(), lead=pa.int32(), piece=pa.binary())
@@ -169,41 +246,42 @@ def _into_buckets(pieces: DataFrame, cores: _Cores, limit: int) -> DataFrame:
             return reduce(DataFrame.unionByName, settled, merged)
         settled.append(merged.join(crowded, "core", "left_anti"))
         leads = -(-leads // _WIDENING)
-        pieces = _widen(merged.join(crowded, "core", "left_semi"), cores.length, leads)
+        pieces = _widen(merged.join(crowded, "core", "left_semi"), cores, leads)
 
 
-def _widen(pieces: DataFrame, length: int, leads: int) -> DataFrame:
+def _widen(pieces: DataFrame, cores: _Cores, leads: int) -> DataFrame:
     """Cut pieces into blocks of ``leads`` windows. The new core is all that the windows of a full block share.
 
     A window's block follows from its distance to the old core, so equal windows get equal cores again.
     """
-    lead, block = F.col("lead"), F.col("block")
-    last_lead = lead - (F.length("piece") - length)
+    piece, lead, block = F.col("piece"), F.col("lead"), F.col("block")
+    last_lead = lead - (cores.count(piece) - cores.length)
     blocks = F.sequence(last_lead - last_lead % leads, lead, F.lit(leads))
     first, last = F.least(lead, block + leads - 1), F.greatest(last_lead, block)
     return pieces.withColumn("block", F.explode(blocks)).select(
         *_DOCUMENT,
         "copies",
         (F.col("start") + lead - first).alias("start"),
-        F.xxhash64(F.substring("piece", lead - block + 1, length - leads + 1)).alias("core"),
+        F.xxhash64(cores.substring(piece, lead - block + 1, F.lit(cores.length - leads + 1))).alias("core"),
         (first - block).alias("lead"),
-        F.substring("piece", lead - first + 1, first - last + length).alias("piece"),
+        cores.substring(piece, lead - first + 1, first - last + cores.length).alias("piece"),
     )
 
 
-def _unique_windows(batches: Iterable[pa.RecordBatch], length: int, shallow_depth: int) -> Iterator[pa.RecordBatch]:
+def _unique_windows(batches: Iterable[pa.RecordBatch], cores: _Cores, shallow_depth: int) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of the pieces, a few whole cores at a time, and give the runs of unrepeated windows."""
     for batch in whole_groups(batches, "core"):
-        sizes = np.array([len(piece) for piece in batch["piece"].to_pylist()])
+        sizes = cores.sizes(batch["piece"].to_pylist())
         core_starts = run_starts(batch["core"].to_numpy())
-        loads = np.cumsum(sizes - length + 1)[core_starts] // _SUFFIXES_AT_ONCE
+        loads = np.cumsum(sizes - cores.length + 1)[core_starts] // _SUFFIXES_AT_ONCE
         bounds = [*core_starts[run_starts(loads)], batch.num_rows]
         for first, last in zip(bounds, bounds[1:]):
-            yield _sort_pieces(batch.slice(first, last - first), sizes[first:last], length, shallow_depth)
+            yield _sort_pieces(batch.slice(first, last - first), sizes[first:last], cores, shallow_depth)
 
 
-def _sort_pieces(pieces: pa.RecordBatch, sizes: np.ndarray, length: int, shallow_depth: int) -> pa.RecordBatch:
-    text = np.frombuffer(b"".join(pieces["piece"].to_pylist()), np.uint8)
+def _sort_pieces(pieces: pa.RecordBatch, sizes: np.ndarray, cores: _Cores, shallow_depth: int) -> pa.RecordBatch:
+    codes = cores.codes(pieces["piece"].to_pylist())
+    text, width, length = codes.view(np.uint8), codes.itemsize, cores.length
     offsets, piece_at = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
     suffixes = ranges(offsets, sizes - length + 1)
 
@@ -211,7 +289,8 @@ def _sort_pieces(pieces: pa.RecordBatch, sizes: np.ndarray, length: int, shallow
     core_number = np.unique(pieces["core"].to_numpy(), return_inverse=True)[1]
     buckets = (core_number * length + offsets + pieces["lead"].to_numpy())[piece_at[suffixes]] - suffixes
     by_bucket = suffixes[np.argsort(buckets, kind="stable")]
-    array, tied = deep_shallow_sort(text, by_bucket, np.bincount(buckets), length, shallow_depth)
+    array, tied = deep_shallow_sort(text, by_bucket * width, np.bincount(buckets), length * width, shallow_depth)
+    array //= width
 
     repeated = tied | np.append(tied[1:], False) | (pieces["copies"].to_numpy() > 1)[piece_at[array]]
     unique = np.sort(array[~repeated])
@@ -240,20 +319,41 @@ def _spans(starts: Column, ends: Column) -> Column:
     return F.filter(spans, lambda span: span["start"] < span["end"])
 
 
-def _cut_out(rows: DataFrame, unique: DataFrame, length: int) -> DataFrame:
-    """Keep the bytes that lie under unique windows only."""
-    size, whole = F.length("text"), F.col("whole")
+def _unrepeated_spans(size: Column, length: int) -> Column:
+    """The spans of a text of ``size`` symbols that lie only under the unique windows from ``starts`` to ``ends``."""
     starts = F.transform("starts", lambda start: F.when(start > 0, start + length - 1).otherwise(0))
     ends = F.transform("ends", lambda end: F.when(end > size - length, size).otherwise(end))
     kept = F.when(size < length, _spans(F.array(F.lit(0)), F.array(size))).otherwise(_spans(starts, ends))
+    return F.coalesce(kept, F.array())
+
+
+def _cut_out(rows: DataFrame, unique: DataFrame, length: int) -> DataFrame:
+    """Keep the bytes that lie under unique windows only. Further columns of ``rows`` come last."""
+    size, whole = F.length("text"), F.col("whole")
     parts = F.transform(whole, lambda s: F.substring("text", s["start"] + 1, s["end"] - s["start"]).cast("string"))
     return (
         rows.join(unique, _DOCUMENT, "left")
-        .withColumn("whole", F.coalesce(kept, F.array()))
+        .withColumn("whole", _unrepeated_spans(size, length))
         .select(
             "id",
             size.cast("long").alias("n_bytes"),
             _spans(F.array_prepend(whole["end"], 0), F.array_append(whole["start"], size)).alias("spans"),
             F.array_join(parts, "").cast("binary").alias("kept"),
+            *rows.drop(*_DOCUMENT, "text").columns,
         )
     )
+
+
+def _word_counts(column: pa.Array) -> pa.Array:
+    return pa.array([_single_spaced(text.as_py()).count(b" ") for text in column], pa.int32())
+
+
+def _count_repeated_words(rows: DataFrame, unique: DataFrame, length: int) -> DataFrame:
+    """Add the number of words that lie under a repeated window of ``length`` words."""
+    size = F.col("n_words")
+    unrepeated = F.aggregate(_unrepeated_spans(size, length), F.lit(0), lambda n, s: n + s["end"] - s["start"])
+    return (
+        rows.withColumn("n_words", F.arrow_udf(_word_counts, "int")("text"))
+        .join(unique, _DOCUMENT, "left")
+        .select(*rows.columns, (size - unrepeated).cast("long").alias("n_repeated_words"))
+    )

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rostrum.llm.jobs import repeated_passages
 from rostrum.llm.repeats import remove_repeats
 from rostrum.llm.suffix_sort import deep_shallow_sort
 from tests.comparing import rows
@@ -58,3 +60,40 @@ def test_exactly_the_bytes_under_repeated_strings_go(spark, length, bucket_limit
 
 def test_an_empty_table_gives_no_rows(spark):
     assert rows(remove_repeats(documents(spark, []))) == []
+
+
+def test_a_passage_of_over_fifty_words_is_reported_even_if_it_is_too_short_to_cut(spark, tmp_path):
+    over_fifty, fifty = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    texts = [f"one {over_fifty} two", f"three {over_fifty}", f"four {fifty} five", f"six {fifty}"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+
+    result = repeated_passages(spark, str(tmp_path))
+    assert result.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "n_repeated_words"]
+    assert sorted(rows(result)) == [
+        (doc_id, len(text), 0, 0, sha256(text.encode()).hexdigest(), repeated)
+        for doc_id, (text, repeated) in enumerate(zip(texts, [51, 51, 0, 0]))
+    ]
+
+
+def repeated_words(corpus, length):
+    split = [tuple((text or "").encode().split()) for doc_id, text in corpus if doc_id is not None]
+    uses = Counter(words[at : at + length] for words in split for at in range(len(words) - length + 1))
+    for words in split:
+        starts = [at for at in range(len(words) - length + 1) if uses[words[at : at + length]] > 1]
+        yield len({place for at in starts for place in range(at, at + length)})
+
+
+@pytest.mark.parametrize(("length", "bucket_limit"), [(51, 1024), (12, 3)])
+def test_exactly_the_words_of_repeated_passages_are_counted(spark, length, bucket_limit):
+    rng = random.Random(2)
+    passage, words = prose(rng, length + 9), prose(rng, 66_000).split()
+    texts = [f"{prose(rng, 90)} {passage} {prose(rng, 9 * n)}" for n in range(12)]
+    texts += [None, "", " \n" * length, "x" * 500, "a " * length, "é漢 " * (length + 1), " ".join(words)]
+    # A match with other white space, one of a word too few, and words that a no-break space does not part.
+    texts += ["\t" + " \r\n".join(words[65_530 : 65_530 + length]), "\v".join(words[900 : 899 + length])]
+    texts += ["\f".join(words[2000 : 2000 + length]) + "  ", "\xa0".join(words[3000 : 3000 + length])]
+    corpus = [*enumerate(texts), (None, texts[0]), (0, prose(rng, 200)), *[(-(2**63), prose(rng, 200))] * 2]
+
+    found = rows(remove_repeats(documents(spark, corpus), passage_words=length, bucket_limit=bucket_limit))
+    expected = [(*cut, count) for cut, count in zip(brute_force(corpus, 400), repeated_words(corpus, length))]
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
