@@ -42,6 +42,13 @@ def test_slice_keywords_read_the_texts_once_and_join_nothing(awkward_speeches, c
     assert plan.count("FileScan") == 1 and plan.count("hashpartitioning(speech_id") == 1 and "Join" not in plan
 
 
+def test_a_keyword_is_shuffled_before_it_is_repeated_for_its_slices(awkward_speeches, capsys):
+    plan = final_plan(keywords.yake_keywords(keywords.slices(awkward_speeches)), capsys)
+    after_shuffle, _ = re.split(r"Exchange hashpartitioning\([^)]*\bkeyword#", plan)
+    assert re.search(r"Generate inline.*\[level#\d+, entity#\d+\]", after_shuffle)
+    assert shuffles(plan) == 3
+
+
 def test_null_filters_reach_the_scan(spark, awkward_dir, capsys):
     plan = final_plan(JOBS["clean_speeches"](spark, awkward_dir), capsys)
     assert "PushedFilters: [IsNotNull(member_name), IsNotNull(speech_processed)]" in plan

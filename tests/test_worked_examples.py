@@ -105,6 +105,32 @@ def test_yake_scores_of_two_speeches_combine(spark, reward_recurrence, factor):
     assert rows(found) == [("member", "ann", 2008, 1, "now", approx(factor * word / (1 + word)))]
 
 
+def test_yake_keywords_reach_every_slice_of_incomplete_and_repeated_speeches(spark):
+    # Made up for the test.
+    odd = [
+        speech(1, text="now"),
+        speech(1, text="now"),
+        speech(1, "bob", "blue", "01/01/2009", "now"),
+        speech(2, None, text="now"),
+        speech(3, "cy", None, text="now"),
+        speech(4, None, None, text="now"),
+        speech(5, date=None, text="now"),
+        speech(6, text=None),
+        speech(7, text=" "),
+    ]
+    word = math.log(math.log(3)) / 2
+    assert sorted(rows(keywords.yake_keywords(keywords.slices(frame(spark, odd))))) == [
+        (level, entity, year, 1, "now", approx(word / (1 + word) / uses))
+        for level, entity, year, uses in [
+            ("member", "ann", 2008, 2),
+            ("member", "bob", 2009, 1),
+            ("member", "cy", 2008, 1),
+            ("party", "blue", 2009, 1),
+            ("party", "red", 2008, 3),
+        ]
+    ]
+
+
 def test_phrases_stay_within_speeches_unless_these_are_joined(speeches):
     def favourite(texts):
         return rows(phrases.top_phrases(texts, ["member"], k=1).where("entity = 'ann'"))[0][3:]
