@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 from pytest import approx
 
-from rostrum.analyses import keywords, party
+from rostrum.analyses import keywords, party, phrases
 from rostrum.analyses.terms import text_documents
 from rostrum.cli import JOBS
 from rostrum.models import classifier, topic_fitting, topic_inference, topic_model
@@ -189,6 +189,31 @@ def test_phrase_spread_is_counted_in_partitions_that_follow_the_text(spark, awkw
     assert final_plan(JOBS["phrase_spread"](spark, awkward_dir), capsys).count("hashpartitioning(phrase") == 1
 
 
+def most_texts_in_a_task(analysis, operator, spark, monkeypatch):
+    """The most texts that one task hands to a phrase operator, when 2,000 speeches arrive in a single split."""
+    original, given = getattr(phrases, operator), []
+    monkeypatch.setattr(phrases, operator, lambda texts, *rest: given.append(texts) or original(texts, *rest))
+    with changed_settings(spark, {"spark.rostrum.taskTextBytes": 4000}):
+        analysis(frame(spark, planted_speeches(2000)).coalesce(1))
+    return max(size for _, size in rows(given[0].groupBy(F.spark_partition_id()).count()))
+
+
+def test_signature_phrases_of_one_large_split_are_counted_in_portions(spark, monkeypatch):
+    assert most_texts_in_a_task(phrases.signature_phrases, "phrase_counts", spark, monkeypatch) < 100
+
+
+def test_signature_phrases_are_summed_in_partitions_that_follow_the_text(spark, awkward_dir, capsys):
+    few, many = partitions_by("phrase", spark, awkward_dir, "party_signature_phrases", capsys)
+    assert few < many
+
+
+def test_signature_phrases_are_shuffled_once_and_as_counts(awkward_speeches, capsys):
+    phrases.signature_phrases(awkward_speeches).explain()
+    plan = capsys.readouterr().out
+    (below_shuffle,) = re.findall(r"- Exchange hashpartitioning\([^)]*\bphrase#.*\n(.*)", plan)
+    assert "HashAggregate" in below_shuffle
+
+
 def test_top_phrases_are_counted_in_partitions_that_follow_the_text(spark, awkward_dir, capsys):
     few, many = partitions_by("phrase", spark, awkward_dir, "top_phrases", capsys)
     assert few < many

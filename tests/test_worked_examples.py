@@ -131,6 +131,25 @@ def test_yake_keywords_reach_every_slice_of_incomplete_and_repeated_speeches(spa
     ]
 
 
+def test_signature_phrases_count_repeated_speeches_and_only_parties_with_a_phrase(spark):
+    # Made up for the test.
+    odd = [
+        speech(1, text="a b c"),
+        speech(1, text="a b c"),
+        speech(None, None, date=None, text="A  b c d"),
+        speech(2, party="blue", text="b c d"),
+        speech(3, party="brief", text="a  b "),
+        speech(4, party="silent", text=None),
+        speech(5, party="blank", text=""),
+        speech(6, party=None, text="a b c"),
+    ]
+    assert sorted(rows(phrases.signature_phrases(frame(spark, odd)))) == [
+        ("blue", 1, "b c d", 1, 2, 0.0),
+        ("red", 1, "a b c", 3, 1, approx(3 * math.log(3 / 2))),
+        ("red", 2, "b c d", 1, 2, 0.0),
+    ]
+
+
 def test_phrases_stay_within_speeches_unless_these_are_joined(speeches):
     def favourite(texts):
         return rows(phrases.top_phrases(texts, ["member"], k=1).where("entity = 'ann'"))[0][3:]
