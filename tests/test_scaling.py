@@ -202,6 +202,22 @@ def test_signature_phrases_of_one_large_split_are_counted_in_portions(spark, mon
     assert most_texts_in_a_task(phrases.signature_phrases, "phrase_counts", spark, monkeypatch) < 100
 
 
+def test_phrase_spread_of_one_large_split_is_traced_in_portions(spark, monkeypatch):
+    assert most_texts_in_a_task(phrases.phrase_spread, "phrase_occurrences", spark, monkeypatch) < 200
+
+
+def test_phrase_spread_sorts_counts_and_sums_only_phrases_with_enough_speakers(awkward_speeches, capsys):
+    plan = final_plan(phrases.phrase_spread(awkward_speeches), capsys)
+    from_the_top = [
+        r"HashAggregate\(keys=\[phrase#\d+, political_party#",
+        r"Filter \(speakers#\w+ >= 3\)",
+        r"Sort \[lot#",
+        r"HashAggregate\(keys=\[phrase#\d+, member_name#",
+        r"Exchange hashpartitioning\(phrase#",
+    ]
+    assert re.search(".*".join(from_the_top), plan, re.DOTALL)
+
+
 def test_signature_phrases_are_summed_in_partitions_that_follow_the_text(spark, awkward_dir, capsys):
     few, many = partitions_by("phrase", spark, awkward_dir, "party_signature_phrases", capsys)
     assert few < many

@@ -150,6 +150,23 @@ def test_signature_phrases_count_repeated_speeches_and_only_parties_with_a_phras
     ]
 
 
+def test_phrase_spread_counts_members_once_across_parties_and_repeats(spark):
+    # Made up for the test.
+    odd = [
+        speech(1, "ann", "red", "01/01/2009", "a b c a b c"),
+        speech(2, "ann", "blue", "01/01/2010", "a b c x y z"),
+        speech(3, "bob", None, "01/01/2007", "A  b c"),
+        speech(4, "cy", "red", text="a b c x y z"),
+        speech(4, "cy", "red", text="a b c x y z"),
+        speech(5, "cy", None, text="x y z"),
+        speech(6, None, text="a b c x y z"),
+        speech(7, "di", date=None, text="a b c x y z"),
+        speech(8, "ed", text=None),
+        speech(9, "ed", text=""),
+    ]
+    assert rows(phrases.phrase_spread(frame(spark, odd))) == [("a b c", 6, 3, 2, 2007, 2010, 3, "bob")]
+
+
 def test_phrases_stay_within_speeches_unless_these_are_joined(speeches):
     def favourite(texts):
         return rows(phrases.top_phrases(texts, ["member"], k=1).where("entity = 'ann'"))[0][3:]
